@@ -1,0 +1,35 @@
+"""Choosing between a full model and one that only calibrates a play count."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from playledger.operators.classification import LogisticModel, areas_under_roc, fit_logistic
+
+# The full model must beat the count on at least this many listeners, by this many standard errors.
+MIN_LISTENERS = 5
+MIN_STANDARD_ERRORS = 3
+
+
+def _beats_count(model: LogisticModel, examples: DataFrame, count: str, label: str) -> bool:
+    scored = examples.withColumn("score", model.probability())
+    gains = areas_under_roc(scored, ["score", count], label, ["listener_id"]).selectExpr(
+        f"score - {count} AS gain"
+    )
+    is_clear = f"avg(gain) * sqrt(count(gain)) > {MIN_STANDARD_ERRORS} * stddev(gain)"
+    return bool(gains.selectExpr(f"count(gain) >= {MIN_LISTENERS} AND {is_clear}").first()[0])
+
+
+def fit_ranker(examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+    """A model of ``label`` that can be trusted to rank no worse than ``features[0]``, a log count.
+
+    With few listeners, further features fit noise. They are used only where they clearly improve
+    the ranking; otherwise the model is a rising function of the count, which ranks exactly as the
+    count does. Where not even that can be learned, a count of n gives (n + 1) / (n + 2).
+    """
+    count = features[0]
+    full = fit_logistic(examples, features, label)
+    if full and _beats_count(full, examples, count, label):
+        return full
+    simple = full and fit_logistic(examples, [count], label)
+    return simple if simple and simple.weights[count] > 0 else LogisticModel({count: 1.0})
