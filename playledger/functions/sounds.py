@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 # The Unicode blocks of accented Latin, Cyrillic, hiragana and katakana.
 _BLOCKS = (range(0x00C0, 0x0250), range(0x0400, 0x0460), range(0x3041, 0x30FB))
-_LETTER_NAME = re.compile(r"(?:LATIN SMALL|CYRILLIC SMALL|HIRAGANA|KATAKANA) LETTER (.+?)(?: WITH .*)?")
+_LETTER_NAME = re.compile(
+    r"(?:LATIN SMALL|CYRILLIC SMALL|HIRAGANA|KATAKANA) LETTER (.+?)(?: WITH .*)?"
+)
 # Letters that transcriptions add or drop freely, and consonants that they use for one another.
 _SILENT = "aeiouhwy"
 _ALIKE = {"c": "k", "q": "k", "j": "z", "l": "r", "x": "s"}
 
 
 def _latin_letters() -> dict[str, str]:
-    """A Latin letter for each character, from its Unicode name: EL gives l, KA gives k, IE gives e."""
+    """A Latin letter for each character, from its Unicode name: l for EL, k for KA, e for IE."""
     letters = {}
     for character in (chr(point) for block in _BLOCKS for point in block):
         named = _LETTER_NAME.fullmatch(unicodedata.name(character, ""))
@@ -33,7 +35,7 @@ _LATIN = _latin_letters()
 
 
 def plain_form(key: Column | str) -> Column:
-    """A lower-case name in Latin letters, without a leading "the", marks, spaces and punctuation."""
+    """A lower-case name as Latin letters and digits only, without a leading "the"."""
     latin = F.translate(key, "".join(_LATIN), "".join(_LATIN.values()))
     return F.regexp_replace(latin, r"^\s*the\s+|[^\p{L}\p{N}]", "")
 

@@ -5,7 +5,7 @@ gives the same hours and dates on any cluster. Each takes a column name or a SQL
 """
 
 import calendar
-from datetime import date, datetime
+from datetime import MAXYEAR, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,16 @@ def to_uts(moment: date | datetime) -> int:
     return calendar.timegm(parts)
 
 
+def years_from(moment: date | datetime) -> range:
+    """The moment's year and all later ones."""
+    return range(moment.year, MAXYEAR + 1)
+
+
+def time_literal(moment: datetime) -> Column:
+    """A time without zone as a constant. ``lit`` would shift it by the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def utc_time(uts: str = "played_uts") -> Column:
     """The instant as a timestamp without zone."""
     return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + ({uts}) * INTERVAL 1 SECOND")

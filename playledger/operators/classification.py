@@ -35,7 +35,8 @@ def fit_logistic(
         array_to_vector(F.array(*features)).alias("features"), F.expr(f"double({label}) AS label")
     )
     fitted = LogisticRegression(regParam=penalty).fit(vectors)
-    return LogisticModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+    return LogisticModel(weights, fitted.intercept)
 
 
 def areas_under_roc(
@@ -49,14 +50,15 @@ def areas_under_roc(
     curve = [*group, "curve"]
     rounded = (f"round(double({name}), {CURVE_DECIMALS}) AS {name}" for name in scores)
     beaten = F.sum("negatives").over(Window.partitionBy(*curve).orderBy("value"))
+    pairs = "double(sum(positives)) * sum(negatives)"
     return (
         rows.selectExpr(*group, label, *rounded)
         .unpivot([*group, label], list(scores), "curve", "value")
         .groupBy(*curve, "value")
-        .agg(F.expr(f"count_if({label}) AS positives"), F.expr(f"count_if(NOT {label}) AS negatives"))
+        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
         .withColumn("beaten", beaten - F.expr("negatives / 2"))
         .groupBy(*curve)
-        .agg(F.expr("try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives))").alias("area"))
+        .agg(F.expr(f"try_divide(sum(positives * beaten), {pairs}) AS area"))
         .groupBy(*group)
         .agg(*(F.expr(f"max(if(curve = '{name}', area, NULL)) AS {name}") for name in scores))
     )

@@ -1,23 +1,37 @@
-"""Joins that tolerate hot keys."""
+"""Joins that tolerate hot keys.
+
+None of them forces a broadcast. Spark broadcasts a side only if its size, estimated from its files
+or measured at run time, is within ``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.skew import HotKeys, find_hot_keys
+from playledger.sizing import is_small, parallelism
+from playledger.sources.scratch import materialize
+
+# A hot key is cut into this many pieces per task, so that the pieces spread evenly.
+SALTS_PER_TASK = 4
+
+
+def _columns(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` in which none is.
 
-    Spark broadcasts ``table`` when its measured size allows, and otherwise splits an oversized
-    shuffle partition over many tasks. It declines to split when the join shares its partitioning
-    with a neighbour, as when ``table`` was grouped by the join key or the result is grouped by it
-    next. Joining on a hash of the key as well gives the join shuffles of its own, so the split
-    always applies.
+    Adaptive execution splits an oversized shuffle partition over many tasks. It declines to when
+    the join shares its partitioning with a neighbour, as when ``table`` was grouped by the join
+    key or the result is grouped by it next. Joining on a hash of the key as well gives the join
+    shuffles of its own, so the split always applies.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _columns(on)
     route = F.hash(*keys)
     return (
         rows.withColumn("_route", route)
@@ -26,6 +40,51 @@ def lookup(
     )
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join on the columns of ``hot``, dealing the rows of each hot key over all tasks.
+
+    The column ``spread`` decides where such a row goes, so a task that is run again deals it the
+    same way. Only the rows of ``table`` with a hot key are copied.
+    """
+    if not hot:
+        return rows.join(table, list(hot.columns), how)
+    salts = SALTS_PER_TASK * parallelism(rows)
+    own_salt = F.when(hot.matches, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))
+    return (
+        rows.withColumn("_salt", own_salt.cast("int"))
+        .join(table.withColumn("_salt", F.explode(every_salt)), [*hot.columns, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def fact_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread: str,
+    how: str = "inner",
+    scan: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` for the largest inputs, where it pays to measure before shuffling.
+
+    If neither side is known to be small, ``table`` is written out to learn its size, so it should
+    hold only the columns that are needed. If it is small after all, the facts are not shuffled;
+    otherwise their hot keys are salted by ``spread``. Facts that are costly to compute are
+    measured on the ``scan`` that they come from.
+    """
+    keys, scan = _columns(on), facts if scan is None else scan
+    if is_small(scan) or is_small(table):
+        return facts.join(table, keys, how)
+    table = materialize(table)
+    if is_small(table):
+        return facts.join(table, keys, how)
+    hot = find_hot_keys(scan, keys)
+    return salted_join(facts, table, hot, spread, how) if hot else lookup(facts, table, keys, how)
+
+
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Keys may be hot on both sides."""
     return lookup(rows, others.select(on).distinct(), on, "left_semi")

@@ -22,7 +22,7 @@ def _squared_distance(centre: Sequence[float]) -> str:
 
 
 def _nearest(centres: Centres) -> Column:
-    """A struct of the ``distance`` to the nearest centre and its ``cluster``, ties to the lowest."""
+    """The ``distance`` to the nearest centre and its ``cluster``, ties to the lowest."""
     options = (
         f"struct({_squared_distance(centre)} AS distance, {cluster} AS cluster)"
         for cluster, centre in centres.items()
@@ -69,5 +69,5 @@ def kmeans(points: DataFrame, clusters: int, width: int, tolerance: float) -> Da
         means = {row.number: row.mean for row in summary}
         centres = {**means, unused[0]: outlier.point} if can_restart else means
 
-    own = (f"if(cluster = {number}, {_squared_distance(mean)}, NULL)" for number, mean in means.items())
+    own = (f"if(cluster = {n}, {_squared_distance(mean)}, NULL)" for n, mean in means.items())
     return grouped.withColumn("distance", F.expr(f"coalesce({', '.join([*own, '0D'])})"))

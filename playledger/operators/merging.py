@@ -5,17 +5,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from playledger.operators.joins import matching, missing_from
+from playledger.sources.store import Draft
+from playledger.sources.table import Table
 
 
-def merge_by_key(
-    stored: DataFrame,
+def merge_into(
+    draft: Draft,
+    table: Table,
     batch: DataFrame,
     key: Sequence[str],
     fold: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The table after ``fold`` has reduced the stored and new rows of each key in ``batch``.
+) -> None:
+    """Let ``fold`` reduce the stored and the new rows of each key in ``batch``, and write them.
 
-    Rows of other keys pass by the fold, so with a small batch the table is not shuffled.
+    Rows of other keys pass by the fold, so with a small batch the table is not shuffled. Folders
+    of periods that the batch does not touch are neither read nor written; a key must therefore
+    keep its period.
     """
-    touched = matching(stored, batch, key).unionByName(batch)
-    return missing_from(stored, batch, key).unionByName(fold(touched))
+    periods = table.periods_of(batch) if table.period else None
+    stored = draft.read(table, periods)
+    folded = fold(matching(stored, batch, key).unionByName(batch))
+    if table.period:
+        folded = table.gathered(folded)
+    draft.overwrite(table, missing_from(stored, batch, key).unionByName(folded), periods)

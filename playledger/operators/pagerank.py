@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import lookup
+from playledger.operators.joins import lookup, salted_join
+from playledger.operators.skew import find_hot_keys
 from playledger.sources.scratch import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -39,8 +40,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     equal and always sum to 1.
     """
     edges = materialize(edges)
+    ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, gives, takes)"
     nodes = materialize(
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, gives, takes)")
+        edges.selectExpr(ends)
         .groupBy("node")
         .agg(F.sum("gives").alias("out_weight"), F.sum("takes").alias("in_weight"))
     )
@@ -48,13 +50,14 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         "greatest(count(*), 1)", "count_if(out_weight = 0)", "coalesce(min(node), 0) - 1"
     ).first()
     links = materialize(_links(edges, nodes, size, pool))
+    hubs = find_hot_keys(links, ["source"])
 
     even_share = f"if(node = {pool}L, {dead_ends}, 1) / {size}"
     scores = nodes.select("node").union(nodes.selectExpr("min(node) - 1"))
     scores = scores.selectExpr("node", f"{even_share} AS score")
     update = f"(1 - {damping}D) * {even_share} + {damping}D * sum(share * score) AS score"
     for done in range(1, iterations + 1):
-        passed = lookup(links, scores.withColumnRenamed("node", "source"), "source")
+        passed = salted_join(links, scores.withColumnRenamed("node", "source"), hubs, "target")
         scores = passed.withColumnRenamed("target", "node").groupBy("node").agg(F.expr(update))
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)

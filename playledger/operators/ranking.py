@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ids are handed out in sequence, so ranges of 2**16 ids make blocks that are both few and small.
-ID_BLOCK_BITS = 16
+from playledger.sources.scratch import materialize
+
+
+def id_block(column: str) -> Column:
+    """The range of 65,536 ids that an id lies in. Ids are handed out in runs, so ranges are few."""
+    return F.shiftright(column, 16)
 
 
 def top_per_group(
@@ -21,8 +25,8 @@ def top_per_group(
     Spark applies such a limit (up to 1,000 by default) in every task before the shuffle, so a hot
     group sends only ``limit`` rows per task.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(f"{rank} <= {limit}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(f"{rank} <= {limit}")
 
 
 def first_per_group(
@@ -41,7 +45,7 @@ def rank_by_count(counts: DataFrame, group: Sequence[str], count: str, item: str
     is sorted per group; items are numbered inside their block and shifted by the blocks ahead.
     """
     block = [*group, count, "_ids"]
-    blocked = counts.withColumn("_ids", F.shiftright(item, ID_BLOCK_BITS))
+    blocked = materialize(counts).withColumn("_ids", id_block(item))
     in_order = Window.partitionBy(*group).orderBy(F.desc(count), "_ids")
     ahead = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

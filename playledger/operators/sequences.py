@@ -17,23 +17,21 @@ def with_order_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def consecutive_pairs(rows: DataFrame, group: str, block: str, fields: Sequence[str]) -> DataFrame:
-    """Each two neighbours of a group, ordered by ``fields``, as structs ``earlier`` and ``later``.
+def consecutive_pairs(rows: DataFrame, group: str, block: Sequence[str], value: str) -> DataFrame:
+    """Each two neighbouring values of a group, in ascending order, as ``earlier`` and ``later``.
 
-    ``block`` is a column that never falls along that order. Neighbours are found inside each
-    block, and the last row of a block is paired with the first of the next, so a group is never
+    The ``block`` columns must never fall as the value rises. Neighbours are found inside each
+    block, and the last value of a block is paired with the first of the next, so a group is never
     sorted as a whole.
     """
-    packed = rows.select(group, block, *fields, F.struct(*fields).alias("later"))
-    in_block = Window.partitionBy(group, block).orderBy(*fields)
-    inside = packed.select(group, F.lag("later").over(in_block).alias("earlier"), "later")
-    in_group = Window.partitionBy(group).orderBy(block)
+    in_block = Window.partitionBy(*block, group).orderBy(value)
+    inside = rows.select(group, F.lag(value).over(in_block), value)
     across = (
-        packed.groupBy(group, block)
-        .agg(F.min("later").alias("later"), F.max("later").alias("last"))
-        .select(group, F.lag("last").over(in_group).alias("earlier"), "later")
+        rows.groupBy(*block, group)
+        .agg(F.min(value).alias("first"), F.max(value).alias("last"))
+        .select(group, F.lag("last").over(Window.partitionBy(group).orderBy(*block)), "first")
     )
-    return inside.unionByName(across).where("earlier IS NOT NULL")
+    return inside.union(across).toDF(group, "earlier", "later").where("earlier IS NOT NULL")
 
 
 def compare_editions(

@@ -42,7 +42,7 @@ def number_sessions(spans: DataFrame, group: str, gap: int) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, group: str, gap: int) -> DataFrame:
-    """One span per session. Sessions are spans themselves, so they can be merged with later ones."""
+    """One span per session. Sessions are spans themselves, so they merge with later ones."""
     return (
         number_sessions(spans, group, gap)
         .groupBy(group, "session_no")

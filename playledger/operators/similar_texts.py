@@ -3,7 +3,7 @@
 The filter extends the partition scheme of Li et al., "Pass-Join" (2011). Cut the shorter text of a
 pair into ``PIECES`` pieces. Two edits touch at most two, so after leaving those out, the head, the
 middle and the tail recur unchanged in the other text: the head at its start, the tail at its end,
-and the middle within one place of where it was. Texts that agree on such a signature share a bucket.
+and the middle within one place of where it was. Texts with an equal signature share a bucket.
 
 Many texts can share a signature, for instance those with a long common prefix. Such a bucket is not
 joined. What its texts left out must again be within two edits, so the same scheme is applied to
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import lookup
+from playledger.sizing import on_all_cores
 from playledger.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -81,7 +82,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     )
     pairs = None
     while pairs is None or not rows.isEmpty():
-        rows = _refine(rows, first_level=pairs is None)
+        rows = _refine(on_all_cores(rows, "id"), first_level=pairs is None)
         shared = (
             rows.groupBy("bucket")
             .agg(
@@ -106,6 +107,7 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
 
     Returns ``left_id`` below ``right_id``, both texts and the ``distance`` in code points.
     """
+    texts = materialize(texts)
     pairs = _candidates(texts)
     for side in ("left", "right"):
         named = texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text")

@@ -1,4 +1,4 @@
-"""What was played most: by month, year, week and over all time."""
+"""What was played most: by month, time of day, year, week and over all time."""
 
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_week_start, utc_year
 from playledger.operators.joins import lookup
 from playledger.operators.ranking import first_per_group, rank_by_count, top_per_group
-from playledger.plans.star import count_plays, stored_plays, stored_tracks, timed_plays
+from playledger.plans.star import count_plays, stored_plays, stored_tracks, with_stored_hour
 from playledger.sources.schemas import DIM_ARTIST
 from playledger.sources.store import Tables
 
@@ -21,8 +21,7 @@ def top_artist_per_month(spark: SparkSession, location: str) -> DataFrame:
     """Each listener's most played artist in each month of the time dimension."""
     tables = Tables(spark, location)
     month = ["listener_id", "cal_year", "cal_month"]
-    plays = lookup(timed_plays(tables), stored_tracks(tables), "track_id")
-    counts = count_plays(plays, *month, "artist_id")
+    counts = count_plays(with_stored_hour(stored_plays(tables), tables), *month, "artist_id")
     leaders = first_per_group(counts, month, [F.desc("plays"), "artist_id"])
     return (
         lookup(leaders, tables.read(DIM_ARTIST), "artist_id")
@@ -31,11 +30,29 @@ def top_artist_per_month(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def top_artist_by_time_slot(spark: SparkSession, location: str) -> DataFrame:
+    """Each listener's most played artist at each hour of the day, weekday and month of the year.
+
+    ``grain`` is ``hour``, ``weekday`` (Monday is 0) or ``month``, and ``slot`` is its number.
+    """
+    tables = Tables(spark, location)
+    slot = ["listener_id", "grain", "slot"]
+    slots = """
+        stack(3, 'hour', cal_hour, 'weekday', cal_weekday, 'month', cal_month) AS (grain, slot)
+    """
+    plays = with_stored_hour(stored_plays(tables), tables)
+    counts = count_plays(plays.selectExpr("listener_id", "artist_id", slots), *slot, "artist_id")
+    leaders = first_per_group(counts, slot, [F.desc("plays"), "artist_id"])
+    named = lookup(leaders, tables.read(DIM_ARTIST), "artist_id")
+    return named.select(*slot, "artist_id", "artist_name", "plays")
+
+
 def top_tracks_per_year(spark: SparkSession, location: str, length: int = 10) -> DataFrame:
     """Each listener's most played tracks of each UTC year."""
     tables = Tables(spark, location)
     year = ["listener_id", "play_year"]
-    counts = count_plays(stored_plays(tables).withColumn("play_year", utc_year()), *year, "track_id")
+    plays = stored_plays(tables).withColumn("play_year", utc_year())
+    counts = count_plays(plays, *year, "track_id")
     best = top_per_group(counts, year, [F.desc("plays"), "track_id"], length, "track_rank")
     return lookup(best, stored_tracks(tables), "track_id").select(
         *year, "track_rank", "track_id", "track_name", "artist_name", "plays"
@@ -43,7 +60,7 @@ def top_tracks_per_year(spark: SparkSession, location: str, length: int = 10) ->
 
 
 def overall_artist_chart(spark: SparkSession, location: str) -> DataFrame:
-    """All played artists in one ranking, with their listeners and the share of plays down to them."""
+    """All played artists in one ranking, with their listeners and cumulative share of plays."""
     tables = Tables(spark, location)
     counts = (
         count_plays(stored_plays(tables), "artist_id", "listener_id")
@@ -65,10 +82,10 @@ def overall_artist_chart(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sliding_counts(weekly: DataFrame, *group: str) -> DataFrame:
-    """Add up ``plays`` by ``week_start`` over the chart windows, named by their ``window_start``."""
-    starts = f"explode(transform(sequence(0, {CHART_WEEKS - 1}), n -> date_sub(week_start, 7 * n)))"
+    """Add up ``plays`` by ``week_start`` over the chart window of each ``window_start``."""
+    starts = F.array(*(F.date_sub("week_start", 7 * weeks) for weeks in range(CHART_WEEKS)))
     return (
-        weekly.withColumn("window_start", F.expr(starts))
+        weekly.withColumn("window_start", F.explode(starts))
         .groupBy("window_start", *group)
         .agg(F.sum("plays").alias("plays"))
     )

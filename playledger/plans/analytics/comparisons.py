@@ -1,4 +1,4 @@
-"""The platform's computed top lists beside what was really played.
+"""The platform's latest top lists beside what was really played.
 
 The platform ranks by a formula of its own and gives no counts. The history has the counts, so each
 source can be checked against the other.
@@ -7,26 +7,25 @@ source can be checked against the other.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
-from playledger.functions.utc import DAY, DEFAULT_AS_OF, utc_date
-from playledger.operators.joins import flag_matching, lookup, matching, missing_from
+from playledger.functions.ranges import TIME_RANGES, range_start
+from playledger.functions.utc import DEFAULT_AS_OF, to_uts
+from playledger.operators.joins import flag_matching, lookup, missing_from
 from playledger.operators.ranking import rank_by_count
 from playledger.plans.star import (
     count_plays,
     keyed_artists,
+    played_tracks,
     saved_marks,
     stored_plays,
     stored_tracks,
 )
-from playledger.sources.schemas import DIM_ARTIST, DIM_TRACK, FACT_PLAY, FACT_TOP, TOP_LIST
+from playledger.sources.schemas import DIM_ARTIST, DIM_TRACK, FACT_TOP, TOP_LIST
 from playledger.sources.store import Tables
 
-# The stretch of listening that each of the platform's ranges stands for.
-RANGE_LENGTHS = {"short_term": "28 DAYS", "medium_term": "6 MONTHS", "long_term": "12 MONTHS"}
-
 SHORT_TERM_ARTISTS = "item_kind = 'artist' AND time_range = 'short_term'"
 
 _ARTIST = ["listener_id", "artist_id"]
@@ -36,12 +35,6 @@ _REGION = """
 """
 
 
-def _window_start(time_range: str, as_of: datetime) -> str:
-    """SQL for the first second of a range's window. Being constant, it reaches the scan as a filter."""
-    first_day = f"DATE'{as_of.date()}' - INTERVAL {RANGE_LENGTHS[time_range]}"
-    return f"unix_date({first_day}) * {DAY}L"
-
-
 def _latest_slots(tables: Tables) -> DataFrame:
     """The rows of each listener's latest snapshot, whichever lists it has."""
     slots = tables.read(FACT_TOP)
@@ -53,14 +46,26 @@ def _with_stored_artist(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, tables.read(DIM_ARTIST).select("artist_id", "artist_name"), "artist_id")
 
 
-def _with_real_rank(counts: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+def best_positions(slots: DataFrame, tables: Tables, one_list: Sequence[str]) -> DataFrame:
+    """Each stored artist of the artist lists among ``slots``, once, at its best ``list_pos``."""
+    of_artists = slots.where("item_kind = 'artist'").where(F.col("time_range").isin(*TIME_RANGES))
+    return (
+        _with_stored_artist(of_artists, tables)
+        .groupBy(*one_list, "artist_id")
+        .agg(F.min("list_pos").alias("list_pos"))
+    )
+
+
+def with_real_rank(counts: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+    """Add ``real_rank``: the item's place in its group by ``plays``."""
     ranked = rank_by_count(counts, group, "plays", item)
     return ranked.selectExpr(*counts.columns, "int(rank) AS real_rank")
 
 
-def _recent_artist_plays(tables: Tables, as_of: datetime) -> DataFrame:
-    plays = stored_plays(tables, of_listeners=tables.read(FACT_TOP))
-    return count_plays(plays.where(f"played_uts >= {_window_start('short_term', as_of)}"), *_ARTIST)
+def _recent_plays(tables: Tables, as_of: datetime, tracks: DataFrame | None = None) -> DataFrame:
+    """The plays in the short-term window, of the listeners who have snapshots."""
+    since = range_start("short_term", as_of.date())
+    return stored_plays(tables, tracks, since, of_listeners=tables.read(FACT_TOP))
 
 
 def computed_top_vs_plays(
@@ -72,7 +77,8 @@ def computed_top_vs_plays(
     """
     tables = Tables(spark, location)
     listed = _latest_slots(tables).where(f"{SHORT_TERM_ARTISTS} AND list_pos <= {length}")
-    played = _with_real_rank(_recent_artist_plays(tables, as_of), ["listener_id"], "artist_id")
+    counts = count_plays(_recent_plays(tables, as_of), *_ARTIST)
+    played = with_real_rank(counts, ["listener_id"], "artist_id")
     return (
         lookup(_with_stored_artist(listed, tables), played, _ARTIST, "left")
         .selectExpr(
@@ -94,11 +100,12 @@ def source_disagreement(
     """The artists in the latest short-term list, in the last 28 days' plays, or in both."""
     tables = Tables(spark, location)
     listed = _latest_slots(tables).where(f"{SHORT_TERM_ARTISTS} AND artist_id IS NOT NULL")
-    either = listed.join(_recent_artist_plays(tables, as_of), _ARTIST, "full")
+    either = listed.join(count_plays(_recent_plays(tables, as_of), *_ARTIST), _ARTIST, "full")
+    order = ["listener_id", F.asc_nulls_last("list_pos"), F.desc_nulls_last("plays"), "artist_id"]
     return (
         _with_stored_artist(either, tables)
         .selectExpr(*_ARTIST, "list_pos", _REGION, "artist_name", "plays")
-        .orderBy("listener_id", F.asc_nulls_last("list_pos"), F.desc_nulls_last("plays"), "artist_id")
+        .orderBy(*order)
     )
 
 
@@ -108,22 +115,17 @@ def paired_window_comparison(
     """Each of the three latest artist lists against the plays of its own window, both ways."""
     tables = Tables(spark, location)
     one_list = ["listener_id", "time_range"]
-    starts = {name: _window_start(name, as_of) for name in RANGE_LENGTHS}
-    plays = stored_plays(tables, of_listeners=tables.read(FACT_TOP))
+    starts = {name: range_start(name, as_of.date()) for name in TIME_RANGES}
+    in_window = (f"count_if(played_uts >= {to_uts(day)}) AS {name}" for name, day in starts.items())
     counts = (
-        plays.where(f"played_uts >= least({', '.join(starts.values())})")
+        stored_plays(tables, since=min(starts.values()), of_listeners=tables.read(FACT_TOP))
         .groupBy(*_ARTIST)
-        .agg(*(F.expr(f"count_if(played_uts >= {uts}) AS {name}") for name, uts in starts.items()))
+        .agg(*map(F.expr, in_window))
         .unpivot(_ARTIST, list(starts), "time_range", "plays")
         .where("plays > 0")
     )
-    slots = _latest_slots(tables).where(f"item_kind = 'artist' AND time_range IN {tuple(starts)}")
-    listed = (
-        _with_stored_artist(slots, tables)
-        .groupBy(*one_list, "artist_id")
-        .agg(F.min("list_pos").alias("list_pos"))
-    )
-    played = _with_real_rank(counts, one_list, "artist_id")
+    listed = best_positions(_latest_slots(tables), tables, one_list)
+    played = with_real_rank(counts, one_list, "artist_id")
     return listed.join(played, [*one_list, "artist_id"], "full").selectExpr(
         "*", "real_rank - list_pos AS gap", _REGION
     )
@@ -132,7 +134,7 @@ def paired_window_comparison(
 def top_tracks_vs_plays(
     spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The latest short-term top tracks with their plays of the last 28 days and their library mark."""
+    """The latest short-term top tracks with their plays of the last 28 days and library mark."""
     tables = Tables(spark, location)
     track = ["listener_id", "track_id"]
     tracks = tables.read(DIM_TRACK)
@@ -140,12 +142,8 @@ def top_tracks_vs_plays(
     listed = lookup(slots.select(*track, "list_pos"), tracks, "track_id")
     listed = lookup(listed, tables.read(DIM_ARTIST), "artist_id", "left")
 
-    recent = tables.read(FACT_PLAY).where(f"played_uts >= {_window_start('short_term', as_of)}")
-    counts = count_plays(matching(recent, tables.read(FACT_TOP), "listener_id"), *track)
-    played = _with_real_rank(
-        lookup(counts, tracks, "track_id", "left_semi"), ["listener_id"], "track_id"
-    )
-    compared = lookup(listed, played, track, "left")
+    counts = count_plays(_recent_plays(tables, as_of, tracks.select("track_id")), *track)
+    compared = lookup(listed, with_real_rank(counts, ["listener_id"], "track_id"), track, "left")
     return flag_matching(compared, saved_marks(tables), track, "in_library").select(
         "listener_id",
         "list_pos",
@@ -159,10 +157,10 @@ def top_tracks_vs_plays(
 
 
 def ranked_never_played(spark: SparkSession, location: str) -> DataFrame:
-    """The slots of the latest snapshot whose item the listener never played, in any case variant."""
+    """The slots of the latest snapshot whose item the listener never played, in any case."""
     tables = Tables(spark, location)
     slots = _latest_slots(tables)
-    played = stored_plays(tables, of_listeners=tables.read(FACT_TOP))
+    played = played_tracks(tables, tables.read(FACT_TOP))
     artists = lookup(slots.where("item_kind = 'artist'"), keyed_artists(tables), "artist_id")
     tracks = lookup(
         slots.where("item_kind = 'track'").drop("artist_id"), stored_tracks(tables), "track_id"
@@ -173,95 +171,3 @@ def ranked_never_played(spark: SparkSession, location: str) -> DataFrame:
     return unheard_tracks.select(*slot, "track_name").unionByName(
         unheard_artists.select(*slot), allowMissingColumns=True
     )
-
-
-def _daily_artist_plays(tables: Tables, lists: DataFrame, first_day: str) -> DataFrame:
-    """Plays per artist and ``day`` of the listeners in ``lists``, from its earliest ``first_day``."""
-    earliest = lists.selectExpr(f"unix_date(min({first_day})) * {DAY}L").scalar()
-    plays = stored_plays(tables, of_listeners=lists).where(F.col("played_uts") >= earliest)
-    return count_plays(plays, *_ARTIST, utc_date().alias("day"))
-
-
-def ranking_agreement_history(spark: SparkSession, location: str) -> DataFrame:
-    """Every past artist list scored against the plays in the window before its collection.
-
-    ``overlap`` counts the listed artists that a real top of the same length would hold, and
-    ``mean_gap`` is the mean distance between the two ranks of those that were played. Plays meet
-    windows month by month, so each is compared only with the windows near it.
-    """
-    tables = Tables(spark, location)
-    one_list = ["listener_id", "snapshot_date", "time_range"]
-    slots = tables.read(FACT_TOP).where(
-        f"item_kind = 'artist' AND time_range IN {tuple(RANGE_LENGTHS)}"
-    )
-    first_days = " ".join(
-        f"WHEN '{name}' THEN snapshot_date - INTERVAL {length}"
-        for name, length in RANGE_LENGTHS.items()
-    )
-    windows = (
-        slots.select(*one_list)
-        .distinct()
-        .withColumn("first_day", F.expr(f"CASE time_range {first_days} END"))
-    )
-    months = F.expr("explode(sequence(trunc(first_day, 'month'), snapshot_date, INTERVAL 1 MONTH))")
-    daily = _daily_artist_plays(tables, windows, "first_day")
-    counts = (
-        lookup(
-            daily.withColumn("month", F.trunc("day", "month")),
-            windows.withColumn("month", months),
-            ["listener_id", "month"],
-        )
-        .where("day >= first_day AND day < snapshot_date")
-        .groupBy(*one_list, "artist_id")
-        .agg(F.sum("plays").alias("plays"))
-    )
-    listed = (
-        _with_stored_artist(slots, tables)
-        .groupBy(*one_list, "artist_id")
-        .agg(F.min("list_pos").alias("list_pos"))
-    )
-    lengths = listed.groupBy(*one_list).agg(F.count("list_pos").alias("listed"))
-    return (
-        lookup(listed, lengths, one_list)
-        .join(_with_real_rank(counts, one_list, "artist_id"), [*one_list, "artist_id"], "left")
-        .groupBy(*one_list, "listed")
-        .agg(
-            F.expr("count(real_rank) AS listed_played"),
-            F.expr("count_if(real_rank <= listed) AS overlap"),
-            F.expr("avg(abs(real_rank - list_pos)) AS mean_gap"),
-        )
-    )
-
-
-def plays_covered_by_top(spark: SparkSession, location: str) -> DataFrame:
-    """Does a short-term list foretell listening? The plays it covered until the next one came.
-
-    This is an as-of join: each day of plays takes the latest of its listener's list dates that is
-    not after it. A listener has at most one list a day, so their dates fit in a row.
-    """
-    tables = Tables(spark, location)
-    one_list = ["listener_id", "snapshot_date"]
-    slots = tables.read(FACT_TOP).where(SHORT_TERM_ARTISTS)
-    lists = slots.select(*one_list).distinct()
-    dates = lists.groupBy("listener_id").agg(F.collect_list("snapshot_date").alias("dates"))
-    current = F.expr("array_max(filter(dates, collected -> collected <= day))")
-    plays = (
-        lookup(_daily_artist_plays(tables, lists, "snapshot_date"), dates, "listener_id")
-        .withColumn("snapshot_date", current)
-        .drop("dates")
-    )
-    positions = slots.groupBy(*one_list, "artist_id").agg(F.min("list_pos").alias("list_pos"))
-    counts = (
-        lookup(plays, positions, [*one_list, "artist_id"], "left")
-        .groupBy(*one_list)
-        .agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("sum(if(list_pos IS NULL, 0, plays)) AS listed_plays"),
-            F.expr("sum(if(list_pos <= 10, plays, 0)) AS top_ten_plays"),
-        )
-    )
-    return (
-        lists.join(counts, one_list, "left")
-        .withColumn("coverage", F.try_divide("listed_plays", "plays"))
-        .fillna(0, ["plays", "listed_plays", "top_ten_plays"])
-    )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
-from playledger.functions.utc import utc_month_start, utc_week_start, utc_year
+from playledger.functions.utc import DAY, utc_month_start, utc_year
 from playledger.operators.sequences import consecutive_pairs
-from playledger.plans.runs import RunReport
+from playledger.plans.runs import RunReport, job
 from playledger.plans.star import stored_plays
 from playledger.sources.schemas import FACT_PLAY, STAGED_PLAYS
 from playledger.sources.scratch import scratch_folder
@@ -35,7 +35,7 @@ _SKETCHED = {"listeners": "listener_id", "artists": "artist_id", "tracks": "trac
 
 
 def estimate_variety(summaries: DataFrame) -> DataFrame:
-    """Plays and estimated listeners, artists and tracks per month and year, from summaries alone."""
+    """Plays and estimated listeners, artists and tracks per month and year, from the summaries."""
     periods = """
         stack(2, 'month', left(string(month_start), 7), 'year', left(string(month_start), 4))
         AS (grain, period)
@@ -50,6 +50,7 @@ def estimate_variety(summaries: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_variety_summaries(spark: SparkSession, warehouse: str, output: str) -> RunReport:
     """Write one row of sketches per month. Any longer period is a union of these rows."""
     summaries = (
@@ -94,13 +95,13 @@ def approx_heavy_artists(spark: SparkSession, location: str, share: float = 0.00
 
 def approx_play_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Typical and extreme pauses between a listener's plays, per year of the later play."""
-    instants = Tables(spark, location).read(FACT_PLAY).select("listener_id", "played_uts").distinct()
-    pairs = consecutive_pairs(
-        instants.withColumn("week", utc_week_start()), "listener_id", "week", ["played_uts"]
-    )
+    plays = Tables(spark, location).read(FACT_PLAY)
+    instants = plays.select("listener_id", "played_uts").distinct()
+    in_weeks = instants.withColumn("week", F.expr(f"played_uts div {7 * DAY}"))
     return (
-        pairs.withColumn("gap", F.expr("later.played_uts - earlier.played_uts"))
-        .groupBy(utc_year("later.played_uts").alias("play_year"))
+        consecutive_pairs(in_weeks, "listener_id", ["week"], "played_uts")
+        .withColumn("gap", F.expr("later - earlier"))
+        .groupBy(utc_year("later").alias("play_year"))
         .agg(
             F.count("*").alias("gaps"),
             F.max("gap").alias("max_gap"),

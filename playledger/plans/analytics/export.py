@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_time, utc_year
-from playledger.operators.joins import flag_matching, lookup
-from playledger.plans.runs import RunReport
+from playledger.operators.joins import fact_lookup, lookup
+from playledger.plans.runs import RunReport, job
 from playledger.plans.star import saved_marks
 from playledger.sources.schemas import DIM_ARTIST, DIM_TIME, DIM_TRACK, FACT_PLAY
 from playledger.sources.scratch import scratch_folder
@@ -32,16 +32,21 @@ PLAY_DETAIL = Table(
 )
 
 
+@job
 def run_play_export(spark: SparkSession, warehouse: str, output: str) -> RunReport:
     """Replace the export with one row per fact row, in one folder per year.
 
     No play is dropped: the columns of a missing track, artist or hour are null.
     """
     tables = Tables(spark, warehouse)
-    tracks = lookup(tables.read(DIM_TRACK), tables.read(DIM_ARTIST), "artist_id", "left")
-    plays = lookup(tables.read(FACT_PLAY), tables.read(DIM_TIME), "time_id", "left")
-    plays = flag_matching(plays, saved_marks(tables), ["listener_id", "track_id"], "in_library")
-    plays = lookup(plays, tracks, "track_id", "left")
+    facts, track = tables.read(FACT_PLAY), ["listener_id", "track_id"]
+    saved = saved_marks(tables).select(*track, "in_library").distinct()
+    names = lookup(tables.read(DIM_TRACK), tables.read(DIM_ARTIST), "artist_id", "left").select(
+        "track_id", "track_name", "album", "artist_name"
+    )
+    plays = fact_lookup(facts, saved, track, spread="play_id", how="left")
+    plays = fact_lookup(plays, names, "track_id", spread="play_id", how="left", scan=facts)
+    plays = plays.join(tables.read(DIM_TIME), "time_id", "left").fillna({"in_library": False})
 
     export = Draft(spark, output)
     export.overwrite(

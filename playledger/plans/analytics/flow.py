@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.utc import HOUR
 from playledger.operators.pagerank import pagerank
-from playledger.operators.sequences import consecutive_pairs, with_order_blocks
+from playledger.operators.ranking import id_block
+from playledger.operators.sequences import consecutive_pairs
+from playledger.operators.skew import find_hot_keys
 from playledger.plans.analytics.habits import SESSION_GAP
-from playledger.plans.star import stored_plays
+from playledger.plans.star import read_plays, stored_plays
 from playledger.sources.store import Tables
 
 
 def artist_transitions(tables: Tables, gap: int = SESSION_GAP) -> DataFrame:
-    """How often, over all listeners, a play of ``target`` directly follows one of ``source``."""
-    order = ["played_uts", "play_id"]
-    plays = stored_plays(tables).select("listener_id", *order, "artist_id")
-    blocked = with_order_blocks(plays, ["listener_id", *order])
+    """How often, over all listeners, a play of ``target`` directly follows one of ``source``.
+
+    A listener's plays are sorted hour by hour. An hour that is itself too crowded, as when a
+    broken client sends one instant over and over, is cut further by second and by play id.
+    """
+    hour = F.expr(f"played_uts div {HOUR}")
+    crowded = find_hot_keys(read_plays(tables).withColumn("hour", hour), ["listener_id", "hour"])
+    finer = F.when(crowded.matches, F.struct("played_uts", id_block("play_id").alias("ids")))
+    plays = (
+        stored_plays(tables)
+        .withColumns({"hour": hour, "play": F.struct("played_uts", "play_id", "artist_id")})
+        .withColumn("part", finer)
+    )
     return (
-        consecutive_pairs(blocked, "listener_id", "block", [*order, "artist_id"])
+        consecutive_pairs(plays, "listener_id", ["hour", "part"], "play")
         .where(f"later.played_uts - earlier.played_uts <= {gap}")
         .selectExpr("earlier.artist_id AS source", "later.artist_id AS target")
         .where("source != target")
@@ -26,6 +38,6 @@ def artist_transitions(tables: Tables, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def artist_flow_rank(spark: SparkSession, location: str) -> DataFrame:
-    """Each artist's PageRank among the transitions within sessions, and its incoming transitions."""
+    """Each artist's PageRank among the transitions within sessions, and how many lead to it."""
     scores = pagerank(artist_transitions(Tables(spark, location)), iterations=20, damping=0.85)
     return scores.withColumnRenamed("node", "artist_id")

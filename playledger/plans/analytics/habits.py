@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date
 from playledger.operators.joins import lookup
 from playledger.operators.sessions import number_sessions, slot_spans, with_slot
-from playledger.plans.star import count_plays, timed_plays
+from playledger.plans.star import count_plays, with_stored_hour
 from playledger.sources.schemas import FACT_PLAY
 from playledger.sources.store import Tables
 
@@ -20,10 +20,15 @@ from playledger.sources.store import Tables
 SESSION_GAP = 1800
 
 
+def _timed_plays(spark: SparkSession, location: str) -> DataFrame:
+    tables = Tables(spark, location)
+    return with_stored_hour(tables.read(FACT_PLAY), tables)
+
+
 def peak_listening_hour(spark: SparkSession, location: str) -> DataFrame:
     """The UTC hour at which each listener plays most, ties to the earliest, and its share."""
     return (
-        count_plays(timed_plays(Tables(spark, location)), "listener_id", "cal_hour")
+        count_plays(_timed_plays(spark, location), "listener_id", "cal_hour")
         .groupBy("listener_id")
         .agg(
             F.expr("min_by(cal_hour, struct(-plays, cal_hour)) AS peak_hour"),
@@ -38,7 +43,7 @@ def weekday_hour_profile(spark: SparkSession, location: str) -> DataFrame:
     """Each listener's plays by weekday and hour, the dates behind them and their share."""
     cell = ["listener_id", "cal_weekday", "cal_hour"]
     return (
-        count_plays(timed_plays(Tables(spark, location)), *cell, "cal_date")
+        count_plays(_timed_plays(spark, location), *cell, "cal_date")
         .groupBy(*cell)
         .agg(F.sum("plays").alias("plays"), F.count("*").alias("active_days"))
         .selectExpr("*", "plays / sum(plays) OVER (PARTITION BY listener_id) AS share")
@@ -46,7 +51,7 @@ def weekday_hour_profile(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _openings(plays: DataFrame, member: str) -> DataFrame:
-    """Per date, how many listeners or tracks appear that day, or first in its month, year or ever.
+    """Per date, how many listeners or tracks appear: that day, or first in month, year or ever.
 
     First appearances add up over days, which distinct counts do not.
     """
@@ -72,7 +77,7 @@ def _openings(plays: DataFrame, member: str) -> DataFrame:
 
 def calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Plays and the exact number of listeners and tracks by day, month, year and in total."""
-    plays = timed_plays(Tables(spark, location))
+    plays = _timed_plays(spark, location)
     listeners = _openings(plays, "listener_id").withColumnRenamed("members", "listeners")
     tracks = _openings(plays, "track_id").withColumnRenamed("members", "tracks").drop("plays")
     period = """

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
-from playledger.operators.joins import lookup, matching, missing_from
+from playledger.operators.joins import lookup, missing_from
 from playledger.operators.sequences import compare_editions
 from playledger.plans.loading.library import SAVE_KEY, complete_runs
 from playledger.plans.loading.mentions import saved_mentions
-from playledger.plans.star import saved_marks, stored_tracks
+from playledger.plans.star import played_tracks, saved_marks, stored_tracks
 from playledger.sources.pages import IS_PAGE, library_rows
-from playledger.sources.schemas import FACT_PLAY, LIBRARY_PAGES, TRACK_LIBRARY, WEEKLY_RUN
+from playledger.sources.schemas import LIBRARY_PAGES, TRACK_LIBRARY, WEEKLY_RUN
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
@@ -19,32 +19,22 @@ def _saved_tracks(tables: Tables) -> DataFrame:
     return lookup(saved_marks(tables), stored_tracks(tables), "track_id")
 
 
-def _played_tracks(tables: Tables, listeners: DataFrame) -> DataFrame:
-    """The listeners' plays per stored track. Counting by id first keeps names out of the shuffle."""
-    counts = (
-        matching(tables.read(FACT_PLAY), listeners, "listener_id")
-        .groupBy("listener_id", "track_id")
-        .agg(F.count("*").alias("plays"), F.max("played_uts").alias("last_played_uts"))
-    )
-    return lookup(counts, stored_tracks(tables), "track_id")
-
-
 def listened_never_saved(spark: SparkSession, location: str) -> DataFrame:
     """The tracks that a listener with a library plays but has not saved in any case variant."""
     tables = Tables(spark, location)
     played = (
-        _played_tracks(tables, tables.read(TRACK_LIBRARY))
+        played_tracks(tables, tables.read(TRACK_LIBRARY))
         .groupBy(*SAVE_KEY)
         .agg(F.sum("plays").alias("plays"), F.max("last_played_uts").alias("last_played_uts"))
     )
-    return played.join(_saved_tracks(tables), SAVE_KEY, "left_anti")
+    return played.join(_saved_tracks(tables).select(*SAVE_KEY).distinct(), SAVE_KEY, "left_anti")
 
 
 def saved_never_played(spark: SparkSession, location: str) -> DataFrame:
     """The saved tracks that the listener never played, and how often they played the artist."""
     tables = Tables(spark, location)
     artist = ["listener_id", "artist_key"]
-    played = _played_tracks(tables, saved_marks(tables))
+    played = played_tracks(tables, saved_marks(tables))
     artist_plays = played.groupBy(*artist).agg(F.sum("plays").alias("plays"))
     unheard = missing_from(_saved_tracks(tables), played, SAVE_KEY)
     return lookup(unheard, artist_plays, artist, "left").selectExpr(
@@ -58,7 +48,7 @@ def saved_never_played(spark: SparkSession, location: str) -> DataFrame:
 
 
 def library_changes(spark: SparkSession, location: str) -> DataFrame:
-    """What was saved and removed between complete collections: the history that the mirror forgets."""
+    """What was saved and removed between complete collections, which the mirror forgets."""
     pages = Tables(spark, location).read(LIBRARY_PAGES)
     rows = materialize(library_rows(pages).drop("item", "content", "platform_track_id", "added_at"))
     return (

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, played_uts - lag(played_uts) OVER (PARTITION BY listener_id ORDER BY played_uts) AS gap
+    SELECT *,
+           played_uts - lag(played_uts) OVER (PARTITION BY listener_id ORDER BY played_uts) AS gap
     FROM fact_play
 ), numbered AS (
     SELECT *, 1 + count(*) FILTER (gap > 1800) OVER (PARTITION BY listener_id ORDER BY played_uts)

@@ -3,10 +3,13 @@ WITH active AS (
     FROM fact_play
     WHERE played_uts < epoch(TIMESTAMP '2026-07-01')
 ), islands AS (
-    SELECT *, played_on - (row_number() OVER (PARTITION BY listener_id ORDER BY played_on))::INT AS island
+    SELECT *,
+           played_on - (row_number() OVER (PARTITION BY listener_id ORDER BY played_on))::INT
+               AS island
     FROM active
 ), streaks AS (
-    SELECT listener_id, min(played_on) AS opens, count(*)::INT AS span, max(played_on) + 1 AS closes,
+    SELECT listener_id, min(played_on) AS opens, count(*)::INT AS span,
+           max(played_on) + 1 AS closes,
            (lead(opens) OVER (PARTITION BY listener_id ORDER BY opens) - closes)::INT AS silence
     FROM islands
     GROUP BY listener_id, island

@@ -1,6 +1,7 @@
 -- uses: latest_slots, recent_artists
 SELECT listener_id, artist_id, list_pos,
-       CASE WHEN plays IS NULL THEN 'top_only' WHEN list_pos IS NULL THEN 'plays_only' ELSE 'both' END
+       CASE WHEN plays IS NULL THEN 'top_only' WHEN list_pos IS NULL THEN 'plays_only'
+           ELSE 'both' END
            AS region,
        artist_name, plays
 FROM (

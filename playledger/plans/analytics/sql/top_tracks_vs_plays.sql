@@ -1,7 +1,8 @@
 -- uses: latest_slots
 WITH played AS (
     SELECT listener_id, track_id, count(*) AS plays,
-           (row_number() OVER (PARTITION BY listener_id ORDER BY plays DESC, track_id))::INT AS real_rank
+           (row_number() OVER (PARTITION BY listener_id ORDER BY plays DESC, track_id))::INT
+               AS real_rank
     FROM fact_play JOIN dim_track USING (track_id)
     WHERE played_uts >= epoch(TIMESTAMP '2026-06-03')
     GROUP BY listener_id, track_id

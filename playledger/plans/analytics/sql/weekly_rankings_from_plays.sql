@@ -1,6 +1,7 @@
 -- uses: stored_plays
 SELECT listener_id, week_date,
-       (row_number() OVER (PARTITION BY listener_id, week_date ORDER BY count(*) DESC, artist_id))::INT
+       (row_number() OVER (PARTITION BY listener_id, week_date
+           ORDER BY count(*) DESC, artist_id))::INT
            AS real_rank,
        artist_id, count(*) AS plays
 FROM (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_month_start, utc_year
 from playledger.operators.joins import lookup
-from playledger.plans.star import count_plays, stored_plays
+from playledger.plans.star import count_plays, stored_plays, stored_tracks
 from playledger.sources.schemas import DIM_ARTIST
 from playledger.sources.store import Tables
 
@@ -22,7 +22,8 @@ def _year_before(value: Column | str, series: Sequence[str]) -> Column:
 
 
 def _yearly_counts(tables: Tables) -> DataFrame:
-    return count_plays(stored_plays(tables).withColumn("play_year", utc_year()), *_YEAR, "artist_id")
+    plays = stored_plays(tables).withColumn("play_year", utc_year())
+    return count_plays(plays, *_YEAR, "artist_id")
 
 
 def _with_previous_plays(counts: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def yearly_artist_share(spark: SparkSession, location: str) -> DataFrame:
 
 
 def taste_drift_by_year(spark: SparkSession, location: str) -> DataFrame:
-    """For each two adjacent years of a listener: artists kept, gained and lost, and their cosine."""
+    """For two adjacent years of a listener: artists kept, gained and lost, and their cosine."""
     return (
         _with_previous_plays(_yearly_counts(Tables(spark, location)))
         .groupBy(*_YEAR)
@@ -81,21 +82,19 @@ def artist_discovery_by_month(spark: SparkSession, location: str) -> DataFrame:
     Artists are told apart by name here, so a new case variant is no discovery.
     """
     month = ["listener_id", "month_start"]
-    plays = stored_plays(Tables(spark, location)).withColumn("month_start", utc_month_start())
+    tables = Tables(spark, location)
+    tracks = stored_tracks(tables).select("track_id", "artist_key")
+    plays = stored_plays(tables, tracks).withColumn("month_start", utc_month_start())
+    discovered = F.min("month_start").over(Window.partitionBy("listener_id", "artist_key"))
+    so_far = Window.partitionBy("listener_id").orderBy("month_start")
     return (
         count_plays(plays, *month, "artist_key")
-        .selectExpr(
-            "*",
-            "month_start = min(month_start) OVER (PARTITION BY listener_id, artist_key) AS is_new",
-        )
+        .withColumn("is_new", F.col("month_start") == discovered)
         .groupBy(*month)
         .agg(
             F.expr("sum(plays) AS plays"),
             F.expr("count_if(is_new) AS new_artists"),
             F.expr("sum(if(is_new, plays, 0)) AS new_artist_plays"),
         )
-        .selectExpr(
-            "*",
-            "sum(new_artists) OVER (PARTITION BY listener_id ORDER BY month_start) AS known_artists",
-        )
+        .withColumn("known_artists", F.sum("new_artists").over(so_far))
     )

@@ -1,16 +1,22 @@
 """Landing fetched pages of both sources in the raw area."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.runs import RunReport
+from playledger.operators.joins import lookup
+from playledger.plans.runs import RunReport, job
 from playledger.session import concurrently
+from playledger.sources.objects import read_objects
 from playledger.sources.raw_area import land
 from playledger.sources.schemas import RAW_SOURCES
-from playledger.sources.scratch import scratch_folder
+from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Tables
+from playledger.sources.table import Table
+
+ACCOUNTS = Table("accounts", ("account string NOT NULL", "listener_id bigint NOT NULL"))
 
 
 def landed_runs(raw: Tables) -> DataFrame:
@@ -33,17 +39,62 @@ def landed_runs(raw: Tables) -> DataFrame:
     )
 
 
+def _land_all(spark: SparkSession, pages: Mapping[Table, DataFrame], raw: str) -> DataFrame:
+    concurrently(spark, *(partial(land, rows, raw, table) for table, rows in pages.items()))
+    return landed_runs(Tables(spark, raw))
+
+
+@job
 def run_landing(spark: SparkSession, fetched: str, raw: str) -> RunReport:
     """Land the page tables at ``fetched`` verbatim, valid or not, and report the area's runs."""
     offered = Tables(spark, fetched)
-    concurrently(
-        spark, *(partial(land, offered.read(table), raw, table) for table in RAW_SOURCES.values())
+    pages = {table: offered.read(table) for table in RAW_SOURCES.values()}
+    return RunReport(_land_all(spark, pages, raw))
+
+
+@job
+def run_object_landing(
+    spark: SparkSession,
+    bucket: str,
+    raw: str,
+    prefix: str = "",
+    accounts: str | None = None,
+    copied: bool = False,
+) -> RunReport:
+    """Land the JSON files in a bucket, or in its folder ``prefix``, and report the area's runs.
+
+    The table ``accounts`` at that location gives each account in the paths its listener. Without
+    it, the paths must name no account and all files are listener 1's. Files whose path or account
+    is unknown are not landed and fail the run.
+
+    A backfill is dated by its oldest file and a top list by the day of its file. If the bucket
+    was ``copied``, which resets file times, a top list takes the day of the run in its path.
+    """
+    if accounts:
+        listeners = Tables(spark, accounts).read(ACCOUNTS)
+    else:
+        listeners = spark.sql("SELECT '' AS account, 1L AS listener_id")
+    objects = read_objects(spark, bucket, prefix)
+    backfills = (
+        objects.where("run_kind = 'backfill'")
+        .groupBy("account")
+        .agg(F.min("stored_at").alias("backfill_at"))
     )
-    return RunReport(landed_runs(Tables(spark, raw)))
+    owners = listeners.join(backfills, "account", "left")
+    dates = {
+        "run_at": F.coalesce("run_at", "backfill_at"),
+        "collected_on": F.col("run_at" if copied else "stored_at").cast("date"),
+    }
+    found = materialize(lookup(objects, owners, "account", "left").withColumns(dates))
+    placed = found.where("listener_id IS NOT NULL")
+    pages = {table: placed.where(f"page_table = '{table.name}'") for table in RAW_SOURCES.values()}
+    unplaced = found.where("listener_id IS NULL").count()
+    failures = {"unplaced_objects": unplaced} if unplaced else {}
+    return RunReport(_land_all(spark, pages, raw), failures=failures)
 
 
 def raw_page_landing(spark: SparkSession, location: str) -> DataFrame:
-    """Land all pages in an empty area, offer them again as a retry would, and list what is there."""
+    """Land all pages in an empty area, offer them again as a retry would, and list its runs."""
     raw = scratch_folder(spark, "raw")
     run_landing(spark, location, raw)
     return run_landing(spark, location, raw).rows

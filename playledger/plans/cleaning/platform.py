@@ -4,11 +4,14 @@ Nothing is deduplicated here. The cleaned sets carry the day of collection and a
 pages, so a load can start from them days later without the raw area.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
 from playledger.sources.pages import IS_PAGE, IS_REJECTED, library_rows, top_rows
+from playledger.sources.raw_area import read_pages
 from playledger.sources.schemas import (
     LIBRARY_PAGE_INDEX,
     LIBRARY_PAGES,
@@ -36,14 +39,16 @@ LIBRARY_ROUTES = {
 }
 
 
-def clean_top_pages(raw: Tables, cleaned: Draft) -> None:
+def clean_top_pages(raw: str, cleaned: Draft, since: datetime | None = None) -> None:
     """Overwrite top artists, top tracks, their page index and their rejects."""
-    cleaned.distribute(top_rows(raw.read(TOP_PAGES)), TOP_ROUTES)
+    pages = read_pages(cleaned.spark, raw, TOP_PAGES, since)
+    cleaned.distribute(top_rows(pages), TOP_ROUTES)
 
 
-def clean_library_pages(raw: Tables, cleaned: Draft) -> None:
+def clean_library_pages(raw: str, cleaned: Draft, since: datetime | None = None) -> None:
     """Overwrite saved tracks, their page index and their rejects."""
-    cleaned.distribute(library_rows(raw.read(LIBRARY_PAGES)), LIBRARY_ROUTES)
+    pages = read_pages(cleaned.spark, raw, LIBRARY_PAGES, since)
+    cleaned.distribute(library_rows(pages), LIBRARY_ROUTES)
 
 
 def top_entries(cleaned: Tables) -> DataFrame:
@@ -54,7 +59,7 @@ def top_entries(cleaned: Tables) -> DataFrame:
 def top_pages_cleaning(spark: SparkSession, location: str) -> DataFrame:
     """Flatten all top lists into ranked rows, tagged with their range and day of collection."""
     cleaned = Draft(spark, scratch_folder(spark, "cleaned"))
-    clean_top_pages(Tables(spark, location), cleaned)
+    clean_top_pages(location, cleaned)
     cleaned.publish()
     return top_entries(cleaned).selectExpr(
         "object_key",
@@ -74,7 +79,7 @@ def top_pages_cleaning(spark: SparkSession, location: str) -> DataFrame:
 def library_pages_cleaning(spark: SparkSession, location: str) -> DataFrame:
     """Flatten all library pages into saved tracks with their time of saving."""
     cleaned = Draft(spark, scratch_folder(spark, "cleaned"))
-    clean_library_pages(Tables(spark, location), cleaned)
+    clean_library_pages(location, cleaned)
     cleaned.publish()
     return cleaned.read(SAVED_TRACKS).select(
         "object_key",

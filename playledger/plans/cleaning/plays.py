@@ -11,7 +11,7 @@ from playledger.functions.names import name_key
 from playledger.functions.utc import utc_time
 from playledger.operators.joins import lookup
 from playledger.operators.ranking import first_per_group
-from playledger.plans.runs import RunReport
+from playledger.plans.runs import RunReport, job
 from playledger.sources.pages import (
     IS_PAGE,
     IS_PLAY,
@@ -32,7 +32,7 @@ from playledger.sources.store import Draft, Tables
 
 PLAY_ROUTES = {CLEANED_PLAYS: IS_PLAY, PLAY_REJECTS: IS_UNREADABLE}
 
-_SAME_PLAY = [*PLAY_RUN, "played_uts", "track_name"]
+_SAME_PLAY = ["played_uts", *PLAY_RUN, "track_name"]
 _PAGE_ORDER = ["page_no", "item_pos", "object_key"]
 
 
@@ -44,9 +44,10 @@ def clean(rows: DataFrame) -> DataFrame:
     return kept.withColumn("played_at", utc_time())
 
 
-def clean_play_pages(raw: Tables, cleaned: Draft) -> None:
+def clean_play_pages(raw: str, cleaned: Draft) -> None:
     """Overwrite the cleaned plays, and the pages set aside, from all history pages."""
-    cleaned.distribute(clean(play_rows(raw.read(PLAY_PAGES))), PLAY_ROUTES)
+    pages = Tables(cleaned.spark, raw).read(PLAY_PAGES)
+    cleaned.distribute(clean(play_rows(pages)), PLAY_ROUTES)
 
 
 def discarded_repeats(plays: DataFrame) -> DataFrame:
@@ -63,6 +64,7 @@ def discarded_repeats(plays: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_item_accounting(spark: SparkSession, raw: str, cleaned: str) -> RunReport:
     """Write every unreadable page and dropped item with its reason, and count them per run."""
     rows = materialize(
@@ -98,7 +100,7 @@ def run_item_accounting(spark: SparkSession, raw: str, cleaned: str) -> RunRepor
 def play_pages_cleaning(spark: SparkSession, location: str) -> DataFrame:
     """Flatten, type and deduplicate all history pages, and read the cleaned plays back."""
     cleaned = Draft(spark, scratch_folder(spark, "cleaned"))
-    clean_play_pages(Tables(spark, location), cleaned)
+    clean_play_pages(location, cleaned)
     cleaned.publish()
     return cleaned.read(CLEANED_PLAYS).select(
         "object_key",

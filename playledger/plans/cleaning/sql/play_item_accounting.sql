@@ -1,6 +1,7 @@
 -- uses: play_page_docs, play_items
 WITH page_counts AS (
-    SELECT listener_id, run_kind, run_at, count(*) AS pages, count(*) - count(items) AS unreadable_pages
+    SELECT listener_id, run_kind, run_at, count(*) AS pages,
+           count(*) - count(items) AS unreadable_pages
     FROM play_page_docs
     GROUP BY ALL
 ), classified AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.components import components
-from playledger.operators.joins import lookup
+from playledger.operators.joins import fact_lookup, lookup
 from playledger.plans.star import count_plays, keyed_artists, keyed_tracks
 from playledger.sources.schemas import FACT_PLAY
 from playledger.sources.store import Tables
@@ -19,10 +19,11 @@ def clustered_artists(artists: DataFrame) -> DataFrame:
 
 
 def artist_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Each artist's cluster of spellings and alphabets, with its size and its first member's name."""
+    """Each artist's cluster of spellings and alphabets, with its size and first member's name."""
     artists = clustered_artists(keyed_artists(Tables(spark, location)))
     clusters = artists.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.min_by("artist_name", "artist_id").alias("cluster_name")
+        F.count("*").alias("cluster_size"),
+        F.min_by("artist_name", "artist_id").alias("cluster_name"),
     )
     return lookup(artists, clusters, "cluster_id").select("artist_id", *clusters.columns)
 
@@ -44,7 +45,7 @@ def track_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     members = components(
         tracks.select("track_id"), "track_id", ties.where("value != ''"), "cluster_id"
     )
-    plays = lookup(tables.read(FACT_PLAY), members, "track_id")
+    plays = fact_lookup(tables.read(FACT_PLAY), members, "track_id", spread="play_id")
     distinct_plays = plays.select("cluster_id", "listener_id", "played_uts").distinct()
     clusters = (
         members.groupBy("cluster_id")

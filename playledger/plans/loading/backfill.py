@@ -1,22 +1,32 @@
 """Loads that look below the high-water mark: the first history load, and recovery of late plays."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, TRACK_KEY
 from playledger.functions.utc import date_and_hour, date_parts
-from playledger.operators.joins import lookup
+from playledger.operators.joins import fact_lookup
 from playledger.plans.cleaning.plays import clean
 from playledger.plans.loading.dimensions import HOUR_KEY
 from playledger.plans.loading.mentions import page_mentions
-from playledger.plans.loading.plays import load_plays, not_yet_loaded
-from playledger.plans.runs import RunReport, scratch_warehouse, warehouse_draft
-from playledger.plans.star import high_water_marks
+from playledger.plans.loading.plays import load_plays
+from playledger.plans.marks import high_water_marks
+from playledger.plans.runs import (
+    Audit,
+    RunReport,
+    job,
+    publish_audited,
+    scratch_warehouse,
+    warehouse_draft,
+)
 from playledger.session import concurrently
 from playledger.sources.pages import IS_PLAY, IS_UNREADABLE, play_rows, raw_plays
+from playledger.sources.raw_area import read_pages
 from playledger.sources.schemas import CLEANED_HISTORY, FACT_PLAY, HISTORY_REJECTS, PLAY_PAGES
 from playledger.sources.scratch import materialize, scratch_folder
-from playledger.sources.store import Draft, Tables
+from playledger.sources.store import Draft
 
 
 def _with_calendar(plays: DataFrame) -> DataFrame:
@@ -29,13 +39,21 @@ def _count_seen(plays: DataFrame) -> dict[str, int]:
     return plays.agg(*counts).first().asDict()
 
 
-def run_backfill(spark: SparkSession, raw: str, cleaned: str, warehouse: str) -> RunReport:
+@job
+def run_backfill(
+    spark: SparkSession,
+    raw: str,
+    cleaned: str,
+    warehouse: str,
+    since: datetime | None = None,
+    audit: Audit | None = None,
+) -> RunReport:
     """Load all backfill pages, into an empty warehouse or beside what is stored.
 
-    Only missing rows are added; stored rows never change. The report's rows are the plays added,
-    with their calendar columns.
+    Only missing rows are added; stored rows never change. ``since`` leaves the pages of earlier
+    runs unread. The report's rows are the plays added, with their calendar columns.
     """
-    pages = Tables(spark, raw).read(PLAY_PAGES).where("run_kind = 'backfill'")
+    pages = read_pages(spark, raw, PLAY_PAGES, since).where("run_kind = 'backfill'")
     history = Draft(spark, cleaned)
     history.distribute(
         _with_calendar(clean(play_rows(pages))),
@@ -45,35 +63,38 @@ def run_backfill(spark: SparkSession, raw: str, cleaned: str, warehouse: str) ->
 
     draft = warehouse_draft(spark, warehouse)
     plays = page_mentions(history.read(CLEANED_HISTORY))
-    new_plays, seen = concurrently(
-        spark, lambda: not_yet_loaded(draft, plays), lambda: _count_seen(plays)
-    )
-    load_plays(draft, new_plays)
-    draft.publish()
-    return RunReport(
-        _with_calendar(new_plays.select(*PLAY_KEY).distinct()),
-        figures={**seen, "fact_rows": draft.read(FACT_PLAY).count()},
-    )
+    added, seen = concurrently(spark, lambda: load_plays(draft, plays), lambda: _count_seen(plays))
+    publish_audited(draft, audit)
+    figures = {**seen, "fact_rows": draft.read(FACT_PLAY).count()}
+    return RunReport(_with_calendar(added), figures=figures)
 
 
-def run_late_recovery(spark: SparkSession, raw: str, warehouse: str) -> RunReport:
+@job
+def run_late_recovery(
+    spark: SparkSession, raw: str, warehouse: str, since: datetime | None = None
+) -> RunReport:
     """Load the raw plays at or below their listener's mark that the fact lacks.
 
     No daily run would ever pick these up, and loading them moves no mark. Plays that share a
     second and a title but not the artist are judged separately, so those that cleaning lost come
-    back too. The report's rows are the recovered plays.
+    back too. ``since`` leaves the pages of earlier runs unread. The report's rows are the
+    recovered plays.
     """
     draft = warehouse_draft(spark, warehouse)
-    plays = raw_plays(Tables(spark, raw).read(PLAY_PAGES))
-    passed = lookup(plays, high_water_marks(draft), "listener_id").where("played_uts <= mark")
-    lost = not_yet_loaded(draft, page_mentions(materialize(passed.drop("track_mbid"))))
-    load_plays(draft, lost)
+    pages = read_pages(spark, raw, PLAY_PAGES, since)
+    marked = fact_lookup(
+        raw_plays(pages), high_water_marks(draft), "listener_id", spread="object_key", scan=pages
+    )
+    passed = page_mentions(materialize(marked.where("played_uts <= mark").drop("track_mbid")))
+    recovered = load_plays(draft, passed)
     draft.publish()
     return RunReport(
-        lost.groupBy(*PLAY_KEY).agg(
+        passed.groupBy(*PLAY_KEY)
+        .agg(
             F.min("run_at").alias("first_run_at"),
             F.expr("max(mark) - played_uts AS seconds_below_mark"),
         )
+        .join(recovered, PLAY_KEY, "left_semi")
     )
 
 

@@ -1,10 +1,11 @@
 """Setting a warehouse up and importing existing tables into it."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans.runs import RunReport, warehouse_draft
+from playledger.plans.runs import RunReport, job, warehouse_draft
 from playledger.session import concurrently
 from playledger.sources.schemas import WAREHOUSE_TABLES
 from playledger.sources.scratch import scratch_folder
@@ -28,40 +29,57 @@ def inventory(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, WAREHOUSE_TABLES))
 
 
-def run_set_up(spark: SparkSession, warehouse: str) -> RunReport:
-    """Create the missing warehouse tables, empty and typed. If none is missing, do nothing."""
+def create_missing_tables(spark: SparkSession, warehouse: str) -> bool:
+    """Publish the missing warehouse tables, empty and typed. Returns whether there were any."""
     draft = Draft(spark, warehouse)
     missing = [table for table in WAREHOUSE_TABLES if not draft.has(table)]
     if missing:
         draft.create(*missing)
         draft.publish()
-    return RunReport(inventory(draft), published=bool(missing))
+    return bool(missing)
+
+
+@job
+def run_set_up(spark: SparkSession, warehouse: str) -> RunReport:
+    """Create the missing warehouse tables and leave the others alone. It is safe to repeat."""
+    created = create_missing_tables(spark, warehouse)
+    return RunReport(inventory(Tables(spark, warehouse)), published=created)
 
 
-def _import_table(source: Tables, draft: Draft, table: Table) -> None:
-    if draft.folders(table) and not draft.read(table).isEmpty():
+def _import_table(draft: Draft, table: Table, rows: DataFrame) -> None:
+    if draft.parts(table) and not draft.read(table).isEmpty():
         raise ValueError(f"{table.name} already holds rows; an import would repeat their ids")
-    folders = source.folders(table)
-    if not folders:
-        return
-    rows = draft.spark.read.parquet(*folders, recursiveFileLookup=True)
     undeclared = sorted(set(rows.columns) - set(table.columns))
     if undeclared:
         raise SchemaMismatch(f"{table.name}: undeclared columns {', '.join(undeclared)}")
     draft.overwrite(table, rows)
 
 
-def run_import(spark: SparkSession, source: str, warehouse: str) -> RunReport:
-    """Copy all six tables, unchanged, into an empty warehouse.
+def import_tables(spark: SparkSession, given: Mapping[Table, DataFrame], warehouse: str) -> Tables:
+    """Fill empty warehouse tables with rows from any Spark source, such as a JDBC database.
 
-    The files are read by their own schemas. If one does not fit, nothing is published.
+    Rows are copied unchanged. If those of one table do not fit its schema, nothing is published.
     """
-    given, draft = Tables(spark, source), warehouse_draft(spark, warehouse)
-    concurrently(
-        spark, *(partial(_import_table, given, draft, table) for table in WAREHOUSE_TABLES)
-    )
+    draft = warehouse_draft(spark, warehouse)
+    concurrently(spark, *(partial(_import_table, draft, *entry) for entry in given.items()))
     draft.publish()
-    return RunReport(inventory(draft))
+    return draft
+
+
+def _as_written(source: Tables, table: Table) -> DataFrame:
+    """A table by the schema of its files, which the declared one would paper over."""
+    folders = [source.uri(part) for part in source.parts(table)]
+    if not folders:
+        return table.empty(source.spark)
+    return source.spark.read.parquet(*folders, recursiveFileLookup=True)
+
+
+@job
+def run_import(spark: SparkSession, source: str, warehouse: str) -> RunReport:
+    """Copy the six Parquet tables at ``source``, unchanged, into an empty warehouse."""
+    tables = Tables(spark, source)
+    given = concurrently(spark, *(partial(_as_written, tables, one) for one in WAREHOUSE_TABLES))
+    return RunReport(inventory(import_tables(spark, dict(zip(WAREHOUSE_TABLES, given)), warehouse)))
 
 
 def warehouse_bootstrap(spark: SparkSession, location: str) -> DataFrame:

@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY
 from playledger.functions.utc import DEFAULT_AS_OF, utc_hour_start
-from playledger.operators.joins import lookup
+from playledger.operators.joins import fact_lookup
 from playledger.plans.cleaning.plays import PLAY_ROUTES, clean
 from playledger.plans.loading.mentions import page_mentions
 from playledger.plans.loading.plays import load_plays
+from playledger.plans.marks import high_water_marks, keep_mark_summary
 from playledger.plans.quality.gates import failed_checks, play_checks
 from playledger.plans.runs import (
     Audit,
     RunReport,
+    job,
     publish_audited,
     scratch_warehouse,
     warehouse_draft,
 )
-from playledger.plans.star import high_water_marks
 from playledger.session import concurrently
 from playledger.sources.pages import IS_PLAY, play_rows
-from playledger.sources.schemas import FACT_PLAY, PLAY_PAGES
+from playledger.sources.raw_area import read_pages
+from playledger.sources.schemas import PLAY_PAGES
 from playledger.sources.scratch import materialize, scratch_folder
-from playledger.sources.store import Draft, Tables
+from playledger.sources.store import Draft
 from playledger.sources.table import Table
 
 NEEDS_BACKFILL = Table("needs_backfill", ("listener_id bigint NOT NULL",))
@@ -33,6 +35,22 @@ NEEDS_BACKFILL = Table("needs_backfill", ("listener_id bigint NOT NULL",))
 NAMED_LISTENERS = 20
 
 
+def _clean_above_marks(pages: DataFrame, marks: DataFrame) -> DataFrame:
+    """The cleaned plays above their listener's mark, and all unreadable pages."""
+    marked = fact_lookup(
+        play_rows(pages), marks, "listener_id", spread="object_key", how="left", scan=pages
+    )
+    return clean(marked.where("played_uts IS NULL OR played_uts > mark").drop("mark"))
+
+
+def _added_plays(plays: DataFrame) -> DataFrame:
+    return (
+        plays.groupBy(*PLAY_KEY)
+        .agg(F.min("run_at").alias("first_run_at"))
+        .select(*PLAY_KEY, utc_hour_start().alias("played_hour"), "first_run_at")
+    )
+
+
 def _publish_cleaned(rows: DataFrame, unmarked: DataFrame, location: str) -> None:
     cleaned = Draft(rows.sparkSession, location)
     cleaned.distribute(rows, PLAY_ROUTES)
@@ -40,6 +58,7 @@ def _publish_cleaned(rows: DataFrame, unmarked: DataFrame, location: str) -> Non
     cleaned.publish()
 
 
+@job
 def run_daily_load(
     spark: SparkSession,
     raw: str,
@@ -57,42 +76,30 @@ def run_daily_load(
     The report's rows are the plays added, each with its hour and the first run that brought it.
     """
     draft = warehouse_draft(spark, warehouse)
-    pages = Tables(spark, raw).read(PLAY_PAGES).where("run_kind = 'incremental'")
-    if since:
-        pages = pages.where(f"run_at >= TIMESTAMP_NTZ'{since.isoformat()}'")
-    marks = materialize(
-        pages.select("listener_id").distinct().join(high_water_marks(draft), "listener_id", "left")
-    )
-    unmarked = marks.where("mark IS NULL").select("listener_id")
-    fresh = lookup(play_rows(pages), marks, "listener_id").where(
-        "played_uts IS NULL OR played_uts > mark"
-    )
+    pages = read_pages(spark, raw, PLAY_PAGES, since).where("run_kind = 'incremental'")
+    marks = materialize(high_water_marks(draft))
+    unmarked = pages.select("listener_id").distinct().join(marks, "listener_id", "left_anti")
     rows, named = concurrently(
         spark,
-        lambda: materialize(clean(fresh.drop("mark"))),
+        lambda: materialize(_clean_above_marks(pages, marks)),
         lambda: unmarked.orderBy("listener_id").take(NAMED_LISTENERS),
     )
     plays = page_mentions(rows.where(IS_PLAY))
-    added = (
-        plays.groupBy(*PLAY_KEY)
-        .agg(F.min("run_at").alias("first_run_at"))
-        .select(*PLAY_KEY, utc_hour_start().alias("played_hour"), "first_run_at")
-    )
     figures = {"needs_backfill": [listener_id for (listener_id,) in named]}
 
     if plays.isEmpty():
-        never_filled = named and draft.read(FACT_PLAY).isEmpty()
-        failures = {"needs_backfill": unmarked.count()} if never_filled else {}
-        return RunReport(added, published=False, figures=figures, failures=failures)
+        failures = {"needs_backfill": unmarked.count()} if named and marks.isEmpty() else {}
+        return RunReport(_added_plays(plays), published=False, figures=figures, failures=failures)
 
     concurrently(
         spark,
+        lambda: load_plays(draft, plays, enrich=True, above_mark=True),
+        lambda: keep_mark_summary(draft, marks),
         lambda: _publish_cleaned(rows, unmarked, cleaned),
-        lambda: load_plays(draft, plays, enrich_from=plays),
     )
     publish_audited(draft, audit)
     failures = failed_checks(play_checks(draft, plays, as_of))
-    return RunReport(added, figures=figures, failures=failures)
+    return RunReport(_added_plays(plays), figures=figures, failures=failures)
 
 
 def daily_plays_load(spark: SparkSession, location: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY, filled, first_filled, last_present
 from playledger.functions.utc import date_and_hour, date_parts
-from playledger.operators.joins import lookup
+from playledger.operators.joins import fact_lookup
 from playledger.operators.ranking import first_per_group
 from playledger.plans.loading.ids import with_new_ids
 from playledger.plans.star import keyed_artists, stored_tracks
@@ -85,26 +85,25 @@ def _offers(dimension: Dimension, mentions: DataFrame, update: bool) -> DataFram
 def _reconcile(dimension: Dimension, offers: DataFrame, stored: DataFrame) -> DataFrame:
     """Combine each offer with its target. An attribute that is not offered stays as stored."""
     name, detail, platform_id = dimension.name, dimension.detail, dimension.platform_id
-    new_detail, new_platform_id = f"old.{detail}", f"old.{platform_id}"
+    old_detail, old_platform_id = filled(f"old.{detail}"), F.col(f"old.{platform_id}")
+    new_detail, new_platform_id = old_detail, old_platform_id
     if detail in offers.columns:
-        new_detail = f"coalesce(nullif(old.{detail}, ''), {detail})"
+        new_detail = F.coalesce(old_detail, detail)
     if platform_id in offers.columns:
-        new_platform_id = f"coalesce({platform_id}, old.{platform_id})"
-    unchanged = (
-        f"nullif({new_detail}, '') <=> nullif(old.{detail}, '')"
-        f" AND {new_platform_id} <=> old.{platform_id}"
-    )
-    old = stored.selectExpr(
-        *dimension.key, dimension.id, f"struct({name}, {detail}, {platform_id}) AS old"
-    )
-    return offers.join(old, list(dimension.key), "left").selectExpr(
+        new_platform_id = F.coalesce(platform_id, old_platform_id)
+    unchanged = new_detail.eqNullSafe(old_detail) & new_platform_id.eqNullSafe(old_platform_id)
+    action = F.when(F.isnull("old"), "insert").when(unchanged, "keep").otherwise("update")
+
+    values = F.struct(name, detail, platform_id).alias("old")
+    old = stored.select(*dimension.key, dimension.id, values)
+    return offers.join(old, list(dimension.key), "left").select(
         *dimension.key,
         dimension.id,
-        f"{dimension.id} AS stored_id",
-        f"coalesce(old.{name}, {name}) AS {name}",
-        f"{new_detail} AS {detail}",
-        f"{new_platform_id} AS {platform_id}",
-        f"CASE WHEN old IS NULL THEN 'insert' WHEN {unchanged} THEN 'keep' ELSE 'update' END AS action",
+        F.col(dimension.id).alias("stored_id"),
+        F.coalesce(f"old.{name}", name).alias(name),
+        new_detail.alias(detail),
+        new_platform_id.alias(platform_id),
+        action.alias("action"),
     )
 
 
@@ -120,26 +119,37 @@ class Merge:
     outcome: DataFrame
     update: bool
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Add the dimension's id to rows that carry its key; null where the key is."""
+    def resolve(self, rows: DataFrame, spread: str, scan: DataFrame | None = None) -> DataFrame:
+        """Add the dimension's id to rows that carry its key; null where the key is.
+
+        ``spread`` and ``scan`` are those of :func:`fact_lookup`.
+        """
         key = self.dimension.key
-        return lookup(rows, self.outcome.select(*key, self.dimension.id), key, "left")
+        ids = self.outcome.select(*key, self.dimension.id)
+        return fact_lookup(rows, ids, key, spread, "left", scan)
 
     def save(self, draft: Draft, parent: "Merge | None" = None) -> None:
-        """Write the dimension. ``parent`` resolves the reference that new rows need."""
+        """Write the dimension. ``parent`` resolves the reference that new rows need.
+
+        Stored rows are written again only if one of them changes.
+        """
         dimension, table = self.dimension, self.dimension.table
-        inserted = self.outcome.where("stored_id IS NULL")
-        inserted = (parent.resolve(inserted) if parent else inserted).select(*table.columns)
-        if not self.update:
+        inserted = self.outcome.where("action = 'insert'")
+        if parent:
+            inserted = parent.resolve(inserted, spread=dimension.id)
+        inserted = inserted.select(*table.columns)
+        updated = self.outcome.where("action = 'update'")
+        if not self.update or updated.isEmpty():
             draft.append(table, inserted)
             return
         values = [dimension.detail, dimension.platform_id]
-        merged = self.outcome.where("stored_id IS NOT NULL").select(
-            dimension.id, F.struct(*values).alias("new")
+        changes = updated.select(dimension.id, F.struct(*values).alias("new"))
+        merged = (
+            draft.read(table)
+            .join(changes, dimension.id, "left")
+            .withColumns({name: F.coalesce(f"new.{name}", name) for name in values})
         )
-        kept = draft.read(table).join(merged, dimension.id, "left")
-        updates = {name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in values}
-        draft.overwrite(table, kept.withColumns(updates).drop("new").unionByName(inserted))
+        draft.overwrite(table, merged.drop("new").unionByName(inserted))
 
 
 def merge(draft: Draft, dimension: Dimension, mentions: DataFrame, update: bool = True) -> Merge:
@@ -181,10 +191,16 @@ def merge_names(draft: Draft, mentions: DataFrame, update: Collection[Dimension]
 
 
 def insert_hours(draft: Draft, plays: DataFrame) -> DataFrame:
-    """Add the hours that the plays need, and return all of them with ``time_id`` and ``stored_id``."""
+    """Add the plays' missing hours, and return all their hours with ``stored_id``, null if new."""
     needed = plays.withColumns(date_and_hour()).select(*HOUR_KEY).distinct()
     found = needed.join(hour_ids(draft), HOUR_KEY, "left").selectExpr("*", "time_id AS stored_id")
     hours = materialize(with_new_ids(draft, found, "time_id", HOUR_KEY))
     hours = hours.withColumns(date_parts("cal_date"))
     draft.append(DIM_TIME, hours.where("stored_id IS NULL"))
     return hours
+
+
+def with_time_id(plays: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add the ``time_id`` of each play's hour. Hours are few: 8,760 a year."""
+    ids = hours.select(*HOUR_KEY, "time_id")
+    return plays.withColumns(date_and_hour()).join(ids, HOUR_KEY, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.names import PLAY_KEY, name_keys
 from playledger.functions.utc import DEFAULT_AS_OF, to_uts
 from playledger.operators.joins import lookup
-from playledger.plans.star import high_water_marks
+from playledger.plans.marks import high_water_marks
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.store import Tables
 

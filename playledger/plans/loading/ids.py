@@ -21,7 +21,7 @@ def highest_id(draft: Draft, column: str) -> int:
     unseen = [
         draft.read(table, after_version=version).select(column)
         for table in WAREHOUSE_TABLES
-        if column in table.columns and draft.folders(table, after_version=version)
+        if column in table.columns and any(part.version > version for part in draft.parts(table))
     ]
     if unseen:
         found = reduce(DataFrame.union, unseen).agg(F.max(column)).first()[0]

@@ -12,7 +12,7 @@ from playledger.operators.joins import flag_matching, lookup, matching
 from playledger.plans.cleaning.platform import clean_library_pages
 from playledger.plans.loading.dimensions import Merge, merge_names
 from playledger.plans.loading.mentions import saved_mentions
-from playledger.plans.runs import RunReport, scratch_warehouse, warehouse_draft
+from playledger.plans.runs import RunReport, job, scratch_warehouse, warehouse_draft
 from playledger.plans.star import saved_marks, stored_tracks
 from playledger.session import concurrently
 from playledger.sources.schemas import (
@@ -57,7 +57,7 @@ def write_marks(draft: Draft, runs: DataFrame, saves: DataFrame, tracks: Merge)
 
     Clearing and setting are one write, so there is no moment at which a library looks empty.
     """
-    marks = tracks.resolve(libraries(saves)).selectExpr(
+    marks = tracks.resolve(libraries(saves), spread="listener_id", scan=saves).selectExpr(
         "listener_id", "track_id", "true AS in_library", "added_at"
     )
     others = draft.read(TRACK_LIBRARY).join(marks, ["listener_id", "track_id"], "left_anti")
@@ -86,13 +86,14 @@ def _mark_changes(tables: Tables, runs: DataFrame, saves: DataFrame) -> DataFram
     )
 
 
+@job
 def run_library_mirror(spark: SparkSession, raw: str, cleaned: str, warehouse: str) -> RunReport:
     """Mirror the libraries alone, without the rest of the weekly job.
 
     The report's rows are the tracks saved now or before, each ``added``, ``kept`` or ``removed``.
     """
     sets = Draft(spark, cleaned)
-    clean_library_pages(Tables(spark, raw), sets)
+    clean_library_pages(raw, sets)
     sets.publish()
 
     draft = warehouse_draft(spark, warehouse)

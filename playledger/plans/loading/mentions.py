@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.names import name_keys
-from playledger.sources.schemas import ITEM_KINDS, TIME_RANGES
+from playledger.functions.ranges import TIME_RANGES
+from playledger.sources.schemas import ITEM_KINDS
 
 _PLATFORM_COLUMNS = [
     "artist_key",
@@ -30,13 +31,14 @@ def _place_in(values: tuple[str, ...], column: str) -> str:
 
 
 def _in_page_order(rows: DataFrame, section: str, page: str) -> DataFrame:
-    seen = f"struct(run_at, listener_id, {section} AS section, {page} AS page, item_pos, object_key)"
-    return rows.withColumns({**name_keys(), "seen": F.expr(seen)})
+    order = f"run_at, listener_id, {section} AS section, {page} AS page, item_pos, object_key"
+    return rows.withColumns({**name_keys(), "seen": F.expr(f"struct({order})")})
 
 
 def staged_mentions(staged: DataFrame) -> DataFrame:
     """Staged plays, in the order of their ``stage_id``."""
-    return staged.withColumns(name_keys()).selectExpr("*", "artist_mbid AS mbid", "stage_id AS seen")
+    keyed = staged.withColumns(name_keys())
+    return keyed.selectExpr("*", "artist_mbid AS mbid", "stage_id AS seen")
 
 
 def page_mentions(plays: DataFrame) -> DataFrame:

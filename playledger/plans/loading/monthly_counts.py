@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_month_start
 from playledger.operators.joins import matching
-from playledger.operators.merging import merge_by_key
-from playledger.plans.star import count_plays, stored_plays
+from playledger.operators.merging import merge_into
+from playledger.plans.star import count_plays, stored_plays, stored_tracks
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
@@ -42,17 +42,21 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 def recount_months(draft: Draft) -> None:
     """Write the counts afresh from the fact."""
-    draft.overwrite(MONTHLY_COUNTS, _count(stored_plays(draft)))
+    tracks = stored_tracks(draft).select("track_id", "artist_key")
+    draft.overwrite(MONTHLY_COUNTS, _count(stored_plays(draft, tracks)))
+
+
+def recount_months_if_kept(draft: Draft) -> None:
+    """Recount after a job that changed or removed stored plays, if the warehouse keeps counts."""
+    if draft.has(MONTHLY_COUNTS):
+        recount_months(draft)
 
 
 def add_to_monthly_counts(draft: Draft, new_plays: DataFrame) -> None:
-    """Count distinct new plays in, if the warehouse keeps counts. Other years are not rewritten."""
+    """Count distinct new plays in, if the warehouse keeps counts. Other years stay untouched."""
     if not draft.has(MONTHLY_COUNTS):
         return
-    gains = materialize(_count(new_plays))
-    years = MONTHLY_COUNTS.periods_of(gains)
-    merged = merge_by_key(draft.read(MONTHLY_COUNTS, years), gains, _KEY, _add_up)
-    draft.overwrite_periods(MONTHLY_COUNTS, merged, years)
+    merge_into(draft, MONTHLY_COUNTS, materialize(_count(new_plays)), _KEY, _add_up)
 
 
 def leader_changes(before: Tables, after: Tables, new_plays: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """Adding plays to the fact.
 
 A play is identified by listener, instant, artist key and track key. Every load goes through
-:func:`load_plays`; they differ only in how they choose the plays that are new.
+:func:`load_plays`; they differ only in which plays they offer.
 """
 
 from pyspark.sql import DataFrame
 
 from playledger.functions.names import PLAY_KEY
-from playledger.functions.utc import date_and_hour
-from playledger.operators.joins import lookup, matching, missing_from
+from playledger.operators.joins import lookup, matching
 from playledger.plans.loading.dimensions import (
     ARTISTS,
-    HOUR_KEY,
     TRACKS,
     insert_hours,
     merge_names,
+    with_time_id,
 )
 from playledger.plans.loading.ids import with_new_ids
 from playledger.plans.loading.monthly_counts import add_to_monthly_counts
@@ -24,37 +23,45 @@ from playledger.sources.schemas import FACT_PLAY
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
 
+PLAY_SECOND = ["listener_id", "played_uts"]
+
 
 def not_yet_loaded(tables: Tables, plays: DataFrame) -> DataFrame:
-    """The rows of ``plays`` that the fact does not hold under any case variant, computed once.
+    """The distinct plays among the mentions that the fact does not hold under any case variant.
 
     The fact is narrowed to the batch's span and seconds before it meets the dimensions. A fact row
     whose track or artist is not stored matches nothing.
     """
-    nearby = matching(read_around(tables, FACT_PLAY, plays), plays, ["listener_id", "played_uts"])
-    loaded = lookup(nearby, stored_tracks(tables), "track_id")
-    return materialize(missing_from(plays, loaded, PLAY_KEY))
+    nearby = matching(read_around(tables, FACT_PLAY, plays), plays, PLAY_SECOND)
+    loaded = lookup(nearby, stored_tracks(tables), "track_id").select(*PLAY_KEY).distinct()
+    return plays.select(*PLAY_KEY).distinct().join(loaded, PLAY_KEY, "left_anti")
 
 
-def load_plays(draft: Draft, new_plays: DataFrame, enrich_from: DataFrame | None = None) -> None:
-    """Append each distinct play among the mentions ``new_plays`` to the fact.
+def load_plays(
+    draft: Draft, plays: DataFrame, enrich: bool = False, above_mark: bool = False
+) -> DataFrame:
+    """Append the plays among the mentions that the fact lacks, and return their keys.
 
     Missing artists, tracks and hours are inserted, so every reference resolves. Stored dimension
-    rows change only if ``enrich_from`` is given: mentions, including all of ``new_plays``, from
-    which blank mbids and albums are filled.
+    rows change only with ``enrich``, which fills blank mbids and albums. Plays that are known to
+    lie ``above_mark`` are not compared with the fact.
     """
-    mentions, update = (new_plays, ()) if enrich_from is None else (enrich_from, (ARTISTS, TRACKS))
-    distinct = new_plays.select(*PLAY_KEY).distinct()
-    names, hours, numbered = concurrently(
+
+    def number_new_plays() -> DataFrame:
+        new = plays.select(*PLAY_KEY).distinct() if above_mark else not_yet_loaded(draft, plays)
+        return materialize(with_new_ids(draft, new, "play_id", PLAY_KEY))
+
+    names, hours, added = concurrently(
         draft.spark,
-        lambda: merge_names(draft, mentions, update),
-        lambda: insert_hours(draft, new_plays),
-        lambda: with_new_ids(draft, distinct, "play_id", PLAY_KEY),
+        lambda: merge_names(draft, plays, update=(ARTISTS, TRACKS) if enrich else ()),
+        lambda: insert_hours(draft, plays),
+        number_new_plays,
     )
-    facts = lookup(names.tracks.resolve(numbered).withColumns(date_and_hour()), hours, HOUR_KEY)
+    facts = with_time_id(names.tracks.resolve(added, spread="play_id"), hours)
     concurrently(
         draft.spark,
         lambda: names.save(draft),
         lambda: draft.append(FACT_PLAY, facts),
-        lambda: add_to_monthly_counts(draft, distinct),
+        lambda: add_to_monthly_counts(draft, added),
     )
+    return added.select(*PLAY_KEY)

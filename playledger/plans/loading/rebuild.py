@@ -14,7 +14,7 @@ from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS
 from playledger.plans.loading.plays import load_plays
 from playledger.plans.loading.weekly import load_collections
 from playledger.plans.quality.gates import failed_checks, play_checks, snapshot_checks
-from playledger.plans.runs import RunReport, warehouse_draft
+from playledger.plans.runs import RunReport, job, warehouse_draft
 from playledger.plans.star import keyed_artists, with_track_plays
 from playledger.session import concurrently
 from playledger.sources.schemas import (
@@ -41,6 +41,7 @@ def _artist_inventory(warehouse: Tables, cleaned: Tables) -> DataFrame:
     return flag_matching(artists, saves, "artist_key", "in_saved")
 
 
+@job
 def run_rebuild(
     spark: SparkSession, raw: str, cleaned: str, warehouse: str, as_of: datetime = DEFAULT_AS_OF
 ) -> RunReport:
@@ -49,19 +50,19 @@ def run_rebuild(
     Readers keep seeing the former warehouse, if any, until the new one is published. The report's
     rows list each artist with its tracks, its plays and whether the platform names it.
     """
-    pages, sets = Tables(spark, raw), Draft(spark, cleaned)
+    sets = Draft(spark, cleaned)
     concurrently(
         spark,
-        lambda: clean_play_pages(pages, sets),
-        lambda: clean_top_pages(pages, sets),
-        lambda: clean_library_pages(pages, sets),
+        lambda: clean_play_pages(raw, sets),
+        lambda: clean_top_pages(raw, sets),
+        lambda: clean_library_pages(raw, sets),
     )
     sets.publish()
 
     draft = warehouse_draft(spark, warehouse)
     draft.truncate(*WAREHOUSE_TABLES, MONTHLY_COUNTS)
     plays = page_mentions(sets.read(CLEANED_PLAYS))
-    load_plays(draft, plays, enrich_from=plays)
+    load_plays(draft, plays, enrich=True)
     load_collections(draft, sets)
     draft.publish()
 

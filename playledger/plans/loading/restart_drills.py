@@ -4,7 +4,6 @@ They run the real jobs on a copy of the warehouse, to show on a team's own data
 failed load is invisible and needs no clean-up.
 """
 
-import logging
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from functools import reduce
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.plans.loading.staged import run_staged_load
-from playledger.plans.loading.weekly import resume_weekly_load, run_weekly_load
+from playledger.plans.loading.weekly import run_weekly_load, run_weekly_resume
 from playledger.plans.runs import Audit, RunReport, scratch_warehouse
 from playledger.plans.star import saved_marks
 from playledger.sources.schemas import FACT_PLAY, FACT_TOP
@@ -21,8 +20,6 @@ from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
 
-log = logging.getLogger(__name__)
-
 
 class LoadStopped(RuntimeError):
     """A drill stopped the load."""
@@ -39,14 +36,16 @@ def _drill(
     start: Callable[[Audit], RunReport],
     restart: Callable[[], RunReport],
 ) -> dict[str, Tables]:
-    """Start a load and stop it, restart it twice, and return a reader's view at each moment."""
+    """Start a load and stop it, restart it twice, and return a reader's view at each moment.
+
+    Each load that ends logs its status, which is ``skipped`` for a rerun with no new plays.
+    """
     views = {"before": Tables(spark, warehouse)}
     with suppress(LoadStopped):
         start(stop_load)
     views["after_stop"] = Tables(spark, warehouse)
     for attempt in ("restart", "rerun"):
-        report = restart()
-        log.info("%s: %s", attempt, report.status)
+        restart()
         views[f"after_{attempt}"] = Tables(spark, warehouse)
     return views
 
@@ -87,7 +86,7 @@ def weekly_load_restart(spark: SparkSession, location: str) -> DataFrame:
         spark,
         warehouse,
         start=lambda audit: run_weekly_load(spark, location, cleaned, warehouse, audit=audit),
-        restart=lambda: resume_weekly_load(spark, cleaned, warehouse),
+        restart=lambda: run_weekly_resume(spark, cleaned, warehouse),
     )
     saved = saved_marks(views["after_stop"]).groupBy("listener_id").count()
     return (

@@ -3,7 +3,8 @@ SELECT *,
        CASE WHEN artist_id IS NULL THEN 'no_artist' WHEN track_id IS NULL THEN 'no_track'
             WHEN time_id IS NULL THEN 'no_hour' ELSE 'resolved' END AS status
 FROM (
-    SELECT stage_id, coalesce(t.artist_id, a.artist_id) AS artist_id, track_id, min(time_id) AS time_id
+    SELECT stage_id, coalesce(t.artist_id, a.artist_id) AS artist_id, track_id,
+           min(time_id) AS time_id
     FROM staged
     LEFT JOIN track_targets t USING (artist_key, track_key)
     LEFT JOIN artist_targets a USING (artist_key)

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, TRACK_KEY
-from playledger.functions.utc import date_and_hour
-from playledger.operators.joins import lookup
-from playledger.plans.loading.dimensions import ARTISTS, HOUR_KEY, TRACKS, hour_ids, targets
+from playledger.operators.joins import fact_lookup, lookup
+from playledger.plans.loading.dimensions import ARTISTS, TRACKS, hour_ids, targets, with_time_id
 from playledger.plans.loading.mentions import staged_mentions
 from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS, leader_changes, recount_months
-from playledger.plans.loading.plays import load_plays, not_yet_loaded
+from playledger.plans.loading.plays import load_plays
+from playledger.plans.marks import high_water_marks, keep_mark_summary
 from playledger.plans.runs import (
     Audit,
     RunReport,
+    job,
     publish_audited,
     scratch_warehouse,
     warehouse_draft,
 )
-from playledger.plans.star import high_water_marks
+from playledger.session import concurrently
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
@@ -28,21 +29,27 @@ def read_staged(spark: SparkSession, location: str) -> DataFrame:
     return staged_mentions(Tables(spark, location).read(STAGED_PLAYS))
 
 
+@job
 def run_staged_load(
     spark: SparkSession, staged: str, warehouse: str, audit: Audit | None = None
 ) -> RunReport:
     """Load the staged plays above their listener's high-water mark; skip if there are none."""
     draft = warehouse_draft(spark, warehouse)
-    marked = lookup(read_staged(spark, staged), high_water_marks(draft), "listener_id")
+    marks = materialize(high_water_marks(draft))
+    marked = fact_lookup(read_staged(spark, staged), marks, "listener_id", spread="stage_id")
     fresh = materialize(marked.where("played_uts > mark"))
-    added = fresh.select(*PLAY_KEY).distinct()
     if fresh.isEmpty():
-        return RunReport(added, published=False)
-    load_plays(draft, fresh, enrich_from=fresh)
+        return RunReport(fresh.select(*PLAY_KEY), published=False)
+    added, _ = concurrently(
+        spark,
+        lambda: load_plays(draft, fresh, enrich=True, above_mark=True),
+        lambda: keep_mark_summary(draft, marks),
+    )
     publish_audited(draft, audit)
     return RunReport(added)
 
 
+@job
 def run_insert_ignore(spark: SparkSession, staged: str, warehouse: str) -> RunReport:
     """Load every staged play that the fact lacks, late ones and new listeners included.
 
@@ -51,14 +58,14 @@ def run_insert_ignore(spark: SparkSession, staged: str, warehouse: str) -> RunRe
     """
     draft = warehouse_draft(spark, warehouse)
     plays = read_staged(spark, staged)
-    new_plays = not_yet_loaded(draft, plays)
-    load_plays(draft, new_plays)
+    added = load_plays(draft, plays)
     draft.publish()
 
-    firsts = new_plays.groupBy(*PLAY_KEY).agg(F.min("stage_id").alias("first_id"))
+    firsts = plays.groupBy(*PLAY_KEY).agg(F.min("stage_id").alias("first_id"))
+    inserted = firsts.join(added, PLAY_KEY, "left_semi")
     offered = plays.select("stage_id", *PLAY_KEY).distinct()
     return RunReport(
-        lookup(offered, firsts, PLAY_KEY, "left").selectExpr(
+        lookup(offered, inserted, PLAY_KEY, "left").selectExpr(
             "stage_id",
             "listener_id",
             "played_uts",
@@ -68,6 +75,7 @@ def run_insert_ignore(spark: SparkSession, staged: str, warehouse: str) -> RunRe
     )
 
 
+@job
 def run_monthly_refresh(spark: SparkSession, staged: str, warehouse: str) -> RunReport:
     """Start keeping monthly counts if need be, load the staged plays, and report the months."""
     draft = warehouse_draft(spark, warehouse)
@@ -75,10 +83,9 @@ def run_monthly_refresh(spark: SparkSession, staged: str, warehouse: str) -> Run
         recount_months(draft)
         draft.publish()
     before = Tables(spark, warehouse)
-    new_plays = not_yet_loaded(draft, read_staged(spark, staged))
-    load_plays(draft, new_plays)
+    added = load_plays(draft, read_staged(spark, staged))
     draft.publish()
-    return RunReport(leader_changes(before, draft, new_plays))
+    return RunReport(leader_changes(before, draft, added))
 
 
 def play_insert_ignore(spark: SparkSession, location: str) -> DataFrame:
@@ -87,20 +94,20 @@ def play_insert_ignore(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_counts_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """The months that gain plays when the staged ones are loaded, with old and new leading artist."""
+    """The months that gain plays from the staged ones, with their old and new leading artist."""
     return run_monthly_refresh(spark, location, scratch_warehouse(spark, location)).rows
 
 
 def play_key_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """The stored artist, track and hour that each staged play resolves to, and the first that fails."""
+    """The stored artist, track and hour of each staged play, and the first lookup that fails."""
     tables = Tables(spark, location)
-    plays = read_staged(spark, location).withColumns(date_and_hour())
-    rows = plays.select("stage_id", *TRACK_KEY, *HOUR_KEY).distinct()
+    plays = read_staged(spark, location)
+    rows = plays.select("stage_id", *TRACK_KEY, "played_uts").distinct()
     tracks = targets(tables, TRACKS).select(*TRACK_KEY, "track_id", "artist_id")
     artists = targets(tables, ARTISTS).selectExpr("artist_key", "artist_id AS named_artist_id")
-    rows = lookup(rows, tracks, TRACK_KEY, "left")
-    rows = lookup(rows, artists, "artist_key", "left")
-    return lookup(rows, hour_ids(tables), HOUR_KEY, "left").selectExpr(
+    rows = fact_lookup(rows, tracks, TRACK_KEY, spread="stage_id", how="left", scan=plays)
+    rows = fact_lookup(rows, artists, "artist_key", spread="stage_id", how="left", scan=plays)
+    return with_time_id(rows, hour_ids(tables)).selectExpr(
         "stage_id",
         "coalesce(artist_id, named_artist_id) AS artist_id",
         "track_id",

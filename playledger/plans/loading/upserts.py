@@ -1,9 +1,10 @@
-"""Each dimension merge by itself, written to a copy of the warehouse, to see what a load will do."""
+"""Each dimension merge by itself, tried on a copy of the warehouse to see what a load will do."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
+from playledger.functions.ranges import TIME_RANGES
 from playledger.plans.loading.dimensions import (
     ARTISTS,
     HOUR_KEY,
@@ -16,7 +17,7 @@ from playledger.plans.loading.mentions import platform_mentions
 from playledger.plans.loading.staged import read_staged
 from playledger.plans.runs import scratch_warehouse, warehouse_draft
 from playledger.sources.pages import library_rows, top_rows
-from playledger.sources.schemas import LIBRARY_PAGES, TIME_RANGES, TOP_PAGES
+from playledger.sources.schemas import LIBRARY_PAGES, TOP_PAGES
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 

@@ -1,9 +1,11 @@
-"""The weekly job: top lists and libraries to cleaned sets, dimensions, snapshots, marks and checks.
+"""The weekly job: top lists and libraries to cleaned sets, dimensions, snapshots and marks.
 
 The platform only ever shows its current lists. Storing one snapshot per collection gives them a
 history.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from playledger.plans.quality.gates import failed_checks, snapshot_checks
 from playledger.plans.runs import (
     Audit,
     RunReport,
+    job,
     publish_audited,
     scratch_warehouse,
     warehouse_draft,
@@ -42,8 +45,9 @@ def offered_slots(entries: DataFrame) -> DataFrame:
 
 def with_item_ids(slots: DataFrame, names: NameMerges) -> DataFrame:
     """Add ``artist_id`` to the slots of artist lists and ``track_id`` to those of track lists."""
-    resolved = names.tracks.resolve(names.artists.resolve(slots))
-    return resolved.withColumn("artist_id", F.expr("if(item_kind = 'artist', artist_id, NULL)"))
+    artists = names.artists.resolve(slots.where("item_kind = 'artist'"), spread="top_id")
+    tracks = names.tracks.resolve(slots.where("item_kind = 'track'"), spread="top_id")
+    return artists.unionByName(tracks, allowMissingColumns=True)
 
 
 def _free_slots(tables: Tables, entries: DataFrame) -> DataFrame:
@@ -75,7 +79,8 @@ def load_collections(draft: Draft, cleaned: Tables) -> DataFrame:
     return slots.drop("top_id")
 
 
-def resume_weekly_load(
+@job
+def run_weekly_resume(
     spark: SparkSession, cleaned: str, warehouse: str, audit: Audit | None = None
 ) -> RunReport:
     """The weekly job from its cleaned sets on: load, publish and check."""
@@ -88,15 +93,25 @@ def resume_weekly_load(
 
 
 def run_weekly_load(
-    spark: SparkSession, raw: str, cleaned: str, warehouse: str, audit: Audit | None = None
+    spark: SparkSession,
+    raw: str,
+    cleaned: str,
+    warehouse: str,
+    since: datetime | None = None,
+    audit: Audit | None = None,
 ) -> RunReport:
-    """Clean and load all top lists and library pages. The report's rows are the slots added."""
-    pages, sets = Tables(spark, raw), Draft(spark, cleaned)
+    """Clean, load and check all top lists and library pages.
+
+    ``since`` leaves the pages of earlier runs unread. The report's rows are the slots added.
+    """
+    sets = Draft(spark, cleaned)
     concurrently(
-        spark, lambda: clean_top_pages(pages, sets), lambda: clean_library_pages(pages, sets)
+        spark,
+        lambda: clean_top_pages(raw, sets, since),
+        lambda: clean_library_pages(raw, sets, since),
     )
     sets.publish()
-    return resume_weekly_load(spark, cleaned, warehouse, audit)
+    return run_weekly_resume(spark, cleaned, warehouse, audit)
 
 
 def weekly_snapshot_load(spark: SparkSession, location: str) -> DataFrame:

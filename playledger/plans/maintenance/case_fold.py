@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import first_filled, first_present
-from playledger.operators.joins import lookup
+from playledger.operators.joins import fact_lookup, lookup
 from playledger.operators.ranking import first_per_group, rank_by_count
-from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS, recount_months
+from playledger.plans.loading.monthly_counts import recount_months_if_kept
 from playledger.plans.quality.gates import case_checks, failed_checks
-from playledger.plans.runs import RunReport, scratch_warehouse, warehouse_draft
+from playledger.plans.runs import RunReport, job, scratch_warehouse, warehouse_draft
 from playledger.plans.star import keyed_artists, keyed_tracks, with_track_plays
 from playledger.session import concurrently
 from playledger.sources.schemas import DIM_ARTIST, DIM_TRACK, FACT_PLAY, FACT_TOP, TRACK_LIBRARY
@@ -60,18 +60,21 @@ def track_variants(tables: Tables, tracks: DataFrame) -> DataFrame:
 def _variants(tables: Tables) -> list[DataFrame]:
     tracks = counted_tracks(tables)
     return concurrently(
-        tables.spark, lambda: artist_variants(tables, tracks), lambda: track_variants(tables, tracks)
+        tables.spark,
+        lambda: artist_variants(tables, tracks),
+        lambda: track_variants(tables, tracks),
     )
 
 
-def _repointed(rows: DataFrame, variants: DataFrame, column: str) -> DataFrame:
-    """Replace an id column by its survivor and keep the former id as ``old_<column>``."""
-    moves = variants.where(f"{column} != survivor_id").select(column, "survivor_id")
-    return (
-        lookup(rows, moves, column, "left")
-        .withColumns({f"old_{column}": F.col(column), column: F.coalesce("survivor_id", column)})
-        .drop("survivor_id")
-    )
+def _repointed(rows: DataFrame, spread: str, **variants: DataFrame) -> DataFrame:
+    """Replace each named id column by its survivor, keeping the former id as ``old_<column>``."""
+    moved = rows
+    for column, known in variants.items():
+        moves = known.where(f"{column} != survivor_id").select(column, "survivor_id")
+        ids = {f"old_{column}": F.col(column), column: F.coalesce("survivor_id", column)}
+        joined = fact_lookup(moved, moves, column, spread, "left", scan=rows)
+        moved = joined.withColumns(ids).drop("survivor_id")
+    return moved
 
 
 def fold_artists(draft: Draft, artists: DataFrame) -> None:
@@ -85,50 +88,47 @@ def fold_artists(draft: Draft, artists: DataFrame) -> None:
 
 
 def fold_tracks(draft: Draft, artists: DataFrame, tracks: DataFrame) -> None:
-    """Keep the surviving tracks, under surviving artists, with their group's first non-null values."""
+    """Keep the surviving tracks, under surviving artists, with their group's first known values."""
     values = ("track_name", "album", "artist_id", "platform_track_id")
-    folded = tracks.groupBy(F.col("survivor_id").alias("track_id")).agg(
+    owned = _repointed(tracks.withColumnRenamed("survivor_id", "id"), "track_id", artist_id=artists)
+    folded = owned.groupBy(F.col("id").alias("track_id")).agg(
         *(first_present(name, "standing").alias(name) for name in values)
     )
-    draft.overwrite(DIM_TRACK, _repointed(folded, artists, "artist_id"))
+    draft.overwrite(DIM_TRACK, folded)
 
 
 def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     """Move plays to surviving tracks and drop those that then collide; return the changes.
 
-    Of colliding plays, the one whose track stood first stays, ties to the lowest ``play_id``. The
-    changes are found first and are few, so the fact itself is rewritten without being grouped.
+    Of colliding plays, the one whose track stood first stays, ties to the lowest ``play_id``. A
+    play whose track is not stored collides with nothing.
     """
-    facts = draft.read(FACT_PLAY)
-    same_play = ["listener_id", "played_uts", "survivor_id"]
-    plays = lookup(facts, tracks.select("track_id", "survivor_id", "standing"), "track_id")
-    collisions = plays.groupBy(*same_play).count().where("count > 1")
-    affected = materialize(
-        lookup(plays, collisions, same_play, "left").where("count > 1 OR track_id != survivor_id")
+    survivors = tracks.select("track_id", "survivor_id", "plays")
+    plays = fact_lookup(draft.read(FACT_PLAY), survivors, "track_id", spread="play_id", how="left")
+    own_group = F.expr("if(survivor_id IS NULL, play_id, NULL)")
+    kept = first_per_group(
+        plays,
+        group=["played_uts", "listener_id", "survivor_id", own_group],
+        order=[F.desc("plays"), "track_id", "play_id"],
     )
-    kept = affected.groupBy(*same_play).agg(
-        F.min_by("play_id", F.struct("standing", "play_id")).alias("kept_id")
-    )
-    changes = materialize(
-        lookup(affected, kept, same_play)
-        .where("play_id != kept_id OR track_id != survivor_id")
+    draft.overwrite(FACT_PLAY, kept.withColumn("track_id", F.coalesce("survivor_id", "track_id")))
+
+    remaining = draft.read(FACT_PLAY).selectExpr("play_id", "true AS remains")
+    return (
+        plays.join(remaining, "play_id", "left")
+        .where("remains IS NULL OR track_id != survivor_id")
         .selectExpr(
             "play_id",
             "track_id AS old_track_id",
             "survivor_id AS new_track_id",
-            "if(play_id = kept_id, 'moved', 'dropped') AS action",
+            "if(remains, 'moved', 'dropped') AS action",
         )
     )
-    remaining = facts.join(changes, "play_id", "left").where("action IS DISTINCT FROM 'dropped'")
-    draft.overwrite(
-        FACT_PLAY, remaining.withColumn("track_id", F.coalesce("new_track_id", "track_id"))
-    )
-    return changes
 
 
 def repoint_snapshots(draft: Draft, artists: DataFrame, tracks: DataFrame) -> DataFrame:
     """Point snapshot rows at survivors and return the changes. No row is dropped or renumbered."""
-    slots = _repointed(_repointed(draft.read(FACT_TOP), artists, "artist_id"), tracks, "track_id")
+    slots = _repointed(draft.read(FACT_TOP), "top_id", artist_id=artists, track_id=tracks)
     draft.overwrite(FACT_TOP, slots)
     return slots.where("artist_id != old_artist_id OR track_id != old_track_id").selectExpr(
         "top_id",
@@ -141,11 +141,12 @@ def repoint_snapshots(draft: Draft, artists: DataFrame, tracks: DataFrame) -> Da
 
 def repoint_marks(draft: Draft, tracks: DataFrame) -> None:
     """Leave one library mark per listener and surviving track; it is saved if any variant was."""
-    marks = _repointed(draft.read(TRACK_LIBRARY), tracks, "track_id")
+    marks = _repointed(draft.read(TRACK_LIBRARY), "listener_id", track_id=tracks)
     preference = [F.desc_nulls_last("in_library"), F.asc_nulls_last("added_at")]
     draft.overwrite(TRACK_LIBRARY, first_per_group(marks, ["listener_id", "track_id"], preference))
 
 
+@job
 def run_case_fold(spark: SparkSession, warehouse: str) -> RunReport:
     """Fold both dimensions and repoint plays, snapshots and marks, all in one publication.
 
@@ -162,8 +163,7 @@ def run_case_fold(spark: SparkSession, warehouse: str) -> RunReport:
         lambda: repoint_snapshots(draft, artists, tracks),
         lambda: repoint_marks(draft, tracks),
     )
-    if draft.has(MONTHLY_COUNTS):
-        recount_months(draft)
+    recount_months_if_kept(draft)
     failures = failed_checks(case_checks(draft))
     if not failures:
         draft.publish()

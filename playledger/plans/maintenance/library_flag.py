@@ -6,11 +6,12 @@ With null for "never marked", ``NOT in_library`` silently misses most unsaved tr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.runs import RunReport, scratch_warehouse
+from playledger.plans.runs import RunReport, job, scratch_warehouse
 from playledger.sources.schemas import TRACK_LIBRARY
 from playledger.sources.store import Draft
 
 
+@job
 def run_flag_migration(spark: SparkSession, warehouse: str) -> RunReport:
     """Turn every null flag into false, and make false the default of all later writes.
 

@@ -8,7 +8,7 @@ from playledger.operators.joins import lookup
 from playledger.plans.loading.dimensions import merge_names
 from playledger.plans.loading.weekly import offered_slots, with_item_ids
 from playledger.plans.quality.gates import NO_ITEM
-from playledger.plans.runs import RunReport, scratch_warehouse, warehouse_draft
+from playledger.plans.runs import RunReport, job, scratch_warehouse, warehouse_draft
 from playledger.session import concurrently
 from playledger.sources.pages import top_rows
 from playledger.sources.schemas import FACT_TOP, TOP_PAGES, TOP_SLOT
@@ -16,6 +16,7 @@ from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 
+@job
 def run_orphan_repair(spark: SparkSession, raw: str, warehouse: str) -> RunReport:
     """Give each slot without an item the one that the raw top list had in that position.
 
@@ -38,7 +39,8 @@ def run_orphan_repair(spark: SparkSession, raw: str, warehouse: str) -> RunRepor
     )
     concurrently(spark, lambda: names.save(draft), lambda: draft.overwrite(FACT_TOP, repaired))
     draft.publish()
-    return RunReport(orphans.selectExpr("top_id", "artist_key IS NOT NULL AS recovered", *TRACK_KEY))
+    fates = orphans.selectExpr("top_id", "artist_key IS NOT NULL AS recovered", *TRACK_KEY)
+    return RunReport(fates)
 
 
 def snapshot_orphan_repair(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.names import name_keys
 from playledger.operators.joins import lookup
 from playledger.plans.loading.dimensions import ARTISTS, TRACKS, Dimension, keyed_rows
-from playledger.plans.runs import RunReport, scratch_warehouse
+from playledger.plans.runs import RunReport, job, scratch_warehouse
 from playledger.session import concurrently
 from playledger.sources.pages import raw_plays
 from playledger.sources.schemas import PLAY_PAGES
@@ -23,7 +23,7 @@ SAMPLE_REPAIRS = 5
 
 
 class Findings(NamedTuple):
-    """For one dimension: the best raw value per key, and its blank rows with ``new_value`` or null."""
+    """For one dimension: the best raw value per key, and its blank rows with any ``new_value``."""
 
     dimension: Dimension
     candidates: DataFrame
@@ -63,10 +63,10 @@ def _find(tables: Tables, dimension: Dimension, plays: DataFrame) -> Findings:
         .agg(F.min_by(value, "age").alias("new_value"))
     )
     blank = keyed_rows(tables, dimension).where(f"coalesce({dimension.detail}, '') = ''")
-    holes = lookup(blank, candidates, dimension.key, "left")
-    return Findings(
-        dimension, candidates, materialize(holes.selectExpr(f"{dimension.id} AS row_id", "new_value"))
+    holes = lookup(blank, candidates, dimension.key, "left").selectExpr(
+        f"{dimension.id} AS row_id", "new_value"
     )
+    return Findings(dimension, candidates, materialize(holes))
 
 
 def _fill(draft: Draft, found: Findings) -> None:
@@ -97,6 +97,7 @@ def _repair_dimension(
     }
 
 
+@job
 def run_repair(spark: SparkSession, raw: str, warehouse: str, apply: bool = False) -> RunReport:
     """Sweep all history pages for values that the dimensions lack; write only with ``apply``.
 
@@ -130,7 +131,7 @@ def run_repair(spark: SparkSession, raw: str, warehouse: str, apply: bool = Fals
         TRACKS.table.name: of_tracks,
     }
     if not apply:
-        return RunReport(artists.summary.union(tracks.summary), published=False, figures=figures)
+        return RunReport.of_reading(artists.summary.union(tracks.summary), figures=figures)
     draft.publish()
     return RunReport(artists.repairs.union(tracks.repairs), figures=figures)
 

@@ -2,7 +2,8 @@
 WITH merged AS (
     SELECT survivor_id AS track_id,
            arg_min(album, group_rank) FILTER (album IS NOT NULL) AS album,
-           arg_min(platform_track_id, group_rank) FILTER (platform_track_id IS NOT NULL) AS platform_id,
+           arg_min(platform_track_id, group_rank) FILTER (platform_track_id IS NOT NULL)
+               AS platform_id,
            count(DISTINCT (listener_id, played_uts)) FILTER (play_id IS NOT NULL) AS plays
     FROM track_survivors LEFT JOIN fact_play USING (track_id)
     GROUP BY survivor_id

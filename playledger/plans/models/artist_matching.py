@@ -19,7 +19,7 @@ from playledger.operators.sequences import consecutive_pairs, with_order_blocks
 from playledger.operators.similar_texts import within_two_edits
 from playledger.plans.identity.spellings import MIN_SPELLING_LENGTH
 from playledger.plans.loading.mentions import top_mentions
-from playledger.plans.runs import RunReport
+from playledger.plans.runs import RunReport, job
 from playledger.plans.star import keyed_artists, stored_tracks
 from playledger.session import concurrently
 from playledger.sources.pages import top_rows
@@ -71,8 +71,11 @@ def _names(mentions: DataFrame) -> DataFrame:
         F.expr("count_if(platform_artist_id != '') > 0 AS has_platform_id"),
         F.expr("count(DISTINCT nullif(track_key, '')) AS titles"),
     )
-    numbered = fill_ids(names, "id", ["artist_key"], above=0)
-    return numbered.withColumn("plain", plain_form("artist_key")).withColumn("sound", sound_form("plain"))
+    return (
+        fill_ids(names, "id", ["artist_key"], above=0)
+        .withColumn("plain", plain_form("artist_key"))
+        .withColumn("sound", sound_form("plain"))
+    )
 
 
 def _neighbours(names: DataFrame, titles: DataFrame) -> DataFrame:
@@ -84,15 +87,16 @@ def _neighbours(names: DataFrame, titles: DataFrame) -> DataFrame:
     order = ["sound", "plain", "id"]
     everyone = names.selectExpr("'' AS track_key", *order)
     members = lookup(titles, names, "id").select("track_key", *order).unionByName(everyone)
-    blocked = with_order_blocks(members, ["track_key", *order])
-    return consecutive_pairs(blocked, "track_key", "block", order).selectExpr(
+    blocked = with_order_blocks(members, ["track_key", *order]).withColumn("name", F.struct(*order))
+    return consecutive_pairs(blocked, "track_key", ["block"], "name").selectExpr(
         "least(earlier.id, later.id) AS left_id", "greatest(earlier.id, later.id) AS right_id"
     )
 
 
 def _misspellings(names: DataFrame) -> DataFrame:
-    forms = names.where(f"length(plain) >= {MIN_SPELLING_LENGTH}").groupBy(F.col("plain").alias("text"))
-    return within_two_edits(forms.agg(F.min("id").alias("id"))).select(*_PAIR)
+    long_enough = names.where(f"length(plain) >= {MIN_SPELLING_LENGTH}")
+    forms = long_enough.groupBy(F.col("plain").alias("text")).agg(F.min("id").alias("id"))
+    return within_two_edits(forms).select(*_PAIR)
 
 
 def _described(pairs: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
@@ -133,6 +137,7 @@ def _measure(held_out: DataFrame, threshold: float) -> dict:
     return figures.withColumn("auc", area).first().asDict()
 
 
+@job
 def run_match_model(
     spark: SparkSession, raw: str, warehouse: str, threshold: float = 0.5
 ) -> RunReport:
@@ -171,7 +176,7 @@ def run_match_model(
         "same IS FALSE AS ids_conflict",
         "score",
     )
-    return RunReport(matches, published=False, figures={**figures, "weights": model.weights})
+    return RunReport.of_reading(matches, figures={**figures, "weights": model.weights})
 
 
 def artist_match_model(spark: SparkSession, location: str) -> DataFrame:

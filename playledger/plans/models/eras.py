@@ -10,8 +10,8 @@ from playledger.operators.change_points import change_points
 from playledger.operators.joins import flag_matching, lookup
 from playledger.operators.ranking import top_per_group
 from playledger.plans.loading.dimensions import ARTISTS, targets
-from playledger.plans.star import count_plays, stored_tracks
-from playledger.sources.schemas import DIM_ARTIST, FACT_PLAY
+from playledger.plans.star import count_plays, stored_plays, stored_tracks
+from playledger.sources.schemas import DIM_ARTIST
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
@@ -20,10 +20,10 @@ _ERA = ["listener_id", "era_no"]
 
 
 def _monthly_counts(tables: Tables, as_of: datetime) -> DataFrame:
-    """Plays per listener, month and artist. Case variants count as one, or they would fake a change."""
+    """Plays per listener, month and artist. Case variants count as one, lest they fake a change."""
     artists = targets(tables, ARTISTS).select("artist_key", "artist_id")
     tracks = lookup(stored_tracks(tables).select("track_id", "artist_key"), artists, "artist_key")
-    plays = lookup(tables.read(FACT_PLAY).where(f"played_uts < {to_uts(as_of)}"), tracks, "track_id")
+    plays = stored_plays(tables, tracks.drop("artist_key")).where(f"played_uts < {to_uts(as_of)}")
     return count_plays(plays.withColumn("month", utc_month_start()), *_MONTH, "artist_id")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_hour
 from playledger.operators.kmeans import kmeans
-from playledger.plans.runs import RunReport
+from playledger.plans.runs import RunReport, job
 from playledger.sources.schemas import FACT_PLAY
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Draft, Tables
@@ -44,6 +44,7 @@ def _profiles(plays: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_habit_clustering(spark: SparkSession, warehouse: str, output: str) -> RunReport:
     """Cluster listeners by their shares of plays per UTC hour and write each habit's mean and size.
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import DAY
 from playledger.operators.classification import LogisticModel, areas_under_roc
-from playledger.operators.joins import flag_matching, lookup, matching
+from playledger.operators.joins import flag_matching, lookup
 from playledger.operators.ranking import rank_by_count
 from playledger.plans.models.selection import fit_ranker
-from playledger.plans.runs import RunReport
-from playledger.plans.star import saved_marks, with_track_plays
+from playledger.plans.runs import RunReport, job
+from playledger.plans.star import plays_of, saved_marks, with_track_plays
 from playledger.session import concurrently
 from playledger.sources.schemas import DIM_TRACK, FACT_PLAY
 from playledger.sources.scratch import materialize
@@ -32,13 +32,13 @@ _FEATURES = {
 def _examples(tables: Tables) -> DataFrame:
     """One row per listener with a library and stored track played, with the listener's ``fold``.
 
-    Listeners are dealt into folds in order of their plays, so no fold is empty while another has two.
+    Listeners are dealt into folds in order of their plays, so the folds are of similar weight.
     """
     track = ["listener_id", "track_id"]
     artist = ["listener_id", "artist_id"]
     saved = saved_marks(tables)
     counts = (
-        matching(tables.read(FACT_PLAY), saved, "listener_id")
+        plays_of(tables.read(FACT_PLAY), saved)
         .groupBy(*track)
         .agg(
             F.expr("count(*) AS plays"),
@@ -65,6 +65,7 @@ def _fit_without(examples: DataFrame, fold: int) -> LogisticModel:
     return LogisticModel({}) if others.isEmpty() else fit_ranker(others, list(_FEATURES), "saved")
 
 
+@job
 def run_save_model(spark: SparkSession, warehouse: str) -> RunReport:
     """Score every listener with a model learned from the listeners of the other folds.
 
@@ -80,7 +81,7 @@ def run_save_model(spark: SparkSession, warehouse: str) -> RunReport:
         "avg(score) AS model_auc", "avg(plays) AS baseline_auc"
     )
     figures = {**areas.first().asDict(), "weights": [model.weights for model in models]}
-    return RunReport(scored, published=False, figures=figures)
+    return RunReport.of_reading(scored, figures=figures)
 
 
 def library_save_model(spark: SparkSession, location: str) -> DataFrame:

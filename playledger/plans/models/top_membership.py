@@ -8,7 +8,7 @@ from playledger.operators.classification import areas_under_roc
 from playledger.operators.joins import flag_matching, lookup
 from playledger.plans.analytics.comparisons import SHORT_TERM_ARTISTS
 from playledger.plans.models.selection import fit_ranker
-from playledger.plans.runs import RunReport
+from playledger.plans.runs import RunReport, job
 from playledger.plans.star import stored_plays
 from playledger.sources.schemas import FACT_TOP
 from playledger.sources.scratch import materialize
@@ -52,6 +52,7 @@ def _examples(tables: Tables) -> DataFrame:
     return lookup(labelled, materialize(rivals), _LIST).selectExpr("*", *features)
 
 
+@job
 def run_membership_model(spark: SparkSession, warehouse: str) -> RunReport:
     """Learn from all but each listener's latest list, and score the artists for that latest one.
 
@@ -64,8 +65,8 @@ def run_membership_model(spark: SparkSession, warehouse: str) -> RunReport:
         "listener_id", "artist_id", "recent_plays", "listed", model.probability().alias("score")
     )
     areas = areas_under_roc(scored, ["score", "recent_plays"], "listed").first()
-    figures = {"model_auc": areas.score, "baseline_auc": areas.recent_plays, "weights": model.weights}
-    return RunReport(scored, published=False, figures=figures)
+    figures = {"model_auc": areas.score, "baseline_auc": areas.recent_plays}
+    return RunReport.of_reading(scored, figures={**figures, "weights": model.weights})
 
 
 def top_membership_model(spark: SparkSession, location: str) -> DataFrame:

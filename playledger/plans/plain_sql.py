@@ -5,11 +5,12 @@ written for clarity, not for scale, and the tests compare every query with its s
 line ``-- uses: a, b`` brings in shared views from ``plans/sql``.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent.parent
-_VIEWS = _PACKAGE / "plans" / "sql"
+_VIEWS = Path(__file__).parent / "sql"
 _USES = re.compile(r"-- uses: (.*)")
 
 
@@ -23,15 +24,11 @@ def _views_of(statement: str) -> dict[str, str]:
     return views
 
 
-def _self_contained(statement: str) -> str:
+def plain_sql(query: Callable) -> str | None:
+    """A query's statement over views named as the tables; None if SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    if not path.exists():
+        return None
+    statement = path.read_text(encoding="utf-8")
     views = ",\n".join(f"{name} AS (\n{view})" for name, view in _views_of(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
-
-
-def plain_sql() -> dict[str, str]:
-    """The statement of each query that has one, over views named as the tables."""
-    return {
-        path.stem: _self_contained(path.read_text(encoding="utf-8"))
-        for path in sorted(_PACKAGE.glob("**/sql/*.sql"))
-        if path.parent != _VIEWS
-    }

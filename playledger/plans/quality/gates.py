@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date, utc_hour
-from playledger.operators.joins import flag_matching, lookup, matching, missing_from
-from playledger.plans.runs import RunReport
-from playledger.plans.star import keyed_artists, keyed_tracks
+from playledger.operators.joins import fact_lookup, matching
+from playledger.plans.runs import RunReport, job
+from playledger.plans.star import count_plays, keyed_artists, keyed_tracks, read_around
 from playledger.sources.pages import decode_top_pages
 from playledger.sources.schemas import (
     DIM_ARTIST,
@@ -32,8 +32,13 @@ NO_ITEM = "(item_kind = 'track' AND track_id IS NULL OR item_kind = 'artist' AND
 
 
 def _count(rows: DataFrame, **conditions: str) -> DataFrame:
-    """One row with a column per check: the number of rows that meet its condition."""
-    return rows.selectExpr(*(f"count_if({when}) AS {name}" for name, when in conditions.items()))
+    """One row with a column per check: the number of rows that meet its condition.
+
+    The filter lets Parquet statistics skip every row group in which all is well.
+    """
+    suspects = rows.where(" OR ".join(f"({when})" for when in conditions.values()))
+    counts = (f"count_if({when}) AS {name}" for name, when in conditions.items())
+    return suspects.selectExpr(*counts)
 
 
 def _count_repeated(rows: DataFrame, key: list[str], check: str) -> DataFrame:
@@ -61,12 +66,13 @@ def play_checks(tables: Tables, cleaned_plays: DataFrame, as_of: datetime) -> Da
     stored in two cases.
     """
     second = ["listener_id", "played_uts"]
-    facts = tables.read(FACT_PLAY)
-    lost = missing_from(cleaned_plays, matching(facts, cleaned_plays, second), second)
+    nearby = read_around(tables, FACT_PLAY, cleaned_plays)
+    arrived = matching(nearby, cleaned_plays, second).select(*second).distinct()
+    lost = count_plays(cleaned_plays, *second).join(arrived, second, "left_anti")
     return _verdicts(
-        _count(lost, staged_missing="true"),
+        lost.selectExpr("coalesce(sum(plays), 0) AS staged_missing"),
         _count(
-            facts,
+            tables.read(FACT_PLAY),
             null_reference="track_id IS NULL OR time_id IS NULL",
             future_play=f"played_uts > {to_uts(as_of)}",
         ),
@@ -94,21 +100,25 @@ def snapshot_checks(tables: Tables, page_index: DataFrame) -> DataFrame:
     return _verdicts(mismatch, _count(slots, null_reference=NO_ITEM)).union(case_checks(tables))
 
 
+def _with_dangling(rows: DataFrame, spread: str, **dimensions: DataFrame) -> DataFrame:
+    """Add ``dangling_<column>`` for each named id column: it is set, but names no stored row."""
+    flagged = rows
+    for column, dimension in dimensions.items():
+        ids = dimension.selectExpr(column, "true AS stored")
+        dangling = F.expr(f"{column} IS NOT NULL AND stored IS NULL")
+        joined = fact_lookup(flagged, ids, column, spread, "left", scan=rows)
+        flagged = joined.withColumn(f"dangling_{column}", dangling).drop("stored")
+    return flagged
+
+
 def integrity_checks(tables: Tables) -> DataFrame:
     """The unique and foreign keys that a database would enforce and files do not."""
     artists, tracks = tables.read(DIM_ARTIST), tables.read(DIM_TRACK)
-    plays, slots = tables.read(FACT_PLAY), tables.read(FACT_TOP)
-    no_track = "track_id IS NOT NULL AND NOT has_track"
-    no_artist = "artist_id IS NOT NULL AND NOT has_artist"
-
-    def with_track(rows: DataFrame) -> DataFrame:
-        return flag_matching(rows, tracks, "track_id", "has_track")
-
-    def with_artist(rows: DataFrame) -> DataFrame:
-        return flag_matching(rows, artists, "artist_id", "has_artist")
-
-    timed = lookup(with_track(plays), tables.read(DIM_TIME), "time_id", "left").withColumns(
-        {"played_on": utc_date(), "played_hour": utc_hour()}
+    plays, slots, marks = (tables.read(table) for table in (FACT_PLAY, FACT_TOP, TRACK_LIBRARY))
+    timed = (
+        _with_dangling(plays, "play_id", track_id=tracks)
+        .join(tables.read(DIM_TIME), "time_id", "left")
+        .withColumns({"played_on": utc_date(), "played_hour": utc_hour()})
     )
     play_key = ["listener_id", "played_uts", "track_id"]
     return _verdicts(
@@ -116,19 +126,25 @@ def integrity_checks(tables: Tables) -> DataFrame:
         _count_repeated(slots, TOP_SLOT, "top_slot_repeated"),
         _count(
             timed,
-            play_track_orphan=no_track,
+            play_track_orphan="dangling_track_id",
             play_time_orphan="time_id IS NOT NULL AND cal_date IS NULL",
             play_time_mismatch="cal_date != played_on OR cal_hour != played_hour",
         ),
         _count(
-            with_artist(with_track(slots)),
-            top_track_orphan=no_track,
-            top_artist_orphan=no_artist,
+            _with_dangling(slots, "top_id", track_id=tracks, artist_id=artists),
+            top_track_orphan="dangling_track_id",
+            top_artist_orphan="dangling_artist_id",
             top_wrong_kind="""item_kind = 'artist' AND track_id IS NOT NULL
                            OR item_kind = 'track' AND artist_id IS NOT NULL""",
         ),
-        _count(with_artist(tracks), track_artist_orphan=no_artist),
-        _count(with_track(tables.read(TRACK_LIBRARY)), library_track_orphan=no_track),
+        _count(
+            _with_dangling(tracks, "track_id", artist_id=artists),
+            track_artist_orphan="dangling_artist_id",
+        ),
+        _count(
+            _with_dangling(marks, "listener_id", track_id=tracks),
+            library_track_orphan="dangling_track_id",
+        ),
     )
 
 
@@ -157,11 +173,12 @@ def warehouse_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _enforced(verdicts: DataFrame) -> RunReport:
-    report = RunReport(verdicts, published=False, failures=failed_checks(verdicts))
+    report = RunReport.of_reading(verdicts, failures=failed_checks(verdicts))
     report.raise_if_failed()
     return report
 
 
+@job
 def run_plays_gate(
     spark: SparkSession, staged: str, warehouse: str, as_of: datetime = DEFAULT_AS_OF
 ) -> RunReport:
@@ -170,12 +187,14 @@ def run_plays_gate(
     return _enforced(play_checks(Tables(spark, warehouse), plays, as_of))
 
 
+@job
 def run_snapshot_gate(spark: SparkSession, raw: str, warehouse: str) -> RunReport:
     """Raise ``RunFailed``, naming each miss and its count, unless the weekly checks all pass."""
     pages = decode_top_pages(Tables(spark, raw).read(TOP_PAGES))
     return _enforced(snapshot_checks(Tables(spark, warehouse), pages))
 
 
+@job
 def run_integrity_gate(spark: SparkSession, warehouse: str) -> RunReport:
     """Raise ``RunFailed``, naming each miss and its count, unless all keys and references hold."""
     return _enforced(integrity_checks(Tables(spark, warehouse)))

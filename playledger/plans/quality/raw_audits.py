@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.ranges import TIME_RANGES
 from playledger.operators.joins import lookup
-from playledger.sources.pages import decode_library_pages, decode_play_pages, decode_top_pages
+from playledger.sources.pages import (
+    decode_library_pages,
+    decode_play_pages,
+    decode_top_pages,
+    untyped_play_items,
+)
 from playledger.sources.schemas import (
     ITEM_KINDS,
     LIBRARY_PAGES,
     PLAY_PAGES,
     PLAY_RUN,
-    TIME_RANGES,
     TOP_PAGES,
     WEEKLY_RUN,
 )
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
-_OBJECT = "map<string, variant>"
-
 
 def play_run_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Per history run, whether all the pages that the source announced landed in readable form.
@@ -80,48 +83,52 @@ def weekly_run_completeness(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _json_type(value: str) -> str:
-    """SQL for the JSON type of a VARIANT, which the first character of its text gives away."""
-    return f"""
-        CASE left(to_json({value}), 1)
-            WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+def _fields(items: DataFrame) -> DataFrame:
+    """One row per ``path`` in the VARIANT ``item``, two levels deep, with its ``json_type``.
+
+    The first character of a value's JSON text gives its type away.
+    """
+    entries = "try_cast({} AS map<string, variant>)".format
+    nested = f"coalesce(map_entries({entries('value')}), array())"
+    both_levels = f"""
+        inline(array_prepend(
+            transform({nested}, sub -> struct(concat(key, '.', sub.key) AS path, sub.value AS v)),
+            struct(key AS path, value AS v)
+        ))
+    """
+    json_type = """
+        CASE left(to_json(v), 1)
+            WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
-        END
+        END AS json_type
     """
+    others = [name for name in items.columns if name != "item"]
+    return (
+        items.selectExpr(*others, f"explode({entries('item')})")
+        .selectExpr(*others, both_levels)
+        .selectExpr(*others, "path", json_type)
+        .distinct()
+    )
 
 
 def raw_schema_drift(spark: SparkSession, location: str) -> DataFrame:
-    """Which fields raw history items carry, two levels deep: of what type, how often and since when.
+    """Which fields raw history items carry, two levels deep: their type, share and lifetime.
 
     Loads ignore unknown fields and blank out missing ones, so a change of format would otherwise
-    go unnoticed. Items are counted by their whole shape first, as there are few distinct shapes.
-    """
-    pages = decode_play_pages(Tables(spark, location).read(PLAY_PAGES), item_type=_OBJECT)
-    shape = f"""
-        array_distinct(flatten(transform(map_entries(item), field -> array_prepend(
-            transform(
-                coalesce(map_entries(try_cast(field.value AS {_OBJECT})), array()),
-                part -> struct(
-                    concat(field.key, '.', part.key) AS path, {_json_type("part.value")} AS json_type
-                )
-            ),
-            struct(field.key AS path, {_json_type("field.value")} AS json_type)
-        )))) AS shape
+    go unnoticed. Items are counted by their schema, and only one item of each is taken apart.
     """
+    items = untyped_play_items(Tables(spark, location).read(PLAY_PAGES))
     shapes = materialize(
-        pages.selectExpr("run_at", "explode_outer(items) AS item")
-        .where("item IS NOT NULL")
-        .selectExpr("run_at", shape)
-        .groupBy("shape")
-        .agg(
+        items.groupBy(F.schema_of_variant("item").alias("shape")).agg(
+            F.any_value("item").alias("item"),
             F.count("*").alias("items"),
             F.min("run_at").alias("first_run_at"),
             F.max("run_at").alias("last_run_at"),
         )
-    )
+    ).where("startswith(shape, 'OBJECT')")
     all_items = shapes.agg(F.sum("items")).scalar()
     return (
-        shapes.selectExpr("inline(shape)", "items", "first_run_at", "last_run_at")
+        _fields(shapes)
         .groupBy("path", "json_type")
         .agg(
             F.sum("items").alias("items"),

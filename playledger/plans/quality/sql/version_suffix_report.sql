@@ -13,6 +13,7 @@ WITH dashed AS (
 )
 SELECT v.track_id, version, min(b.track_id) AS base_track_id, v.plays,
        arg_min(b.plays, b.track_id) AS base_plays
-FROM versions v LEFT JOIN counted_tracks b ON b.artist_id = v.artist_id AND lower(b.track_name) = base
+FROM versions v LEFT JOIN counted_tracks b
+    ON b.artist_id = v.artist_id AND lower(b.track_name) = base
 WHERE version IS NOT NULL
 GROUP BY ALL

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import filled
+from playledger.functions.ranges import TIME_RANGES
 from playledger.functions.utc import utc_month_start
-from playledger.operators.joins import flag_matching, lookup, matching
+from playledger.operators.joins import fact_lookup, flag_matching, lookup
 from playledger.plans.maintenance.repair import evidence
+from playledger.plans.marks import high_water_marks
 from playledger.plans.star import (
-    high_water_marks,
     keyed_artists,
     keyed_tracks,
     listed_items,
+    plays_of,
     with_track_plays,
 )
 from playledger.sources.pages import raw_plays
@@ -22,7 +24,6 @@ from playledger.sources.schemas import (
     FACT_TOP,
     ITEM_KINDS,
     PLAY_PAGES,
-    TIME_RANGES,
 )
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
@@ -58,18 +59,20 @@ def attribute_overwrite_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def raw_to_fact_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Per listener with pages and month: the seconds with a play in the raw area, the fact or both.
+    """Per listener with pages and month: the seconds played in the raw area, the fact or both.
 
     ``raw_only_below_mark`` counts the raw seconds that daily runs will never load.
     """
     tables = Tables(spark, location)
     pages = tables.read(PLAY_PAGES)
     second = ["listener_id", "played_uts"]
-    facts = matching(tables.read(FACT_PLAY), pages, "listener_id")
-    raw = lookup(raw_plays(pages), high_water_marks(tables), "listener_id", "left")
+    marked = fact_lookup(
+        raw_plays(pages), high_water_marks(tables), "listener_id", "object_key", "left", scan=pages
+    )
+    raw = marked.selectExpr(*second, "true AS in_raw", "false AS in_fact", "mark")
+    facts = plays_of(tables.read(FACT_PLAY), pages).selectExpr(*second, "false", "true", "NULL")
     return (
-        raw.selectExpr(*second, "true AS in_raw", "false AS in_fact", "mark")
-        .unionByName(facts.selectExpr(*second, "false AS in_raw", "true AS in_fact", "NULL AS mark"))
+        raw.union(facts)
         .groupBy(*second)
         .agg(*(F.max(name).alias(name) for name in ("in_raw", "in_fact", "mark")))
         .groupBy("listener_id", utc_month_start().alias("month_start"))
@@ -117,7 +120,7 @@ def snapshot_slot_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """How many artists and tracks are played, ranked, both or neither, and how many are enriched."""
+    """How many artists and tracks are played, ranked, both or neither, and how many enriched."""
     tables = Tables(spark, location)
     tracks = flag_matching(tables.read(DIM_TRACK), tables.read(FACT_PLAY), "track_id", "played")
     artists = flag_matching(tables.read(DIM_ARTIST), tracks.where("played"), "artist_id", "played")

@@ -1,8 +1,10 @@
 """What all jobs share: the report they return, and scratch copies to try them on."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,11 @@ from playledger.sources.schemas import WAREHOUSE_TABLES
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Draft, Tables
 
-# Sees a job's draft once everything is written. By raising, it keeps the draft from being published.
+log = logging.getLogger(__name__)
+
+Parameters = ParamSpec("Parameters")
+
+# Sees a job's draft once everything is written. By raising, it keeps the draft unpublished.
 Audit = Callable[[Draft], None]
 
 
@@ -31,20 +37,48 @@ class RunReport:
     published: bool = True
     figures: Mapping[str, Any] = field(default_factory=dict)
     failures: Mapping[str, int] = field(default_factory=dict)
+    read_only: bool = False
+
+    @classmethod
+    def of_reading(cls, rows: DataFrame, **outcome: Mapping[str, Any]) -> "RunReport":
+        """The report of a job that is not meant to write, with its figures or failures."""
+        return cls(rows, published=False, read_only=True, **outcome)
 
     @property
     def status(self) -> str:
-        """``failed``, ``published`` or ``skipped``. Failed checks do not undo what was published."""
+        """``failed``, ``published``, ``skipped`` or, for a job that only reads, ``done``.
+
+        Failed checks do not undo what was published.
+        """
         if self.failures:
             return "failed"
+        if self.read_only:
+            return "done"
         return "published" if self.published else "skipped"
 
+    def summary(self) -> dict[str, Any]:
+        """Everything but the rows, for logs and schedulers."""
+        return {"status": self.status, "failures": dict(self.failures), **self.figures}
+
     def raise_if_failed(self) -> None:
         """Raise one error that names every failed check and its count."""
         if self.failures:
             raise RunFailed(self.failures)
 
 
+def job(function: Callable[Parameters, RunReport]) -> Callable[Parameters, RunReport]:
+    """Make a job log its report, as a warning if checks failed."""
+
+    @wraps(function)
+    def run(*args: Parameters.args, **kwargs: Parameters.kwargs) -> RunReport:
+        report = function(*args, **kwargs)
+        level = logging.WARNING if report.failures else logging.INFO
+        log.log(level, "%s: %s", function.__name__, report.summary())
+        return report
+
+    return run
+
+
 def warehouse_draft(spark: SparkSession, location: str) -> Draft:
     """The next version of a warehouse, with any missing table created empty."""
     draft = Draft(spark, location)

@@ -1,22 +1,27 @@
 """Views of the warehouse that many jobs start from.
 
 References are not enforced, so an id may be null or name no row. An id is *stored* if its
-dimension has a row for it. The views are wide; Spark reads only the columns that a caller uses.
+dimension has a row for it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
-from playledger.operators.joins import lookup, matching
+from playledger.functions.utc import to_uts, years_from
+from playledger.operators.joins import fact_lookup, lookup
 from playledger.sources.schemas import (
     DIM_ARTIST,
     DIM_TIME,
     DIM_TRACK,
     FACT_PLAY,
     FACT_TOP,
+    ITEM_KINDS,
     TRACK_LIBRARY,
 )
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 from playledger.sources.table import Table
 
@@ -36,27 +41,52 @@ def stored_tracks(tables: Tables) -> DataFrame:
     return lookup(keyed_tracks(tables), keyed_artists(tables), "artist_id")
 
 
-def stored_plays(tables: Tables, of_listeners: DataFrame | None = None) -> DataFrame:
-    """The plays whose track and artist are stored, with the columns and keys of both.
+def track_artists(tables: Tables) -> DataFrame:
+    """``track_id`` and ``artist_id`` of the tracks whose artist is stored."""
+    tracks = tables.read(DIM_TRACK).select("track_id", "artist_id")
+    return tracks.join(tables.read(DIM_ARTIST), "artist_id", "left_semi")
+
+
+def read_plays(tables: Tables, since: date | None = None) -> DataFrame:
+    """The fact, or its rows from the start of a UTC day on. Earlier years are not even listed."""
+    if since is None:
+        return tables.read(FACT_PLAY)
+    return tables.read(FACT_PLAY, years_from(since)).where(f"played_uts >= {to_uts(since)}")
+
+
+def plays_of(plays: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The fact rows of the listeners that occur in ``listeners``."""
+    wanted = listeners.select("listener_id").distinct()
+    return fact_lookup(plays, wanted, "listener_id", spread="play_id", how="left_semi")
 
-    ``of_listeners`` keeps only the plays of the listeners that occur in it.
+
+def stored_plays(
+    tables: Tables,
+    tracks: DataFrame | None = None,
+    since: date | None = None,
+    of_listeners: DataFrame | None = None,
+) -> DataFrame:
+    """The plays whose track and artist are stored, with their ``artist_id``.
+
+    ``tracks`` offers other columns by ``track_id`` instead. ``since`` and ``of_listeners`` narrow
+    the plays before they meet the tracks.
     """
-    plays = tables.read(FACT_PLAY)
-    if of_listeners is not None:
-        plays = matching(plays, of_listeners, "listener_id")
-    return lookup(plays, stored_tracks(tables), "track_id")
+    scan = read_plays(tables, since)
+    plays = scan if of_listeners is None else plays_of(scan, of_listeners)
+    tracks = track_artists(tables) if tracks is None else tracks
+    return fact_lookup(plays, tracks, "track_id", spread="play_id", scan=scan)
 
 
-def timed_plays(tables: Tables) -> DataFrame:
-    """The plays whose hour is stored, with its calendar columns."""
-    return lookup(tables.read(FACT_PLAY), tables.read(DIM_TIME), "time_id")
+def with_stored_hour(plays: DataFrame, tables: Tables) -> DataFrame:
+    """The plays whose hour is stored, with its calendar columns. Hours are few: 8,760 a year."""
+    return plays.join(tables.read(DIM_TIME), "time_id")
 
 
 def listed_items(tables: Tables) -> DataFrame:
-    """The snapshot rows of both kinds, with ``item_id``: the id of their kind, which may be null."""
+    """The snapshot rows of both kinds, with ``item_id``: the id of their kind, possibly null."""
     return (
         tables.read(FACT_TOP)
-        .where("item_kind IN ('artist', 'track')")
+        .where(F.col("item_kind").isin(*ITEM_KINDS))
         .selectExpr("*", "if(item_kind = 'artist', artist_id, track_id) AS item_id")
     )
 
@@ -77,27 +107,29 @@ def with_track_plays(tracks: DataFrame, tables: Tables) -> DataFrame:
     return tracks.join(counts, "track_id", "left").fillna({"plays": 0})
 
 
-def high_water_marks(tables: Tables) -> DataFrame:
-    """Each listener's latest stored instant, ``mark``.
+def played_tracks(tables: Tables, listeners: DataFrame) -> DataFrame:
+    """The stored tracks that each of the listeners played, with ``plays`` and ``last_played_uts``.
 
-    It is derived from the fact and not kept apart, so it moves exactly when a load is published.
+    The fact is read once, and counting by id first keeps names out of its shuffle.
     """
-    return tables.read(FACT_PLAY).groupBy("listener_id").agg(F.max("played_uts").alias("mark"))
+    counts = (
+        plays_of(tables.read(FACT_PLAY), listeners)
+        .groupBy("listener_id", "track_id")
+        .agg(F.count("*").alias("plays"), F.max("played_uts").alias("last_played_uts"))
+    )
+    return lookup(materialize(counts), stored_tracks(tables), "track_id")
 
 
 def read_around(tables: Tables, table: Table, batch: DataFrame, margin: int = 0) -> DataFrame:
-    """The part of a table of plays that lies in the periods and the time span of ``batch``.
+    """The part of a table of plays that lies near the plays of ``batch``.
 
-    The span, widened by ``margin`` seconds, reaches the Parquet scan as a filter. A batch of
-    recent plays is thus compared with recent plays only.
+    Only the batch's periods are listed. In each, its span, widened by ``margin`` seconds, reaches
+    the Parquet scan as a filter, so a day's plays are compared with that day's only, even if the
+    batch also holds one from years ago.
     """
-    if not tables.folders(table):
+    if not tables.parts(table):
         return tables.read(table)
-    periods, first, last = batch.agg(
-        F.collect_set(table.period()), F.min("played_uts"), F.max("played_uts")
-    ).first()
-    if not periods:
-        return table.empty(tables.spark)
-    return tables.read(table, periods).where(
-        f"played_uts BETWEEN {first - margin} AND {last + margin}"
-    )
+    spans = batch.groupBy(table.period()).agg(F.min("played_uts"), F.max("played_uts")).collect()
+    near = (f"played_uts BETWEEN {first - margin} AND {last + margin}" for _, first, last in spans)
+    periods = [period for period, _, _ in spans]
+    return tables.read(table, periods).where(" OR ".join(near) or "false")

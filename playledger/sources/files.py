@@ -11,26 +11,27 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_type(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(path).toString()
+        self.file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self.file_system.makeQualified(path).toString()
 
-    def _path(self, name: str):
+    def path(self, name: str):
+        """The Hadoop path of a relative name."""
         return self._path_type(f"{self.uri}/{name}")
 
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or subfolder of that relative name."""
-        return self._fs.exists(self._path(name))
+        return self.file_system.exists(self.path(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names directly inside a subfolder; none if it does not exist."""
         if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(self._path(subfolder))
+        entries = self.file_system.listStatus(self.path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
-        stream = self._fs.open(self._path(name))
+        stream = self.file_system.open(self.path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -38,12 +39,12 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small text file appear whole. Raises ``FileExistsError`` if the name is taken."""
-        target = self._path(name)
-        pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        target = self.path(name)
+        pending = self.path(f"{name}.{uuid.uuid4().hex}.pending")
+        stream = self.file_system.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
+        if self.file_system.exists(target) or not self.file_system.rename(pending, target):
             raise FileExistsError(f"{self.uri}/{name}")

@@ -1,18 +1,19 @@
 """Raw JSON pages as flat rows. This is the only module that knows the sources' formats.
 
-Bodies are parsed as VARIANT and then cast to a declared shape. Unlike ``from_json``, this tells a
-list from a lone object, never returns the readable half of a cut-off body, and turns one malformed
-element into a null instead of losing its whole page.
+A body is read by its declared schema. The few that do not fit it are read again as VARIANT, which
+is slower but tells a list from a lone object and turns one malformed element into a null instead
+of losing its page. A body that is not valid JSON gives nothing, not even its readable half.
 
 The ``*_rows`` functions return one row per element, ``item_pos`` counting from 1, and one row with
 ``item_pos`` 0 for the page itself, so a single parse serves the data, the page counts and the
 rejects. Unusable rows have a ``reason`` and their ``content``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import parse_utc_text
+from playledger.sizing import on_all_cores
 
 IS_PAGE = "item_pos = 0"
 IS_UNREADABLE = "reason = 'unreadable_page'"
@@ -30,40 +31,82 @@ _ENTRY = """struct<
 >"""
 _SAVE = f"struct<added_at: string, track: {_ENTRY}>"
 
+# The pages around those items.
+_PLAY_PAGE = f"""struct<
+    recenttracks: struct<track: array<{_PLAY}>, `@attr`: struct<totalPages: string>>
+>"""
+_TOP_PAGE = f"struct<items: array<{_ENTRY}>>"
+_LIBRARY_PAGE = f"struct<items: array<{_SAVE}>, total: bigint, next: string>"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    """Add ``doc``: the body as the first element of a JSON list, null unless it is valid JSON.
 
-    Spark's parser stops after the first value and would accept trailing text, so the body is
-    followed by a marker that is only reached if nothing trails. The ``explode`` of one value keeps
-    the optimizer from copying the parse into later filters.
+def _wrapped_body() -> Column:
+    """The body as the field ``doc`` of an object whose next field is ``ended``.
+
+    Spark's parsers stop after the first value and would accept trailing text. They only reach
+    ``ended`` if the body is one valid value.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        # Pages compress so well that a small file holds much parsing; large scans never shuffle.
-        pages = pages.repartition(cores, "object_key")
-    return pages.selectExpr(
-        "*", """explode(array(try_parse_json(concat('[', body, ',"end"]')))) AS doc"""
-    ).withColumn("doc", F.expr("if(try_variant_get(doc, '$[1]', 'string') = 'end', doc, NULL)"))
+    return F.concat(F.lit('{"doc":'), "body", F.lit(',"ended":true}'))
 
 
-def _field(path: str, kind: str) -> str:
-    return f"try_variant_get(doc, '$[0].{path}', '{kind}')"
+def _as_variant() -> Column:
+    """The wrapped body as VARIANT, null unless the body is valid JSON."""
+    parsed = F.array(F.try_parse_json(_wrapped_body()))
+    return F.get(F.filter(parsed, lambda doc: F.try_variant_get(doc, "$.ended", "boolean")), 0)
 
 
-def _digits(text: str, most: int) -> str:
-    return rf"if({text} RLIKE r'\A[0-9]{{1,{most}}}\z', bigint({text}), NULL)"
+def _with_parse(pages: DataFrame, name: str, parse: Column) -> DataFrame:
+    """Add a parse of the body, on all cores and once per page.
+
+    The ``explode`` of one value keeps the optimizer from copying the parse into later filters.
+    """
+    return on_all_cores(pages, "object_key").withColumn(name, F.explode(F.array(parse)))
 
 
-def _decoded(pages: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of the body, ``items`` among them, and ``item_count``, null if unreadable."""
-    decoded = _parsed(pages).selectExpr(*pages.columns, *columns)
-    return decoded.withColumn("item_count", F.array_size("items"))
+def _decoded(pages: DataFrame, shape: str, *columns: str) -> DataFrame:
+    """Add ``columns`` of the body, ``items`` among them, and ``item_count``, null if unreadable.
+
+    The columns are SQL over ``doc``, the body in ``shape``, and ``misfit``, the VARIANT of a valid
+    body that does not fit the shape.
+    """
+    schema = f"doc {shape}, ended boolean, misfit string"
+    fits = F.expr("typed.ended AND typed.misfit IS NULL")
+    return (
+        _with_parse(pages, "typed", F.from_json(_wrapped_body(), schema, _STRICT_JSON))
+        .withColumn("misfit", F.when(fits, None).otherwise(_as_variant()))
+        .withColumn(
+            "doc",
+            F.when(fits, F.col("typed.doc")).otherwise(F.try_variant_get("misfit", "$.doc", shape)),
+        )
+        .selectExpr(*pages.columns, *columns)
+        .withColumn("item_count", F.array_size("items"))
+    )
+
+
+def _history_items(variant: str, kind: str) -> str:
+    """SQL for a history page's items. The service sends a lone object when there is only one."""
+    listed, lone = (
+        f"try_variant_get({variant}, '$.doc.recenttracks.track', '{shape}')"
+        for shape in (f"array<{kind}>", kind)
+    )
+    return f"coalesce({listed}, if({lone} IS NULL, NULL, array({lone})))"
+
+
+def _digits(text: str, most: int) -> str:
+    """SQL for the number that a text of 1 to ``most`` digits holds; null for any other text."""
+    return rf"if({text} RLIKE r'\A[0-9]{{1,{most}}}\z', bigint({text}), NULL)"
 
 
 def _flattened(decoded: DataFrame, fault: str) -> DataFrame:
     """One row per page and per ``item``. ``fault`` is the SQL for why an item is unusable."""
     page = [name for name in decoded.columns if name not in ("body", "items")]
+    reason = f"if({IS_PAGE}, if(item_count IS NULL, 'unreadable_page', NULL), {fault})"
+    content = f"if({IS_REJECTED}, coalesce(content, to_json(item)), NULL)"
     return (
         decoded.selectExpr(*page, "items", "if(items IS NULL, body, NULL) AS content")
         .selectExpr(
@@ -71,40 +114,41 @@ def _flattened(decoded: DataFrame, fault: str) -> DataFrame:
             "content",
             "posexplode(concat(array(NULL), coalesce(items, array()))) AS (item_pos, item)",
         )
-        .withColumn(
-            "reason",
-            F.expr(f"if({IS_PAGE}, if(item_count IS NULL, 'unreadable_page', NULL), {fault})"),
-        )
-        .withColumn("content", F.expr(f"if({IS_REJECTED}, coalesce(content, to_json(item)), NULL)"))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("content", F.expr(content))
     )
 
 
-def decode_play_pages(pages: DataFrame, item_type: str = _PLAY) -> DataFrame:
-    """History pages with their ``items`` and the ``total_pages`` that they announce.
-
-    The service sends a lone object instead of a list when there is one item.
-    """
-    listed = _field("recenttracks.track", f"array<{item_type}>")
-    lone = _field("recenttracks.track", item_type)
+def decode_play_pages(pages: DataFrame) -> DataFrame:
+    """History pages with their ``items`` and the ``total_pages`` that they announce."""
     return _decoded(
         pages,
-        f"coalesce({listed}, if({lone} IS NULL, NULL, array({lone}))) AS items",
-        f"{_digits(_field('recenttracks.@attr.totalPages', 'string'), 9)} AS total_pages",
+        _PLAY_PAGE,
+        f"coalesce(doc.recenttracks.track, {_history_items('misfit', _PLAY)}) AS items",
+        f"{_digits('doc.recenttracks.`@attr`.totalPages', 9)} AS total_pages",
     )
 
 
 def decode_top_pages(pages: DataFrame) -> DataFrame:
     """Top lists with their ``items``, whose order is the rank."""
-    return _decoded(pages, f"{_field('items', f'array<{_ENTRY}>')} AS items")
+    return _decoded(pages, _TOP_PAGE, "doc.items AS items")
 
 
 def decode_library_pages(pages: DataFrame) -> DataFrame:
-    """Library pages with their ``items``, the library's ``total`` and whether a page ``is_last``."""
-    return _decoded(
-        pages,
-        f"{_field('items', f'array<{_SAVE}>')} AS items",
-        f"{_field('total', 'bigint')} AS total",
-        f"{_field('next', 'string')} IS NULL AS is_last",
+    """Library pages with their ``items``, the library's ``total`` and whether each ``is_last``."""
+    columns = ("doc.items AS items", "doc.total AS total", "doc.next IS NULL AS is_last")
+    return _decoded(pages, _LIBRARY_PAGE, *columns)
+
+
+def untyped_play_items(pages: DataFrame) -> DataFrame:
+    """One row per element of the history pages, as the VARIANT ``item`` with all its fields."""
+    track = "try_variant_get(doc, '$.doc.recenttracks.track', '{}')".format
+    items = f"coalesce({track('array<variant>')}, array({track('variant')}))"
+    return (
+        _with_parse(pages, "doc", _as_variant())
+        .withColumn("item", F.explode(F.expr(items)))
+        .where("item IS NOT NULL")
+        .drop("body", "doc")
     )
 
 

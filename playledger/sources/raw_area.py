@@ -1,19 +1,24 @@
 """The append-only raw area, from which every other layer can be rebuilt.
 
-Each source is a plain Parquet table, split by the day of the run::
+Each source is a plain Parquet table with one row per object, split by the day of the run. Packing
+the objects spares later jobs from opening billions of small files::
 
-    <location>/play_pages.parquet/run_month=2026-06/run_day=30/part-*.parquet
+    <location>/play_pages.parquet/run_date=2026-06-30/part-*.parquet
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.utc import time_literal
 from playledger.sources.files import Folder
 from playledger.sources.store import Tables
 from playledger.sources.table import Table
 
+_DAY = "run_date"
+
 
 def land(objects: DataFrame, location: str, table: Table) -> None:
     """Add the fetched objects, one row per key, that the area does not hold yet.
@@ -24,27 +29,44 @@ def land(objects: DataFrame, location: str, table: Table) -> None:
     area = Tables(objects.sparkSession, location)
     if area.has(table):
         objects = objects.join(area.read(table), "object_key", "left_anti")
-    day = ["run_month", "run_day"]
     (
         table.conform(objects)
-        .selectExpr("*", "left(string(run_at), 7) AS run_month", "day(run_at) AS run_day")
-        .hint("rebalance", *day)
-        .sortWithinPartitions(*day, "listener_id", "object_key")
-        .write.partitionBy(*day)
+        .withColumn(_DAY, F.col("run_at").cast("date"))
+        .hint("rebalance", _DAY)
+        .sortWithinPartitions(_DAY, "listener_id", "object_key")
+        .write.partitionBy(_DAY)
         .parquet(f"{location}/{table.name}.parquet", mode="append")
     )
 
 
+def _read_days(
+    spark: SparkSession, location: str, table: Table, is_wanted: Callable[[date], bool]
+) -> DataFrame:
+    """The folders of the wanted days. A table that is not split by day is read whole."""
+    folder = Folder(spark, f"{location}/{table.name}.parquet")
+    days = [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_DAY}=")]
+    if not days:
+        return Tables(spark, location).read(table)
+    wanted = [f"{folder.uri}/{_DAY}={day}" for day in days if is_wanted(date.fromisoformat(day))]
+    return spark.read.schema(table.schema).parquet(*wanted) if wanted else table.empty(spark)
+
+
+def read_pages(
+    spark: SparkSession, location: str, table: Table, since: datetime | None = None
+) -> DataFrame:
+    """All objects of a source, or those of the runs from ``since`` on, a UTC time."""
+    if since is None:
+        return Tables(spark, location).read(table)
+    recent = _read_days(spark, location, table, lambda day: day >= since.date())
+    return recent.where(F.col("run_at") >= time_literal(since))
+
+
 def read_run(
     spark: SparkSession, location: str, table: Table, listener_id: int, run_at: datetime
 ) -> DataFrame:
-    """The objects of one run. Only the folder of its day is listed and read."""
-    day = f"{table.name}.parquet/run_month={run_at:%Y-%m}/run_day={run_at.day}"
-    if not Folder(spark, location).exists(day):
-        return table.empty(spark)
+    """The objects of one run. Only the folder of its day is read."""
     return (
-        spark.read.schema(table.schema)
-        .parquet(f"{location}/{day}")
+        _read_days(spark, location, table, lambda day: day == run_at.date())
         .where(F.col("listener_id") == listener_id)
-        .where(f"run_at = TIMESTAMP_NTZ'{run_at.isoformat()}'")
+        .where(F.col("run_at") == time_literal(run_at))
     )

@@ -3,9 +3,8 @@
 from playledger.functions.utc import utc_year
 from playledger.sources.table import Table
 
-# The platform computes one top list per kind and range, and they are loaded in this order.
+# The platform computes one top list per kind and time range. Kinds are loaded in this order.
 ITEM_KINDS = ("artist", "track")
-TIME_RANGES = ("short_term", "medium_term", "long_term")
 
 PLAY_RUN = ["listener_id", "run_kind", "run_at"]
 WEEKLY_RUN = ["listener_id", "run_at"]
@@ -92,6 +91,21 @@ HISTORY_REJECTS = Table("history_rejects", _SET_ASIDE)
 DROPPED_ITEMS = Table("dropped_items", (*_SET_ASIDE, "run_kind string NOT NULL"))
 TOP_REJECTS = Table("top_rejects", _SET_ASIDE)
 LIBRARY_REJECTS = Table("library_rejects", _SET_ASIDE)
+CLEANED_TABLES = (
+    STAGED_PLAYS,
+    CLEANED_PLAYS,
+    CLEANED_HISTORY,
+    TOP_ARTISTS,
+    TOP_TRACKS,
+    SAVED_TRACKS,
+    TOP_PAGE_INDEX,
+    LIBRARY_PAGE_INDEX,
+    PLAY_REJECTS,
+    HISTORY_REJECTS,
+    DROPPED_ITEMS,
+    TOP_REJECTS,
+    LIBRARY_REJECTS,
+)
 
 # Warehouse: two facts and the library marks over shared dimensions.
 

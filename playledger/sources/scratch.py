@@ -2,30 +2,37 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.session import is_local
+from playledger.sources.files import Folder
 
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="playledger-")
+# All that this process writes for itself lies in one subfolder of the shared folder.
+_OWN_FOLDER = f"playledger-{uuid.uuid4().hex}"
 
 
-def scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
-        return shared
-    if context.master.split("[")[0] != "local":
+        return shared.rstrip("/")
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playledger-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A location under the scratch root that nothing has used before."""
-    return f"{scratch_root(spark).rstrip('/')}/playledger/{purpose}-{uuid.uuid4().hex}"
+    """A location in the shared folder that nothing has used before."""
+    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Frames that read them become unusable."""
+    shared = Folder(spark, _shared_folder(spark))
+    shared.file_system.delete(shared.path(_OWN_FOLDER), True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative job with a reliable checkpoint."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_root(rows.sparkSession))
+    spark = rows.sparkSession
+    shared = _shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared)
     return rows.checkpoint()

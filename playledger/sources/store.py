@@ -1,7 +1,7 @@
 """Sets of Parquet tables that change together or not at all.
 
-A job writes its output to fresh folders and then publishes one small manifest that lists the
-folders of every table::
+Spark writes a job's output to fresh folders, and the job then publishes one small manifest that
+lists the folders of every table::
 
     <location>/_versions/00000007.json
     <location>/data/<table>-<random>/[period=2026/]part-*.parquet
@@ -14,7 +14,7 @@ no file is ever changed or deleted. A location without a manifest is read as pla
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,12 @@ class Part(NamedTuple):
 
     path: str
     version: int = 0
-    period: str | None = None
+    period: int | None = None
 
-    def may_hold(self, periods: Collection[Any] | None) -> bool:
-        """Whether rows of the periods can be in this folder. ``None`` stands for all periods."""
-        return periods is None or self.period is None or self.period in map(str, periods)
+    def is_chosen(self, periods: Container[int] | None, after_version: int) -> bool:
+        """Whether it is newer than the version and can hold rows of the periods (``None``: all)."""
+        may_hold = periods is None or self.period is None or self.period in periods
+        return may_hold and self.version > after_version
 
 
 class Tables:
@@ -67,39 +68,41 @@ class Tables:
         tables = {name.removesuffix(".parquet"): [Part(name)] for name in plain}
         return {"version": 0, "properties": {}, "tables": tables}
 
-    def _uri(self, part: Part) -> str:
+    def uri(self, part: Part) -> str:
+        """Where a folder lies, for readers outside this library."""
         return part.path if ":/" in part.path else f"{self._folder.uri}/{part.path}"
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, with or without rows."""
         return table.name in self._parts
 
-    def folders(
-        self, table: Table, periods: Collection[Any] | None = None, after_version: int = -1
-    ) -> list[str]:
-        """The Parquet folders that :meth:`read` scans, for readers outside this library."""
+    def parts(self, table: Table) -> list[Part]:
+        """The Parquet folders that make up a table."""
         if not self.has(table):
             raise MissingTable(f"{self._folder.uri} has no table {table.name}")
-        return [
-            self._uri(part)
-            for part in self._parts[table.name]
-            if part.version > after_version and part.may_hold(periods)
-        ]
+        return list(self._parts[table.name])
 
     def read(
-        self, table: Table, periods: Collection[Any] | None = None, after_version: int = -1
+        self, table: Table, periods: Container[int] | None = None, after_version: int = -1
     ) -> DataFrame:
         """Read a table by its declared schema.
 
         ``periods`` leaves out the folders of other periods, and ``after_version`` those written up
         to that version. Both choose folders, not rows: a plain file is read whole.
         """
-        return self._scan(table, self.folders(table, periods, after_version))
+        chosen = [part for part in self.parts(table) if part.is_chosen(periods, after_version)]
+        return self._scan(table, chosen)
+
+    def create_views(self, tables: Sequence[Table]) -> None:
+        """Make those of the tables that exist available to ``spark.sql`` under their names."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table.name)
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(*map(self.uri, parts), recursiveFileLookup=True)
 
 
 class Draft(Tables):
@@ -128,7 +131,7 @@ class Draft(Tables):
         """
         for table in filter(source.has, tables):
             self._parts[table.name] = [
-                Part(source._uri(part), period=part.period) for part in source._parts[table.name]
+                Part(source.uri(part), period=part.period) for part in source.parts(table)
             ]
             self.set_defaults(table, source.properties.get(f"defaults.{table.name}", {}))
 
@@ -141,16 +144,22 @@ class Draft(Tables):
         """Add rows without touching the stored ones, and return them as written."""
         written = self._write(table, rows)
         self._parts[table.name] = self._parts.get(table.name, []) + written
-        return self._scan(table, [self._uri(part) for part in written])
-
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._parts[table.name] = self._write(table, rows)
+        return self._scan(table, written)
+
+    def overwrite(
+        self,
+        table: Table,
+        rows: DataFrame,
+        periods: Container[int] | None = None,
+        after_version: int = -1,
+    ) -> None:
+        """Put ``rows`` in the place of what :meth:`read` returns for the same choice of folders.
 
-    def overwrite_periods(self, table: Table, rows: DataFrame, periods: Collection[Any]) -> None:
-        """Put ``rows`` in the place of what ``read(table, periods)`` returns."""
-        kept = [part for part in self._parts.get(table.name, []) if not part.may_hold(periods)]
-        self._parts[table.name] = kept + self._write(table, rows, gather=True)
+        They may be computed from the table itself.
+        """
+        parts = self._parts.get(table.name, [])
+        kept = [part for part in parts if not part.is_chosen(periods, after_version)]
+        self._parts[table.name] = kept + self._write(table, rows)
 
     def distribute(
         self, rows: DataFrame, routes: Mapping[Table, str], append: bool = False
@@ -160,17 +169,17 @@ class Draft(Tables):
         Each table receives the rows that meet its SQL condition; a row may go to several.
         """
         for table in routes:
-            table.conform(rows)
+            table.check_types(rows)
         columns = list(dict.fromkeys(name for table in routes for name in table.columns))
         targets = ", ".join(f"if({when}, '{table.name}', NULL)" for table, when in routes.items())
-        path = self._fresh_path("sets")
+        fresh = self._fresh_part("sets")
         routed = rows.selectExpr(*columns, f"explode(array({targets})) AS target")
-        routed.dropna(subset="target").write.partitionBy("target").parquet(self._uri(Part(path)))
-        written = self._folder.names(path)
+        routed.dropna(subset="target").write.partitionBy("target").parquet(self.uri(fresh))
+        written = self._folder.names(fresh.path)
         for table in routes:
             parts = self._parts.get(table.name, []) if append else []
             if f"target={table.name}" in written:
-                parts = [*parts, Part(f"{path}/target={table.name}", self.version + 1)]
+                parts = [*parts, Part(f"{fresh.path}/target={table.name}", fresh.version)]
             self._parts[table.name] = parts
 
     def publish(self) -> None:
@@ -183,9 +192,8 @@ class Draft(Tables):
             raise PublishConflict(f"{self._folder.uri} already has version {version}") from taken
         self.version = version
 
-    @staticmethod
-    def _fresh_path(label: str) -> str:
-        return f"data/{label}-{uuid.uuid4().hex}"
+    def _fresh_part(self, label: str) -> Part:
+        return Part(f"data/{label}-{uuid.uuid4().hex}", self.version + 1)
 
     def _with_defaults(self, table: Table, rows: DataFrame) -> DataFrame:
         for column, value in self.properties.get(f"defaults.{table.name}", {}).items():
@@ -193,20 +201,18 @@ class Draft(Tables):
             rows = rows.withColumn(column, F.coalesce(*given, F.lit(value)))
         return rows
 
-    def _write(self, table: Table, rows: DataFrame, gather: bool = False) -> list[Part]:
-        part = Part(self._fresh_path(table.name), self.version + 1)
+    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+        fresh = self._fresh_part(table.name)
         rows = table.conform(self._with_defaults(table, rows))
         if table.period is None:
             ordered = rows.sortWithinPartitions(*table.order) if table.order else rows
-            ordered.write.parquet(self._uri(part))
-            return [part]
+            ordered.write.parquet(self.uri(fresh))
+            return [fresh]
         rows = rows.withColumn("period", table.period())
-        if gather:
-            rows = rows.hint("rebalance", "period")
         ordered = rows.sortWithinPartitions("period", *table.order)
-        ordered.write.partitionBy("period").parquet(self._uri(part))
+        ordered.write.partitionBy("period").parquet(self.uri(fresh))
         return [
-            Part(f"{part.path}/{name}", part.version, name.removeprefix("period="))
-            for name in self._folder.names(part.path)
+            Part(f"{fresh.path}/{name}", fresh.version, int(name.removeprefix("period=")))
+            for name in self._folder.names(fresh.path)
             if name.startswith("period=")
         ]

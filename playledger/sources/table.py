@@ -16,9 +16,9 @@ class SchemaMismatch(ValueError):
 class Table:
     """A Parquet table.
 
-    ``fields`` are written ``"name type"`` or ``"name type NOT NULL"``. ``period`` builds the
-    expression by which the table is split into folders, and ``order`` sorts the rows of each file
-    so that Parquet statistics can skip row groups.
+    ``fields`` are written ``"name type"`` or ``"name type NOT NULL"``. ``period`` builds the whole
+    number by which the table is split into folders, such as a year; it must take few values.
+    ``order`` sorts the rows of each file so that Parquet statistics can skip row groups.
     """
 
     name: str
@@ -51,12 +51,16 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()]
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def periods_of(self, rows: DataFrame) -> list:
-        """The periods that the rows fall in. Their number is bounded by the calendar."""
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that the rows fall in."""
         return rows.agg(F.collect_set(self.period())).first()[0]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns, refusing other types now and forbidden nulls on writing."""
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each period's rows together, in tasks of even size, to write few files."""
+        return rows.withColumn("period", self.period()).hint("rebalance", "period").drop("period")
+
+    def check_types(self, rows: DataFrame) -> None:
+        """Raise ``SchemaMismatch`` unless the rows have every declared column with its type."""
         given = dict(rows.dtypes)
         misfits = [
             f"{name} must be {kind}, but is {given.get(name, 'missing')}"
@@ -65,9 +69,14 @@ class Table:
         ]
         if misfits:
             raise SchemaMismatch(f"{self.name}: {'; '.join(misfits)}")
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Select the declared columns, refusing other types now and forbidden nulls on writing."""
+        self.check_types(rows)
         return rows.selectExpr(*map(self._guarded, self.columns))
 
     def _guarded(self, column: str) -> str:
         if column not in self.required:
             return column
-        return f"coalesce({column}, raise_error('{self.name}.{column} admits no null')) AS {column}"
+        refusal = f"raise_error('{self.name}.{column} admits no null')"
+        return f"coalesce({column}, {refusal}) AS {column}"

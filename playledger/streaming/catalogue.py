@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY, name_keys
-from playledger.operators.merging import merge_by_key
-from playledger.plans.runs import Audit, RunReport
+from playledger.operators.merging import merge_into
+from playledger.plans.runs import Audit, RunReport, job
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Draft
@@ -47,10 +47,10 @@ def _merge_batch(draft: Draft, staged: DataFrame) -> None:
         "if(album != '', stage_id, NULL) AS album_from",
         "if(track_mbid != '', stage_id, NULL) AS track_mbid_from",
     )
-    merged = merge_by_key(draft.read(TRACK_CATALOGUE), entries, TRACK_KEY, _fold)
-    draft.overwrite(TRACK_CATALOGUE, merged)
+    merge_into(draft, TRACK_CATALOGUE, entries, TRACK_KEY, _fold)
 
 
+@job
 def run_catalogue_stream(
     spark: SparkSession,
     staged: str,
@@ -58,7 +58,7 @@ def run_catalogue_stream(
     files_per_batch: int | None = None,
     audit: Audit | None = None,
 ) -> RunReport:
-    """Bring up to date each track's first spelling, first non-empty album and mbid, and last play."""
+    """Update each track's first spelling, first non-empty album and mbid, and last play."""
     tables = (TRACK_CATALOGUE,)
     live = drain(spark, staged, STAGED_PLAYS, output, tables, _merge_batch, files_per_batch, audit)
     return RunReport(live.read(TRACK_CATALOGUE).select(*TRACK_KEY, *_VALUES, "last_played_uts"))

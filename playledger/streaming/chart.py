@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.functions.utc import utc_week_start
 from playledger.operators.ranking import top_per_group
 from playledger.plans.analytics.charts import CHART_LENGTH, CHART_WEEKS, sliding_counts
-from playledger.plans.runs import Audit, RunReport
+from playledger.plans.runs import Audit, RunReport, job
 from playledger.plans.star import count_plays
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import scratch_folder
@@ -20,10 +20,14 @@ from playledger.streaming.ledger import admit, ledger_for
 
 _COUNT = ("artist_key string NOT NULL", "plays bigint NOT NULL")
 
-ARTIST_CHART = Table("artist_chart", ("window_start date NOT NULL", "chart_rank int NOT NULL", *_COUNT))
+ARTIST_CHART = Table(
+    "artist_chart", ("window_start date NOT NULL", "chart_rank int NOT NULL", *_COUNT)
+)
 # Each batch appends its own counts; a week's count is their sum.
 WEEKLY_GAINS = Table(
-    "weekly_artist_gains", ("week_start date NOT NULL", *_COUNT), period=partial(F.year, "week_start")
+    "weekly_artist_gains",
+    ("week_start date NOT NULL", *_COUNT),
+    period=partial(F.year, "week_start"),
 )
 _LEDGER = ledger_for(ARTIST_CHART)
 
@@ -48,6 +52,7 @@ def _chart_batch(draft: Draft, staged: DataFrame) -> None:
     draft.overwrite(ARTIST_CHART, draft.read(ARTIST_CHART).where(~is_touched).unionByName(ranked))
 
 
+@job
 def run_chart_stream(
     spark: SparkSession,
     staged: str,

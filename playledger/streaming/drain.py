@@ -2,13 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.operators.compaction import compact, is_fragmented
 from playledger.operators.joins import missing_from
+from playledger.operators.ranking import id_block
 from playledger.plans.runs import Audit, publish_audited
 from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
 
+# A live table is compacted once batches have added more than this many folders to a period.
+MAX_LOOSE_FOLDERS = 32
+LISTENER_SHARDS = 1024
+
+
+def listener_shard() -> Column:
+    """The folder of a table that is kept per listener. A batch rewrites only those it touches."""
+    return F.pmod(id_block("listener_id"), F.lit(LISTENER_SHARDS))
+
 
 def drain(
     spark: SparkSession,
@@ -22,14 +34,17 @@ def drain(
 ) -> Tables:
     """Apply all files of ``source`` that have landed since the last call, then stop.
 
-    ``apply_batch`` writes a batch into a draft of ``tables`` at ``output``. The draft is published
-    before Spark records the batch as done, so a stop in between replays it and loses nothing.
-    Returns the tables as they are afterwards.
+    ``apply_batch`` writes a batch into a draft at ``output``; ``tables`` are the stream's own, the
+    first of which names its checkpoint. The draft is published before Spark records the batch as
+    done, so a stop in between replays it and loses nothing. Returns the tables afterwards.
     """
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)
         apply_batch(draft, batch)
+        for table in tables:
+            if is_fragmented(draft, table, MAX_LOOSE_FOLDERS):
+                compact(draft, table)
         publish_audited(draft, audit)
 
     start = Draft(spark, output)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import HOUR, utc_hour_start
 from playledger.operators.joins import flag_matching, lookup
-from playledger.plans.runs import Audit, RunReport
+from playledger.plans.runs import Audit, RunReport, job
 from playledger.plans.star import count_plays, read_around
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import scratch_folder
@@ -37,6 +37,7 @@ def _count_batch(draft: Draft, staged: DataFrame) -> None:
     draft.overwrite(HOURLY_PLAYS, totals)
 
 
+@job
 def run_hourly_stream(
     spark: SparkSession,
     staged: str,

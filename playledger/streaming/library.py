@@ -4,18 +4,22 @@ The cleaned pages of all runs are kept. A run's pages may come in any batches, a
 can show that a run was not complete after all, in which case the run before it counts again.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators.joins import matching, missing_from
 from playledger.plans.cleaning.platform import LIBRARY_ROUTES
 from playledger.plans.loading.library import latest_complete_runs, libraries, saves_of
-from playledger.plans.runs import Audit, RunReport
+from playledger.plans.runs import Audit, RunReport, job
+from playledger.session import concurrently
 from playledger.sources.pages import library_rows
-from playledger.sources.schemas import LIBRARY_PAGE_INDEX, LIBRARY_PAGES, SAVED_TRACKS
+from playledger.sources.schemas import LIBRARY_PAGE_INDEX, LIBRARY_PAGES, SAVED_TRACKS, WEEKLY_RUN
 from playledger.sources.scratch import scratch_folder
-from playledger.sources.store import Draft
+from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
-from playledger.streaming.drain import drain
+from playledger.streaming.drain import drain, listener_shard
 
 LIBRARIES = Table(
     "libraries",
@@ -26,19 +30,43 @@ LIBRARIES = Table(
         "run_at timestamp_ntz NOT NULL",
         "added_at timestamp_ntz",
     ),
+    period=listener_shard,
+)
+# The page index, with the version after which each page's tracks were written.
+_ARRIVALS = replace(
+    LIBRARY_PAGE_INDEX, fields=(*LIBRARY_PAGE_INDEX.fields, "after_version int NOT NULL")
 )
+_ROUTES = {
+    _ARRIVALS if table == LIBRARY_PAGE_INDEX else table: when
+    for table, when in LIBRARY_ROUTES.items()
+}
+
+
+def _current_libraries(tables: Tables, listeners: DataFrame) -> DataFrame:
+    """The listeners' libraries. Tracks that arrived before all their current runs are not read."""
+    arrivals = matching(tables.read(_ARRIVALS), listeners, "listener_id")
+    runs = latest_complete_runs(arrivals)
+    earliest = arrivals.join(runs, WEEKLY_RUN).agg(F.min("after_version")).first()[0]
+    if earliest is None:
+        return LIBRARIES.empty(tables.spark)
+    return libraries(saves_of(runs, tables.read(SAVED_TRACKS, after_version=earliest)))
 
 
 def _mirror_batch(draft: Draft, pages: DataFrame) -> None:
     """Keep the pages that are new, then derive again the libraries of the batch's listeners."""
-    unseen = pages.join(draft.read(LIBRARY_PAGE_INDEX), "object_key", "left_anti")
-    draft.distribute(library_rows(unseen), LIBRARY_ROUTES, append=True)
-    runs = latest_complete_runs(matching(draft.read(LIBRARY_PAGE_INDEX), pages, "listener_id"))
-    current = libraries(saves_of(runs, draft.read(SAVED_TRACKS)))
-    others = missing_from(draft.read(LIBRARIES), pages, "listener_id")
-    draft.overwrite(LIBRARIES, others.unionByName(current))
+    unseen = pages.join(draft.read(_ARRIVALS), "object_key", "left_anti")
+    rows = library_rows(unseen).withColumn("after_version", F.lit(draft.version))
+    shards, _ = concurrently(
+        draft.spark,
+        lambda: LIBRARIES.periods_of(pages),
+        lambda: draft.distribute(rows, _ROUTES, append=True),
+    )
+    others = missing_from(draft.read(LIBRARIES, shards), pages, "listener_id")
+    current = LIBRARIES.gathered(_current_libraries(draft, pages))
+    draft.overwrite(LIBRARIES, others.unionByName(current), shards)
 
 
+@job
 def run_library_stream(
     spark: SparkSession,
     raw: str,
@@ -47,7 +75,7 @@ def run_library_stream(
     audit: Audit | None = None,
 ) -> RunReport:
     """Make each listener's library that of their latest complete collection so far."""
-    tables = (LIBRARIES, *LIBRARY_ROUTES)
+    tables = (LIBRARIES, *_ROUTES)
     live = drain(spark, raw, LIBRARY_PAGES, output, tables, _mirror_batch, files_per_batch, audit)
     return RunReport(live.read(LIBRARIES))
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.functions.names import PLAY_KEY
-from playledger.operators.joins import lookup
+from playledger.functions.names import PLAY_KEY, TRACK_KEY
+from playledger.operators.joins import fact_lookup
+from playledger.plans.loading.bootstrap import create_missing_tables
 from playledger.plans.loading.mentions import page_mentions
-from playledger.plans.loading.plays import load_plays, not_yet_loaded
-from playledger.plans.runs import Audit, RunReport, scratch_warehouse
+from playledger.plans.loading.plays import load_plays
+from playledger.plans.runs import Audit, RunReport, job, scratch_warehouse
 from playledger.plans.star import stored_tracks
 from playledger.session import concurrently
 from playledger.sources.pages import IS_PLAY, IS_UNREADABLE, play_rows
-from playledger.sources.schemas import FACT_PLAY, PLAY_PAGES, PLAY_REJECTS, WAREHOUSE_TABLES
+from playledger.sources.schemas import FACT_PLAY, PLAY_PAGES, PLAY_REJECTS
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
 from playledger.streaming.drain import drain, set_aside
@@ -21,11 +22,12 @@ def _load_pages(draft: Draft, pages: DataFrame) -> None:
     plays = page_mentions(rows.where(IS_PLAY))
     concurrently(
         draft.spark,
-        lambda: load_plays(draft, not_yet_loaded(draft, plays.select(*PLAY_KEY)), enrich_from=plays),
+        lambda: load_plays(draft, plays, enrich=True),
         lambda: set_aside(draft, PLAY_REJECTS, rows.where(IS_UNREADABLE)),
     )
 
 
+@job
 def run_pages_stream(
     spark: SparkSession,
     raw: str,
@@ -38,11 +40,13 @@ def run_pages_stream(
     No high-water mark applies, so late plays and new listeners get in too. The report's rows are
     the plays that this call added, read back from the fact.
     """
+    create_missing_tables(spark, warehouse)
     started_at = Tables(spark, warehouse).version
-    tables = (PLAY_REJECTS, *WAREHOUSE_TABLES)
+    tables = (PLAY_REJECTS,)
     loaded = drain(spark, raw, PLAY_PAGES, warehouse, tables, _load_pages, files_per_batch, audit)
     added = loaded.read(FACT_PLAY, after_version=started_at)
-    return RunReport(lookup(added, stored_tracks(loaded), "track_id").select(*PLAY_KEY))
+    keys = stored_tracks(loaded).select("track_id", *TRACK_KEY)
+    return RunReport(fact_lookup(added, keys, "track_id", spread="play_id").select(*PLAY_KEY))
 
 
 def stream_pages_to_fact(spark: SparkSession, location: str) -> DataFrame:

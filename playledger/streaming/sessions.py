@@ -7,7 +7,7 @@ from playledger.functions.utc import utc_date
 from playledger.operators.joins import lookup
 from playledger.operators.sessions import merge_spans, slot_spans
 from playledger.plans.analytics.habits import SESSION_GAP
-from playledger.plans.runs import Audit, RunReport
+from playledger.plans.runs import Audit, RunReport, job
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Draft
@@ -17,7 +17,9 @@ from playledger.streaming.ledger import admit, ledger_for
 
 
 def _quarter() -> Column:
-    return F.trunc(utc_date("start_uts"), "quarter")
+    """The quarter in which a session starts: 20262 for the second of 2026."""
+    day = utc_date("start_uts")
+    return F.year(day) * 10 + F.quarter(day)
 
 
 SESSIONS = Table(
@@ -35,14 +37,17 @@ _LEDGER = ledger_for(SESSIONS)
 
 
 def _within_reach(sessions: DataFrame, new_plays: DataFrame) -> DataFrame:
-    """The sessions that lie no further than the gap from the span of their listener's new plays."""
+    """The sessions no further than the gap from the span of their listener's new plays."""
     reach = new_plays.groupBy("listener_id").agg(
         F.expr(f"min(played_uts) - {SESSION_GAP} AS reach_from"),
         F.expr(f"max(played_uts) + {SESSION_GAP} AS reach_to"),
     )
     recent = sessions.where(F.col("end_uts") >= reach.agg(F.min("reach_from")).scalar())
-    near = lookup(recent, reach, "listener_id").where("end_uts >= reach_from AND start_uts <= reach_to")
-    return near.select(*SESSIONS.columns)
+    return (
+        lookup(recent, reach, "listener_id")
+        .where("end_uts >= reach_from AND start_uts <= reach_to")
+        .select(*SESSIONS.columns)
+    )
 
 
 def _merge_batch(draft: Draft, staged: DataFrame) -> None:
@@ -52,10 +57,12 @@ def _merge_batch(draft: Draft, staged: DataFrame) -> None:
     quarters = SESSIONS.periods_of(superseded)
     spans = slot_spans(new_plays, "listener_id", SESSION_GAP).drop("slot")
     merged = merge_spans(spans.unionByName(superseded), "listener_id", SESSION_GAP)
-    others = draft.read(SESSIONS, quarters).join(superseded, ["listener_id", "start_uts"], "left_anti")
-    draft.overwrite_periods(SESSIONS, others.unionByName(merged), quarters)
+    stored = draft.read(SESSIONS, quarters)
+    others = stored.join(superseded, ["listener_id", "start_uts"], "left_anti")
+    draft.overwrite(SESSIONS, others.unionByName(merged), quarters)
 
 
+@job
 def run_sessions_stream(
     spark: SparkSession,
     staged: str,

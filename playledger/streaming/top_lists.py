@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.merging import merge_by_key
+from playledger.operators.merging import merge_into
 from playledger.operators.ranking import first_per_group
-from playledger.plans.runs import Audit, RunReport
+from playledger.plans.runs import Audit, RunReport, job
 from playledger.session import concurrently
 from playledger.sources.pages import decode_top_pages
 from playledger.sources.schemas import ITEM_KINDS, TOP_LIST, TOP_PAGES, TOP_REJECTS
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Draft
 from playledger.sources.table import Table
-from playledger.streaming.drain import drain, set_aside
+from playledger.streaming.drain import drain, listener_shard, set_aside
 
 # One row per list, as it is one page: a list is replaced whole, and an empty one keeps its date.
 CURRENT_LISTS = Table(
@@ -21,6 +21,7 @@ CURRENT_LISTS = Table(
         *(field for field in TOP_PAGES.fields if not field.startswith("body")),
         "entries array<struct<item_name:string,platform_id:string>> NOT NULL",
     ),
+    period=listener_shard,
 )
 
 
@@ -39,20 +40,19 @@ def _merge_batch(draft: Draft, batch: DataFrame) -> None:
             "if(items IS NULL, body, NULL) AS content",
         )
     )
-    lists = pages.where(f"entries IS NOT NULL AND item_kind IN {ITEM_KINDS}")
-    merged = merge_by_key(
-        draft.read(CURRENT_LISTS), lists.select(*CURRENT_LISTS.columns), TOP_LIST, _newest
-    )
+    readable = pages.where(F.isnotnull("entries") & F.col("item_kind").isin(*ITEM_KINDS))
+    lists = readable.select(*CURRENT_LISTS.columns)
     unreadable = pages.where("entries IS NULL").selectExpr(
         "*", "0 AS item_pos", "'unreadable_page' AS reason"
     )
     concurrently(
         draft.spark,
-        lambda: draft.overwrite(CURRENT_LISTS, merged),
+        lambda: merge_into(draft, CURRENT_LISTS, lists, TOP_LIST, _newest),
         lambda: set_aside(draft, TOP_REJECTS, unreadable),
     )
 
 
+@job
 def run_top_lists_stream(
     spark: SparkSession,
     raw: str,
