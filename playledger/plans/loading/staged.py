@@ -24,9 +24,9 @@ from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 
-def read_staged(spark: SparkSession, location: str) -> DataFrame:
+def read_staged(spark: SparkSession, staged: str) -> DataFrame:
     """The staged plays at a location, as mentions."""
-    return staged_mentions(Tables(spark, location).read(STAGED_PLAYS))
+    return staged_mentions(Tables(spark, staged).read(STAGED_PLAYS))
 
 
 @job

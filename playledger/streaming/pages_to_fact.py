@@ -27,6 +27,13 @@ def _load_pages(draft: Draft, pages: DataFrame) -> None:
     )
 
 
+def plays_written_after(tables: Tables, version: int) -> DataFrame:
+    """The keys of the fact rows that were written after a version."""
+    added = tables.read(FACT_PLAY, after_version=version)
+    keys = stored_tracks(tables).select("track_id", *TRACK_KEY)
+    return fact_lookup(added, keys, "track_id", spread="play_id").select(*PLAY_KEY)
+
+
 @job
 def run_pages_stream(
     spark: SparkSession,
@@ -44,9 +51,7 @@ def run_pages_stream(
     started_at = Tables(spark, warehouse).version
     tables = (PLAY_REJECTS,)
     loaded = drain(spark, raw, PLAY_PAGES, warehouse, tables, _load_pages, files_per_batch, audit)
-    added = loaded.read(FACT_PLAY, after_version=started_at)
-    keys = stored_tracks(loaded).select("track_id", *TRACK_KEY)
-    return RunReport(fact_lookup(added, keys, "track_id", spread="play_id").select(*PLAY_KEY))
+    return RunReport(plays_written_after(loaded, started_at))
 
 
 def stream_pages_to_fact(spark: SparkSession, location: str) -> DataFrame:
