@@ -15,6 +15,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import catalog
+from playledger.functions.utc import utc_now
 from playledger.plans.runs import RunFailed
 from playledger.session import build_session
 from playledger.sources.schemas import CLEANED_TABLES, RAW_SOURCES, WAREHOUSE_TABLES
@@ -33,7 +34,7 @@ def sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
 
 def _utc(text: str) -> datetime:
     """An ISO time, or "now", as UTC without zone."""
-    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    moment = utc_now() if text == "now" else datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 

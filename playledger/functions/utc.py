@@ -5,7 +5,7 @@ gives the same hours and dates on any cluster. Each takes a column name or a SQL
 """
 
 import calendar
-from datetime import MAXYEAR, date, datetime
+from datetime import MAXYEAR, UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The moment that reports and checks call "now" unless the caller names another. It is fixed so
-# that a report is repeatable; the command line passes the clock's time instead.
+# The moment that queries call "now" unless the caller names another. It is fixed so that a report
+# is repeatable. Jobs and the command line go by the clock instead.
 DEFAULT_AS_OF = datetime(2026, 7, 1)
 
 
+def utc_now() -> datetime:
+    """The clock's time in UTC, without zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def to_uts(moment: date | datetime) -> int:
     """Unix seconds of a date or time. Values without a zone are taken as UTC."""
     parts = moment.utctimetuple() if isinstance(moment, datetime) else moment.timetuple()

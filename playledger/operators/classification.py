@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Scores are compared at this many decimals, which bounds the rows of a curve whatever the data.
 CURVE_DECIMALS = 4
+# The share of known positives that may look like negatives.
+UNTYPICAL_POSITIVES = 0.02
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,24 @@ def fit_logistic(
     return LogisticModel(weights, fitted.intercept)
 
 
+def fit_from_positives(
+    examples: DataFrame, features: Sequence[str], known: str
+) -> LogisticModel | None:
+    """Fit a model where the rows that are not ``known`` positives hide further positives.
+
+    This follows the two steps of Liu et al., "Partially Supervised Classification of Text
+    Documents" (2002). A first model takes all other rows for negatives. The second learns without
+    those among them that scored like known positives.
+    """
+    rough = fit_logistic(examples, features, known)
+    if rough is None:
+        return None
+    low_end = F.percentile_approx(rough.probability(), UNTYPICAL_POSITIVES)
+    cut = examples.where(known).agg(low_end).first()[0]
+    certain = examples.where(F.col(known) | (rough.probability() < cut))
+    return fit_logistic(certain, features, known) or rough
+
+
 def areas_under_roc(
     rows: DataFrame, scores: Sequence[str], label: str, group: Sequence[str] = ()
 ) -> DataFrame:

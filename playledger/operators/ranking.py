@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.sources.scratch import materialize
@@ -36,36 +36,45 @@ def first_per_group(
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
 
 
+def _sum_ahead(value: str, window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
 def rank_by_count(counts: DataFrame, group: Sequence[str], count: str, item: str) -> DataFrame:
     """Rank all items of each group by ``count`` descending, ties to the lowest id ``item``.
 
     Adds ``rank`` (from 1), ``running_count`` (this and all better ranks) and ``group_count``.
 
-    A group is cut into blocks of equal count and neighbouring ids. Only one summary row per block
-    is sorted per group; items are numbered inside their block and shifted by the blocks ahead.
+    A rank is the sum of three numbers: the items with a higher count, the ties in lower ranges of
+    ids, and the place among the ties in the item's own range. Per group only the distinct counts
+    are sorted, and counts that add up to n take at most about sqrt(2 n) values.
     """
-    block = [*group, count, "_ids"]
-    blocked = materialize(counts).withColumn("_ids", id_block(item))
-    in_order = Window.partitionBy(*group).orderBy(F.desc(count), "_ids")
-    ahead = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        blocked.groupBy(*block)
-        .agg(F.count("*").alias("_items"), F.sum(count).alias("_sum"))
+    level, block = [*group, count], [*group, count, "_ids"]
+    items = materialize(counts).withColumn("_ids", id_block(item))
+    blocks = items.groupBy(*block).agg(F.count("*").alias("_size"))
+    by_ids = Window.partitionBy(*level).orderBy("_ids")
+    tied_ahead = blocks.select(*block, _sum_ahead("_size", by_ids).alias("_tied_ahead"))
+
+    by_count = Window.partitionBy(*group).orderBy(F.desc(count))
+    higher = (
+        blocks.groupBy(*level)
+        .agg(F.sum("_size").alias("_size"), F.expr(f"sum(_size) * {count} AS _sum"))
         .select(
-            *block,
-            F.sum("_items").over(ahead).alias("_items_ahead"),
-            F.sum("_sum").over(ahead).alias("_sum_ahead"),
-            F.sum("_sum").over(whole).alias("group_count"),
+            *level,
+            _sum_ahead("_size", by_count).alias("_higher"),
+            _sum_ahead("_sum", by_count).alias("_higher_sum"),
+            F.sum("_sum").over(Window.partitionBy(*group)).alias("group_count"),
         )
     )
+    place = F.row_number().over(Window.partitionBy(*block).orderBy(item))
     return (
-        blocked.join(offsets, block)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy(item)))
+        items.join(tied_ahead.join(higher, level), block)
+        .withColumn("_among_ties", F.col("_tied_ahead") + place)
         .selectExpr(
             *counts.columns,
-            "coalesce(_items_ahead, 0) + _place AS rank",
-            f"coalesce(_sum_ahead, 0) + _place * {count} AS running_count",
+            "_higher + _among_ties AS rank",
+            f"_higher_sum + _among_ties * {count} AS running_count",
             "group_count",
         )
     )

@@ -97,8 +97,8 @@ def guest_artist_credits(spark: SparkSession, location: str) -> DataFrame:
     """The collaborations that loads lose by keeping only a track's first artist.
 
     Per credited artist: the distinct tracks they lead, those they guest on, and the distinct
-    artists they share a track with. Entries are first reduced to distinct line-ups, so a track
-    that millions of listeners saved is expanded once.
+    artists they share a track with. Partners are read off each distinct line-up once, however many
+    tracks and listeners it has; artists are never paired across entries.
     """
     raw = Tables(spark, location)
     listed = top_rows(raw.read(TOP_PAGES).where("item_kind = 'track'")).select("item.*")
@@ -119,7 +119,11 @@ def guest_artist_credits(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.expr("count_if(leads) AS lead_tracks"), F.expr("count_if(!leads) AS guest_tracks"))
     )
     partners = (
-        credits.selectExpr("artist_key", "explode(line_up) AS partner")
+        line_ups.where("size(line_up) > 1")
+        .select("line_up")
+        .distinct()
+        .withColumn("artist_key", F.explode("line_up"))
+        .withColumn("partner", F.explode("line_up"))
         .where("partner != artist_key")
         .groupBy("artist_key")
         .agg(F.count_distinct("partner").alias("partners"))

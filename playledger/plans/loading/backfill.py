@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.names import PLAY_KEY, TRACK_KEY
+from playledger.functions.names import TRACK_KEY
 from playledger.functions.utc import date_and_hour, date_parts
 from playledger.operators.joins import fact_lookup
 from playledger.plans.cleaning.plays import clean
@@ -86,16 +86,13 @@ def run_late_recovery(
         raw_plays(pages), high_water_marks(draft), "listener_id", spread="object_key", scan=pages
     )
     passed = page_mentions(materialize(marked.where("played_uts <= mark").drop("track_mbid")))
-    recovered = load_plays(draft, passed)
+    lateness = [
+        F.min("run_at").alias("first_run_at"),
+        F.expr("max(mark) - played_uts AS seconds_below_mark"),
+    ]
+    recovered = load_plays(draft, passed, lateness)
     draft.publish()
-    return RunReport(
-        passed.groupBy(*PLAY_KEY)
-        .agg(
-            F.min("run_at").alias("first_run_at"),
-            F.expr("max(mark) - played_uts AS seconds_below_mark"),
-        )
-        .join(recovered, PLAY_KEY, "left_semi")
-    )
+    return RunReport(recovered)
 
 
 def history_backfill(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from playledger.functions.utc import DEFAULT_AS_OF, utc_hour_start
 from playledger.operators.joins import fact_lookup
 from playledger.plans.cleaning.plays import PLAY_ROUTES, clean
 from playledger.plans.loading.mentions import page_mentions
-from playledger.plans.loading.plays import load_plays
+from playledger.plans.loading.plays import distinct_plays, load_plays
 from playledger.plans.marks import high_water_marks, keep_mark_summary
 from playledger.plans.quality.gates import failed_checks, play_checks
 from playledger.plans.runs import (
@@ -43,12 +43,8 @@ def _clean_above_marks(pages: DataFrame, marks: DataFrame) -> DataFrame:
     return clean(marked.where("played_uts IS NULL OR played_uts > mark").drop("mark"))
 
 
-def _added_plays(plays: DataFrame) -> DataFrame:
-    return (
-        plays.groupBy(*PLAY_KEY)
-        .agg(F.min("run_at").alias("first_run_at"))
-        .select(*PLAY_KEY, utc_hour_start().alias("played_hour"), "first_run_at")
-    )
+def _reported(added: DataFrame) -> DataFrame:
+    return added.select(*PLAY_KEY, utc_hour_start().alias("played_hour"), "first_run_at")
 
 
 def _publish_cleaned(rows: DataFrame, unmarked: DataFrame, location: str) -> None:
@@ -64,7 +60,7 @@ def run_daily_load(
     raw: str,
     cleaned: str,
     warehouse: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     since: datetime | None = None,
     audit: Audit | None = None,
 ) -> RunReport:
@@ -85,24 +81,26 @@ def run_daily_load(
         lambda: unmarked.orderBy("listener_id").take(NAMED_LISTENERS),
     )
     plays = page_mentions(rows.where(IS_PLAY))
+    first_run = [F.min("run_at").alias("first_run_at")]
     figures = {"needs_backfill": [listener_id for (listener_id,) in named]}
 
     if plays.isEmpty():
         failures = {"needs_backfill": unmarked.count()} if named and marks.isEmpty() else {}
-        return RunReport(_added_plays(plays), published=False, figures=figures, failures=failures)
+        nothing = _reported(distinct_plays(plays, first_run))
+        return RunReport(nothing, published=False, figures=figures, failures=failures)
 
-    concurrently(
+    added, _, _ = concurrently(
         spark,
-        lambda: load_plays(draft, plays, enrich=True, above_mark=True),
+        lambda: load_plays(draft, plays, first_run, enrich=True, above_mark=True),
         lambda: keep_mark_summary(draft, marks),
         lambda: _publish_cleaned(rows, unmarked, cleaned),
     )
     publish_audited(draft, audit)
     failures = failed_checks(play_checks(draft, plays, as_of))
-    return RunReport(_added_plays(plays), figures=figures, failures=failures)
+    return RunReport(_reported(added), figures=figures, failures=failures)
 
 
 def daily_plays_load(spark: SparkSession, location: str) -> DataFrame:
     """Run the daily job on a copy of the warehouse and return the plays that it adds."""
-    cleaned = scratch_folder(spark, "cleaned")
-    return run_daily_load(spark, location, cleaned, scratch_warehouse(spark, location)).rows
+    cleaned, warehouse = scratch_folder(spark, "cleaned"), scratch_warehouse(spark, location)
+    return run_daily_load(spark, location, cleaned, warehouse, DEFAULT_AS_OF).rows

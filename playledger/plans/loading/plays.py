@@ -4,7 +4,9 @@ A play is identified by listener, instant, artist key and track key. Every load
 :func:`load_plays`; they differ only in which plays they offer.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from playledger.functions.names import PLAY_KEY
 from playledger.operators.joins import lookup, matching
@@ -26,21 +28,34 @@ from playledger.sources.store import Draft, Tables
 PLAY_SECOND = ["listener_id", "played_uts"]
 
 
-def not_yet_loaded(tables: Tables, plays: DataFrame) -> DataFrame:
-    """The distinct plays among the mentions that the fact does not hold under any case variant.
+def distinct_plays(plays: DataFrame, aggregates: Sequence[Column] = ()) -> DataFrame:
+    """The key of each play among the mentions, with ``aggregates`` over its mentions."""
+    if aggregates:
+        return plays.groupBy(*PLAY_KEY).agg(*aggregates)
+    return plays.select(*PLAY_KEY).distinct()
+
+
+def not_yet_loaded(
+    tables: Tables, plays: DataFrame, aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The :func:`distinct_plays` that the fact does not hold under any case variant.
 
     The fact is narrowed to the batch's span and seconds before it meets the dimensions. A fact row
     whose track or artist is not stored matches nothing.
     """
     nearby = matching(read_around(tables, FACT_PLAY, plays), plays, PLAY_SECOND)
     loaded = lookup(nearby, stored_tracks(tables), "track_id").select(*PLAY_KEY).distinct()
-    return plays.select(*PLAY_KEY).distinct().join(loaded, PLAY_KEY, "left_anti")
+    return distinct_plays(plays, aggregates).join(loaded, PLAY_KEY, "left_anti")
 
 
 def load_plays(
-    draft: Draft, plays: DataFrame, enrich: bool = False, above_mark: bool = False
+    draft: Draft,
+    plays: DataFrame,
+    aggregates: Sequence[Column] = (),
+    enrich: bool = False,
+    above_mark: bool = False,
 ) -> DataFrame:
-    """Append the plays among the mentions that the fact lacks, and return their keys.
+    """Append the plays among the mentions that the fact lacks; return their keys and aggregates.
 
     Missing artists, tracks and hours are inserted, so every reference resolves. Stored dimension
     rows change only with ``enrich``, which fills blank mbids and albums. Plays that are known to
@@ -48,7 +63,10 @@ def load_plays(
     """
 
     def number_new_plays() -> DataFrame:
-        new = plays.select(*PLAY_KEY).distinct() if above_mark else not_yet_loaded(draft, plays)
+        if above_mark:
+            new = distinct_plays(plays, aggregates)
+        else:
+            new = not_yet_loaded(draft, plays, aggregates)
         return materialize(with_new_ids(draft, new, "play_id", PLAY_KEY))
 
     names, hours, added = concurrently(
@@ -64,4 +82,4 @@ def load_plays(
         lambda: draft.append(FACT_PLAY, facts),
         lambda: add_to_monthly_counts(draft, added),
     )
-    return added.select(*PLAY_KEY)
+    return added.drop("play_id")

@@ -43,7 +43,7 @@ def _artist_inventory(warehouse: Tables, cleaned: Tables) -> DataFrame:
 
 @job
 def run_rebuild(
-    spark: SparkSession, raw: str, cleaned: str, warehouse: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, raw: str, cleaned: str, warehouse: str, as_of: datetime | None = None
 ) -> RunReport:
     """Build every table from scratch out of all pages of both sources, then run both gates.
 
@@ -79,4 +79,4 @@ def run_rebuild(
 def warehouse_rebuild_from_raw(spark: SparkSession, location: str) -> DataFrame:
     """Build a new warehouse from the raw pages and return its artists."""
     cleaned, warehouse = scratch_folder(spark, "cleaned"), scratch_folder(spark, "warehouse")
-    return run_rebuild(spark, location, cleaned, warehouse).rows
+    return run_rebuild(spark, location, cleaned, warehouse, DEFAULT_AS_OF).rows

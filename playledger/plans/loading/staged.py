@@ -58,11 +58,9 @@ def run_insert_ignore(spark: SparkSession, staged: str, warehouse: str) -> RunRe
     """
     draft = warehouse_draft(spark, warehouse)
     plays = read_staged(spark, staged)
-    added = load_plays(draft, plays)
+    inserted = load_plays(draft, plays, [F.min("stage_id").alias("first_id")])
     draft.publish()
 
-    firsts = plays.groupBy(*PLAY_KEY).agg(F.min("stage_id").alias("first_id"))
-    inserted = firsts.join(added, PLAY_KEY, "left_semi")
     offered = plays.select("stage_id", *PLAY_KEY).distinct()
     return RunReport(
         lookup(offered, inserted, PLAY_KEY, "left").selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, TRACK_KEY
-from playledger.functions.utc import DEFAULT_AS_OF, date_and_hour, to_uts, years_from
+from playledger.functions.utc import DEFAULT_AS_OF, date_and_hour, to_uts, utc_now, years_from
 from playledger.operators.joins import fact_lookup, lookup, matching
 from playledger.plans.loading.dimensions import HOUR_KEY, insert_hours, merge_names, with_time_id
 from playledger.plans.loading.ids import highest_id
@@ -112,15 +112,15 @@ def run_track_repair(spark: SparkSession, raw: str, warehouse: str) -> RunReport
 
 @job
 def run_future_quarantine(
-    spark: SparkSession, warehouse: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, warehouse: str, as_of: datetime | None = None
 ) -> RunReport:
-    """Move the plays after ``as_of`` from the fact to the table ``quarantined_plays``.
+    """Move the plays after ``as_of``, or now, from the fact to the table ``quarantined_plays``.
 
     One play from a wrong clock lifts a listener's mark into the future, and no daily run loads
     anything for them until then. The report's rows give each such listener's mark before and
     after; it is null if no play is left.
     """
-    draft = Draft(spark, warehouse)
+    draft, as_of = Draft(spark, warehouse), as_of or utc_now()
     # Recording the highest id first keeps later loads from reusing that of a quarantined play.
     highest_id(draft, "play_id")
     years = years_from(as_of)
@@ -150,6 +150,8 @@ def play_track_repair(spark: SparkSession, location: str) -> DataFrame:
     return run_track_repair(spark, location, scratch_warehouse(spark, location)).rows
 
 
-def future_play_quarantine(spark: SparkSession, location: str) -> DataFrame:
+def future_play_quarantine(
+    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Clear a copy of the warehouse of future plays and return the listeners whose mark thaws."""
-    return run_future_quarantine(spark, scratch_warehouse(spark, location)).rows
+    return run_future_quarantine(spark, scratch_warehouse(spark, location), as_of).rows

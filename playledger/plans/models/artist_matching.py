@@ -1,8 +1,8 @@
 """Matching artist names across sources, spellings and alphabets where they share no id.
 
-Ids supply the labels: names joined by a chain of mbids and platform ids are one artist, and names
-that are not, although both have an id of the same kind, are two. The model sees no ids, only how
-alike the names look and sound and how many track titles they share.
+Names joined by a chain of mbids and platform ids are known to be one artist. The reverse does not
+hold, because ids are missing or reissued, so all other pairs count as unlabelled. The model sees no
+ids, only how alike the names look and sound and how many track titles they share.
 """
 
 from functools import partial, reduce
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.sounds import plain_form, sound_form
-from playledger.operators.classification import LogisticModel, areas_under_roc, fit_logistic
+from playledger.operators.classification import LogisticModel, areas_under_roc, fit_from_positives
 from playledger.operators.components import components
 from playledger.operators.identifiers import fill_ids
 from playledger.operators.joins import lookup
@@ -44,7 +44,7 @@ _FEATURES = {
     "title_overlap": "shared_titles / (least(left.titles, right.titles) + 1)",
     "log_length": "log1p(least(length(left.plain), length(right.plain)))",
 }
-# Stands in when the ids give no example of one of the labels: a match is about 80% alike.
+# Stands in when ids link none of the pairs, or all: a match is about 80% alike.
 _UNTRAINED = LogisticModel({"spelling_likeness": 10.0, "sound_likeness": 10.0}, -16.0)
 
 
@@ -100,7 +100,7 @@ def _misspellings(names: DataFrame) -> DataFrame:
 
 
 def _described(pairs: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs with both names, their features, and the label ``same`` where the ids give one."""
+    """The pairs with both names, their features, and whether they are ``linked`` by ids."""
     for side in ("left", "right"):
         named = names.selectExpr(f"id AS {side}_id", f"struct(*) AS `{side}`")
         pairs = lookup(pairs, named, f"{side}_id")
@@ -119,21 +119,20 @@ def _described(pairs: DataFrame, names: DataFrame, titles: DataFrame) -> DataFra
         .selectExpr(
             "*",
             *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
-            """CASE WHEN left.identity = right.identity THEN true
-                    WHEN left.has_mbid AND right.has_mbid
-                      OR left.has_platform_id AND right.has_platform_id THEN false END AS same""",
+            "left.identity = right.identity AS linked",
         )
     )
 
 
 def _measure(held_out: DataFrame, threshold: float) -> dict:
-    found = f"count_if(same AND score >= {threshold})"
+    """How well linked pairs are found. True matches without a link lower the precision shown."""
+    found = f"count_if(linked AND score >= {threshold})"
     figures = held_out.selectExpr(
         "count(*) AS held_out_pairs",
-        f"try_divide({found}, count_if(score >= {threshold})) AS precision",
-        f"try_divide({found}, count_if(same)) AS recall",
+        f"try_divide({found}, count_if(linked)) AS recall",
+        f"try_divide({found}, count_if(score >= {threshold})) AS precision_floor",
     )
-    area = areas_under_roc(held_out, ["score"], "same").scalar()
+    area = areas_under_roc(held_out, ["score"], "linked").scalar()
     return figures.withColumn("auc", area).first().asDict()
 
 
@@ -141,10 +140,11 @@ def _measure(held_out: DataFrame, threshold: float) -> dict:
 def run_match_model(
     spark: SparkSession, raw: str, warehouse: str, threshold: float = 0.5
 ) -> RunReport:
-    """Learn from the pairs that ids label, and propose matches among those that ids do not join.
+    """Learn from the pairs that ids link, and propose matches among those that they do not.
 
     The report's rows are the pairs that score at least ``threshold``; an artist id is null for a
-    name that only the platform uses. The figures measure the model on held-out artists.
+    name that only the platform uses, and ``ids_differ`` if both names have an id of the same kind.
+    The figures measure the model on held-out artists.
     """
     mentions = materialize(_mentions(Tables(spark, raw), Tables(spark, warehouse)))
     names = materialize(_names(mentions))
@@ -161,11 +161,11 @@ def run_match_model(
     pairs = materialize(_described(candidates, identified, titles))
 
     is_held_out = f"pmod(xxhash64(left.identity), {HOLD_OUT}) = 0"
-    training = pairs.where(f"same IS NOT NULL AND NOT {is_held_out}")
-    model = fit_logistic(training, list(_FEATURES), "same") or _UNTRAINED
+    training = pairs.where(f"NOT {is_held_out}")
+    model = fit_from_positives(training, list(_FEATURES), "linked") or _UNTRAINED
     scored = pairs.withColumn("score", model.probability())
-    figures = _measure(scored.where(f"same IS NOT NULL AND {is_held_out}"), threshold)
-    matches = scored.where(f"same IS NOT TRUE AND score >= {threshold}").selectExpr(
+    figures = _measure(scored.where(is_held_out), threshold)
+    matches = scored.where(f"NOT linked AND score >= {threshold}").selectExpr(
         "left.name AS left_name",
         "right.name AS right_name",
         "left.artist_id AS left_artist_id",
@@ -173,7 +173,8 @@ def run_match_model(
         "spelling_likeness",
         "sound_likeness",
         "shared_titles",
-        "same IS FALSE AS ids_conflict",
+        """left.has_mbid AND right.has_mbid
+           OR left.has_platform_id AND right.has_platform_id AS ids_differ""",
         "score",
     )
     return RunReport.of_reading(matches, figures={**figures, "weights": model.weights})

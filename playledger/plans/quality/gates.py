@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date, utc_hour
+from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date, utc_hour, utc_now
 from playledger.operators.joins import fact_lookup, matching
 from playledger.plans.runs import RunReport, job
 from playledger.plans.star import count_plays, keyed_artists, keyed_tracks, read_around
@@ -26,6 +26,7 @@ from playledger.sources.schemas import (
     TOP_SLOT,
     TRACK_LIBRARY,
 )
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 NO_ITEM = "(item_kind = 'track' AND track_id IS NULL OR item_kind = 'artist' AND artist_id IS NULL)"
@@ -59,11 +60,11 @@ def case_checks(tables: Tables) -> DataFrame:
     )
 
 
-def play_checks(tables: Tables, cleaned_plays: DataFrame, as_of: datetime) -> DataFrame:
+def play_checks(tables: Tables, cleaned_plays: DataFrame, as_of: datetime | None) -> DataFrame:
     """The checks after a load of plays.
 
-    All cleaned plays arrived, none lacks a reference or lies after ``as_of``, and no name is
-    stored in two cases.
+    All cleaned plays arrived, none lacks a reference or lies after ``as_of`` (None is now), and no
+    name is stored in two cases.
     """
     second = ["listener_id", "played_uts"]
     nearby = read_around(tables, FACT_PLAY, cleaned_plays)
@@ -74,7 +75,7 @@ def play_checks(tables: Tables, cleaned_plays: DataFrame, as_of: datetime) -> Da
         _count(
             tables.read(FACT_PLAY),
             null_reference="track_id IS NULL OR time_id IS NULL",
-            future_play=f"played_uts > {to_uts(as_of)}",
+            future_play=f"played_uts > {to_uts(as_of or utc_now())}",
         ),
     ).union(case_checks(tables))
 
@@ -87,14 +88,15 @@ def snapshot_checks(tables: Tables, page_index: DataFrame) -> DataFrame:
     """
     day = ["listener_id", "snapshot_date"]
     slots = tables.read(FACT_TOP)
-    collected = (
+    collected = materialize(
         page_index.withColumnRenamed("collected_on", "snapshot_date")
         .groupBy(*day, "run_at")
         .agg(F.expr("coalesce(sum(item_count), 0) AS elements"))
         .groupBy(*day)
         .agg(F.max_by("elements", "run_at").alias("elements"))
     )
-    mismatch = collected.join(slots.groupBy(*day).count(), day, "left").selectExpr(
+    recent = slots.where(F.col("snapshot_date") >= collected.agg(F.min("snapshot_date")).scalar())
+    mismatch = collected.join(recent.groupBy(*day).count(), day, "left").selectExpr(
         "coalesce(sum(abs(elements - coalesce(count, 0))), 0) AS top_rows_mismatch"
     )
     return _verdicts(mismatch, _count(slots, null_reference=NO_ITEM)).union(case_checks(tables))
@@ -180,7 +182,7 @@ def _enforced(verdicts: DataFrame) -> RunReport:
 
 @job
 def run_plays_gate(
-    spark: SparkSession, staged: str, warehouse: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, staged: str, warehouse: str, as_of: datetime | None = None
 ) -> RunReport:
     """Raise ``RunFailed``, naming each miss and its count, unless the daily checks all pass."""
     plays = Tables(spark, staged).read(STAGED_PLAYS)

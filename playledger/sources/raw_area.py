@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import time_literal
 from playledger.sources.files import Folder
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 from playledger.sources.table import Table
 
@@ -28,7 +29,9 @@ def land(objects: DataFrame, location: str, table: Table) -> None:
     """
     area = Tables(objects.sparkSession, location)
     if area.has(table):
-        objects = objects.join(area.read(table), "object_key", "left_anti")
+        # Keys are compared on their own, so that bodies are not shuffled against all history.
+        landed = area.read(table).select("object_key").join(objects, "object_key", "left_semi")
+        objects = objects.join(materialize(landed), "object_key", "left_anti")
     (
         table.conform(objects)
         .withColumn(_DAY, F.col("run_at").cast("date"))

@@ -1,8 +1,8 @@
 """What migrations and repairs write, and that running them again changes nothing."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from playledger.functions.utc import to_uts
+from playledger.functions.utc import to_uts, utc_now
 from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS, recount_months
 from playledger.plans.loading.staged import run_insert_ignore, run_staged_load
 from playledger.plans.maintenance.broken_plays import (
@@ -154,7 +154,7 @@ def test_a_track_is_restored_only_where_the_raw_history_leaves_no_doubt(spark, p
 
 
 def test_the_quarantine_lets_a_frozen_listener_load_again(spark, place):
-    future = (10**6, 1, to_uts(date(2031, 1, 1)), None, None)
+    future = (10**6, 1, to_uts(utc_now() + timedelta(1)), None, None)
     warehouse = place(fact_play=[(1, 1, NOON), future])
     waiting = place(staged_plays=[staged(1, "Ana", uts=NOON + 1)])
     assert run_staged_load(spark, waiting, warehouse).status == "skipped"

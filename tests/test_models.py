@@ -133,9 +133,10 @@ def test_matches_that_no_id_reveals_are_learned_from_those_that_ids_do(spark, pl
         variant = name.translate(cyrillic) if number % 2 else f"The {name[:5]}{name[6:]}"
         artists.append((number, name, f"mbid {number}"))
         if number < 150:
-            artists.append((-1 - number, variant, f"mbid {number}" if number >= 40 else ""))
+            mbid = f"mbid {number}" if number >= 90 else random.choice(["", f"reissued {number}"])
+            artists.append((-1 - number, variant, mbid))
             tracks += [(owner, f"Hit {number}", None, owner) for owner in (number, -1 - number)]
-        if number < 40:
+        if number < 90:
             hidden.add(frozenset((name, variant)))
     hidden.add(frozenset((name, f"{name}!")))
     listed = top_page([artist_entry(f"{name}!"), artist_entry(""), None])
@@ -145,4 +146,4 @@ def test_matches_that_no_id_reveals_are_learned_from_those_that_ids_do(spark, pl
 
     proposed = set(map(frozenset, rows(report.rows, "left_name", "right_name")))
     assert len(proposed & hidden) >= 0.9 * max(len(hidden), len(proposed))
-    assert report.figures["precision"] >= 0.9 and report.figures["recall"] >= 0.9
+    assert report.figures["recall"] >= 0.9

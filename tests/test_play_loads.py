@@ -1,11 +1,11 @@
 """What the loads of plays write and report. Broken bodies are made up for the tests."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
-from playledger.functions.utc import to_uts
+from playledger.functions.utc import to_uts, utc_now
 from playledger.plans.loading.backfill import run_backfill, run_late_recovery
 from playledger.plans.loading.daily import NEEDS_BACKFILL, run_daily_load
 from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS, recount_months
@@ -78,7 +78,7 @@ def test_a_stopped_load_is_invisible_and_a_rerun_writes_nothing(spark, place, bl
 
 
 def test_failed_checks_mark_the_run_but_do_not_undo_it(spark, place, blank, warehouse):
-    future = to_uts(datetime(2031, 1, 1))
+    future = to_uts(utc_now() + timedelta(1))
     report = run_daily_load(spark, place(play_pages=[play_page(play(future))]), blank(), warehouse)
     with pytest.raises(RunFailed, match="future_play = 1"):
         report.raise_if_failed()

@@ -46,7 +46,7 @@ def test_a_rebuild_replaces_a_damaged_warehouse_by_a_sound_one(spark, awkward, b
     warehouse = scratch_warehouse(spark, awkward)
     with pytest.raises(RunFailed):
         run_integrity_gate(spark, warehouse)
-    report = run_rebuild(spark, awkward, blank(), warehouse)
+    report = run_rebuild(spark, awkward, blank(), warehouse, as_of=datetime(2026, 7, 1))
     assert set(report.failures) == {"plays.future_play", "snapshots.top_rows_mismatch"}
     assert run_integrity_gate(spark, warehouse).status == "done"
     assert all(published(spark, warehouse, table) for table in WAREHOUSE_TABLES)
