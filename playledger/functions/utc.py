@@ -5,7 +5,8 @@ gives the same hours and dates on any cluster. Each takes a column name or a SQL
 """
 
 import calendar
-from datetime import MAXYEAR, UTC, date, datetime
+import sys
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ def to_uts(moment: date | datetime) -> int:
 
 
 def years_from(moment: date | datetime) -> range:
-    """The moment's year and all later ones."""
-    return range(moment.year, MAXYEAR + 1)
+    """The moment's year and all later ones, however far a wrong clock has run."""
+    return range(moment.year, sys.maxsize)
 
 
 def time_literal(moment: datetime) -> Column:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.sizing import is_small, parallelism
+from playledger.sizing import estimated_bytes, is_small, parallelism
 
+# The sample is this share of the rows, or less if that would be more than this many bytes.
 SAMPLED_SHARE = 0.01
+SAMPLED_BYTES = 64 * 2**20
 # Any further key holds under 0.1% of the rows. If it still overfills a partition, adaptive
 # execution splits that.
 MAX_HOT_KEYS = 1000
@@ -41,7 +43,8 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys(columns)
-    sample = rows.select(F.hash(*columns).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    share = min(SAMPLED_SHARE, SAMPLED_BYTES / max(estimated_bytes(rows), 1))
+    sample = rows.select(F.hash(*columns).alias("key")).sample(share, seed=0)
     total, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
     half_a_task = total / (2 * parallelism(rows))
     return HotKeys(columns, [key for key, count in frequent if count > max(half_a_task, 1)])

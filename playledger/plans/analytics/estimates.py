@@ -28,8 +28,10 @@ MONTHLY_VARIETY = Table(
 SKETCH_BITS = 14
 # A frequent-items sketch with n counters errs by under 3.5 / n of the rows: here, 7% of the share.
 COUNTERS_PER_HEAVY_ARTIST = 50
+# The sketches of all tasks are merged in this many groups first, so no task receives them all.
+MERGE_GROUPS = 256
 # Quantiles are off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 _SKETCHED = {"listeners": "listener_id", "artists": "artist_id", "tracks": "track_id"}
 
@@ -78,19 +80,21 @@ def approx_heavy_artists(spark: SparkSession, location: str, share: float = 0.00
     One pass with fixed memory finds the hot keys of a batch before it is loaded. The cut lies a
     tenth below ``share``, which leaves room for the sketch's error.
     """
-    cut = 0.9 * share
     counters = round(COUNTERS_PER_HEAVY_ARTIST / share)
-    return (
+    sketches = (
         Tables(spark, location)
         .read(STAGED_PLAYS)
-        .select(name_key("artist_name").alias("artist_key"))
-        .selectExpr(
-            f"approx_top_k(artist_key, {round(2 / share)}, {counters}) AS frequent",
-            "count(*) AS total_rows",
-        )
-        .selectExpr("inline(frequent) AS (artist_key, plays)", "total_rows")
-        .where(f"plays >= {cut} * total_rows")
+        .withColumns({"key": name_key("artist_name"), "task": F.spark_partition_id()})
+        .groupBy(F.col("task") % MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(key, {counters}) AS sketch"), F.count("*").alias("n"))
+    )
+    # Spark cannot combine zero sketches; with a constant as the group, it is never asked to.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("n").alias("total_rows"),
     )
+    frequent = f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS (artist_key, plays)"
+    return merged.selectExpr(frequent, "total_rows").where(f"plays >= {0.9 * share} * total_rows")
 
 
 def approx_play_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import DEFAULT_AS_OF
 from playledger.operators.joins import flag_matching
-from playledger.plans.cleaning.platform import clean_library_pages, clean_top_pages, top_entries
-from playledger.plans.cleaning.plays import clean_play_pages
+from playledger.plans.cleaning.all_pages import run_cleaning
+from playledger.plans.cleaning.platform import top_entries
 from playledger.plans.loading.mentions import page_mentions, saved_mentions, top_mentions
 from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS
 from playledger.plans.loading.plays import load_plays
@@ -25,7 +25,7 @@ from playledger.sources.schemas import (
     WAREHOUSE_TABLES,
 )
 from playledger.sources.scratch import scratch_folder
-from playledger.sources.store import Draft, Tables
+from playledger.sources.store import Tables
 
 
 def _artist_inventory(warehouse: Tables, cleaned: Tables) -> DataFrame:
@@ -50,14 +50,8 @@ def run_rebuild(
     Readers keep seeing the former warehouse, if any, until the new one is published. The report's
     rows list each artist with its tracks, its plays and whether the platform names it.
     """
-    sets = Draft(spark, cleaned)
-    concurrently(
-        spark,
-        lambda: clean_play_pages(raw, sets),
-        lambda: clean_top_pages(raw, sets),
-        lambda: clean_library_pages(raw, sets),
-    )
-    sets.publish()
+    run_cleaning(spark, raw, cleaned)
+    sets = Tables(spark, cleaned)
 
     draft = warehouse_draft(spark, warehouse)
     draft.truncate(*WAREHOUSE_TABLES, MONTHLY_COUNTS)

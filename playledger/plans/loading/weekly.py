@@ -79,19 +79,15 @@ def load_collections(draft: Draft, cleaned: Tables) -> DataFrame:
     return slots.drop("top_id")
 
 
-@job
-def run_weekly_resume(
-    spark: SparkSession, cleaned: str, warehouse: str, audit: Audit | None = None
-) -> RunReport:
-    """The weekly job from its cleaned sets on: load, publish and check."""
-    sets = Tables(spark, cleaned)
-    draft = warehouse_draft(spark, warehouse)
+def _load_and_check(sets: Tables, warehouse: str, audit: Audit | None) -> RunReport:
+    draft = warehouse_draft(sets.spark, warehouse)
     added = load_collections(draft, sets)
     publish_audited(draft, audit)
     checks = snapshot_checks(draft, sets.read(TOP_PAGE_INDEX))
     return RunReport(added, failures=failed_checks(checks))
 
 
+@job
 def run_weekly_load(
     spark: SparkSession,
     raw: str,
@@ -111,7 +107,15 @@ def run_weekly_load(
         lambda: clean_library_pages(raw, sets, since),
     )
     sets.publish()
-    return run_weekly_resume(spark, cleaned, warehouse, audit)
+    return _load_and_check(sets, warehouse, audit)
+
+
+@job
+def run_weekly_resume(
+    spark: SparkSession, cleaned: str, warehouse: str, audit: Audit | None = None
+) -> RunReport:
+    """The weekly job from its cleaned sets on, as after a stop: load, publish and check."""
+    return _load_and_check(Tables(spark, cleaned), warehouse, audit)
 
 
 def weekly_snapshot_load(spark: SparkSession, location: str) -> DataFrame:

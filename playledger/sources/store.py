@@ -8,8 +8,8 @@ lists the folders of every table::
 
 Readers go through the newest manifest, so they never see half a load, and what a stopped job
 leaves behind is never listed. Appending lists one more folder and replacing lists other folders;
-no file is ever changed or deleted. A location without a manifest is read as plain
-``<table>.parquet`` files or folders, so existing data needs no conversion.
+no file is ever changed or deleted. A table that no manifest lists is read from the plain file or
+folder ``<table>.parquet``, so existing data needs no conversion.
 """
 
 import json
@@ -56,17 +56,16 @@ class Tables:
         manifest = self._newest_manifest()
         self.version: int = manifest["version"]
         self.properties: dict[str, Any] = manifest["properties"]
-        self._parts = {
-            name: [Part(*part) for part in parts] for name, parts in manifest["tables"].items()
-        }
+        plain = [name for name in self._folder.names() if name.endswith(".parquet")]
+        self._parts = {name.removesuffix(".parquet"): [Part(name)] for name in plain}
+        for name, parts in manifest["tables"].items():
+            self._parts[name] = [Part(*part) for part in parts]
 
     def _newest_manifest(self) -> dict[str, Any]:
         published = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
         if published:
             return json.loads(self._folder.read_text(f"{_VERSIONS}/{published[-1]}"))
-        plain = [name for name in self._folder.names() if name.endswith(".parquet")]
-        tables = {name.removesuffix(".parquet"): [Part(name)] for name in plain}
-        return {"version": 0, "properties": {}, "tables": tables}
+        return {"version": 0, "properties": {}, "tables": {}}
 
     def uri(self, part: Part) -> str:
         """Where a folder lies, for readers outside this library."""

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from playledger.plans.cleaning.all_pages import run_cleaning
 from playledger.plans.cleaning.platform import (
     clean_top_pages,
     library_pages_cleaning,
@@ -102,10 +103,9 @@ def test_bodies_that_are_not_json_are_set_aside_whole(spark, place, blank):
 def test_cleaning_again_replaces_the_cleaned_plays(spark, place, blank):
     location = blank()
     for uts in (1, 2):
-        sets = Draft(spark, location)
-        clean_play_pages(place(play_pages=[play_page([play(uts)])]), sets)
-        sets.publish()
+        report = run_cleaning(spark, place(play_pages=[play_page([play(uts)])]), location)
     assert published(spark, location, CLEANED_PLAYS, "played_uts") == [(2,)]
+    assert rows(report.rows.where("row_count > 0")) == [("cleaned_plays", 1)]
 
 
 def test_every_dropped_item_is_written_with_its_reason(spark, place, blank):

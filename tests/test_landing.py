@@ -8,6 +8,7 @@ import pytest
 
 from playledger.functions.utc import to_uts
 from playledger.plans.cleaning.landing import ACCOUNTS, run_landing, run_object_landing
+from playledger.plans.loading.bootstrap import run_set_up
 from playledger.sources.raw_area import read_pages, read_run
 from playledger.sources.schemas import LIBRARY_PAGES, PLAY_PAGES, TOP_PAGES
 from tests.support.builders import RUN_AT, play_page, write_file
@@ -23,8 +24,9 @@ def put(bucket: Path, key: str, body: str = "{}", at: datetime = FETCHED_AT) ->
     os.utime(path, (to_uts(at), to_uts(at)))
 
 
-def test_a_landed_object_is_never_replaced(spark, place, blank):
+def test_a_landed_object_is_never_replaced_even_beside_a_warehouse(spark, place, blank):
     raw = blank()
+    run_set_up(spark, raw)
     run_landing(spark, place(play_pages=[play_page("first {\r\n")]), raw)
     run_landing(spark, place(play_pages=[play_page("second"), play_page("é", page_no=2)]), raw)
     assert published(spark, raw, PLAY_PAGES, "page_no", "body") == [(1, "first {\r\n"), (2, "é")]
