@@ -60,6 +60,19 @@ def salted_join(
     )
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread: str,
+    scan: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """A :func:`lookup` that salts the keys that are hot in the ``scan`` that ``rows`` come from."""
+    hot = find_hot_keys(scan, _columns(on))
+    return salted_join(rows, table, hot, spread, how) if hot else lookup(rows, table, on, how)
+
+
 def fact_lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -81,8 +94,7 @@ def fact_lookup(
     table = materialize(table)
     if is_small(table):
         return facts.join(table, keys, how)
-    hot = find_hot_keys(scan, keys)
-    return salted_join(facts, table, hot, spread, how) if hot else lookup(facts, table, keys, how)
+    return salted_lookup(facts, table, keys, spread, scan, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, name_keys
 from playledger.functions.utc import DEFAULT_AS_OF, to_uts
-from playledger.operators.joins import lookup
+from playledger.operators.joins import salted_lookup
 from playledger.plans.marks import high_water_marks
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.store import Tables
@@ -22,10 +22,12 @@ def high_water_plan(
 ) -> DataFrame:
     """Per listener: the mark, where to fetch from, and whether to load, skip or backfill."""
     tables = Tables(spark, location)
+    # The join infers this filter. Stating it for both uses lets them share one scan of the fact.
     marks = high_water_marks(tables).where("listener_id IS NOT NULL")
-    waiting = tables.read(STAGED_PLAYS).select("stage_id", "listener_id", "played_uts").distinct()
+    staged = tables.read(STAGED_PLAYS)
+    waiting = staged.select("stage_id", "listener_id", "played_uts").distinct()
     return (
-        lookup(waiting, marks, "listener_id", "left")
+        salted_lookup(waiting, marks, "listener_id", spread="stage_id", scan=staged, how="left")
         .unionByName(marks, allowMissingColumns=True)
         .groupBy("listener_id", "mark")
         .agg(
@@ -68,7 +70,7 @@ def run_by_run_catch_up(spark: SparkSession, location: str) -> DataFrame:
     )
     offered = staged.withColumns(name_keys()).select("run_at", *PLAY_KEY).distinct()
     return (
-        lookup(offered, runs, run)
+        salted_lookup(offered, runs, run, spread="played_uts", scan=staged)
         .groupBy(*run, "mark_before", "mark_after")
         .agg(F.count("*").alias("offered"), F.expr("count_if(played_uts > mark_before) AS loaded"))
         .selectExpr(

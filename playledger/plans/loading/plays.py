@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from playledger.functions.names import PLAY_KEY
-from playledger.operators.joins import lookup, matching
+from playledger.operators.joins import matching, salted_lookup
 from playledger.plans.loading.dimensions import (
     ARTISTS,
     TRACKS,
@@ -43,8 +43,10 @@ def not_yet_loaded(
     The fact is narrowed to the batch's span and seconds before it meets the dimensions. A fact row
     whose track or artist is not stored matches nothing.
     """
-    nearby = matching(read_around(tables, FACT_PLAY, plays), plays, PLAY_SECOND)
-    loaded = lookup(nearby, stored_tracks(tables), "track_id").select(*PLAY_KEY).distinct()
+    nearby = read_around(tables, FACT_PLAY, plays)
+    rivals = matching(nearby, plays, PLAY_SECOND)
+    named = salted_lookup(rivals, stored_tracks(tables), "track_id", spread="play_id", scan=nearby)
+    loaded = named.select(*PLAY_KEY).distinct()
     return distinct_plays(plays, aggregates).join(loaded, PLAY_KEY, "left_anti")
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_date
 from playledger.operators.classification import areas_under_roc
-from playledger.operators.joins import flag_matching, lookup
+from playledger.operators.joins import flag_matching, lookup, salted_lookup
 from playledger.plans.analytics.comparisons import SHORT_TERM_ARTISTS
 from playledger.plans.models.selection import fit_ranker
 from playledger.plans.runs import RunReport, job
-from playledger.plans.star import stored_plays
+from playledger.plans.star import read_plays, stored_plays
 from playledger.sources.schemas import FACT_TOP
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
@@ -34,7 +34,7 @@ def _examples(tables: Tables) -> DataFrame:
     )
     plays = stored_plays(tables, of_listeners=slots).withColumn("day", utc_date())
     histories = (
-        lookup(plays, dates, "listener_id")
+        salted_lookup(plays, dates, "listener_id", spread="play_id", scan=read_plays(tables))
         .withColumn("snapshot_date", F.explode("dates"))
         .selectExpr("*", "datediff(snapshot_date, day) AS age", "snapshot_date = latest AS is_test")
         .where("age > 0")

@@ -55,6 +55,23 @@ def test_a_hot_key_is_found_and_spread_over_all_tasks(strained_spark, skewed, re
     assert max(rows(tasks, "count"))[0] < 9000 / 5
 
 
+def test_adaptive_execution_splits_a_lookup_but_not_a_plain_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    facts = session.range(100_000, numPartitions=8).selectExpr("id", "if(id % 4 = 0, id, 0) AS key")
+    firsts = facts.groupBy("key").agg(F.min("id").alias("first"))
+
+    def is_split(joined) -> bool:
+        totals = joined.groupBy("key").agg(F.expr("sum(id - first) AS total")).where("total > 0")
+        totals.collect()
+        totals.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    assert is_split(lookup(facts, firsts, "key")) and not is_split(facts.join(firsts, "key"))
+
+
 def test_new_ids_are_unique_whatever_the_partitioning(spark):
     keys = spark.range(50_000).selectExpr("id AS key", "if(id < 10, id, NULL) AS id")
     numbered = [rows(fill_ids(keys.repartition(n), "id", ["key"], above=99)) for n in (1, 7)]
