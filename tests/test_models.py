@@ -32,14 +32,14 @@ def test_membership_scores_rank_as_well_as_recent_plays(spark, medium_sample):
     assert reported == pytest.approx((model, baseline), abs=0.001)
 
 
-def test_the_latest_lists_inform_no_membership_score(spark, awkward, place):
+def test_the_latest_lists_inform_no_membership_score(spark, strained_spark, awkward, place):
     tables = awkward_tables()
     lists = [row[1:5] for row in tables["fact_top"] if row[3:5] == ("short_term", "artist")]
     latest = {one[0]: one for one in sorted(lists)}.values()
     emptied = [row[:6] if row[1:5] in latest else row for row in tables["fact_top"]]
     blind = top_membership_model(spark, place(**tables | {"fact_top": emptied}))
     assert blind.where("listed").isEmpty()
-    informed = scores(top_membership_model(spark, awkward), "artist_id")
+    informed = scores(top_membership_model(strained_spark, awkward), "artist_id")
     assert informed and scores(blind, "artist_id") == pytest.approx(informed)
 
 
