@@ -39,6 +39,19 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each ``node`` that the two id columns of ``links`` connect to a lower id, with the lowest.
+
+    That id is in the column ``root``. Roots themselves, and ids without a link, have no row.
+    """
+    ends = links.toDF("one", "other").where("one != other")
+    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    edges = checkpoint(edges.distinct())
+    while not _are_stars(edges):
+        edges = checkpoint(_large_star(_small_star(edges)).distinct())
+    return edges.toDF("node", "root")
+
+
 def components(nodes: DataFrame, node: str, ties: DataFrame, label: str) -> DataFrame:
     """Add the column ``label`` to ``nodes``: the lowest id in each one's component.
 
@@ -47,9 +60,6 @@ def components(nodes: DataFrame, node: str, ties: DataFrame, label: str) -> Data
     """
     tie = [name for name in ties.columns if name != node]
     lowest = ties.groupBy(*tie).agg(F.min(node).alias("low"), F.count("*").alias("members"))
-    edges = lookup(ties, lowest.where("members > 1"), tie).selectExpr(f"{node} AS high", "low")
-    edges = checkpoint(edges.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_large_star(_small_star(edges)).distinct())
-    labelled = nodes.join(edges.toDF(node, label), node, "left")
+    roots = component_roots(lookup(ties, lowest.where("members > 1"), tie).select(node, "low"))
+    labelled = nodes.join(roots.toDF(node, label), node, "left")
     return labelled.withColumn(label, F.coalesce(label, node))
