@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 
 from playledger.llm import bpe
 from playledger.llm.boilerplate import drop_boilerplate
+from playledger.llm.decontamination import find_contamination
+from playledger.llm.embedding_dedup import near_duplicate_vectors
+from playledger.llm.jaccard_join import similar_groups
 from playledger.llm.license_scan import scan_licenses
+from playledger.llm.quality import score_quality, train_quality
 from playledger.llm.secret_scan import RULES, scan_secrets
 from playledger.llm.token_records import read_records, write_records
 from playledger.llm.tokenizer_files import read_tokenizer
+from playledger.llm.toxicity import score_toxicity, train_toxicity
+from playledger.llm.training import held_out
 from playledger.sizing import on_all_cores
 from playledger.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -28,6 +36,52 @@ def _documents(spark: SparkSession, location: str) -> DataFrame:
     return on_all_cores(read_table(spark, location, "documents"), "doc_id")
 
 
+def training_labels(spark: SparkSession, location: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, location, "labels").where(~held_out())
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being good text, learned without the held-out third."""
+    documents = read_table(spark, location, "documents")
+    model = train_quality(documents, training_labels(spark, location))
+    return _verdicts(score_quality(on_all_cores(documents, "doc_id"), model), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the held-out third."""
+    documents = read_table(spark, location, "documents")
+    model = train_toxicity(documents, training_labels(spark, location))
+    return _verdicts(score_toxicity(on_all_cores(documents, "doc_id"), model), TOXICITY_THRESHOLD)
+
+
+def jaccard_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, a similarity of 0.75 or more."""
+    return similar_groups(read_table(spark, location, "documents"))
+
+
+def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's links and group of near duplicates: one label, a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, location, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each document holds a benchmark item, which items, and the best similarity."""
+    benchmark = read_table(spark, location, "benchmark")
+    return find_contamination(_documents(spark, location), benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "bigint(size(matches)) AS n_items",
+        "array_join(cast(matches.item_id AS array<string>), ',') AS items",
+        "coalesce(array_max(matches.similarity), 0D) AS similarity",
+    )
+
+
 def license_labels(spark: SparkSession, location: str) -> DataFrame:
     """The licenses that each document names.
 

@@ -39,6 +39,11 @@ class Ragged:
         """Cut ``values`` into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_groups(cls, values: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> Self:
+        """One row for each of the ascending ``rows``, which include all the ascending ``groups``."""
+        return cls(values, np.append(np.searchsorted(groups, rows), len(values)))
+
     @classmethod
     def of_buffers(cls, buffers: list[bytes], dtype) -> Self:
         """One row per buffer of packed numbers."""
@@ -74,6 +79,10 @@ class Ragged:
         """Other values in the same shape."""
         return Ragged(values, self.offsets)
 
+    def look_up(self, table: np.ndarray) -> Self:
+        """Replace each value by the entry of ``table`` that it is the number of."""
+        return self.with_values(table.take(self.values))
+
     def where(self, keep: np.ndarray) -> Self:
         """The same rows with only the values that ``keep`` marks."""
         places = np.flatnonzero(keep)
@@ -85,14 +94,14 @@ class Ragged:
         values = table.values[ranges(table.offsets[self.values], lengths)]
         return Ragged(values, Ragged.of_lengths(values, lengths).offsets[self.offsets])
 
-    def distinct(self) -> Self:
-        """Each row as a sorted set."""
+    def counted(self) -> tuple[Self, np.ndarray]:
+        """Each row as a sorted set, and how often each of those values stood in its row."""
         ordered = self.with_values(self.values.copy())
         for row in ordered:
             row.sort()
         first = run_starts(ordered.values)
         first[self.offsets[:-1][self.lengths > 0]] = True
-        return ordered.where(first)
+        return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
 
     def sums(self) -> np.ndarray:
         """The sum of each row in double precision."""
