@@ -18,6 +18,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,9 @@ class _Shingler:
         return Memo(hashes)
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        hashes = shingles(map_words(texts, self._words, np.uint64), self.width)
+        # Doing the ASCII part in bulk leaves far fewer distinct words to normalise one by one.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "[[:punct:]]+", " ")
+        hashes = shingles(map_words(plain, self._words, np.uint64), self.width)
         return hashes.with_values(hashes.values.view(np.int64))
 
 
