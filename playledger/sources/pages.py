@@ -9,6 +9,8 @@ The ``*_rows`` functions return one row per element, ``item_pos`` counting from
 rejects. Unusable rows have a ``reason`` and their ``content``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ _SAVE = f"struct<added_at: string, track: {_ENTRY}>"
 _PLAY_PAGE = f"""struct<
     recenttracks: struct<track: array<{_PLAY}>, `@attr`: struct<totalPages: string>>
 >"""
+_LONE_PLAY_PAGE = _PLAY_PAGE.replace(f"array<{_PLAY}>", _PLAY)
 _TOP_PAGE = f"struct<items: array<{_ENTRY}>>"
 _LIBRARY_PAGE = f"struct<items: array<{_SAVE}>, total: bigint, next: string>"
 
@@ -48,10 +51,32 @@ _STRICT_JSON = {
 def _wrapped_body() -> Column:
     """The body as the field ``doc`` of an object whose next field is ``ended``.
 
-    Spark's parsers stop after the first value and would accept trailing text. They only reach
-    ``ended`` if the body is one valid value.
+    Spark's parsers stop after the first value and would accept trailing text. Nothing can follow
+    a value that both ends a list of one element and lets a parser of an object reach ``ended``.
+    """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    return F.when(is_one_value, F.concat(F.lit('{"doc":'), "body", F.lit(',"ended":true}')))
+
+
+def _typed(shape: str) -> Column:
+    return F.from_json(_wrapped_body(), f"doc {shape}, ended boolean, misfit string", _STRICT_JSON)
+
+
+def _fits(typed: Column) -> Column:
+    return typed.ended & typed.misfit.isNull()
+
+
+def _lone_play_page() -> Column:
+    """A page whose one item is not in a list, in the shape of those whose items are.
+
+    Unlike VARIANT, this tolerates a repeated key, as the parser of lists does.
     """
-    return F.concat(F.lit('{"doc":'), "body", F.lit(',"ended":true}'))
+
+    def listed(typed: Column) -> Column:
+        items = F.array(typed.doc.recenttracks.track)
+        return F.when(_fits(typed), typed.doc.withField("recenttracks.track", items))
+
+    return F.transform(F.array(_typed(_LONE_PLAY_PAGE)), listed)[0]
 
 
 def _as_variant() -> Column:
@@ -68,21 +93,20 @@ def _with_parse(pages: DataFrame, name: str, parse: Column) -> DataFrame:
     return on_all_cores(pages, "object_key").withColumn(name, F.explode(F.array(parse)))
 
 
-def _decoded(pages: DataFrame, shape: str, *columns: str) -> DataFrame:
+def _decoded(
+    pages: DataFrame, shape: str, *columns: str, fallbacks: Sequence[Column] = ()
+) -> DataFrame:
     """Add ``columns`` of the body, ``items`` among them, and ``item_count``, null if unreadable.
 
     The columns are SQL over ``doc``, the body in ``shape``, and ``misfit``, the VARIANT of a valid
-    body that does not fit the shape.
+    body that does not fit the shape. ``fallbacks`` are further ways to read such a body.
     """
-    schema = f"doc {shape}, ended boolean, misfit string"
-    fits = F.expr("typed.ended AND typed.misfit IS NULL")
+    fits = _fits(F.col("typed"))
+    recovered = F.coalesce(F.try_variant_get("misfit", "$.doc", shape), *fallbacks)
     return (
-        _with_parse(pages, "typed", F.from_json(_wrapped_body(), schema, _STRICT_JSON))
+        _with_parse(pages, "typed", _typed(shape))
         .withColumn("misfit", F.when(fits, None).otherwise(_as_variant()))
-        .withColumn(
-            "doc",
-            F.when(fits, F.col("typed.doc")).otherwise(F.try_variant_get("misfit", "$.doc", shape)),
-        )
+        .withColumn("doc", F.when(fits, F.col("typed.doc")).otherwise(recovered))
         .selectExpr(*pages.columns, *columns)
         .withColumn("item_count", F.array_size("items"))
     )
@@ -97,6 +121,19 @@ def _history_items(variant: str, kind: str) -> str:
     return f"coalesce({listed}, if({lone} IS NULL, NULL, array({lone})))"
 
 
+def _entry(entry: str, text: str) -> str:
+    """SQL for a listed artist or track. A value that is no object is an entry without fields."""
+    blank = f"variant_get(parse_json('{{}}'), '$', '{_ENTRY}')"
+    return f"coalesce({entry}, if({text} IS NULL, NULL, {blank}))"
+
+
+def _platform_items(as_text: str, item: str) -> str:
+    """SQL for ``items``. Those of a misfit are rebuilt by SQL over ``item`` and its ``text``."""
+    texts = f"try_variant_get(misfit, '$.doc.items', 'array<{as_text}>')"
+    rebuilt = f"zip_with(doc.items, {texts}, (item, text) -> {item})"
+    return f"if(misfit IS NULL, doc.items, {rebuilt}) AS items"
+
+
 def _digits(text: str, most: int) -> str:
     """SQL for the number that a text of 1 to ``most`` digits holds; null for any other text."""
     return rf"if({text} RLIKE r'\A[0-9]{{1,{most}}}\z', bigint({text}), NULL)"
@@ -126,17 +163,20 @@ def decode_play_pages(pages: DataFrame) -> DataFrame:
         _PLAY_PAGE,
         f"coalesce(doc.recenttracks.track, {_history_items('misfit', _PLAY)}) AS items",
         f"{_digits('doc.recenttracks.`@attr`.totalPages', 9)} AS total_pages",
+        fallbacks=[_lone_play_page()],
     )
 
 
 def decode_top_pages(pages: DataFrame) -> DataFrame:
     """Top lists with their ``items``, whose order is the rank."""
-    return _decoded(pages, _TOP_PAGE, "doc.items AS items")
+    return _decoded(pages, _TOP_PAGE, _platform_items("string", _entry("item", "text")))
 
 
 def decode_library_pages(pages: DataFrame) -> DataFrame:
     """Library pages with their ``items``, the library's ``total`` and whether each ``is_last``."""
-    columns = ("doc.items AS items", "doc.total AS total", "doc.next IS NULL AS is_last")
+    save = f"named_struct('added_at', item.added_at, 'track', {_entry('item.track', 'text.track')})"
+    items = _platform_items("struct<track: string>", f"if(item IS NULL, NULL, {save})")
+    columns = (items, "doc.total AS total", "doc.next IS NULL AS is_last")
     return _decoded(pages, _LIBRARY_PAGE, *columns)
 
 
@@ -162,7 +202,7 @@ def play_rows(pages: DataFrame) -> DataFrame:
         CASE WHEN item.date.uts IS NULL THEN 'undated' WHEN {instant} IS NULL THEN 'bad_instant' END
     """
     return _flattened(decode_play_pages(pages), fault).selectExpr(
-        "* EXCEPT (item, item_count, total_pages)",
+        "* EXCEPT (item, item_count)",
         f"{instant} AS played_uts",
         "coalesce(item.name, '') AS track_name",
         "coalesce(item.artist.`#text`, '') AS artist_name",
@@ -174,7 +214,7 @@ def play_rows(pages: DataFrame) -> DataFrame:
 
 def raw_plays(pages: DataFrame) -> DataFrame:
     """Every play of the history pages, repeats included."""
-    return play_rows(pages).where(IS_PLAY).drop("reason", "content")
+    return play_rows(pages).where(IS_PLAY).drop("reason", "content", "total_pages")
 
 
 def top_rows(pages: DataFrame) -> DataFrame:

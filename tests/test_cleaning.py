@@ -93,6 +93,7 @@ def test_a_malformed_item_does_not_cost_its_page(cleaned):
 def test_bodies_that_are_not_json_are_set_aside_whole(spark, place, blank):
     good = play_page([play(2), play(1)])["body"]
     bodies = [good[:-1], good[:150], f"{good} x", good * 2, good.replace('"', "'"), "", "{}"]
+    bodies += [f'{good},"x":1', f'{good}],"x":[1', f'{good},"ended":true}}', f"{good},{good}"]
     pages = [play_page(body, page_no=number) for number, body in enumerate(bodies)]
     sets = Draft(spark, blank())
     clean_play_pages(place(play_pages=pages), sets)
@@ -100,6 +101,21 @@ def test_bodies_that_are_not_json_are_set_aside_whole(spark, place, blank):
     assert rows(sets.read(PLAY_REJECTS), "content") == sorted((body,) for body in bodies)
 
 
+def test_a_repeated_key_costs_neither_a_lone_item_nor_a_listed_one(cleaned):
+    bodies = [play_page(items)["body"] for items in (play(1), [play(2)])]
+    repeated = (body.replace('"name"', '"url": "a", "url": "b", "name"') for body in bodies)
+    pages = (play_page(body, page_no=number) for number, body in enumerate(repeated))
+    assert rows(cleaned(*pages), "played_uts", "artist_name") == [(1, "Ana"), (2, "Ana")]
+
+
+def test_an_entry_that_is_no_object_is_a_row_without_values(spark, place):
+    entries = [artist_entry("Ana"), "text", 7, None, [], artist_entry("Bo")]
+    location = place(top_pages=[top_page(entries)], library_pages=[library_page([7, save("text")])])
+    listed = rows(top_pages_cleaning(spark, location), "list_pos", "artist_name")
+    assert listed == [(1, "Ana"), (2, None), (3, None), (5, None), (6, "Bo")]
+    assert rows(library_pages_cleaning(spark, location), "item_pos", "track_name") == [(2, None)]
+
+
 def test_cleaning_again_replaces_the_cleaned_plays(spark, place, blank):
     location = blank()
     for uts in (1, 2):
