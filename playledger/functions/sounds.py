@@ -41,5 +41,6 @@ def plain_form(key: Column | str) -> Column:
 
 
 def sound_form(plain: Column | str) -> Column:
-    """The consonants of a plain form, with similar ones made equal."""
-    return F.translate(plain, "".join(_ALIKE) + _SILENT, "".join(_ALIKE.values()))
+    """The consonants of a plain form, with similar ones made equal and double ones single."""
+    single = F.regexp_replace(plain, r"(\p{L})\1+", "$1")
+    return F.translate(single, "".join(_ALIKE) + _SILENT, "".join(_ALIKE.values()))

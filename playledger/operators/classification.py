@@ -1,5 +1,6 @@
 """Logistic models as column expressions, and the area under their ROC curve."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 CURVE_DECIMALS = 4
 # The share of known positives that may look like negatives.
 UNTYPICAL_POSITIVES = 0.02
+# The lasso's penalty, in standard errors of a feature's covariance with the label.
+STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,30 @@ def fit_logistic(
     return LogisticModel(weights, fitted.intercept)
 
 
+def fit_sparse_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+    """Fit a lasso logistic regression in which only the first feature is all but unpenalised.
+
+    Any other keeps the weight 0 until the evidence for it exceeds ``STANDARD_ERRORS``, so a few
+    rows cannot fit noise. Without both labels, the model is the smoothed share of positives.
+    """
+    spreads = (f"coalesce(nullif(stddev_pop({name}), 0), 1)" for name in features)
+    summary = examples.selectExpr("count(*)", f"count_if({label})", *spreads)
+    rows, positives, *scales = summary.first()
+    if positives in (0, rows):
+        return LogisticModel({}, math.log((positives + 1) / (rows - positives + 1)))
+    scales[0] /= 1000
+    scaled = F.array(*(F.col(name) / scale for name, scale in zip(features, scales)))
+    vectors = examples.select(
+        array_to_vector(scaled).alias("features"), F.expr(f"double({label}) AS label")
+    )
+    share = positives / rows
+    penalty = STANDARD_ERRORS * math.sqrt(share * (1 - share) / rows)
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1, standardization=False, tol=1e-9)
+    fitted = lasso.fit(vectors)
+    weights = fitted.coefficients.toArray() / scales
+    return LogisticModel(dict(zip(features, weights.tolist())), fitted.intercept)
+
+
 def fit_from_positives(
     examples: DataFrame, features: Sequence[str], known: str
 ) -> LogisticModel | None:

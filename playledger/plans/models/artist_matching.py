@@ -2,24 +2,30 @@
 
 Names joined by a chain of mbids and platform ids are known to be one artist. The reverse does not
 hold, because ids are missing or reissued, so all other pairs count as unlabelled. The model sees no
-ids, only how alike the names look and sound and how many track titles they share.
+ids, only how alike the names look and sound and how many track titles they share. A name that
+is translated rather than transcribed looks like nothing, so names without a common letter are also
+judged by a second model that sees only the titles.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.sounds import plain_form, sound_form
-from playledger.operators.classification import LogisticModel, areas_under_roc, fit_from_positives
-from playledger.operators.components import components
+from playledger.operators.classification import (
+    LogisticModel,
+    areas_under_roc,
+    fit_from_positives,
+    fit_logistic,
+)
+from playledger.operators.components import component_roots, components
 from playledger.operators.identifiers import fill_ids
 from playledger.operators.joins import lookup
 from playledger.operators.sequences import consecutive_pairs, with_order_blocks
-from playledger.operators.similar_texts import within_two_edits
-from playledger.plans.identity.spellings import MIN_SPELLING_LENGTH
+from playledger.operators.similar_texts import MAX_EDITS, within_two_edits
 from playledger.plans.loading.mentions import top_mentions
-from playledger.plans.runs import RunReport, job
+from playledger.plans.runs import RunReport, job, log
 from playledger.plans.star import keyed_artists, stored_tracks
 from playledger.session import concurrently
 from playledger.sources.pages import top_rows
@@ -29,6 +35,8 @@ from playledger.sources.store import Tables
 
 # One artist in this many is held out to measure the model.
 HOLD_OUT = 5
+# All names under a title are paired if it has at most this many. Those of other titles are chained.
+RARE_TITLE = 8
 
 _PAIR = ["left_id", "right_id"]
 
@@ -42,8 +50,12 @@ _FEATURES = {
     "spelling_likeness": _likeness("plain"),
     "sound_likeness": _likeness("sound"),
     "title_overlap": "shared_titles / (least(left.titles, right.titles) + 1)",
-    "log_length": "log1p(least(length(left.plain), length(right.plain)))",
 }
+_TITLE_FEATURES = {"rare_overlap": "rare_titles / (least(left.titles, right.titles) + 1)"}
+_NO_COMMON_LETTER = r"""NOT arrays_overlap(
+    regexp_extract_all(left.artist_key, r'\p{L}', 0),
+    regexp_extract_all(right.artist_key, r'\p{L}', 0)
+)"""
 # Stands in when ids link none of the pairs, or all: a match is about 80% alike.
 _UNTRAINED = LogisticModel({"spelling_likeness": 10.0, "sound_likeness": 10.0}, -16.0)
 
@@ -93,10 +105,33 @@ def _neighbours(names: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def _titles(known: DataFrame) -> DataFrame:
+    """The titles of each name, with the number of names that are their ``bearers``."""
+    titles = known.where("track_key != ''").select("id", "track_key").distinct()
+    bearers = titles.groupBy("track_key").agg(F.count("*").alias("bearers"))
+    return lookup(titles, bearers, "track_key")
+
+
+def _title_mates(titles: DataFrame) -> DataFrame:
+    """The names that share a rare title, however they sound."""
+    rare = titles.where(f"bearers BETWEEN 2 AND {RARE_TITLE}")
+    left, right = (rare.selectExpr("track_key", f"id AS {side}") for side in _PAIR)
+    return left.join(right, "track_key").where("left_id < right_id").select(*_PAIR)
+
+
 def _misspellings(names: DataFrame) -> DataFrame:
-    long_enough = names.where(f"length(plain) >= {MIN_SPELLING_LENGTH}")
-    forms = long_enough.groupBy(F.col("plain").alias("text")).agg(F.min("id").alias("id"))
-    return within_two_edits(forms).select(*_PAIR)
+    """Every name with the first name of its own plain form and of each within two edits of that.
+
+    Two edits turn a form of two characters into any other, so such a form meets only itself.
+    """
+    forms = materialize(names.groupBy(F.col("plain").alias("text")).agg(F.min("id").alias("id")))
+    near = within_two_edits(forms.where(f"length(text) > {MAX_EDITS}"))
+    met = near.selectExpr("stack(2, left_text, right_id, right_text, left_id)").union(forms)
+    return (
+        lookup(names, met.toDF("plain", "first_id"), "plain")
+        .where("id != first_id")
+        .selectExpr("least(id, first_id) AS left_id", "greatest(id, first_id) AS right_id")
+    )
 
 
 def _described(pairs: DataFrame, names: DataFrame, titles: DataFrame) -> DataFrame:
@@ -111,29 +146,64 @@ def _described(pairs: DataFrame, names: DataFrame, titles: DataFrame) -> DataFra
         "if(left.titles <= right.titles, right_id, left_id) AS other",
     )
     listed = lookup(sides, titles, "id")
-    shared = lookup(listed, titles.withColumnRenamed("id", "other"), ["other", "track_key"])
-    counts = shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_titles"))
+    shared = lookup(listed, titles.selectExpr("id AS other", "track_key"), ["other", "track_key"])
+    counts = shared.groupBy(*_PAIR).agg(
+        F.count("*").alias("shared_titles"),
+        F.count_if(F.col("bearers") <= RARE_TITLE).alias("rare_titles"),
+    )
     return (
         pairs.join(counts, _PAIR, "left")
-        .fillna({"shared_titles": 0})
+        .fillna({"shared_titles": 0, "rare_titles": 0})
         .selectExpr(
             "*",
-            *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
+            *(f"{formula} AS {name}" for name, formula in (_FEATURES | _TITLE_FEATURES).items()),
             "left.identity = right.identity AS linked",
         )
     )
 
 
-def _measure(held_out: DataFrame, threshold: float) -> dict:
-    """How well linked pairs are found. True matches without a link lower the precision shown."""
-    found = f"count_if(linked AND score >= {threshold})"
-    figures = held_out.selectExpr(
-        "count(*) AS held_out_pairs",
-        f"try_divide({found}, count_if(linked)) AS recall",
-        f"try_divide({found}, count_if(score >= {threshold})) AS precision_floor",
+def _held_out(*identities: str) -> Column:
+    return F.expr(" OR ".join(f"pmod(xxhash64({one}), {HOLD_OUT}) = 0" for one in identities))
+
+
+def _fit_score(training: DataFrame) -> tuple[Column, dict]:
+    """The score of a described pair, and the figures of the two models behind it."""
+    by_name, by_titles = concurrently(
+        training.sparkSession,
+        lambda: fit_from_positives(training, list(_FEATURES), "linked"),
+        lambda: fit_logistic(training, list(_TITLE_FEATURES), "linked"),
     )
-    area = areas_under_roc(held_out, ["score"], "linked").scalar()
-    return figures.withColumn("auc", area).first().asDict()
+    if by_name is None:
+        log.warning("ids link none of the candidates, or all; matching by fixed weights")
+        return _UNTRAINED.probability(), {"trained": False, "weights": _UNTRAINED.weights}
+    across_scripts = F.when(F.expr(_NO_COMMON_LETTER), by_titles.probability())
+    figures = {"trained": True, "weights": by_name.weights, "title_weights": by_titles.weights}
+    return F.greatest(by_name.probability(), across_scripts), figures
+
+
+def _measure(scored: DataFrame, names: DataFrame, threshold: float) -> dict:
+    """How well held-out artists are matched.
+
+    ``recall`` is over all pairs of their names that ids link, candidates or not; a pair is found if
+    a chain of matches joins it. True matches without a link lower the precision shown.
+    """
+    roots = component_roots(scored.where(f"score >= {threshold}").select(*_PAIR)).toDF("id", "root")
+    grouped = names.where(_held_out("identity")).join(roots, "id", "left")
+
+    def pairs_within(*group: Column | str) -> Column:
+        sizes = grouped.groupBy(*group).count()
+        return sizes.selectExpr("sum(count * (count - 1) div 2)").scalar()
+
+    linked, found = pairs_within("identity"), pairs_within("identity", F.coalesce("root", "id"))
+    held_out = scored.where(_held_out("left.identity", "right.identity"))
+    precision = held_out.where(f"score >= {threshold}").selectExpr("avg(int(linked))").scalar()
+    figures = {
+        "linked_pairs": linked,
+        "recall": F.try_divide(found, linked),
+        "precision_floor": precision,
+        "auc": areas_under_roc(held_out, ["score"], "linked").scalar(),
+    }
+    return scored.sparkSession.range(1).withColumns(figures).drop("id").first().asDict()
 
 
 @job
@@ -144,27 +214,26 @@ def run_match_model(
 
     The report's rows are the pairs that score at least ``threshold``; an artist id is null for a
     name that only the platform uses, and ``ids_differ`` if both names have an id of the same kind.
-    The figures measure the model on held-out artists.
+    The figures measure the model on held-out artists. ``trained`` is false if ids link none of the
+    candidates, or all, so that fixed weights had to stand in.
     """
     mentions = materialize(_mentions(Tables(spark, raw), Tables(spark, warehouse)))
     names = materialize(_names(mentions))
     known = lookup(mentions, names.select("artist_key", "id"), "artist_key")
     ids = known.selectExpr("id", "posexplode(array(mbid, platform_artist_id)) AS (kind, value)")
-    titles = materialize(known.where("track_key != ''").select("id", "track_key").distinct())
+    titles = materialize(_titles(known))
     identified, neighbours, misspellings = concurrently(
         spark,
         lambda: components(names, "id", ids.where("value != ''").distinct(), "identity"),
         lambda: _neighbours(names, titles),
         lambda: _misspellings(names),
     )
-    candidates = materialize(neighbours.union(misspellings).distinct())
+    candidates = materialize(neighbours.union(misspellings).union(_title_mates(titles)).distinct())
     pairs = materialize(_described(candidates, identified, titles))
 
-    is_held_out = f"pmod(xxhash64(left.identity), {HOLD_OUT}) = 0"
-    training = pairs.where(f"NOT {is_held_out}")
-    model = fit_from_positives(training, list(_FEATURES), "linked") or _UNTRAINED
-    scored = pairs.withColumn("score", model.probability())
-    figures = _measure(scored.where(is_held_out), threshold)
+    score, fitted = _fit_score(pairs.where(~_held_out("left.identity", "right.identity")))
+    scored = pairs.withColumn("score", score)
+    figures = _measure(scored, identified, threshold)
     matches = scored.where(f"NOT linked AND score >= {threshold}").selectExpr(
         "left.name AS left_name",
         "right.name AS right_name",
@@ -177,7 +246,7 @@ def run_match_model(
            OR left.has_platform_id AND right.has_platform_id AS ids_differ""",
         "score",
     )
-    return RunReport.of_reading(matches, figures={**figures, "weights": model.weights})
+    return RunReport.of_reading(matches, figures=figures | fitted)
 
 
 def artist_match_model(spark: SparkSession, location: str) -> DataFrame:

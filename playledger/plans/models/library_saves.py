@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import DAY
-from playledger.operators.classification import LogisticModel, areas_under_roc
+from playledger.operators.classification import LogisticModel, areas_under_roc, fit_sparse_logistic
 from playledger.operators.joins import flag_matching, lookup
 from playledger.operators.ranking import rank_by_count
-from playledger.plans.models.selection import fit_ranker
 from playledger.plans.runs import RunReport, job
 from playledger.plans.star import plays_of, saved_marks, with_track_plays
 from playledger.session import concurrently
@@ -61,8 +60,7 @@ def _examples(tables: Tables) -> DataFrame:
 
 
 def _fit_without(examples: DataFrame, fold: int) -> LogisticModel:
-    others = examples.where(f"fold != {fold}")
-    return LogisticModel({}) if others.isEmpty() else fit_ranker(others, list(_FEATURES), "saved")
+    return fit_sparse_logistic(examples.where(f"fold != {fold}"), list(_FEATURES), "saved")
 
 
 @job
@@ -71,7 +69,7 @@ def run_save_model(spark: SparkSession, warehouse: str) -> RunReport:
 
     A listener's own library thus never informs their scores; with nobody else, they are 0.5. The
     figures give the held-out area under the ROC curve, averaged over listeners, of the ``score``
-    and of the baseline, the play count.
+    and of the baseline, the play count. ``trained`` is false if a fold had to take a constant.
     """
     examples = _examples(Tables(spark, warehouse))
     models = concurrently(spark, *(partial(_fit_without, examples, fold) for fold in range(FOLDS)))
@@ -81,6 +79,7 @@ def run_save_model(spark: SparkSession, warehouse: str) -> RunReport:
         "avg(score) AS model_auc", "avg(plays) AS baseline_auc"
     )
     figures = {**areas.first().asDict(), "weights": [model.weights for model in models]}
+    figures["trained"] = all(figures["weights"])
     return RunReport.of_reading(scored, figures=figures)
 
 

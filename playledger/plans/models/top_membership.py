@@ -1,20 +1,21 @@
 """How the platform's short-term top follows from real plays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import utc_date
-from playledger.operators.classification import areas_under_roc
-from playledger.operators.joins import flag_matching, lookup, salted_lookup
+from playledger.operators.classification import areas_under_roc, fit_sparse_logistic
+from playledger.operators.joins import flag_matching, lookup
 from playledger.plans.analytics.comparisons import SHORT_TERM_ARTISTS
-from playledger.plans.models.selection import fit_ranker
 from playledger.plans.runs import RunReport, job
-from playledger.plans.star import read_plays, stored_plays
+from playledger.plans.star import count_plays, stored_plays
 from playledger.sources.schemas import FACT_TOP
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 _LIST = ["listener_id", "snapshot_date"]
+_ARTIST = ["listener_id", "artist_id"]
+_COUNTS = ["recent_plays", "half_year_plays", "all_plays"]
 
 _FEATURES = {
     "log_recent": "log1p(recent_plays)",
@@ -26,26 +27,63 @@ _FEATURES = {
 }
 
 
-def _examples(tables: Tables) -> DataFrame:
-    """One row per list and artist played before its date, with features from those plays only."""
-    slots = tables.read(FACT_TOP).where(SHORT_TERM_ARTISTS)
-    dates = slots.groupBy("listener_id").agg(
-        F.collect_set("snapshot_date").alias("dates"), F.max("snapshot_date").alias("latest")
+def _changes(daily: DataFrame, lists: DataFrame) -> DataFrame:
+    """How an artist's counts change at each ``turn``, the number of a listener's list from 0.
+
+    A day's plays enter all counts at the first list after it, and leave a window at the first list
+    for which they are too old. A listener has at most one list a day, so their dates fit in a row.
+    """
+
+    def first_turn_beyond(days: int) -> str:
+        return f"size(filter(dates, collected -> datediff(collected, day) <= {days}))"
+
+    moves = f"""
+        stack(3, {first_turn_beyond(0)}, plays, plays, plays, day,
+                 {first_turn_beyond(28)}, -plays, 0L, 0L, NULL,
+                 {first_turn_beyond(182)}, 0L, -plays, 0L, NULL)
+        AS (turn, {", ".join(_COUNTS)}, last_day)
+    """
+    dates = lists.groupBy("listener_id").agg(F.collect_list("snapshot_date").alias("dates"))
+    return (
+        lookup(daily, dates, "listener_id")
+        .selectExpr(*_ARTIST, "size(dates) AS turns", moves)
+        .where("turn < turns")
+        .groupBy(*_ARTIST, "turns", "turn")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.max("last_day").alias("last_day"))
+    )
+
+
+def artist_histories(tables: Tables, slots: DataFrame) -> DataFrame:
+    """One row per list and artist played before its date, with counts of those plays only.
+
+    Plays are counted by day first, and the counts at each list are running sums of their changes.
+    """
+    in_time = Window.partitionBy("listener_id").orderBy("snapshot_date")
+    lists = materialize(
+        slots.select(*_LIST)
+        .distinct()
+        .withColumn("turn", F.row_number().over(in_time) - 1)
+        .withColumn("is_test", F.lead("snapshot_date").over(in_time).isNull())
     )
-    plays = stored_plays(tables, of_listeners=slots).withColumn("day", utc_date())
-    histories = (
-        salted_lookup(plays, dates, "listener_id", spread="play_id", scan=read_plays(tables))
-        .withColumn("snapshot_date", F.explode("dates"))
-        .selectExpr("*", "datediff(snapshot_date, day) AS age", "snapshot_date = latest AS is_test")
-        .where("age > 0")
-        .groupBy(*_LIST, "is_test", "artist_id")
-        .agg(
-            F.expr("count_if(age <= 28) AS recent_plays"),
-            F.expr("count_if(age <= 182) AS half_year_plays"),
-            F.expr("count(*) AS all_plays"),
-            F.expr("min(age) AS idle_days"),
+    daily = count_plays(stored_plays(tables, of_listeners=lists), *_ARTIST, utc_date().alias("day"))
+    so_far = Window.partitionBy(*_ARTIST).orderBy("turn")
+    next_change = F.coalesce(F.lead("turn").over(so_far), "turns")
+    return (
+        _changes(daily, lists)
+        .withColumns({name: F.sum(name).over(so_far) for name in _COUNTS})
+        .withColumns({"last_day": F.max("last_day").over(so_far), "next_change": next_change})
+        .withColumn("turn", F.expr("explode(sequence(turn, next_change - 1))"))
+        .transform(lookup, lists, ["listener_id", "turn"])
+        .selectExpr(
+            *_LIST, "is_test", "artist_id", *_COUNTS, "datediff(snapshot_date, last_day) idle_days"
         )
     )
+
+
+def _examples(tables: Tables) -> DataFrame:
+    """The artists' histories with their features, and whether each list names them."""
+    slots = tables.read(FACT_TOP).where(SHORT_TERM_ARTISTS)
+    histories = artist_histories(tables, slots)
     labelled = materialize(flag_matching(histories, slots, [*_LIST, "artist_id"], "listed"))
     rivals = labelled.groupBy(*_LIST).agg(F.expr("count_if(recent_plays > 0) AS recent_artists"))
     features = (f"{formula} AS {name}" for name, formula in _FEATURES.items())
@@ -57,16 +95,18 @@ def run_membership_model(spark: SparkSession, warehouse: str) -> RunReport:
     """Learn from all but each listener's latest list, and score the artists for that latest one.
 
     The figures give the model's weights and, on the held-out lists, the area under the ROC curve
-    of its ``score`` and of the baseline, the plays of the last 28 days.
+    of its ``score`` and of the baseline, the plays of the last 28 days. ``trained`` is false if the
+    earlier lists lack either label, in which case the score is a constant.
     """
     examples = _examples(Tables(spark, warehouse))
-    model = fit_ranker(examples.where("NOT is_test"), list(_FEATURES), "listed")
+    model = fit_sparse_logistic(examples.where("NOT is_test"), list(_FEATURES), "listed")
     scored = examples.where("is_test").select(
         "listener_id", "artist_id", "recent_plays", "listed", model.probability().alias("score")
     )
     areas = areas_under_roc(scored, ["score", "recent_plays"], "listed").first()
     figures = {"model_auc": areas.score, "baseline_auc": areas.recent_plays}
-    return RunReport.of_reading(scored, figures={**figures, "weights": model.weights})
+    figures |= {"weights": model.weights, "trained": bool(model.weights)}
+    return RunReport.of_reading(scored, figures=figures)
 
 
 def top_membership_model(spark: SparkSession, location: str) -> DataFrame:
