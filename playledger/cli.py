@@ -1,7 +1,7 @@
 """Run a job, a query or a SQL statement on a listening-history lakehouse.
 
 A job prints its report as one line of JSON and exits with 1 if a check failed, so that any
-scheduler can retry it and raise an alert.
+scheduler can retry it and raise an alert. Its details follow on standard error, one line each.
 """
 
 import argparse
@@ -102,6 +102,9 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
         else:
             _deliver(result.rows, arguments)
             print(json.dumps(result.summary(), default=str))
+            for name, rows in result.details.items():
+                for row in rows.toLocalIterator():
+                    print(json.dumps({name: row.asDict()}, default=str), file=sys.stderr)
             result.raise_if_failed()
     except RunFailed as failure:
         print(failure, file=sys.stderr)

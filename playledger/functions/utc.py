@@ -5,6 +5,7 @@ gives the same hours and dates on any cluster. Each takes a column name or a SQL
 """
 
 import calendar
+import os
 import sys
 from datetime import UTC, date, datetime
 
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The moment that queries call "now" unless the caller names another. It is fixed so that a report
-# is repeatable. Jobs and the command line go by the clock instead.
-DEFAULT_AS_OF = datetime(2026, 7, 1)
+# Holds an ISO time in UTC that reports call "now", which makes them repeatable.
+AS_OF_VARIABLE = "PLAYLEDGER_AS_OF"
 
 
 def utc_now() -> datetime:
@@ -24,6 +24,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def report_time(as_of: datetime | None = None) -> datetime:
+    """The "now" of a report: ``as_of``, else the time in ``$PLAYLEDGER_AS_OF``, else the clock."""
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return as_of or (datetime.fromisoformat(pinned) if pinned else utc_now())
+
+
 def to_uts(moment: date | datetime) -> int:
     """Unix seconds of a date or time. Values without a zone are taken as UTC."""
     parts = moment.utctimetuple() if isinstance(moment, datetime) else moment.timetuple()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from playledger.functions.ranges import range_start_column
 from playledger.functions.utc import utc_date
-from playledger.operators.joins import lookup, salted_lookup
+from playledger.operators.joins import lookup
 from playledger.plans.analytics.comparisons import (
     SHORT_TERM_ARTISTS,
     best_positions,
     with_real_rank,
 )
-from playledger.plans.star import count_plays, read_plays, stored_plays
+from playledger.plans.star import count_plays, stored_plays
 from playledger.sources.schemas import FACT_TOP
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
@@ -81,11 +81,7 @@ def plays_covered_by_top(spark: SparkSession, location: str) -> DataFrame:
     dates = lists.groupBy("listener_id").agg(F.collect_list("snapshot_date").alias("dates"))
     current = F.expr("array_max(filter(dates, collected -> collected <= day))")
     daily = _daily_artist_plays(tables, positions, "snapshot_date")
-    plays = (
-        salted_lookup(daily, dates, "listener_id", spread="artist_id", scan=read_plays(tables))
-        .withColumn("snapshot_date", current)
-        .drop("dates")
-    )
+    plays = lookup(daily, dates, "listener_id").withColumn("snapshot_date", current).drop("dates")
     counts = (
         lookup(plays, positions, [*one_list, "artist_id"], "left")
         .groupBy(*one_list)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_week_start, utc_year
+from playledger.functions.utc import report_time, to_uts, utc_week_start, utc_year
 from playledger.operators.joins import lookup
 from playledger.operators.ranking import first_per_group, rank_by_count, top_per_group
 from playledger.plans.star import count_plays, stored_plays, stored_tracks, with_stored_hour
@@ -92,12 +92,13 @@ def sliding_counts(weekly: DataFrame, *group: str) -> DataFrame:
 
 
 def weekly_rankings_from_plays(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """For every Sunday up to ``as_of``, each listener's top artists of the 28 days before it.
 
     These are the short-term lists that the platform cannot supply for the past.
     """
+    as_of = report_time(as_of)
     plays = stored_plays(Tables(spark, location)).where(f"played_uts < {to_uts(as_of)}")
     weekly = count_plays(plays, "listener_id", "artist_id", utc_week_start().alias("week_start"))
     windows = (

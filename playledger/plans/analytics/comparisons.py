@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
 from playledger.functions.ranges import TIME_RANGES, range_start
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts
+from playledger.functions.utc import report_time, to_uts
 from playledger.operators.joins import flag_matching, lookup, missing_from
 from playledger.operators.ranking import rank_by_count
 from playledger.plans.star import (
@@ -62,14 +62,16 @@ def with_real_rank(counts: DataFrame, group: Sequence[str], item: str) -> DataFr
     return ranked.selectExpr(*counts.columns, "int(rank) AS real_rank")
 
 
-def _recent_plays(tables: Tables, as_of: datetime, tracks: DataFrame | None = None) -> DataFrame:
+def _recent_plays(
+    tables: Tables, as_of: datetime | None, tracks: DataFrame | None = None
+) -> DataFrame:
     """The plays in the short-term window, of the listeners who have snapshots."""
-    since = range_start("short_term", as_of.date())
+    since = range_start("short_term", report_time(as_of).date())
     return stored_plays(tables, tracks, since, of_listeners=tables.read(FACT_TOP))
 
 
 def computed_top_vs_plays(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF, length: int = 20
+    spark: SparkSession, location: str, as_of: datetime | None = None, length: int = 20
 ) -> DataFrame:
     """Does the latest short-term top 20 hold up? Each artist's real rank in the last 28 days.
 
@@ -95,7 +97,7 @@ def computed_top_vs_plays(
 
 
 def source_disagreement(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The artists in the latest short-term list, in the last 28 days' plays, or in both."""
     tables = Tables(spark, location)
@@ -110,12 +112,12 @@ def source_disagreement(
 
 
 def paired_window_comparison(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each of the three latest artist lists against the plays of its own window, both ways."""
     tables = Tables(spark, location)
     one_list = ["listener_id", "time_range"]
-    starts = {name: range_start(name, as_of.date()) for name in TIME_RANGES}
+    starts = {name: range_start(name, report_time(as_of).date()) for name in TIME_RANGES}
     in_window = (f"count_if(played_uts >= {to_uts(day)}) AS {name}" for name, day in starts.items())
     counts = (
         stored_plays(tables, since=min(starts.values()), of_listeners=tables.read(FACT_TOP))
@@ -132,7 +134,7 @@ def paired_window_comparison(
 
 
 def top_tracks_vs_plays(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The latest short-term top tracks with their plays of the last 28 days and library mark."""
     tables = Tables(spark, location)

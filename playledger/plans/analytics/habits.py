@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date
+from playledger.functions.utc import report_time, to_uts, utc_date
 from playledger.operators.joins import lookup
 from playledger.operators.sessions import number_sessions, slot_spans, with_slot
 from playledger.plans.star import count_plays, with_stored_hour
@@ -111,13 +111,14 @@ def listening_sessions(spark: SparkSession, location: str, gap: int = SESSION_GA
 
 
 def listening_streaks_and_gaps(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each listener's longest run of listening days and longest silence, ties to the earliest.
 
     A long silence may be a hole in the history, which the high-water mark cannot reveal.
     """
-    plays = Tables(spark, location).read(FACT_PLAY).where(f"played_uts < {to_uts(as_of)}")
+    now = to_uts(report_time(as_of))
+    plays = Tables(spark, location).read(FACT_PLAY).where(f"played_uts < {now}")
     in_time = Window.partitionBy("listener_id").orderBy("day")
     streak_start = F.max(F.expr("if(silence = 0, NULL, day)")).over(in_time)
     return (

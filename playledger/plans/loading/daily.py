@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY
-from playledger.functions.utc import DEFAULT_AS_OF, utc_hour_start
+from playledger.functions.utc import report_time, utc_hour_start
 from playledger.operators.joins import fact_lookup
+from playledger.plans.admission import without_quarantined
 from playledger.plans.cleaning.plays import PLAY_ROUTES, clean
 from playledger.plans.loading.mentions import page_mentions
 from playledger.plans.loading.plays import distinct_plays, load_plays
@@ -22,7 +23,7 @@ from playledger.plans.runs import (
     warehouse_draft,
 )
 from playledger.session import concurrently
-from playledger.sources.pages import IS_PLAY, play_rows
+from playledger.sources.pages import IS_PLAY, IS_UNREADABLE, play_rows
 from playledger.sources.raw_area import read_pages
 from playledger.sources.schemas import PLAY_PAGES
 from playledger.sources.scratch import materialize, scratch_folder
@@ -31,9 +32,6 @@ from playledger.sources.table import Table
 
 NEEDS_BACKFILL = Table("needs_backfill", ("listener_id bigint NOT NULL",))
 
-# The report names this many of the listeners who need the backfill; the table has them all.
-NAMED_LISTENERS = 20
-
 
 def _clean_above_marks(pages: DataFrame, marks: DataFrame) -> DataFrame:
     """The cleaned plays above their listener's mark, and all unreadable pages."""
@@ -47,7 +45,8 @@ def _reported(added: DataFrame) -> DataFrame:
     return added.select(*PLAY_KEY, utc_hour_start().alias("played_hour"), "first_run_at")
 
 
-def _publish_cleaned(rows: DataFrame, unmarked: DataFrame, location: str) -> None:
+def publish_cleaned(rows: DataFrame, unmarked: DataFrame, location: str) -> None:
+    """Overwrite the cleaned plays, the pages set aside and the listeners who need the backfill."""
     cleaned = Draft(rows.sparkSession, location)
     cleaned.distribute(rows, PLAY_ROUTES)
     cleaned.overwrite(NEEDS_BACKFILL, unmarked)
@@ -67,40 +66,40 @@ def run_daily_load(
     """Load the plays of incremental pages that lie above their listener's high-water mark.
 
     Listeners without a mark load nothing, since a mark set by recent plays would hide their whole
-    past; they are reported as needing the backfill. With nothing new, nothing is written, and the
-    run fails only if the fact is still empty. ``since`` leaves the pages of earlier runs unread.
+    past; the detail ``needs_backfill`` names them all. With nothing new, nothing is written, and
+    the run fails only if the fact is still empty. ``since`` leaves earlier runs' pages unread.
     The report's rows are the plays added, each with its hour and the first run that brought it.
     """
     draft = warehouse_draft(spark, warehouse)
     pages = read_pages(spark, raw, PLAY_PAGES, since).where("run_kind = 'incremental'")
     marks = materialize(high_water_marks(draft))
     unmarked = pages.select("listener_id").distinct().join(marks, "listener_id", "left_anti")
-    rows, named = concurrently(
-        spark,
-        lambda: materialize(_clean_above_marks(pages, marks)),
-        lambda: unmarked.orderBy("listener_id").take(NAMED_LISTENERS),
+    rows, unmarked_count = concurrently(
+        spark, lambda: materialize(_clean_above_marks(pages, marks)), unmarked.count
     )
-    plays = page_mentions(rows.where(IS_PLAY))
+    plays = without_quarantined(draft, page_mentions(rows.where(IS_PLAY)))
     first_run = [F.min("run_at").alias("first_run_at")]
-    figures = {"needs_backfill": [listener_id for (listener_id,) in named]}
+    nothing_new, unreadable = concurrently(spark, plays.isEmpty, rows.where(IS_UNREADABLE).count)
+    figures = {"needs_backfill": unmarked_count, "unreadable_pages": unreadable}
+    details = {"needs_backfill": unmarked}
 
-    if plays.isEmpty():
-        failures = {"needs_backfill": unmarked.count()} if named and marks.isEmpty() else {}
+    if nothing_new:
+        failures = {"needs_backfill": unmarked_count} if unmarked_count and marks.isEmpty() else {}
         nothing = _reported(distinct_plays(plays, first_run))
-        return RunReport(nothing, published=False, figures=figures, failures=failures)
+        return RunReport(nothing, False, figures, failures, details)
 
     added, _, _ = concurrently(
         spark,
         lambda: load_plays(draft, plays, first_run, enrich=True, above_mark=True),
         lambda: keep_mark_summary(draft, marks),
-        lambda: _publish_cleaned(rows, unmarked, cleaned),
+        lambda: publish_cleaned(rows, unmarked, cleaned),
     )
     publish_audited(draft, audit)
     failures = failed_checks(play_checks(draft, plays, as_of))
-    return RunReport(_reported(added), figures=figures, failures=failures)
+    return RunReport(_reported(added), True, figures, failures, details)
 
 
 def daily_plays_load(spark: SparkSession, location: str) -> DataFrame:
     """Run the daily job on a copy of the warehouse and return the plays that it adds."""
     cleaned, warehouse = scratch_folder(spark, "cleaned"), scratch_warehouse(spark, location)
-    return run_daily_load(spark, location, cleaned, warehouse, DEFAULT_AS_OF).rows
+    return run_daily_load(spark, location, cleaned, warehouse, report_time()).rows

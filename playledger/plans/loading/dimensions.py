@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY, filled, first_filled, last_present
 from playledger.functions.utc import date_and_hour, date_parts
-from playledger.operators.joins import fact_lookup
+from playledger.operators.joins import fact_lookup, lookup, matching
 from playledger.operators.ranking import first_per_group
 from playledger.plans.loading.ids import with_new_ids
-from playledger.plans.star import keyed_artists, stored_tracks
+from playledger.plans.star import keyed_artists, keyed_tracks, stored_tracks
 from playledger.session import concurrently
+from playledger.sizing import is_small
 from playledger.sources.schemas import DIM_ARTIST, DIM_TIME, DIM_TRACK
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
@@ -57,9 +58,20 @@ def keyed_rows(tables: Tables, dimension: Dimension) -> DataFrame:
     return keyed_artists(tables) if dimension is ARTISTS else stored_tracks(tables)
 
 
-def targets(tables: Tables, dimension: Dimension) -> DataFrame:
-    """For each stored key, the row that mentions resolve to."""
-    return first_per_group(keyed_rows(tables, dimension), dimension.key, [dimension.id])
+def targets(tables: Tables, dimension: Dimension, wanted: DataFrame | None = None) -> DataFrame:
+    """For each stored key, the row that mentions resolve to. A track needs a stored artist.
+
+    With ``wanted``, each table is first narrowed to the names in those rows, so that the join and
+    the sort follow the size of a batch, not that of the dimension.
+    """
+
+    def narrowed(rows: DataFrame, key: str) -> DataFrame:
+        return rows if wanted is None else matching(rows, wanted, key)
+
+    rows = narrowed(keyed_artists(tables), "artist_key")
+    if dimension is TRACKS:
+        rows = lookup(narrowed(keyed_tracks(tables), "track_key"), rows, "artist_id")
+    return first_per_group(rows, dimension.key, [dimension.id])
 
 
 def hour_ids(tables: Tables) -> DataFrame:
@@ -157,8 +169,10 @@ def merge(draft: Draft, dimension: Dimension, mentions: DataFrame, update: bool
 
     Without ``update``, stored rows never change and new rows are taken from their first mention.
     """
-    offers = _offers(dimension, mentions, update)
-    outcome = _reconcile(dimension, offers, targets(draft, dimension))
+    offers, wanted = _offers(dimension, mentions, update), None
+    if not is_small(draft.read(dimension.table)):
+        offers = wanted = materialize(offers)
+    outcome = _reconcile(dimension, offers, targets(draft, dimension, wanted))
     numbered = with_new_ids(draft, outcome, dimension.id, dimension.key)
     return Merge(dimension, materialize(numbered), update)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, name_keys
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts
+from playledger.functions.utc import report_time, to_uts
 from playledger.operators.joins import salted_lookup
 from playledger.plans.marks import high_water_marks
 from playledger.sources.schemas import STAGED_PLAYS
@@ -18,7 +18,7 @@ from playledger.sources.store import Tables
 
 
 def high_water_plan(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Per listener: the mark, where to fetch from, and whether to load, skip or backfill."""
     tables = Tables(spark, location)
@@ -42,7 +42,7 @@ def high_water_plan(
             "old_rows",
             """CASE WHEN mark IS NULL THEN 'needs_backfill'
                     WHEN new_rows = 0 THEN 'skip' ELSE 'load' END AS status""",
-            f"coalesce(mark > {to_uts(as_of)}, false) AS frozen",
+            f"coalesce(mark > {to_uts(report_time(as_of))}, false) AS frozen",
         )
     )
 

@@ -1,14 +1,16 @@
 """Library marks that mirror each listener's latest complete collection.
 
 A collection lists the whole library, so a track that it lacks was removed. That only holds if no
-page is missing; an incomplete collection would clear marks by mistake and is ignored.
+page is missing; an incomplete collection would clear marks by mistake and is ignored. So is one
+that is older than the collection which the marks mirror already.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
-from playledger.operators.joins import flag_matching, lookup, matching
+from playledger.operators.joins import flag_matching, lookup, matching, missing_from
+from playledger.plans.admission import under_surviving_names
 from playledger.plans.cleaning.platform import clean_library_pages
 from playledger.plans.loading.dimensions import Merge, merge_names
 from playledger.plans.loading.mentions import saved_mentions
@@ -17,6 +19,7 @@ from playledger.plans.star import saved_marks, stored_tracks
 from playledger.session import concurrently
 from playledger.sources.schemas import (
     LIBRARY_PAGE_INDEX,
+    MIRRORED_RUNS,
     SAVED_TRACKS,
     TRACK_LIBRARY,
     WEEKLY_RUN,
@@ -42,6 +45,14 @@ def latest_complete_runs(page_index: DataFrame) -> DataFrame:
     return complete_runs(page_index).groupBy("listener_id").agg(F.max("run_at").alias("run_at"))
 
 
+def runs_to_mirror(draft: Draft, page_index: DataFrame) -> DataFrame:
+    """Each listener's latest complete run, unless their marks come from a later one."""
+    draft.create(MIRRORED_RUNS)
+    mirrored = draft.read(MIRRORED_RUNS).withColumnRenamed("run_at", "mirrored_at")
+    offered = latest_complete_runs(page_index).join(mirrored, "listener_id", "left")
+    return materialize(offered.where("(run_at >= mirrored_at) IS NOT FALSE").drop("mirrored_at"))
+
+
 def saves_of(runs: DataFrame, saved: DataFrame) -> DataFrame:
     """The usable saved tracks of the given runs, as mentions."""
     return saved_mentions(lookup(saved, runs, WEEKLY_RUN, "left_semi"))
@@ -67,7 +78,12 @@ def write_marks(draft: Draft, runs: DataFrame, saves: DataFrame, tracks: Merge)
         "if(mirrored, false, in_library) AS in_library",
         "if(mirrored, NULL, added_at) AS added_at",
     )
-    draft.overwrite(TRACK_LIBRARY, cleared.unionByName(marks))
+    mirrored = missing_from(draft.read(MIRRORED_RUNS), runs, "listener_id").unionByName(runs)
+    concurrently(
+        draft.spark,
+        lambda: draft.overwrite(TRACK_LIBRARY, cleared.unionByName(marks)),
+        lambda: draft.overwrite(MIRRORED_RUNS, mirrored),
+    )
 
 
 def _mark_changes(tables: Tables, runs: DataFrame, saves: DataFrame) -> DataFrame:
@@ -97,8 +113,8 @@ def run_library_mirror(spark: SparkSession, raw: str, cleaned: str, warehouse: s
     sets.publish()
 
     draft = warehouse_draft(spark, warehouse)
-    runs = materialize(latest_complete_runs(sets.read(LIBRARY_PAGE_INDEX)))
-    saves = saves_of(runs, sets.read(SAVED_TRACKS))
+    runs = runs_to_mirror(draft, sets.read(LIBRARY_PAGE_INDEX))
+    saves = saves_of(runs, under_surviving_names(draft, sets.read(SAVED_TRACKS)))
     changes = _mark_changes(draft, runs, saves)
     names = merge_names(draft, saves, update=())
     concurrently(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from playledger.functions.names import PLAY_KEY
 from playledger.operators.joins import matching, salted_lookup
+from playledger.plans.admission import under_surviving_names, without_quarantined
 from playledger.plans.loading.dimensions import (
     ARTISTS,
     TRACKS,
@@ -61,8 +62,10 @@ def load_plays(
 
     Missing artists, tracks and hours are inserted, so every reference resolves. Stored dimension
     rows change only with ``enrich``, which fills blank mbids and albums. Plays that are known to
-    lie ``above_mark`` are not compared with the fact.
+    lie ``above_mark`` are not compared with the fact. Quarantined plays stay out, and an artist's
+    alias counts as the artist.
     """
+    plays = under_surviving_names(draft, without_quarantined(draft, plays))
 
     def number_new_plays() -> DataFrame:
         if above_mark:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF
+from playledger.functions.utc import report_time
 from playledger.operators.joins import flag_matching
 from playledger.plans.cleaning.all_pages import run_cleaning
 from playledger.plans.cleaning.platform import top_entries
@@ -73,4 +73,4 @@ def run_rebuild(
 def warehouse_rebuild_from_raw(spark: SparkSession, location: str) -> DataFrame:
     """Build a new warehouse from the raw pages and return its artists."""
     cleaned, warehouse = scratch_folder(spark, "cleaned"), scratch_folder(spark, "warehouse")
-    return run_rebuild(spark, location, cleaned, warehouse, DEFAULT_AS_OF).rows
+    return run_rebuild(spark, location, cleaned, warehouse, report_time()).rows

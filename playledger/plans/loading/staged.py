@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, TRACK_KEY
 from playledger.operators.joins import fact_lookup, lookup
+from playledger.plans.admission import under_surviving_names, without_quarantined
 from playledger.plans.loading.dimensions import ARTISTS, TRACKS, hour_ids, targets, with_time_id
 from playledger.plans.loading.mentions import staged_mentions
 from playledger.plans.loading.monthly_counts import MONTHLY_COUNTS, leader_changes, recount_months
@@ -37,7 +38,7 @@ def run_staged_load(
     draft = warehouse_draft(spark, warehouse)
     marks = materialize(high_water_marks(draft))
     marked = fact_lookup(read_staged(spark, staged), marks, "listener_id", spread="stage_id")
-    fresh = materialize(marked.where("played_uts > mark"))
+    fresh = materialize(without_quarantined(draft, marked.where("played_uts > mark")))
     if fresh.isEmpty():
         return RunReport(fresh.select(*PLAY_KEY), published=False)
     added, _ = concurrently(
@@ -99,7 +100,7 @@ def monthly_counts_refresh(spark: SparkSession, location: str) -> DataFrame:
 def play_key_lookup(spark: SparkSession, location: str) -> DataFrame:
     """The stored artist, track and hour of each staged play, and the first lookup that fails."""
     tables = Tables(spark, location)
-    plays = read_staged(spark, location)
+    plays = under_surviving_names(tables, read_staged(spark, location))
     rows = plays.select("stage_id", *TRACK_KEY, "played_uts").distinct()
     tracks = targets(tables, TRACKS).select(*TRACK_KEY, "track_id", "artist_id")
     artists = targets(tables, ARTISTS).selectExpr("artist_key", "artist_id AS named_artist_id")

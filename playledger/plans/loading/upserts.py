@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
 from playledger.functions.ranges import TIME_RANGES
+from playledger.plans.admission import under_surviving_names
 from playledger.plans.loading.dimensions import (
     ARTISTS,
     HOUR_KEY,
@@ -25,7 +26,7 @@ from playledger.sources.store import Tables
 def upsert_artists(mentions: DataFrame, warehouse: str) -> DataFrame:
     """Merge mentions into the artist dimension, publish it, and return the outcome per artist."""
     draft = warehouse_draft(mentions.sparkSession, warehouse)
-    artists = merge(draft, ARTISTS, mentions)
+    artists = merge(draft, ARTISTS, under_surviving_names(draft, mentions))
     artists.save(draft)
     draft.publish()
     return artists.outcome
@@ -37,7 +38,7 @@ def upsert_tracks(mentions: DataFrame, warehouse: str) -> DataFrame:
     Missing artists are inserted, so that each new track has one.
     """
     draft = warehouse_draft(mentions.sparkSession, warehouse)
-    names = merge_names(draft, mentions, update=[TRACKS])
+    names = merge_names(draft, under_surviving_names(draft, mentions), update=[TRACKS])
     names.save(draft)
     draft.publish()
     return names.tracks.outcome

@@ -5,6 +5,7 @@ history.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from playledger.functions.names import TRACK_KEY
 from playledger.operators.joins import missing_from
 from playledger.operators.ranking import first_per_group
+from playledger.plans.admission import under_surviving_names
 from playledger.plans.cleaning.platform import clean_library_pages, clean_top_pages, top_entries
 from playledger.plans.loading.dimensions import ARTISTS, TRACKS, NameMerges, merge_names
 from playledger.plans.loading.ids import with_new_ids
-from playledger.plans.loading.library import latest_complete_runs, saves_of, write_marks
+from playledger.plans.loading.library import runs_to_mirror, saves_of, write_marks
 from playledger.plans.loading.mentions import platform_mentions, top_mentions
 from playledger.plans.quality.gates import failed_checks, snapshot_checks
 from playledger.plans.runs import (
@@ -31,8 +33,10 @@ from playledger.sources.schemas import (
     FACT_TOP,
     LIBRARY_PAGE_INDEX,
     SAVED_TRACKS,
+    TOP_ARTISTS,
     TOP_PAGE_INDEX,
     TOP_SLOT,
+    TOP_TRACKS,
 )
 from playledger.sources.scratch import materialize, scratch_folder
 from playledger.sources.store import Draft, Tables
@@ -63,12 +67,13 @@ def load_collections(draft: Draft, cleaned: Tables) -> DataFrame:
     Snapshots take the date of their collection, never that of the load. Stored slots stay as they
     are. Returns the slots that were added.
     """
-    entries, saved = top_entries(cleaned), cleaned.read(SAVED_TRACKS)
+    entries = under_surviving_names(draft, top_entries(cleaned))
+    saved = under_surviving_names(draft, cleaned.read(SAVED_TRACKS))
     names, slots, runs = concurrently(
         draft.spark,
         lambda: merge_names(draft, platform_mentions(entries, saved), update=(ARTISTS, TRACKS)),
         lambda: materialize(with_new_ids(draft, _free_slots(draft, entries), "top_id", TOP_SLOT)),
-        lambda: materialize(latest_complete_runs(cleaned.read(LIBRARY_PAGE_INDEX))),
+        lambda: runs_to_mirror(draft, cleaned.read(LIBRARY_PAGE_INDEX)),
     )
     concurrently(
         draft.spark,
@@ -79,12 +84,20 @@ def load_collections(draft: Draft, cleaned: Tables) -> DataFrame:
     return slots.drop("top_id")
 
 
+def rows_per_set(cleaned: Tables, *group: str) -> DataFrame:
+    """The numbers of cleaned top artists, top tracks and saved tracks in each group."""
+    sets = (TOP_ARTISTS, TOP_TRACKS, SAVED_TRACKS)
+    tagged = (cleaned.read(one).select(*group, F.lit(one.name).alias("set")) for one in sets)
+    counts = (F.count_if(F.col("set") == one.name).alias(one.name) for one in sets)
+    return reduce(DataFrame.union, tagged).groupBy(*group).agg(*counts)
+
+
 def _load_and_check(sets: Tables, warehouse: str, audit: Audit | None) -> RunReport:
     draft = warehouse_draft(sets.spark, warehouse)
     added = load_collections(draft, sets)
     publish_audited(draft, audit)
     checks = snapshot_checks(draft, sets.read(TOP_PAGE_INDEX))
-    return RunReport(added, failures=failed_checks(checks))
+    return RunReport(added, failures=failed_checks(checks), details={"rows": rows_per_set(sets)})
 
 
 @job
@@ -98,7 +111,8 @@ def run_weekly_load(
 ) -> RunReport:
     """Clean, load and check all top lists and library pages.
 
-    ``since`` leaves the pages of earlier runs unread. The report's rows are the slots added.
+    ``since`` leaves the pages of earlier runs unread. The report's rows are the slots added, and
+    its detail ``rows`` counts each cleaned set.
     """
     sets = Draft(spark, cleaned)
     concurrently(

@@ -3,15 +3,15 @@
 Each job rewrites only the years that hold such rows, and play ids never change.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import PLAY_KEY, TRACK_KEY
-from playledger.functions.utc import DEFAULT_AS_OF, date_and_hour, to_uts, utc_now, years_from
+from playledger.functions.utc import date_and_hour, report_time, to_uts, utc_now, years_from
 from playledger.operators.joins import fact_lookup, lookup, matching
+from playledger.plans.admission import under_surviving_names
 from playledger.plans.loading.dimensions import HOUR_KEY, insert_hours, merge_names, with_time_id
 from playledger.plans.loading.ids import highest_id
 from playledger.plans.loading.mentions import page_mentions
@@ -21,12 +21,10 @@ from playledger.plans.marks import high_water_marks
 from playledger.plans.runs import RunReport, job, scratch_warehouse
 from playledger.session import concurrently
 from playledger.sources.pages import raw_plays
-from playledger.sources.schemas import DIM_TIME, DIM_TRACK, FACT_PLAY, PLAY_PAGES
+from playledger.sources.schemas import DIM_TIME, DIM_TRACK, FACT_PLAY, PLAY_PAGES, QUARANTINED_PLAYS
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
 
-QUARANTINED_PLAYS = replace(FACT_PLAY, name="quarantined_plays", period=None)
-
 
 def _replace_plays(draft: Draft, repaired: DataFrame) -> None:
     """Put the repaired rows in the place of the fact rows with their ``play_id``."""
@@ -93,7 +91,7 @@ def run_track_repair(spark: SparkSession, raw: str, warehouse: str) -> RunReport
     broken = materialize(
         fact_lookup(draft.read(FACT_PLAY), track_ids, "track_id", spread="play_id", how="left_anti")
     )
-    plays = raw_plays(Tables(spark, raw).read(PLAY_PAGES))
+    plays = under_surviving_names(draft, raw_plays(Tables(spark, raw).read(PLAY_PAGES)))
     witnesses = page_mentions(materialize(matching(plays, broken, PLAY_SECOND)))
     seconds = _judge_seconds(broken, not_yet_loaded(draft, witnesses))
     judged = materialize(lookup(broken.drop("track_id"), seconds, PLAY_SECOND))
@@ -117,8 +115,8 @@ def run_future_quarantine(
     """Move the plays after ``as_of``, or now, from the fact to the table ``quarantined_plays``.
 
     One play from a wrong clock lifts a listener's mark into the future, and no daily run loads
-    anything for them until then. The report's rows give each such listener's mark before and
-    after; it is null if no play is left.
+    anything for them until then. No later load brings a quarantined play back. The report's rows
+    give each such listener's mark before and after; it is null if no play is left.
     """
     draft, as_of = Draft(spark, warehouse), as_of or utc_now()
     # Recording the highest id first keeps later loads from reusing that of a quarantined play.
@@ -151,7 +149,7 @@ def play_track_repair(spark: SparkSession, location: str) -> DataFrame:
 
 
 def future_play_quarantine(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Clear a copy of the warehouse of future plays and return the listeners whose mark thaws."""
-    return run_future_quarantine(spark, scratch_warehouse(spark, location), as_of).rows
+    return run_future_quarantine(spark, scratch_warehouse(spark, location), report_time(as_of)).rows

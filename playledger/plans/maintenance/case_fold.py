@@ -6,6 +6,7 @@ pointed at it. One order per group makes the result independent of the order of
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from playledger.session import concurrently
 from playledger.sources.schemas import DIM_ARTIST, DIM_TRACK, FACT_PLAY, FACT_TOP, TRACK_LIBRARY
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
+from playledger.sources.table import Table
 
 
 def _with_survivor(rows: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
@@ -37,32 +39,37 @@ def counted_tracks(tables: Tables) -> DataFrame:
     return materialize(with_track_plays(keyed_tracks(tables), tables))
 
 
-def artist_variants(tables: Tables, tracks: DataFrame) -> DataFrame:
-    """All artists with their plays, standing and survivor, given the counted tracks."""
+def artists_by_name(tables: Tables) -> DataFrame:
+    """All artists with their ``identity``, which is their name without case."""
+    return keyed_artists(tables).withColumn("identity", F.col("artist_key"))
+
+
+def artist_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The artists with their plays, standing and the survivor of their ``identity``."""
     plays = tracks.groupBy("artist_id").agg(F.sum("plays").alias("plays"))
-    artists = keyed_artists(tables).join(plays, "artist_id", "left").fillna({"plays": 0})
-    return materialize(_with_survivor(artists, ["artist_key"], "artist_id"))
+    counted = artists.join(plays, "artist_id", "left").fillna({"plays": 0})
+    return materialize(_with_survivor(counted, ["identity"], "artist_id"))
 
 
-def track_variants(tables: Tables, tracks: DataFrame) -> DataFrame:
+def track_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     """All counted tracks with their standing and survivor.
 
-    Tracks group by their own key and their artist's, or by artist id where that is not stored.
+    Tracks group by their key and their artist's identity, or by artist id where that is not stored.
     """
-    artists = keyed_artists(tables).select("artist_id", "artist_key")
-    owned = lookup(tracks, artists, "artist_id", "left").withColumn(
-        "owner", F.expr("coalesce(concat('name ', artist_key), concat('id ', artist_id))")
+    owned = lookup(tracks, artists.select("artist_id", "identity"), "artist_id", "left").withColumn(
+        "owner", F.expr("coalesce(concat('identity ', identity), concat('id ', artist_id))")
     )
-    variants = _with_survivor(owned, ["owner", "track_key"], "track_id")
-    return materialize(variants.drop("owner", "artist_key", "track_key"))
+    grouped = _with_survivor(owned, ["owner", "track_key"], "track_id")
+    return materialize(grouped.drop("owner", "identity", "track_key"))
 
 
-def _variants(tables: Tables) -> list[DataFrame]:
+def variants(tables: Tables, artists: DataFrame) -> list[DataFrame]:
+    """The :func:`artist_variants` and :func:`track_variants` of artists with an ``identity``."""
     tracks = counted_tracks(tables)
     return concurrently(
         tables.spark,
-        lambda: artist_variants(tables, tracks),
-        lambda: track_variants(tables, tracks),
+        lambda: artist_variants(artists, tracks),
+        lambda: track_variants(artists, tracks),
     )
 
 
@@ -97,33 +104,54 @@ def fold_tracks(draft: Draft, artists: DataFrame, tracks: DataFrame) -> None:
     draft.overwrite(DIM_TRACK, folded)
 
 
+def _under_survivors(rows: DataFrame, tracks: DataFrame, spread: str) -> DataFrame:
+    """Add ``survivor_id`` to rows with a track. Only tracks that have variants are joined."""
+    varied = tracks.where("variants > 1").select("track_id", "survivor_id", "plays")
+    joined = fact_lookup(rows, varied, "track_id", spread, "left")
+    return joined.withColumn("survivor_id", F.coalesce("survivor_id", "track_id"))
+
+
+def _collisions(rows: DataFrame, key: Sequence[str], tracks: DataFrame) -> DataFrame:
+    """The values of ``key``, which ends in a stored ``survivor_id``, that several rows hold."""
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    return lookup(repeated, tracks.selectExpr("track_id AS survivor_id"), "survivor_id", "semi")
+
+
 def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     """Move plays to surviving tracks and drop those that then collide; return the changes.
 
     Of colliding plays, the one whose track stood first stays, ties to the lowest ``play_id``. A
-    play whose track is not stored collides with nothing.
+    play whose track is not stored collides with nothing. Collisions are found by counting, only
+    the plays that move or collide are sorted, and only years with a change are written again.
     """
-    survivors = tracks.select("track_id", "survivor_id", "plays")
-    plays = fact_lookup(draft.read(FACT_PLAY), survivors, "track_id", spread="play_id", how="left")
-    own_group = F.expr("if(survivor_id IS NULL, play_id, NULL)")
-    kept = first_per_group(
-        plays,
-        group=["played_uts", "listener_id", "survivor_id", own_group],
-        order=[F.desc("plays"), "track_id", "play_id"],
+    key = ["played_uts", "listener_id", "survivor_id"]
+    plays = _under_survivors(draft.read(FACT_PLAY), tracks, "play_id")
+    affected = lookup(plays, materialize(_collisions(plays, key, tracks)), key, "left").where(
+        "count IS NOT NULL OR track_id != survivor_id"
     )
-    draft.overwrite(FACT_PLAY, kept.withColumn("track_id", F.coalesce("survivor_id", "track_id")))
-
-    remaining = draft.read(FACT_PLAY).selectExpr("play_id", "true AS remains")
-    return (
-        plays.join(remaining, "play_id", "left")
-        .where("remains IS NULL OR track_id != survivor_id")
+    kept = first_per_group(affected, key, [F.desc("plays"), "track_id", "play_id"])
+    changes = materialize(
+        lookup(affected, kept.selectExpr(*key, "play_id AS kept_id"), key)
+        .where("play_id != kept_id OR track_id != survivor_id")
         .selectExpr(
             "play_id",
             "track_id AS old_track_id",
             "survivor_id AS new_track_id",
-            "if(remains, 'moved', 'dropped') AS action",
+            "if(play_id = kept_id, 'moved', 'dropped') AS action",
+            "kept_id",
+            "played_uts",
         )
     )
+    years = FACT_PLAY.periods_of(changes)
+    if years:
+        remaining = (
+            draft.read(FACT_PLAY, years)
+            .join(changes.select("play_id", "new_track_id", "action"), "play_id", "left")
+            .where("action IS DISTINCT FROM 'dropped'")
+            .withColumn("track_id", F.coalesce("new_track_id", "track_id"))
+        )
+        draft.overwrite(FACT_PLAY, remaining, years)
+    return changes
 
 
 def repoint_snapshots(draft: Draft, artists: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -146,24 +174,51 @@ def repoint_marks(draft: Draft, tracks: DataFrame) -> None:
     draft.overwrite(TRACK_LIBRARY, first_per_group(marks, ["listener_id", "track_id"], preference))
 
 
-@job
-def run_case_fold(spark: SparkSession, warehouse: str) -> RunReport:
-    """Fold both dimensions and repoint plays, snapshots and marks, all in one publication.
+def _totals(table: Table, **counted: DataFrame) -> DataFrame:
+    """One row with the table's name and the number of rows of each named frame."""
+    tagged = (rows.select(F.lit(name).alias("figure")) for name, rows in counted.items())
+    counts = (f"count_if(figure = '{name}') AS {name}" for name in counted)
+    return reduce(DataFrame.union, tagged).selectExpr(f"'{table.name}' AS table_name", *counts)
 
-    Nothing is published if case duplicates remain. The report's rows are the remaining tracks with
-    their artist and their plays.
-    """
-    draft = warehouse_draft(spark, warehouse)
-    artists, tracks = _variants(draft)
-    concurrently(
-        spark,
+
+def fold(draft: Draft, artists: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Write all five tables folded by their :func:`variants`, and return the figures of each."""
+    tables = (DIM_ARTIST, DIM_TRACK, FACT_PLAY, FACT_TOP, TRACK_LIBRARY)
+    before = {table: draft.read(table) for table in tables}
+    changes, *_ = concurrently(
+        draft.spark,
+        lambda: repoint_plays(draft, tracks),
         lambda: fold_artists(draft, artists),
         lambda: fold_tracks(draft, artists, tracks),
-        lambda: repoint_plays(draft, tracks),
         lambda: repoint_snapshots(draft, artists, tracks),
         lambda: repoint_marks(draft, tracks),
     )
     recount_months_if_kept(draft)
+    marks = lookup(before[TRACK_LIBRARY], tracks, "track_id")
+    folded = {
+        DIM_ARTIST: artists.where("variants > 1 AND artist_id = survivor_id"),
+        DIM_TRACK: tracks.where("variants > 1 AND track_id = survivor_id"),
+        FACT_PLAY: changes.where("action = 'dropped'").select("kept_id").distinct(),
+        FACT_TOP: FACT_TOP.empty(draft.spark),
+        TRACK_LIBRARY: marks.groupBy("listener_id", "survivor_id").count().where("count > 1"),
+    }
+    totals = (
+        _totals(one, rows_before=before[one], groups_folded=folded[one], rows_after=draft.read(one))
+        for one in tables
+    )
+    return reduce(DataFrame.union, totals)
+
+
+@job
+def run_case_fold(spark: SparkSession, warehouse: str) -> RunReport:
+    """Fold both dimensions and repoint plays, snapshots and marks, all in one publication.
+
+    Nothing is published if case duplicates remain. The report's rows are the remaining tracks with
+    their artist and their plays. Its detail ``totals`` gives each table's rows before, the groups
+    that were folded, and the rows after.
+    """
+    draft = warehouse_draft(spark, warehouse)
+    totals = fold(draft, *variants(draft, artists_by_name(draft)))
     failures = failed_checks(case_checks(draft))
     if not failures:
         draft.publish()
@@ -171,7 +226,7 @@ def run_case_fold(spark: SparkSession, warehouse: str) -> RunReport:
     remaining = with_track_plays(named, draft).select(
         "track_id", "track_name", "artist_id", "artist_name", "album", "platform_track_id", "plays"
     )
-    return RunReport(remaining, published=not failures, failures=failures)
+    return RunReport(remaining, not failures, failures=failures, details={"totals": totals})
 
 
 def case_fold_migration(spark: SparkSession, location: str) -> DataFrame:
@@ -179,15 +234,20 @@ def case_fold_migration(spark: SparkSession, location: str) -> DataFrame:
     return run_case_fold(spark, scratch_warehouse(spark, location)).rows
 
 
+def case_fold_report(spark: SparkSession, location: str) -> DataFrame:
+    """Migrate a copy of the warehouse and return each table's folded groups and row totals."""
+    return run_case_fold(spark, scratch_warehouse(spark, location)).details["totals"]
+
+
 def artist_case_survivors(spark: SparkSession, location: str) -> DataFrame:
     """The artists that share a name but for case, ranked in survival order within each group."""
     tables = Tables(spark, location)
     tracks = with_track_plays(tables.read(DIM_TRACK), tables)
-    variants = artist_variants(tables, tracks).where("variants > 1")
-    platform_ids = variants.groupBy("artist_key").agg(
+    varied = artist_variants(artists_by_name(tables), tracks).where("variants > 1")
+    platform_ids = varied.groupBy("artist_key").agg(
         first_present("platform_artist_id", "standing").alias("merged_platform_id")
     )
-    ranked = rank_by_count(variants, ["artist_key"], "plays", "artist_id")
+    ranked = rank_by_count(varied, ["artist_key"], "plays", "artist_id")
     return lookup(ranked, platform_ids, "artist_key").selectExpr(
         "artist_id",
         "artist_key",
@@ -202,14 +262,14 @@ def artist_case_survivors(spark: SparkSession, location: str) -> DataFrame:
 def play_repoint_after_fold(spark: SparkSession, location: str) -> DataFrame:
     """Repoint the plays of a copy of the warehouse and return those that are moved or dropped."""
     draft = Draft(spark, scratch_warehouse(spark, location))
-    changes = repoint_plays(draft, track_variants(draft, counted_tracks(draft)))
+    changes = repoint_plays(draft, track_variants(artists_by_name(draft), counted_tracks(draft)))
     draft.publish()
-    return changes
+    return changes.drop("kept_id", "played_uts")
 
 
 def snapshot_repoint_after_fold(spark: SparkSession, location: str) -> DataFrame:
     """Repoint the snapshots of a copy of the warehouse and return the rows whose ids change."""
     draft = Draft(spark, scratch_warehouse(spark, location))
-    changes = repoint_snapshots(draft, *_variants(draft))
+    changes = repoint_snapshots(draft, *variants(draft, artists_by_name(draft)))
     draft.publish()
     return changes

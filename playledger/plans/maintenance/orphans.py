@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
 from playledger.operators.joins import lookup
+from playledger.plans.admission import under_surviving_names
 from playledger.plans.loading.dimensions import merge_names
 from playledger.plans.loading.weekly import offered_slots, with_item_ids
 from playledger.plans.quality.gates import NO_ITEM
@@ -25,7 +26,8 @@ def run_orphan_repair(spark: SparkSession, raw: str, warehouse: str) -> RunRepor
     """
     draft = warehouse_draft(spark, warehouse)
     slots = draft.read(FACT_TOP)
-    offered = offered_slots(top_rows(Tables(spark, raw).read(TOP_PAGES)).drop("item", "content"))
+    entries = top_rows(Tables(spark, raw).read(TOP_PAGES)).drop("item", "content")
+    offered = offered_slots(under_surviving_names(draft, entries))
     orphans = materialize(
         lookup(slots.where(NO_ITEM).select("top_id", *TOP_SLOT), offered, TOP_SLOT, "left")
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_month_start
+from playledger.functions.utc import to_uts, utc_month_start, utc_now
 from playledger.operators.change_points import change_points
 from playledger.operators.joins import flag_matching, lookup
 from playledger.operators.ranking import top_per_group
@@ -48,7 +48,7 @@ def _eras_of_months(counts: DataFrame, starts: DataFrame) -> DataFrame:
 def taste_eras(
     spark: SparkSession,
     location: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     min_months: int = 3,
     evidence: float = 4.0,
     artists: int = 3,
@@ -58,10 +58,10 @@ def taste_eras(
     An era ends where the mix of artists changes by more than it varies from month to month; a
     higher ``evidence`` gives fewer eras. The defining artists are those with the most plays beyond
     what their share of the listener's whole history predicts, and ``lift`` is the ratio of the two
-    shares. Plays after ``as_of`` come from wrong clocks and are left out.
+    shares. Plays after ``as_of``, by default the clock's time, are misdated and left out.
     """
     tables = Tables(spark, location)
-    counts = materialize(_monthly_counts(tables, as_of))
+    counts = materialize(_monthly_counts(tables, as_of or utc_now()))
     starts = change_points(counts.toDF("series", "step", "item", "count"), min_months, evidence)
     usual = "sum(plays) OVER (PARTITION BY listener_id, artist_id) / all_plays AS usual_share"
     shares = (

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import DEFAULT_AS_OF, to_uts, utc_date, utc_hour, utc_now
+from playledger.functions.utc import report_time, to_uts, utc_date, utc_hour, utc_now
 from playledger.operators.joins import fact_lookup, matching
+from playledger.plans.admission import without_quarantined
 from playledger.plans.runs import RunReport, job
 from playledger.plans.star import count_plays, keyed_artists, keyed_tracks, read_around
 from playledger.sources.pages import decode_top_pages
@@ -60,16 +61,25 @@ def case_checks(tables: Tables) -> DataFrame:
     )
 
 
+def missing_plays(tables: Tables, cleaned_plays: DataFrame) -> DataFrame:
+    """The number of cleaned ``plays`` at each listener and second that the fact lacks.
+
+    Quarantined plays are not missed.
+    """
+    second = ["listener_id", "played_uts"]
+    expected = without_quarantined(tables, cleaned_plays)
+    nearby = read_around(tables, FACT_PLAY, expected)
+    arrived = matching(nearby, expected, second).select(*second).distinct()
+    return count_plays(expected, *second).join(arrived, second, "left_anti")
+
+
 def play_checks(tables: Tables, cleaned_plays: DataFrame, as_of: datetime | None) -> DataFrame:
     """The checks after a load of plays.
 
     All cleaned plays arrived, none lacks a reference or lies after ``as_of`` (None is now), and no
     name is stored in two cases.
     """
-    second = ["listener_id", "played_uts"]
-    nearby = read_around(tables, FACT_PLAY, cleaned_plays)
-    arrived = matching(nearby, cleaned_plays, second).select(*second).distinct()
-    lost = count_plays(cleaned_plays, *second).join(arrived, second, "left_anti")
+    lost = missing_plays(tables, cleaned_plays)
     return _verdicts(
         lost.selectExpr("coalesce(sum(plays), 0) AS staged_missing"),
         _count(
@@ -156,11 +166,11 @@ def failed_checks(verdicts: DataFrame) -> dict[str, int]:
 
 
 def plays_quality_gate(
-    spark: SparkSession, location: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The five checks of the daily job, on the staged plays and the warehouse as they are."""
     tables = Tables(spark, location)
-    return play_checks(tables, tables.read(STAGED_PLAYS), as_of)
+    return play_checks(tables, tables.read(STAGED_PLAYS), report_time(as_of))
 
 
 def snapshot_quality_gate(spark: SparkSession, location: str) -> DataFrame:

@@ -23,13 +23,12 @@ from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 
-def play_run_completeness(spark: SparkSession, location: str) -> DataFrame:
+def run_completeness(pages: DataFrame) -> DataFrame:
     """Per history run, whether all the pages that the source announced landed in readable form.
 
     The highest announced total counts, since it can grow during a run. The first missing page is
     1 or follows a landed one, so only those numbers are tried, however many were announced.
     """
-    pages = decode_play_pages(Tables(spark, location).read(PLAY_PAGES))
     pages = materialize(pages.select(*PLAY_RUN, "page_no", "total_pages"))
     runs = pages.groupBy(*PLAY_RUN).agg(
         F.count("*").alias("landed_pages"),
@@ -57,6 +56,11 @@ def play_run_completeness(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def play_run_completeness(spark: SparkSession, location: str) -> DataFrame:
+    """Per history run, its landed, readable, expected and missing pages."""
+    return run_completeness(decode_play_pages(Tables(spark, location).read(PLAY_PAGES)))
+
+
 def weekly_run_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Per weekly collection, whether it has all six top lists and the whole library."""
     raw = Tables(spark, location)

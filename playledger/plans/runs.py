@@ -8,7 +8,7 @@ from typing import Any, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.sources.schemas import WAREHOUSE_TABLES
+from playledger.sources.schemas import LOAD_RECORDS, WAREHOUSE_TABLES
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.store import Draft, Tables
 
@@ -31,12 +31,16 @@ class RunFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class RunReport:
-    """The outcome of a job: the rows it added or changed, its figures and its failed checks."""
+    """The outcome of a job: the rows it added or changed, its figures and its failed checks.
+
+    ``details`` are further findings by name. They are DataFrames, since they may be of any length.
+    """
 
     rows: DataFrame
     published: bool = True
     figures: Mapping[str, Any] = field(default_factory=dict)
     failures: Mapping[str, int] = field(default_factory=dict)
+    details: Mapping[str, DataFrame] = field(default_factory=dict)
     read_only: bool = False
 
     @classmethod
@@ -100,6 +104,6 @@ def scratch_warehouse(spark: SparkSession, location: str) -> str:
     """
     copy = scratch_folder(spark, "warehouse")
     draft = warehouse_draft(spark, copy)
-    draft.link(Tables(spark, location), WAREHOUSE_TABLES)
+    draft.link(Tables(spark, location), (*WAREHOUSE_TABLES, *LOAD_RECORDS))
     draft.publish()
     return copy

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.utc import time_literal
+from playledger.operators.joins import lookup
 from playledger.sources.files import Folder
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
@@ -73,3 +74,13 @@ def read_run(
         .where(F.col("listener_id") == listener_id)
         .where(F.col("run_at") == time_literal(run_at))
     )
+
+
+def read_runs(spark: SparkSession, location: str, table: Table, runs: DataFrame) -> DataFrame:
+    """The objects of the ``runs`` (listener_id, run_at). Only their days' folders are read."""
+    days, first = runs.agg(F.collect_set(F.col("run_at").cast("date")), F.min("run_at")).first()
+    if not days:
+        return table.empty(spark)
+    nearby = _read_days(spark, location, table, set(days).__contains__)
+    recent = nearby.where(F.col("run_at") >= time_literal(first))
+    return lookup(recent, runs, ["listener_id", "run_at"], "left_semi")

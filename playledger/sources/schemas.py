@@ -165,3 +165,21 @@ TRACK_LIBRARY = Table(
     ),
 )
 WAREHOUSE_TABLES = (DIM_ARTIST, DIM_TRACK, DIM_TIME, FACT_PLAY, FACT_TOP, TRACK_LIBRARY)
+
+# What loads remember beside the warehouse. Each table exists once a job has needed it.
+
+_RUN = ("listener_id bigint NOT NULL", "run_at timestamp_ntz NOT NULL")
+FINISHED_PLAY_RUNS = Table("finished_play_runs", _RUN)
+FINISHED_WEEKLY_RUNS = Table("finished_weekly_runs", _RUN)
+MIRRORED_RUNS = Table("mirrored_runs", _RUN)
+QUARANTINED_PLAYS = Table("quarantined_plays", FACT_PLAY.fields)
+ARTIST_ALIASES = Table(
+    "artist_aliases", ("alias_key string NOT NULL", "survivor_name string NOT NULL")
+)
+LOAD_RECORDS = (
+    FINISHED_PLAY_RUNS,
+    FINISHED_WEEKLY_RUNS,
+    MIRRORED_RUNS,
+    QUARANTINED_PLAYS,
+    ARTIST_ALIASES,
+)

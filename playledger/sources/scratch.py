@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,14 +15,19 @@ _OWN_FOLDER = f"playledger-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a new folder, which is removed at exit.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playledger-"))
+    own = tempfile.mkdtemp(prefix="playledger-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

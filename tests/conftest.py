@@ -5,12 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from playledger.functions.utc import AS_OF_VARIABLE
 from playledger.operators import skew
 from playledger.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_time():
+    """Reports go by the moment at which the sample tables end."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, "2026-07-01")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -18,6 +27,7 @@ def spark(tmp_path_factory):
         # Test data is tiny, so the optimizing compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

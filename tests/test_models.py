@@ -1,17 +1,23 @@
 """The models, by held-out accuracy and by structure that the tests plant."""
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
 import pytest
 
-from playledger.functions.utc import to_uts
+from playledger.functions.utc import to_uts, utc_now
 from playledger.plans.models.artist_matching import run_match_model
 from playledger.plans.models.eras import taste_eras
 from playledger.plans.models.habits import HABIT_PROFILES, run_habit_clustering
 from playledger.plans.models.library_saves import library_save_model, run_save_model
-from playledger.plans.models.top_membership import run_membership_model, top_membership_model
+from playledger.plans.models.top_membership import (
+    artist_histories,
+    run_membership_model,
+    top_membership_model,
+)
+from playledger.sources.schemas import FACT_TOP
+from playledger.sources.store import Tables
 from tests.support.awkward import awkward_tables
 from tests.support.brute_force import area_under_roc
 from tests.support.builders import artist_entry, top_page
@@ -22,8 +28,31 @@ def scores(result, item):
     return {row[:2]: row[2] for row in rows(result, "listener_id", item, "score")}
 
 
-def test_membership_scores_rank_as_well_as_recent_plays(spark, medium_sample):
-    report = run_membership_model(spark, medium_sample)
+def test_histories_equal_a_recount_at_each_of_52_lists(spark, place):
+    random, first = Random(3), date(2025, 1, 5)
+    lists = [first + timedelta(7 * week) for week in range(52)]
+    plays = [(first + timedelta(random.randint(-99, 380)), random.randint(1, 9)) for _ in range(99)]
+    location = place(
+        dim_artist=[(number, "Ana") for number in range(10)],
+        dim_track=[(number, "Song", None, number) for number in range(10)],
+        fact_play=[(n, 1, to_uts(day), artist) for n, (day, artist) in enumerate(plays)],
+        fact_top=[(n, 1, day, "short_term", "artist", 1) for n, day in enumerate(lists)],
+    )
+    expected = [
+        (on, artist, sum(a <= 28 for a in ages), sum(a <= 182 for a in ages), len(ages), min(ages))
+        for on in lists
+        for artist in range(10)
+        if (ages := [(on - day).days for day, played in plays if played == artist and day < on])
+    ]
+    tables = Tables(spark, location)
+    histories = artist_histories(tables, tables.read(FACT_TOP))
+    assert rows(histories.drop("listener_id", "is_test")) == expected
+
+
+@pytest.mark.parametrize("sample", ["small_sample", "medium_sample"])
+def test_membership_scores_rank_as_well_as_recent_plays(spark, request, sample):
+    report = run_membership_model(spark, request.getfixturevalue(sample))
+    assert len(report.figures["weights"]) == 6
     scored = report.rows.toPandas()
     model = area_under_roc(scored.score, scored.listed)
     baseline = area_under_roc(scored.recent_plays, scored.listed)
@@ -43,8 +72,10 @@ def test_the_latest_lists_inform_no_membership_score(spark, strained_spark, awkw
     assert informed and scores(blind, "artist_id") == pytest.approx(informed)
 
 
-def test_save_scores_rank_as_well_as_plays(spark, medium_sample):
-    report = run_save_model(spark, medium_sample)
+@pytest.mark.parametrize("sample", ["small_sample", "medium_sample"])
+def test_save_scores_rank_as_well_as_plays(spark, request, sample):
+    report = run_save_model(spark, request.getfixturevalue(sample))
+    assert list(map(len, report.figures["weights"])) == [5, 5]
     scored = report.rows.toPandas()
     mixed = [own for _, own in scored.groupby("listener_id") if own.saved.nunique() == 2]
     model, baseline = (
@@ -124,6 +155,16 @@ def test_eras_end_where_taste_turns_and_not_where_spelling_does(spark, place):
     ]
 
 
+def test_eras_reach_up_to_the_clock(spark, place):
+    yesterday = utc_now().date() - timedelta(1)
+    location = place(
+        dim_artist=[(1, "Ana")],
+        dim_track=[(1, "Song", None, 1)],
+        fact_play=[(1, 1, to_uts(yesterday), 1)],
+    )
+    assert rows(taste_eras(spark, location), "last_month") == [(yesterday.replace(day=1),)]
+
+
 def test_matches_that_no_id_reveals_are_learned_from_those_that_ids_do(spark, place):
     random = Random(2)
     cyrillic = str.maketrans("bdgklmnprstvaiou", "бдгклмнпрстваиоу")
@@ -139,6 +180,15 @@ def test_matches_that_no_id_reveals_are_learned_from_those_that_ids_do(spark, pl
         if number < 90:
             hidden.add(frozenset((name, variant)))
     hidden.add(frozenset((name, f"{name}!")))
+    hard = [("The Neighbourhood", "The Neighborhood", 1), ("Girls' Generation", "소녀시대", 5)]
+    hard += [("Adele", "Adelle", 1), ("Thé Plökråñ", "The Plokran", 1)]
+    for *spellings, titles in hard:
+        for spelling in spellings:
+            owner = 1000 + len(artists)
+            artists.append((owner, spelling))
+            tracks += [(10 * owner + n, f"{spellings} {n}", None, owner) for n in range(titles)]
+    hard = {frozenset(pair[:2]) for pair in hard}
+    hidden |= hard
     listed = top_page([artist_entry(f"{name}!"), artist_entry(""), None])
     location = place(dim_artist=artists, dim_track=tracks, top_pages=[listed])
 
@@ -146,4 +196,4 @@ def test_matches_that_no_id_reveals_are_learned_from_those_that_ids_do(spark, pl
 
     proposed = set(map(frozenset, rows(report.rows, "left_name", "right_name")))
     assert len(proposed & hidden) >= 0.9 * max(len(hidden), len(proposed))
-    assert report.figures["recall"] >= 0.9
+    assert hard <= proposed and report.figures["recall"] >= 0.95

@@ -52,7 +52,8 @@ def test_the_daily_load_adds_what_lies_above_the_mark(spark, place, blank, wareh
 
     report = run_daily_load(spark, place(play_pages=pages), cleaned, warehouse)
 
-    assert report.summary() == {"status": "published", "failures": {}, "needs_backfill": [2]}
+    assert report.status == "published" and rows(report.details["needs_backfill"]) == [(2,)]
+    assert report.figures == {"needs_backfill": 1, "unreadable_pages": 1}
     added = [(1, NOON + 1, "ana", "song"), (1, NOON + 3600, "bo", "song")]
     assert published_plays(spark, warehouse) == [STORED_PLAY, *added]
     assert published(spark, warehouse, DIM_ARTIST)[0] == (1, "Ana", "m", None)
@@ -90,6 +91,13 @@ def test_the_daily_load_of_an_empty_warehouse_asks_for_the_backfill(spark, place
     assert (report.published, report.failures) == (False, {"needs_backfill": 1})
 
 
+def test_a_skipped_run_names_every_listener_who_needs_the_backfill(spark, place, blank, warehouse):
+    pages = [play_page(play(NOON), listener) for listener in range(1, 32)]
+    report = run_daily_load(spark, place(play_pages=pages), blank(), warehouse)
+    assert (report.status, report.figures["needs_backfill"]) == ("skipped", 30)
+    assert rows(report.details["needs_backfill"]) == [(listener,) for listener in range(2, 32)]
+
+
 def test_earlier_runs_can_be_left_unread(spark, place, blank, warehouse):
     pages = [play_page(play(NOON + 1), run_at=RUN_AT - timedelta(1)), play_page(play(NOON + 2))]
     report = run_daily_load(spark, place(play_pages=pages), blank(), warehouse, since=RUN_AT)
