@@ -2,19 +2,22 @@
 
 "First" means the lowest ``stage_id``, not the first to arrive. Each value is therefore stored with
 the ``stage_id`` that it came from, and gives way if an earlier one turns up in a later batch.
+
+A batch appends its own entries and reads none. Readers fold them, and once the folders have piled
+up, one batch stores the fold in their place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY, name_keys
-from playledger.operators.merging import merge_into
+from playledger.operators.compaction import is_fragmented
 from playledger.plans.runs import Audit, RunReport, job
 from playledger.sources.schemas import STAGED_PLAYS
 from playledger.sources.scratch import scratch_folder
-from playledger.sources.store import Draft
+from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
-from playledger.streaming.drain import drain
+from playledger.streaming.drain import MAX_LOOSE_FOLDERS, drain
 
 _VALUES = ("track_name", "album", "track_mbid")
 
@@ -47,7 +50,14 @@ def _merge_batch(draft: Draft, staged: DataFrame) -> None:
         "if(album != '', stage_id, NULL) AS album_from",
         "if(track_mbid != '', stage_id, NULL) AS track_mbid_from",
     )
-    merge_into(draft, TRACK_CATALOGUE, entries, TRACK_KEY, _fold)
+    draft.append(TRACK_CATALOGUE, _fold(entries))
+    if is_fragmented(draft, TRACK_CATALOGUE, MAX_LOOSE_FOLDERS):
+        draft.overwrite(TRACK_CATALOGUE, _fold(draft.read(TRACK_CATALOGUE)))
+
+
+def read_catalogue(tables: Tables) -> DataFrame:
+    """The catalogue, with one row per track."""
+    return _fold(tables.read(TRACK_CATALOGUE)).select(*TRACK_KEY, *_VALUES, "last_played_uts")
 
 
 @job
@@ -61,7 +71,7 @@ def run_catalogue_stream(
     """Update each track's first spelling, first non-empty album and mbid, and last play."""
     tables = (TRACK_CATALOGUE,)
     live = drain(spark, staged, STAGED_PLAYS, output, tables, _merge_batch, files_per_batch, audit)
-    return RunReport(live.read(TRACK_CATALOGUE).select(*TRACK_KEY, *_VALUES, "last_played_uts"))
+    return RunReport(read_catalogue(live))
 
 
 def stream_track_catalogue(spark: SparkSession, location: str) -> DataFrame:

@@ -15,6 +15,8 @@ from playledger.sources.table import Table
 # A live table is compacted once batches have added more than this many folders to a period.
 MAX_LOOSE_FOLDERS = 32
 LISTENER_SHARDS = 1024
+# A backlog is worked off in batches of this many bytes per core, so a stop costs one batch only.
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def listener_shard() -> Column:
@@ -55,6 +57,9 @@ def drain(
     reader = spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the name matches a single file as well as a folder.
     stream = (
         reader.parquet(f"{landing}/{{{source.name}.parquet}}")

@@ -18,7 +18,11 @@ from playledger.sources.schemas import (
 )
 from playledger.sources.store import Tables
 from playledger.streaming import drain
-from playledger.streaming.catalogue import run_catalogue_stream, stream_track_catalogue
+from playledger.streaming.catalogue import (
+    TRACK_CATALOGUE,
+    run_catalogue_stream,
+    stream_track_catalogue,
+)
 from playledger.streaming.chart import run_chart_stream, stream_short_term_chart
 from playledger.streaming.hourly import run_hourly_stream, stream_hourly_plays
 from playledger.streaming.library import run_library_stream, stream_library_mirror
@@ -100,6 +104,18 @@ def test_a_troubled_stream_ends_with_the_stated_result(troubled_runs, awkward, q
     assert_as_stated(troubled_runs[query].result(), query, awkward)
 
 
+def test_a_backlog_is_drained_in_batches_that_only_append(spark, tmp_path, blank, monkeypatch):
+    monkeypatch.setattr(drain, "BATCH_BYTES_PER_CORE", 1)
+    for stage_id, title, album in [(3, "song", "Late"), (1, "Song", ""), (2, "SONG", "First")]:
+        landing = arrive(tmp_path, STAGED_PLAYS, [staged(stage_id, "Ana", title, album)])
+    parts = []
+    report = run_catalogue_stream(
+        spark, landing, blank(), audit=lambda draft: parts.append(draft.parts(TRACK_CATALOGUE))
+    )
+    assert parts == [parts[-1][:length] for length in (1, 2, 3)]
+    assert rows(report.rows, "track_name", "album") == [("Song", "First")]
+
+
 def test_a_late_play_joins_two_sessions(spark, tmp_path, blank):
     def sessions_after(*instants):
         landing = arrive(tmp_path, STAGED_PLAYS, [staged(uts, "Ana", uts=uts) for uts in instants])
