@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.operators.joins import lookup
 from playledger.plans.runs import RunReport, job
 from playledger.session import concurrently
-from playledger.sources.objects import read_objects
+from playledger.sources.objects import STRICT_LAYOUT, Layout, read_objects
 from playledger.sources.raw_area import land
 from playledger.sources.schemas import RAW_SOURCES
 from playledger.sources.scratch import materialize, scratch_folder
@@ -39,6 +39,22 @@ def landed_runs(raw: Tables) -> DataFrame:
     )
 
 
+def landed_objects(raw: Tables) -> DataFrame:
+    """One row per object of the raw area, with what its path told. A backfill has no stamp."""
+    objects = (raw.read(one).withColumn("source", F.lit(name)) for name, one in RAW_SOURCES.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), objects).selectExpr(
+        "object_key",
+        "source",
+        "listener_id",
+        "run_kind",
+        "if(run_kind = 'backfill', NULL, run_at) AS run_stamp",
+        "page_no",
+        "item_kind",
+        "time_range",
+        "bigint(octet_length(body)) AS body_bytes",
+    )
+
+
 def _land_all(spark: SparkSession, pages: Mapping[Table, DataFrame], raw: str) -> DataFrame:
     concurrently(spark, *(partial(land, rows, raw, table) for table, rows in pages.items()))
     return landed_runs(Tables(spark, raw))
@@ -60,12 +76,15 @@ def run_object_landing(
     prefix: str = "",
     accounts: str | None = None,
     copied: bool = False,
+    strict: bool = False,
 ) -> RunReport:
     """Land the JSON files in a bucket, or in its folder ``prefix``, and report the area's runs.
 
     The table ``accounts`` at that location gives each account in the paths its listener. Without
     it, the paths must name no account and all files are listener 1's. Files whose path or account
-    is unknown are not landed and fail the run.
+    is unknown are not landed; they fail the run, and the detail ``unplaced_objects`` names them.
+    With ``strict``, the sources' folders must be ``plays`` and ``platform``, accounts plain ASCII
+    words, and time ranges the three known ones.
 
     A backfill is dated by its oldest file and a top list by the day of its file. If the bucket
     was ``copied``, which resets file times, a top list takes the day of the run in its path.
@@ -74,7 +93,7 @@ def run_object_landing(
         listeners = Tables(spark, accounts).read(ACCOUNTS)
     else:
         listeners = spark.sql("SELECT '' AS account, 1L AS listener_id")
-    objects = read_objects(spark, bucket, prefix)
+    objects = read_objects(spark, bucket, prefix, STRICT_LAYOUT if strict else Layout())
     backfills = (
         objects.where("run_kind = 'backfill'")
         .groupBy("account")
@@ -88,9 +107,10 @@ def run_object_landing(
     found = materialize(lookup(objects, owners, "account", "left").withColumns(dates))
     placed = found.where("listener_id IS NOT NULL")
     pages = {table: placed.where(f"page_table = '{table.name}'") for table in RAW_SOURCES.values()}
-    unplaced = found.where("listener_id IS NULL").count()
-    failures = {"unplaced_objects": unplaced} if unplaced else {}
-    return RunReport(_land_all(spark, pages, raw), failures=failures)
+    unplaced = found.where("listener_id IS NULL OR page_table IS NULL").select("object_key")
+    failures = {"unplaced_objects": count} if (count := unplaced.count()) else {}
+    details = {"unplaced_objects": unplaced}
+    return RunReport(_land_all(spark, pages, raw), failures=failures, details=details)
 
 
 def raw_page_landing(spark: SparkSession, location: str) -> DataFrame:

@@ -29,6 +29,11 @@ class Folder:
         entries = self.file_system.listStatus(self.path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The URIs of the files and folders that match a relative pattern."""
+        entries = self.file_system.globStatus(self.path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self.file_system.open(self.path(name))

@@ -10,61 +10,99 @@ The layout, in which ``<run>`` is a UTC time such as ``20260628T011500``::
 A bucket that holds a single listener may leave ``<account>`` out; the account is then ''.
 """
 
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.utc import utc_time
+from playledger.functions.ranges import TIME_RANGES
+from playledger.functions.utc import time_literal, utc_now, utc_time
 from playledger.sources.files import Folder
 from playledger.sources.schemas import LIBRARY_PAGES, PLAY_PAGES, TOP_PAGES
+from playledger.sources.table import Table
 
 _RUN = r"(\d{8}T\d{6})"
-_OWNER = r"\A[^/]+/(?:([^/]+)/)?"
-# Group 1 is the account and group 2 the run. Then comes the page number, or the kind and range.
-_KEY_PATTERNS = {
-    PLAY_PAGES: rf"{_OWNER}(?:backfill|incremental/{_RUN})/page_(\d{{1,9}})\.json\z",
-    TOP_PAGES: rf"{_OWNER}{_RUN}/top_(artist|track)s_(\w+)\.json\z",
-    LIBRARY_PAGES: rf"{_OWNER}{_RUN}/saved_tracks_(\d{{1,9}})\.json\z",
-}
 
 
-def _key_part(group: int) -> Column:
-    """A group of the pattern that the key matches; null if it matches none."""
-    key = F.col("object_key")
-    patterns = _KEY_PATTERNS.values()
-    return F.coalesce(*(F.when(key.rlike(p), F.regexp_extract(key, p, group)) for p in patterns))
+@dataclass(frozen=True)
+class Layout:
+    """The patterns that the free parts of a path must match."""
 
+    history: str = "[^/]+"
+    platform: str = "[^/]+"
+    account: str = "[^/]+"
+    time_range: str = r"\w+"
 
-def _table_name() -> Column:
-    key = F.col("object_key")
-    return F.coalesce(*(F.when(key.rlike(p), table.name) for table, p in _KEY_PATTERNS.items()))
+    @property
+    def patterns(self) -> dict[Table, str]:
+        """Group 1 is the account and 2 the run. Then come the page, or the kind and range."""
+        history, platform = (
+            rf"\A{source}/(?:({self.account})/)?" for source in (self.history, self.platform)
+        )
+        return {
+            PLAY_PAGES: rf"{history}(?:backfill|incremental/{_RUN})/page_(\d{{1,9}})\.json\z",
+            TOP_PAGES: rf"{platform}{_RUN}/top_(artist|track)s_({self.time_range})\.json\z",
+            LIBRARY_PAGES: rf"{platform}{_RUN}/saved_tracks_(\d{{1,9}})\.json\z",
+        }
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Every ``.json`` file under the folder ``prefix`` of ``root``, with what its key tells.
+STRICT_LAYOUT = Layout("plays", "platform", "[A-Za-z0-9_-]+", "|".join(TIME_RANGES))
 
-    ``object_key`` is the path from ``root``, ``body`` the content byte for byte, and ``stored_at``
-    the file's time. ``page_table`` names the raw table that the object belongs in, and is null if
-    the key does not follow the layout. A backfill's key has no ``run_at``.
+
+def _read_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """The key, body and time of each ``.json`` file.
+
+    Spark's scan passes over folders whose name starts with '_', as an account's may, and over empty
+    files, which failed fetches leave. The first are named to it, the second taken from its listing.
     """
-    base = Folder(spark, root).uri.rstrip("/")
+    bucket = Folder(spark, root)
+    base = bucket.uri.rstrip("/")
+    start = f"{base}/{prefix}".rstrip("/")
+    hidden = [found for found in bucket.glob("*/_*") if found.startswith(f"{start}/")]
     files = spark.read.load(
-        f"{base}/{prefix}", format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json"
+        [start, *hidden], format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json"
     )
-    top_list = _KEY_PATTERNS[TOP_PAGES]
-    return files.select(
+    filled = files.select(
         F.substr("path", F.lit(len(base) + 2)).alias("object_key"),
         F.col("content").cast("string").alias("body"),
         utc_time("unix_seconds(modificationTime)").alias("stored_at"),
-    ).withColumns(
+    )
+    paths = (unquote(urlsplit(uri).path) for uri in files.inputFiles() if uri.endswith(".json"))
+    keys = pa.array((path[len(urlsplit(base).path) + 1 :] for path in paths), pa.string())
+    listed = spark.createDataFrame(pa.table({"object_key": keys}))
+    empty = listed.join(filled.select("object_key"), "object_key", "left_anti")
+    return filled.union(empty.select("object_key", F.lit(""), time_literal(utc_now())))
+
+
+def read_objects(
+    spark: SparkSession, root: str, prefix: str = "", layout: Layout = Layout()
+) -> DataFrame:
+    """Every ``.json`` file under the folder ``prefix`` of ``root``, with what its key tells.
+
+    ``object_key`` is the path from ``root``, ``body`` the content byte for byte, and ``stored_at``
+    the file's time, or now for an empty file. ``page_table`` names the raw table that the object
+    belongs in, and is null if the key does not follow the layout or its run is no real time. A
+    backfill's key has no ``run_at``.
+    """
+    key, patterns = F.col("object_key"), layout.patterns
+
+    def part(group: int) -> Column:
+        found = (F.when(key.rlike(p), F.regexp_extract(key, p, group)) for p in patterns.values())
+        return F.coalesce(*found)
+
+    iso_time = F.regexp_replace(part(2), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    run_at, is_backfill = iso_time.try_cast("timestamp_ntz"), part(2) == ""
+    table = F.coalesce(*(F.when(key.rlike(p), table.name) for table, p in patterns.items()))
+    return _read_files(spark, root, prefix).withColumns(
         {
-            "page_table": _table_name(),
-            "account": _key_part(1),
-            "run_at": F.to_timestamp_ntz(
-                F.nullif(_key_part(2), F.lit("")), F.lit("yyyyMMdd'T'HHmmss")
-            ),
-            "run_kind": F.when(_key_part(2) == "", "backfill").otherwise("incremental"),
-            "page_no": _key_part(3).try_cast("int"),
-            "item_kind": F.regexp_extract("object_key", top_list, 3),
-            "time_range": F.regexp_extract("object_key", top_list, 4),
+            "page_table": F.when(is_backfill | run_at.isNotNull(), table),
+            "account": part(1),
+            "run_at": run_at,
+            "run_kind": F.when(is_backfill, "backfill").otherwise("incremental"),
+            "page_no": part(3).try_cast("int"),
+            "item_kind": F.regexp_extract(key, patterns[TOP_PAGES], 3),
+            "time_range": F.regexp_extract(key, patterns[TOP_PAGES], 4),
         }
     )

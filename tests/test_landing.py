@@ -16,6 +16,12 @@ from tests.support.results import published, rows
 
 FETCHED_AT = datetime(2026, 6, 29, 8)
 
+STRAYS = [
+    "plays/stranger/backfill/page_0001.json",
+    "plays/other.json",
+    "plays/incremental/20260230T030000/page_0001.json",
+]
+
 
 def put(bucket: Path, key: str, body: str = "{}", at: datetime = FETCHED_AT) -> None:
     path = bucket / key
@@ -81,10 +87,23 @@ def test_one_run_of_a_copied_bucket_without_accounts(spark, tmp_path, blank):
     assert landed == [(key, 1, date(2026, 6, 21))]
 
 
-@pytest.mark.parametrize("key", ["plays/stranger/backfill/page_0001.json", "plays/other.json"])
+@pytest.mark.parametrize("key", STRAYS)
 def test_a_file_that_cannot_be_placed_fails_the_run(spark, tmp_path, blank, key):
     put(tmp_path, key)
     put(tmp_path, "plays/incremental/20260628T030000/page_0001.json")
     report = run_object_landing(spark, str(tmp_path), blank())
     assert report.failures == {"unplaced_objects": 1}
+    assert rows(report.details["unplaced_objects"]) == [(key,)]
     assert rows(report.rows, "source", "listener_id", "objects") == [("plays", 1, 1)]
+
+
+def test_empty_files_and_accounts_with_an_underscore_are_landed_once(spark, tmp_path, blank):
+    bucket, raw = tmp_path / "a bucket", blank()
+    put(bucket, "plays/_ana/backfill/page_1.json", "é")
+    put(bucket, "plays/_ana/backfill/page_2.json", "")
+    put(bucket, "other/_ana/backfill/page_3.json")
+    write_file(tmp_path / "accounts.parquet", ACCOUNTS, [("_ana", 7)])
+    for _ in range(2):
+        report = run_object_landing(spark, str(bucket), raw, accounts=str(tmp_path), strict=True)
+    assert report.failures == {"unplaced_objects": 1}
+    assert published(spark, raw, PLAY_PAGES, "page_no", "body") == [(1, "é"), (2, "")]
