@@ -80,7 +80,7 @@ def _open_signatures(postings: DataFrame, order: tuple[str, ...], percent: int)
     """The signatures that may still link two groups, with a bound on such pairs, and a pivot.
 
     The smaller set of a linked pair reaches far enough to match a set of its own size, so only
-    such leading postings can begin a pair.
+    such leading postings can begin a pair. ``roster`` is a hash of their nodes.
     """
     leads = _similar("reach", "size", "size", percent)
     ranked = F.struct(F.struct(*order).alias("rank"), F.struct(*_ENTRY).alias("entry"))
@@ -89,12 +89,14 @@ def _open_signatures(postings: DataFrame, order: tuple[str, ...], percent: int)
         .agg(
             F.count("*").cast("double").alias("members"),
             F.count_if(leads).alias("leaders"),
+            F.bit_xor(F.when(leads, F.xxhash64("node"))).alias("roster"),
             F.min(F.when(leads, F.col("size"))).alias("smallest"),
             F.min(F.when(leads, ranked)).alias("pivot"),
         )
         .groupBy("signature")
         .agg(
             F.expr("sum(leaders) * sum(members) - sum(leaders * members) AS pairs"),
+            F.bit_xor("roster").alias("roster"),
             F.min("smallest").alias("smallest"),
             F.min("pivot")["entry"].alias("one"),
         )
@@ -102,14 +104,30 @@ def _open_signatures(postings: DataFrame, order: tuple[str, ...], percent: int)
     )
 
 
+def _pooled(postings: DataFrame) -> DataFrame:
+    """Make one signature of all that have the same leaders, as those of one passage do.
+
+    They give the same pairs together as apart, but each pair once.
+    """
+    pools = postings.groupBy(F.col("roster").alias("signature"), "size", "node", "component")
+    return pools.agg(F.max("reach").alias("reach"))
+
+
 def _pairs_across_groups(postings: DataFrame, percent: int) -> DataFrame:
     """Pair each leading posting with the larger ones of its signature in every other group."""
-    groups = postings.select("signature", "component").distinct()
+    groups = postings.groupBy("signature", "component").agg(
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.max("reach").alias("furthest"),
+    )
     leaders = postings.where(_similar("reach", "size", "size", percent))
-    visits = lookup(leaders.select("signature", F.struct(*_ENTRY).alias("one")), groups, "signature")
-    return lookup(
-        visits.where("component != one.component"), postings, ["signature", "component"]
-    ).where("size > one.size OR (size = one.size AND node > one.node)")
+    visits = (
+        lookup(leaders.select("signature", F.struct(*_ENTRY).alias("one")), groups, "signature")
+        .where("component != one.component AND largest >= one.size")
+        .where(_similar("least(furthest, one.reach)", "smallest", "one.size", percent))
+    )
+    pairs = lookup(visits, postings, ["signature", "component"])
+    return pairs.where("size > one.size OR (size = one.size AND node > one.node)")
 
 
 def _merges(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -117,13 +135,13 @@ def _merges(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     candidates = (
         pairs.where("component != one.component")
         .where(_similar("least(reach, one.reach)", "size", "one.size", percent))
-        .selectExpr("node", "component", "one.node AS partner", "one.component AS partner_component")
+        .selectExpr("node", "component", "one.node AS partner", "one.component AS other_component")
         .distinct()
     )
     both = lookup(lookup(candidates, sets, "node"), sets.toDF("partner", "others"), "partner")
     overlap = "size(array_intersect(shingles, others))"
     links = both.where(_similar(overlap, "size(shingles)", "size(others)", percent))
-    return component_roots(links.select("component", "partner_component")).toDF("component", "root")
+    return component_roots(links.select("component", "other_component")).toDF("component", "root")
 
 
 def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -152,9 +170,8 @@ def _connect(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
         history.append(pairs)
         merges = materialize(_merges(live, sets, percent))
         groups = _relabel(groups, merges)
-        postings = live.where("node != one.node").select("signature", *_ENTRY)
-        postings = materialize(_relabel(postings, merges))
-    rest = _pairs_across_groups(materialize(live.select("signature", *_ENTRY)), percent)
+        postings = materialize(_relabel(_pooled(live.where("node != one.node")), merges))
+    rest = _pairs_across_groups(materialize(_pooled(live)), percent)
     return _relabel(groups, _merges(rest, sets, percent))
 
 
