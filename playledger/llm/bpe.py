@@ -135,11 +135,12 @@ class BytePairCodec(LibraryEncoder):
     def packed_ids(self, text: str) -> bytes:
         """The ids of one text as 32-bit integers."""
         packed = []
+        merged = self._merge_piece if self.by_word else self._pieces.__getitem__
         for part in filter(None, self.added_pattern.split(text)):
             if part in self.added:
                 packed.append(array("i", [self.added[part]]).tobytes())
             else:
-                packed.extend(map(self._pieces.__getitem__, self._cut(part)))
+                packed.extend(map(merged, self._cut(part)))
         return b"".join(packed)
 
     def ids(self, texts: pa.Array) -> pa.ListArray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task's working memory is a small multiple of this, or of one text if that is longer.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class _Parcel:

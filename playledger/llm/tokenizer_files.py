@@ -2,12 +2,14 @@
 
 import json
 import os
+import string
 from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playledger.llm.ragged import Ragged
@@ -21,6 +23,12 @@ _KEEP_WORDS = {
     "behavior": "Removed",
     "invert": True,
 }
+# Normalisers that move no boundary between words, or between a letter and a sign.
+_WORDWISE = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -32,22 +40,35 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def _drops_white_space(settings: dict) -> bool:
-    splitting = settings["pre_tokenizer"] or {}
-    first_step = splitting.get("pretokenizers", [splitting])[0]
-    added = [token["content"] for token in settings["added_tokens"]]
-    return first_step == _KEEP_WORDS and all(token.split() == [token] for token in added)
+    splitting, normalizer = settings["pre_tokenizer"] or {}, settings["normalizer"]
+    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    return (
+        splitting.get("pretokenizers", [splitting])[0] == _KEEP_WORDS
+        and all(step in _WORDWISE for step in normalizers)
+        and all(len(f"<{token['content']}>".split()) == 1 for token in settings["added_tokens"])
+    )
+
+
+def _letter_then_sign(settings: dict) -> str:
+    """The pattern of a Latin letter before a sign that is part of no added token."""
+    reserved = "".join(token["content"] for token in settings["added_tokens"])
+    signs = "".join(f"\\{sign}" for sign in string.punctuation if sign not in reserved)
+    return f"([A-Za-zà-öø-ÿ])([{signs or ' '}])"
 
 
 class LibraryEncoder:
     """Encodes with the ``tokenizers`` library: no special tokens added, no truncation or padding.
 
     Where the tokenizer drops white space, a text's ids are those of its words in turn, so each
-    distinct word is encoded once. Other tokenizers are given whole texts.
+    distinct word is encoded once. Such a tokenizer also cuts between a letter and a sign, so "word"
+    and "word," need not be two words to remember. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str):
+        settings = json.loads(definition)
         self.definition = definition
-        self.by_word = _drops_white_space(json.loads(definition))
+        self.by_word = _drops_white_space(settings)
+        self.letter_then_sign = _letter_then_sign(settings)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -68,5 +89,6 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if self.by_word:
-            return map_words(texts, self._words, np.int32)
+            parted = pc.replace_substring_regex(texts, self.letter_then_sign, r"\1 \2")
+            return map_words(parted, self._words, np.int32)
         return Ragged.of_buffers([self.packed_ids(text) for text in texts.to_pylist()], np.int32)

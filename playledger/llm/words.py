@@ -19,7 +19,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 class Memo(dict):
     """Remembers a function of short strings. It starts anew when full, which bounds its memory."""
 
-    CAPACITY = 600_000
+    CAPACITY = 1_000_000
     LONGEST_KEY = 48
 
     def __init__(self, compute: Callable[[str], bytes]):
