@@ -29,9 +29,9 @@ def restrict(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFra
 class Copies:
     """Rows grouped by their content.
 
-    ``members`` has one row per ``id``, with its ``digest``, its ``size``, and as ``node`` the lowest
-    id of the same content. ``originals`` are the rows of those lowest ids; a row that was given
-    twice under such an id is still there twice.
+    ``members`` has one row per ``id``, with its ``digest``, its ``size``, and as ``node`` the
+    lowest id of the same content. ``originals`` are the rows of those lowest ids; a row that was
+    given twice under such an id is still there twice.
     """
 
     members: DataFrame

@@ -27,7 +27,7 @@ from playledger.llm.columns import document_key
 from playledger.llm.copies import restrict
 from playledger.llm.ragged import Ragged, equal_places
 from playledger.llm.simhash import HammingIndex, fingerprints
-from playledger.llm.tasks import over_texts, whole_text
+from playledger.llm.tasks import over_texts
 from playledger.llm.words import Memo, hash_words, map_words, shingles, to_buckets
 from playledger.operators.joins import lookup
 from playledger.sources.scratch import materialize
@@ -149,7 +149,8 @@ class ItemIndex:
         width = min(size, len(hashes))
         running = np.cumulative_sum([known, weights], axis=1, include_initial=True)
         at_most_shared, total = running[:, width:] - running[:, :-width]
-        hopeful = np.flatnonzero(2 * at_most_shared / (total + lightest) >= self.settings.similarity)
+        at_best = 2 * at_most_shared / (total + lightest)
+        hopeful = np.flatnonzero(at_best >= self.settings.similarity)
         for first in range(0, len(hopeful), _WINDOWS_AT_ONCE):
             starts = hopeful[first : first + _WINDOWS_AT_ONCE]
             prints = fingerprints(hashes, weights, starts, width)
@@ -160,8 +161,8 @@ class ItemIndex:
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     """Each item with its shingles in order, and their weights by frequency among distinct texts."""
-    shingler = _Shingler(width)
-    hashes = over_texts(benchmark.sparkSession, lambda some: shingler(some).to_arrow(), "array<long>")
+    spark, shingler = benchmark.sparkSession, _Shingler(width)
+    hashes = over_texts(spark, lambda some: shingler(some).to_arrow(), "array<long>")
     places = materialize(
         benchmark.select(F.col("item_id").cast("long"), "text")
         .distinct()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.copies import collapse_copies
@@ -62,7 +62,9 @@ def _points(vectors: pa.Array, width: int) -> np.ndarray:
     return _unit_rows(vectors, width).astype(np.float32)
 
 
-def _fit_index(points: DataFrame, cosine: float, settings: IndexSettings) -> tuple[VectorIndex, int]:
+def _fit_index(
+    points: DataFrame, cosine: float, settings: IndexSettings
+) -> tuple[VectorIndex, int]:
     """The index and its width, which is the number of dimensions in the largest group."""
     groups = points.groupBy("label", "dimensions").count()
     total, largest = groups.agg(F.sum("count"), F.max(F.struct("count", "dimensions"))).first()
@@ -105,10 +107,13 @@ def _tiles(encoded: DataFrame, settings: IndexSettings) -> DataFrame:
         )
         .where("member_parts > 1 OR query_parts > 1")
     )
-    visits = encoded.selectExpr("*", "posexplode(array_prepend(probes, probes[0])) AS (place, list)")
-    visits = visits.withColumn("is_member", F.expr("place = 0")).drop("place", "probes")
+    visits = (
+        encoded.selectExpr("*", "posexplode(array_prepend(probes, probes[0])) AS (place, list)")
+        .withColumn("is_member", F.expr("place = 0"))
+        .drop("place", "probes")
+    )
 
-    def parts(count: str, takes_one: str):
+    def parts(count: str, takes_one: str) -> Column:
         count = f"greatest({count}, 1)"
         own = f"array(pmod(xxhash64(node), {count}))"
         return F.expr(f"explode(if({takes_one}, {own}, sequence(0L, {count} - 1)))")
@@ -139,18 +144,19 @@ def _search_tile(tile: pa.Table, index: VectorIndex, width: int, cosine: float)
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
     is_member, vectors = tile["is_member"].to_numpy(), tile["embedding"].combine_chunks()
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    codes = tile["codes"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(tile), -1)
+    codes = tile["codes"].combine_chunks().flatten().to_numpy().view(np.uint8)
     near = index.may_be_near(
         _points(vectors, width)[queries],
         tile["list"][0].as_py(),
-        codes[members],
+        codes.reshape(len(tile), -1)[members],
         tile["error"].to_numpy()[members],
     )
     near &= nodes[queries, None] < nodes[members]
     asking, asked = near.any(axis=1), near.any(axis=0)
     queries, members = queries[asking], members[asked]
     exact = _unit_rows(vectors, tile["dimensions"][0].as_py())
-    rows, columns = np.nonzero(near[asking][:, asked] & (exact[queries] @ exact[members].T >= cosine))
+    cosines = exact[queries] @ exact[members].T
+    rows, columns = np.nonzero(near[asking][:, asked] & (cosines >= cosine))
     one, other = queries[rows], members[columns]
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, one, weights[other])
@@ -179,9 +185,8 @@ def near_duplicate_vectors(
     )
     copies = collapse_copies(rows, ["label", "embedding"], F.array_size("embedding"))
     weights = copies.members.where("size > 0").groupBy("node").agg(F.count("*").alias("weight"))
-    points = (
-        copies.originals.where("embedding IS NOT NULL")
-        .selectExpr("id AS node", "label", "size(embedding) AS dimensions", "embedding")
+    points = copies.originals.where("embedding IS NOT NULL").selectExpr(
+        "id AS node", "label", "size(embedding) AS dimensions", "embedding"
     )
     index, width = _fit_index(points, cosine, settings)
     shared = share(vectors.sparkSession, index)

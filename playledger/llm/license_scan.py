@@ -49,7 +49,10 @@ TEMPLATES = (
     ("gpl-3", "under the GNU General Public License, version 3"),
     ("lgpl", "the GNU Lesser General Public License"),
     ("agpl", "the GNU Affero General Public License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "Creative Commons Attribution 4.0 International"),
     ("cc-by-sa", "Licensed under CC BY-SA"),

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, a similarity of 0.75 or more."""
+    """Each document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
     return similar_groups(read_table(spark, location, "documents"))
 
 
@@ -120,7 +120,7 @@ def token_record_digests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
     kinds = [rule.kind for rule in RULES]
 
     def of_kinds(*wanted: str) -> Column:

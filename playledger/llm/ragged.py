@@ -41,7 +41,7 @@ class Ragged:
 
     @classmethod
     def of_groups(cls, values: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> Self:
-        """One row for each of the ascending ``rows``, which include all the ascending ``groups``."""
+        """One row for each of ``rows``, which include all ``groups``. Both must ascend."""
         return cls(values, np.append(np.searchsorted(groups, rows), len(values)))
 
     @classmethod

@@ -103,7 +103,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """A rule's matches in ``text``, each with the characters from the end of the last to its own."""
+    """A rule's matches in ``text``, each with the distance from the last one's end to its own."""
 
     def describe(match: Column, gap: Column) -> Column:
         return F.struct(

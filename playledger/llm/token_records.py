@@ -128,7 +128,7 @@ def write_records(documents: DataFrame, definition: str, location: str, end_id:
 def read_index(spark: SparkSession, location: str) -> DataFrame:
     """One row per record: doc_id, its file, offset and n_bytes, n_tokens, and ``start``.
 
-    ``start`` is the number of ids in all earlier records. Only one total per shard is sorted for it.
+    ``start`` is the number of ids in all earlier records. It comes from one total per shard.
     """
     index = spark.read.schema(_INDEX).parquet(f"{location}/index")
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("total"))

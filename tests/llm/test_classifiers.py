@@ -52,17 +52,19 @@ def test_unseen_documents_are_told_apart_and_odd_rows_get_a_score(spark, train,
 @CLASSIFIERS
 def test_the_end_of_a_very_long_text_counts(spark, train, score, write):
     documents = corpus(spark, ((number, write(number)) for number in range(100)))
-    model = train(documents, labels(spark, [(number, number % 2) for number in range(100)]), "label")
+    known = labels(spark, [(number, number % 2) for number in range(100)])
     start = text(0, 200_000)
     endings = [" ".join(map(write, range(label, 3000, 2))) for label in (0, 1)]
-    scores = by_id(score(corpus(spark, enumerate(f"{start} {end}" for end in endings)), model), "score")
+    long = corpus(spark, enumerate(f"{start} {end}" for end in endings))
+    scores = by_id(score(long, train(documents, known, "label")), "score")
     assert scores[0] < scores[1]
 
 
 @CLASSIFIERS
 def test_without_labels_every_score_is_a_half(spark, train, score, write):
     model = train(corpus(spark, []), labels(spark, []), "label")
-    assert by_id(score(corpus(spark, [(1, write(1)), (2, None)]), model), "score") == {1: 0.5, 2: 0.5}
+    scored = score(corpus(spark, [(1, write(1)), (2, None)]), model)
+    assert by_id(scored, "score") == {1: 0.5, 2: 0.5}
     assert score(corpus(spark, []), model).collect() == []
 
 

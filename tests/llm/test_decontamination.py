@@ -69,7 +69,8 @@ def test_matches_agree_with_trying_every_window(spark):
 def test_case_punctuation_and_length_hide_nothing_and_shared_instructions_are_no_match(spark):
     instruction, chinese = text(1, 60), "今天的天气非常好我们一起去公园散步吧"
     items = [(number, f"{instruction} {text(10 + number, 8)}") for number in range(20)]
-    items += [(30, text(2, 20)), (30, text(2, 20)), (31, chinese), (32, "One!"), (33, None), (34, "")]
+    items += [(30, text(2, 20)), (30, text(2, 20)), (31, chinese)]
+    items += [(32, "One!"), (33, None), (34, "")]
     texts = [
         f"{instruction} {text(99, 8)}",
         f"{text(3, 200_000)} {',\n'.join(prose(2, 20)).upper()}! {text(2, 20)}",

@@ -74,7 +74,8 @@ def test_groups_equal_those_of_all_pairs_when_nothing_is_broadcast(strained_spar
         *("two\nwords", "TWÖ WORDS", "twö words", long, f"{long} end"),
     ]
     random.Random(0).shuffle(texts)
-    found = similar_groups(corpus(strained_spark, enumerate(texts)), scheme=PrefixScheme(75, (4, 40)))
+    documents = corpus(strained_spark, enumerate(texts))
+    found = similar_groups(documents, scheme=PrefixScheme(75, (4, 40)))
     assert rows(found) == all_pairs_groups(texts)
 
 

@@ -27,7 +27,8 @@ def test_the_filters_lose_no_block(spark, percent):
         if (wanted := set(pairwise(template.split())))
         and 100 * len(held := wanted & set(pairwise(one.split()))) >= percent * len(wanted)
     ]
-    found = match_templates(corpus(spark, enumerate(map("\n\n".join, documents))), templates, percent)
+    joined = corpus(spark, enumerate(map("\n\n".join, documents)))
+    found = match_templates(joined, templates, percent)
     assert rows(found, "doc_id", "block", "template", "containment") == expected
     assert any(row[-1] == percent / 100 for row in expected)
 
@@ -56,7 +57,7 @@ def test_phrases_and_templates_label_documents(spark):
 
 
 def test_odd_and_repeated_rows_each_get_a_row(spark):
-    marked = [(None, "All rights reserved"), (-1, "All rights reserved"), (-1, "All rights reserved")]
+    marked = [(doc_id, "All rights reserved") for doc_id in (None, -1, -1)]
     found = rows(scan_licenses(corpus(spark, [*marked, *enumerate(ODD_TEXTS)])), "doc_id", "labels")
     assert [labels for _, labels in found] == [["all-rights-reserved"]] * 3 + [[]] * len(ODD_TEXTS)
 

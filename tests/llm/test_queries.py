@@ -63,14 +63,15 @@ def test_token_digests_are_those_of_the_library(spark, small_sample):
 def test_just_the_documents_with_a_benchmark_item_are_flagged(spark, medium_sample):
     items = [one.casefold() for one in column_by_id(medium_sample, "benchmark", "text").values()]
     texts = column_by_id(medium_sample, "documents", "text")
-    expected = {doc_id: any(item in one.casefold() for item in items) for doc_id, one in texts.items()}
+    expected = {key: any(item in one.casefold() for item in items) for key, one in texts.items()}
     assert by_id(queries.benchmark_contamination(spark, medium_sample), "contaminated") == expected
     assert any(expected.values())
 
 
 def test_scan_queries_summarise_their_findings(spark, tmp_path):
     # The token is made up for the test.
-    texts = ["é token='9f3a7c1e0b5d28469f3a'. CC BY-NC, under the MIT license. CC0 1.0 Universal", None]
+    notices = "CC BY-NC, under the MIT license. CC0 1.0 Universal"
+    texts = [f"é token='9f3a7c1e0b5d28469f3a'. {notices}", None]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
     base = "assign:9:29,hex:9:29"
     assert rows(queries.secret_spans(spark, str(tmp_path))) == [
@@ -95,7 +96,8 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
     # The junk is made up for the test.
     junk = {number: text(number, 60).upper().replace(" ", "!!! ") for number in range(100, 130)}
     footed = {number: f"{text(number, 60)}\n{text(600, 9)}" for number in range(200, 206)}
-    doomed = {300: text(600, 9), 301: good[1], 302: f"{good[2]} mine", 303: f"{text(7000, 40)} {item}"}
+    doomed = {300: text(600, 9), 301: good[1], 302: f"{good[2]} mine"}
+    doomed[303] = f"{text(7000, 40)} {item}"
     docs = with_metadata(spark, (good | junk | footed | doomed).items())
     labelled = [*good, *junk]
     labels = pa.table({"doc_id": labelled, "quality": [int(one in good) for one in labelled]})

@@ -9,15 +9,17 @@ from playledger.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secre
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support.results import rows
 
+NAMES = "password|passwd|secret|token|api_?key"
 FORMS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     ("access", "(AKIA[A-Z0-9]+)", 18),
     ("hex", "([0-9a-f]+)", 16),
 ]
 # All credentials in this file are made up for the tests.
 PIECES = [
     *(" ", "\n", "🎧", "é", "=", ": ", "'", '"', "-", "Token", "PASSWORD", "api_key", "toKen"),
-    *("secret", "AKIA", "Q7XK2M4ZP9", "9f3a7c1e", "0b5d2846", "Zq8/x+Lw3Vn", "abcdefghij", "Rk5Tp0"),
+    *("secret", "AKIA", "Q7XK2M4ZP9", "9f3a7c1e", "0b5d2846"),
+    *("Zq8/x+Lw3Vn", "abcdefghij", "Rk5Tp0"),
 ]
 
 

@@ -28,9 +28,10 @@ def test_words_end_at_ascii_white_space_only(texts):
 @given(TEXTS)
 def test_shingle_sets_overlap_as_sets_of_words_do(texts):
     words = [text.encode().lower().split() for text in texts]
-    plain = [{tuple(row[at : at + 3]) for at in range(max(len(row) - 2, 1)) if row} for row in words]
+    plain = [{tuple(row[i : i + 3]) for i in range(max(len(row) - 2, 1)) if row} for row in words]
     hashed = list(map(set, shingle_sets(pa.array(texts), 3)))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_subwords_stay_within_their_word_and_know_its_ends():
