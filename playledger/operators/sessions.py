@@ -4,20 +4,24 @@ Instants are first reduced to one span per *slot* of ``gap`` seconds, since a sl
 longer pause. Only spans are sorted per group, and their number is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_slot(plays: DataFrame, gap: int) -> DataFrame:
-    """Add the ``slot`` of ``played_uts``."""
-    return plays.withColumn("slot", F.expr(f"floor(played_uts / {gap})"))
+def joined_span() -> list[Column]:
+    """Aggregates that make one span of several."""
+    return [
+        F.min("start_uts").alias("start_uts"),
+        F.max("end_uts").alias("end_uts"),
+        F.sum("plays").alias("plays"),
+    ]
 
 
-def slot_spans(plays: DataFrame, group: str, gap: int) -> DataFrame:
-    """One span per group and slot: ``start_uts``, ``end_uts`` and the number of ``plays``."""
+def slot_spans(plays: DataFrame, group: str, gap: int, *finer: str) -> DataFrame:
+    """One span per group, slot and ``finer`` columns: ``start_uts``, ``end_uts``, ``plays``."""
     return (
-        with_slot(plays, gap)
-        .groupBy(group, "slot")
+        plays.withColumn("slot", F.expr(f"floor(played_uts / {gap})"))
+        .groupBy(group, "slot", *finer)
         .agg(
             F.min("played_uts").alias("start_uts"),
             F.max("played_uts").alias("end_uts"),
@@ -46,10 +50,6 @@ def merge_spans(spans: DataFrame, group: str, gap: int) -> DataFrame:
     return (
         number_sessions(spans, group, gap)
         .groupBy(group, "session_no")
-        .agg(
-            F.min("start_uts").alias("start_uts"),
-            F.max("end_uts").alias("end_uts"),
-            F.sum("plays").alias("plays"),
-        )
+        .agg(*joined_span())
         .drop("session_no")
     )

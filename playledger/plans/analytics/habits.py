@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import report_time, to_uts, utc_date
 from playledger.operators.joins import lookup
-from playledger.operators.sessions import number_sessions, slot_spans, with_slot
+from playledger.operators.sessions import joined_span, number_sessions, slot_spans
 from playledger.plans.star import count_plays, with_stored_hour
 from playledger.sources.schemas import FACT_PLAY
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 # A longer pause, in seconds, ends a listening session.
@@ -95,18 +96,14 @@ def calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
 def listening_sessions(spark: SparkSession, location: str, gap: int = SESSION_GAP) -> DataFrame:
     """Each listener's history cut into numbered sessions, with their plays and distinct tracks."""
     plays = Tables(spark, location).read(FACT_PLAY)
-    session = ["listener_id", "session_no"]
-    spans = slot_spans(plays, "listener_id", gap)
+    session, slot = ["listener_id", "session_no"], ["listener_id", "slot"]
+    of_tracks = materialize(slot_spans(plays, "listener_id", gap, "track_id"))
+    spans = of_tracks.groupBy(*slot).agg(*joined_span())
     slots = number_sessions(spans, "listener_id", gap).select(*session, "slot")
     return (
-        lookup(with_slot(plays, gap), slots, ["listener_id", "slot"])
+        lookup(of_tracks, slots, slot)
         .groupBy(*session)
-        .agg(
-            F.min("played_uts").alias("start_uts"),
-            F.max("played_uts").alias("end_uts"),
-            F.count("*").alias("plays"),
-            F.count_distinct("track_id").alias("tracks"),
-        )
+        .agg(*joined_span(), F.count_distinct("track_id").alias("tracks"))
     )
 
 

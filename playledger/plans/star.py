@@ -4,13 +4,14 @@ References are not enforced, so an id may be null or name no row. An id is *stor
 dimension has a row for it.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
-from playledger.functions.utc import to_uts, years_from
+from playledger.functions.utc import DAY, to_uts, utc_date, years_from
 from playledger.operators.joins import fact_lookup, lookup
 from playledger.sources.schemas import (
     DIM_ARTIST,
@@ -120,16 +121,28 @@ def played_tracks(tables: Tables, listeners: DataFrame) -> DataFrame:
     return lookup(materialize(counts), stored_tracks(tables), "track_id")
 
 
+def _stretches(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Join ordered spans of seconds that are less than a week apart, which bounds their number."""
+    joined = []
+    for first, last in spans:
+        if joined and first - joined[-1][1] < 7 * DAY:
+            joined[-1][1] = last
+        else:
+            joined.append([first, last])
+    return joined
+
+
 def read_around(tables: Tables, table: Table, batch: DataFrame, margin: int = 0) -> DataFrame:
     """The part of a table of plays that lies near the plays of ``batch``.
 
-    Only the batch's periods are listed. In each, its span, widened by ``margin`` seconds, reaches
+    Only the batch's periods are listed. Its stretches of days, widened by ``margin`` seconds, reach
     the Parquet scan as a filter, so a day's plays are compared with that day's only, even if the
-    batch also holds one from years ago.
+    batch also holds one from months ago.
     """
     if not tables.parts(table):
         return tables.read(table)
-    spans = batch.groupBy(table.period()).agg(F.min("played_uts"), F.max("played_uts")).collect()
-    near = (f"played_uts BETWEEN {first - margin} AND {last + margin}" for _, first, last in spans)
-    periods = [period for period, _, _ in spans]
-    return tables.read(table, periods).where(" OR ".join(near) or "false")
+    span = F.min("played_uts").alias("first"), F.max("played_uts").alias("last")
+    days = batch.groupBy(table.period().alias("period"), utc_date()).agg(*span).collect()
+    stretches = _stretches(sorted((day.first, day.last) for day in days))
+    near = (f"played_uts BETWEEN {first - margin} AND {last + margin}" for first, last in stretches)
+    return tables.read(table, {day.period for day in days}).where(" OR ".join(near) or "false")
