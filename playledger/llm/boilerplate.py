@@ -67,7 +67,8 @@ def drop_boilerplate(
     ``min_pages`` pages.
 
     Every row is a page of its host, even if it is repeated or has no text. A null text stays null
-    and has no lines, and a page with a null host stays as it is.
+    and has no lines, and a page with a null host stays as it is. Texts of any length are cleaned
+    whole, and no rows give no rows.
 
     A site has fewer than ``1 / ratio`` times its mean lines per page as boilerplate, so its list
     does not grow with its pages. Texts stay in place if all lists together are small enough to

@@ -171,7 +171,8 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``, the token ids of each whole ``text``, replacing any column of that name.
 
     A null or empty text gives no ids. Special tokens that stand in the text keep their ids, and
-    none is added. Every row is encoded by itself, repeated or not; other columns pass through.
+    none is added. Every row is encoded by itself, repeated or not, however long; other columns pass
+    through, and no rows give no rows. Of equally ranked pairs, the leftmost merges first.
     """
     kernel = BytePairCodec(definition).ids
     return documents.withColumn("ids", over_texts(documents.sparkSession, kernel, "array<int>"))

@@ -51,13 +51,15 @@ class MatchSettings:
     """When a window matches an item, and how large a broadcast index may be.
 
     A window at the least ``similarity`` differs from its item in about 15 of 64 bits, and lies
-    within ``radius`` nine times out of ten. A verbatim one differs in none.
+    within ``radius`` nine times out of ten. A verbatim one differs in none. With ``every_window``,
+    even those that cannot pass are fingerprinted, which gives the same matches far more slowly.
     """
 
     shingle_words: int = 5
     similarity: float = 0.75
     radius: int = 19
     index_bytes: int = 64 * 2**20
+    every_window: bool = False
 
 
 class _Shingler:
@@ -119,7 +121,8 @@ class ItemIndex:
         marked = hashes.where(self.marks[_mark(hashes.values)])
         places, _ = equal_places(self.known, marked.values)
         found = [[] for _ in range(len(texts))]
-        for row in np.unique(marked.owners[places]):
+        rows = hashes.owners if self.settings.every_window else marked.owners[places]
+        for row in np.unique(rows):
             found[row] = self._matches_in(hashes[row])
         return pa.array(found, pa.list_(_MATCH))
 
@@ -129,7 +132,8 @@ class ItemIndex:
         known[places] = self.known_weights[entries]
         weights = np.where(known > 0, known, FULL_WEIGHT)
         best = {}
-        for size in np.unique(self.known_sizes[entries]).tolist():
+        sizes = self.known_sizes if self.settings.every_window else self.known_sizes[entries]
+        for size in np.unique(sizes).tolist():
             for item, start, distance in self._candidates(hashes, weights, known, size):
                 to_beat = best[item][-1] if item in best else 0.0
                 if to_beat == 1.0:
@@ -150,7 +154,7 @@ class ItemIndex:
         running = np.cumulative_sum([known, weights], axis=1, include_initial=True)
         at_most_shared, total = running[:, width:] - running[:, :-width]
         at_best = 2 * at_most_shared / (total + lightest)
-        hopeful = np.flatnonzero(at_best >= self.settings.similarity)
+        hopeful = np.flatnonzero((at_best >= self.settings.similarity) | self.settings.every_window)
         for first in range(0, len(hopeful), _WINDOWS_AT_ONCE):
             starts = hopeful[first : first + _WINDOWS_AT_ONCE]
             prints = fingerprints(hashes, weights, starts, width)
@@ -201,7 +205,8 @@ def find_contamination(
     item_id, and hold the first ``word`` (from 0), Hamming ``distance`` and ``similarity`` of the
     item's best window; of equal windows the first counts. A document shorter than an item is one
     window. An item shorter than a shingle matches only a document of just those words. Null and
-    empty texts match nothing, null ids are ids like any other, and other columns are ignored.
+    empty texts match nothing, null ids are ids like any other, and other columns are ignored. Texts
+    of any length are searched whole. No documents give no rows, and no items give no matches.
     """
     match = F.struct(*_MATCH.names)
     found = _matches(documents, benchmark, settings).groupBy("document")

@@ -177,8 +177,8 @@ def near_duplicate_vectors(
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
     has a null label. Vectors of different lengths do not link. Rows that share a vec_id are one
-    vector, for which one of them stands, always the same. Rows without a vec_id are left out, and
-    other columns are ignored.
+    vector, for which one of them stands, always the same. Rows without a vec_id are left out,
+    other columns are ignored, and no rows give no rows.
     """
     rows = vectors.selectExpr(
         "bigint(vec_id) AS id", "label", f"if({_USABLE}, embedding, NULL) AS embedding"

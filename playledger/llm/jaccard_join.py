@@ -186,7 +186,7 @@ def similar_groups(
     links with nothing, not even its copies.
 
     Rows that share a doc_id are one document, for which one of their texts stands, always the same.
-    Rows without a doc_id are left out, and other columns are ignored.
+    Rows without a doc_id are left out, other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     copies = collapse_copies(texts, ["text"], F.octet_length("text"))

@@ -183,7 +183,8 @@ def scan_licenses(
     Returns for every input row, repeated or not: doc_id, n_words, ``phrases`` (the start, in words
     from 0, and label of each occurrence), ``labels`` (distinct and sorted) and ``score``, which is
     1 with a phrase, else the highest containment of a matched template, else 0. A null text is an
-    empty one.
+    empty one, and has no words. Texts of any length are scanned whole, other columns are ignored,
+    and no rows give no rows.
     """
     matched = (
         _template_matches(documents, templates, percent, block_break)

@@ -129,7 +129,7 @@ def score_quality(documents: DataFrame, model: QualityModel, column: str = "scor
     """Add or replace ``column``: the probability, from the whole ``text``, that its label is 1.
 
     This is a map with a 4 MB model. A null text scores as an empty one, equal texts score equally,
-    and all rows and other columns pass through.
+    and all rows, if any, pass through with their other columns, whatever their names or nulls.
     """
     score = over_texts(documents.sparkSession, model.probabilities, "double")
     return documents.withColumn(column, score)

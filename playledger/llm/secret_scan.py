@@ -163,7 +163,8 @@ def find_secrets(
     found in it. The allow-list never suppresses a match of ``rules``.
 
     Null and empty texts have no spans. Rows equal in doc_id and text give their spans once, a null
-    doc_id is an id like any other, and other columns are ignored.
+    doc_id is an id like any other, and other columns are ignored. Texts of any length are scanned
+    whole, and no rows give no rows.
     """
     spans = _spans(documents, rules, classes, allow_list)
     return spans.select("document.doc_id", "kind", "start", "end", "entropy")

@@ -50,14 +50,13 @@ def test_matches_agree_with_trying_every_window(spark):
         for edit in range(number // 20):
             planted[(7 * number + 13 * edit) % len(planted)] = "changed"
         documents.append([*prose(100 + number, number % 7), *planted, *prose(300, number % 3)])
-    found = by_id(
-        find_contamination(
-            corpus(spark, enumerate(map(" ".join, documents))),
-            benchmark(spark, enumerate(map(" ".join, items))),
-            MatchSettings(index_bytes=50_000),
-        ),
-        "matches",
+    texts = corpus(spark, enumerate(map(" ".join, documents)))
+    sought = benchmark(spark, enumerate(map(" ".join, items)))
+    found, unpruned = (
+        by_id(find_contamination(texts, sought, settings), "matches")
+        for settings in (MatchSettings(index_bytes=50_000), MatchSettings(every_window=True))
     )
+    assert found == unpruned
     exact = [best_window(one, items[number % 20]) for number, one in enumerate(documents)]
     for number, similarity in enumerate(exact):
         assert found[number] or similarity < 0.9

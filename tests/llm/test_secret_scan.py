@@ -47,6 +47,7 @@ def test_spans_equal_those_of_a_plain_scan(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices(PIECES, k=120)) for _ in range(150)]
     texts += [*ODD_TEXTS, "JBSWY3DPEHPK3PXP7QZM2VNC4R", "é 9f3a7c1e0b5d2846 " * 20_000]
+    texts.append("Zq8/x+Lw3VnRk5Tp0Hy7Gm2J" * 3000)
     scanned = scan_secrets(corpus(spark, enumerate(texts)))
     found = {
         row.doc_id: [(span.kind, span.start, span.end) for span in row.spans]
