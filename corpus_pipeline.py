@@ -3,6 +3,10 @@
 Every stage takes the documents that the one before it kept. Each result is written as Parquet to
 the shared scratch folder and read back, so a lost executor costs only tasks of the current stage.
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
+
+In every stage, texts of any length are read whole, an empty table gives an empty one, and rows that
+are repeated share one fate. All but the last return the columns they were given, whatever their
+names; a null in a column that a stage does not mention changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,7 @@ from playledger.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop those that the classifier rejects.
 
-    A null text is judged as an empty one. Without any label, all documents stay.
+    A null text is judged as an empty one. A score of exactly 0.5 stays, as all do without labels.
     """
     model = train_quality(docs, training_labels(spark, sf_dir))
     return keep_good(on_all_cores(docs, "doc_id"), model, QUALITY_THRESHOLD)
@@ -32,7 +36,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that are boilerplate at a document's source, and recount ``n_chars``.
 
     A document that was nothing but boilerplate goes. One that loses no line stays as it is, even
-    if its text is null or empty.
+    if its text is null or empty; so does one with a null source.
     """
     packed = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     cleaned = drop_boilerplate(packed, F.col("source"))
@@ -48,7 +52,10 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of exact and near copies. Texts without words stay."""
+    """Keep the lowest doc_id of each group of exact and near copies.
+
+    Texts without words and rows without a doc_id stay.
+    """
     return drop_near_duplicates(docs)
 
 
