@@ -36,6 +36,15 @@ def first_per_group(
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
 
 
+def _range_start(column: str) -> Column:
+    """The first id of an id's range: 65,536 ids, or beyond 2^36 all that share its top 20 bits.
+
+    Ranges are thus few both for ids that are handed out in runs and for ids that are hashes.
+    """
+    shift = f"greatest(length(bin({column} ^ shiftright(bigint({column}), 63))) - 20, 16)"
+    return F.expr(f"shiftleft(shiftright({column}, {shift}), {shift})")
+
+
 def _sum_ahead(value: str, window: WindowSpec) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
@@ -51,7 +60,7 @@ def rank_by_count(counts: DataFrame, group: Sequence[str], count: str, item: str
     are sorted, and counts that add up to n take at most about sqrt(2 n) values.
     """
     level, block = [*group, count], [*group, count, "_ids"]
-    items = materialize(counts).withColumn("_ids", id_block(item))
+    items = materialize(counts).withColumn("_ids", _range_start(item))
     blocks = items.groupBy(*block).agg(F.count("*").alias("_size"))
     by_ids = Window.partitionBy(*level).orderBy("_ids")
     tied_ahead = blocks.select(*block, _sum_ahead("_size", by_ids).alias("_tied_ahead"))

@@ -83,6 +83,8 @@ def test_new_ids_are_unique_whatever_the_partitioning(spark):
 def test_ranks_and_running_counts_hold_across_blocks(frame):
     random = Random(1)
     items = random.sample(range(-200_000, 200_000), 300)
+    items += [random.randrange(-(2**63), 2**63) for _ in range(100)]
+    items += [sign * 2**bits + step for sign in (1, -1) for bits in (36, 60) for step in (-1, 0, 1)]
     counts = [(random.choice("aab"), item, random.randint(1, 4)) for item in items]
     expected = []
     for group in "ab":
