@@ -16,6 +16,7 @@ from playledger.plans.loading.staged import run_staged_load
 from playledger.plans.quality.gates import missing_plays, run_plays_gate
 from playledger.plans.runs import RunFailed, RunReport, job, log, scratch_warehouse
 from playledger.plans.star import count_plays
+from playledger.sizing import parallelism
 from playledger.sources.pages import IS_PLAY, IS_UNREADABLE, play_rows
 from playledger.sources.raw_area import read_pages
 from playledger.sources.schemas import FACT_PLAY, PLAY_PAGES, PLAY_REJECTS, STAGED_PLAYS
@@ -24,7 +25,8 @@ from playledger.sources.store import Draft, Tables
 
 # Runs load in turn, and within a run the newest play comes first.
 _LOAD_ORDER = ["run_at", "listener_id", "age", "page_no", "item_pos", "object_key"]
-_IDS_PER_BLOCK = 2**40
+_IDS_PER_BLOCK = 2**32
+_BLOCKS_USED = "blocks.staged_plays"
 
 
 def _incremental_pages(spark: SparkSession, raw: str, since: datetime | None = None) -> DataFrame:
@@ -33,20 +35,30 @@ def _incremental_pages(spark: SparkSession, raw: str, since: datetime | None = N
 
 @job
 def run_play_staging(
-    spark: SparkSession, raw: str, staged: str, since: datetime | None = None
+    spark: SparkSession,
+    raw: str,
+    staged: str,
+    since: datetime | None = None,
+    landing: str | None = None,
 ) -> RunReport:
     """Clean the incremental pages and overwrite ``staged_plays`` with them, in load order.
 
     Unreadable pages are set aside and counted. ``since`` leaves the pages of earlier runs unread.
+    With ``landing``, the plays are also appended to that folder, which streams can follow. Each
+    call's ``stage_id`` values lie above those of the calls before it.
     """
+    draft = Draft(spark, staged)
     cleaned = clean(play_rows(_incremental_pages(spark, raw, since)))
     rows = with_order_blocks(cleaned.withColumn("age", -F.col("played_uts")), _LOAD_ORDER)
     place = F.row_number().over(Window.partitionBy("block").orderBy(*_LOAD_ORDER))
-    numbered = rows.withColumn("stage_id", F.col("block") * _IDS_PER_BLOCK + place)
-    draft = Draft(spark, staged)
+    used = draft.properties.get(_BLOCKS_USED, 0)
+    draft.properties[_BLOCKS_USED] = used + parallelism(rows)
+    numbered = rows.withColumn("stage_id", (F.col("block") + used) * _IDS_PER_BLOCK + place)
     draft.overwrite(STAGED_PLAYS, numbered.where(IS_PLAY))
     draft.overwrite(PLAY_REJECTS, rows.where(IS_UNREADABLE))
     draft.publish()
+    if landing:
+        draft.read(STAGED_PLAYS).write.parquet(f"{landing}/{STAGED_PLAYS.name}.parquet", "append")
     figures = {"unreadable_pages": draft.read(PLAY_REJECTS).count()}
     return RunReport(draft.read(STAGED_PLAYS), figures=figures)
 

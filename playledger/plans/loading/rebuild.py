@@ -20,6 +20,7 @@ from playledger.session import concurrently
 from playledger.sources.schemas import (
     CLEANED_PLAYS,
     DIM_TRACK,
+    MIRRORED_RUNS,
     SAVED_TRACKS,
     TOP_PAGE_INDEX,
     WAREHOUSE_TABLES,
@@ -54,7 +55,7 @@ def run_rebuild(
     sets = Tables(spark, cleaned)
 
     draft = warehouse_draft(spark, warehouse)
-    draft.truncate(*WAREHOUSE_TABLES, MONTHLY_COUNTS)
+    draft.truncate(*WAREHOUSE_TABLES, MONTHLY_COUNTS, MIRRORED_RUNS)
     plays = page_mentions(sets.read(CLEANED_PLAYS))
     load_plays(draft, plays, enrich=True)
     load_collections(draft, sets)

@@ -58,7 +58,7 @@ def run_insert_ignore(spark: SparkSession, staged: str, warehouse: str) -> RunRe
     ``already_loaded``, ``inserted`` for the first row of a new play, or ``repeat`` for its others.
     """
     draft = warehouse_draft(spark, warehouse)
-    plays = read_staged(spark, staged)
+    plays = under_surviving_names(draft, read_staged(spark, staged))
     inserted = load_plays(draft, plays, [F.min("stage_id").alias("first_id")])
     draft.publish()
 

@@ -15,6 +15,7 @@ from playledger.plans.maintenance.aliases import run_alias_fold
 from playledger.plans.maintenance.broken_plays import run_future_quarantine
 from playledger.plans.quality.gates import run_plays_gate
 from playledger.sources.schemas import ARTIST_ALIASES, DIM_ARTIST, FACT_TOP, TRACK_LIBRARY
+from playledger.streaming.catalogue import run_catalogue_stream
 from playledger.streaming.pages_to_fact import run_pages_stream
 from tests.support.builders import (
     NOON,
@@ -105,6 +106,14 @@ def test_pages_are_staged_loaded_and_checked_in_separate_steps(spark, place, bla
     assert run_plays_gate(spark, staged, warehouse).status == "done"
 
 
+def test_staging_feeds_a_stream_in_the_order_of_its_calls(spark, place, blank):
+    staged, landing = blank(), blank()
+    for items in ([play(NOON + 1, "Other"), play(NOON, "song")], [play(NOON + 2, "SONG")]):
+        run_play_staging(spark, place(play_pages=[play_page(items)]), staged, landing=landing)
+    catalogue = run_catalogue_stream(spark, landing, blank()).rows
+    assert rows(catalogue, "track_name") == [("Other",), ("song",)]
+
+
 def test_no_load_brings_a_quarantined_play_back(spark, place, blank, warehouse):
     future = play(to_uts(utc_now() + timedelta(400)))
     pages = [play_page(future), play_page(play(NOON + 1), run_at=LATER)]
