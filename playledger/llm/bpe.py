@@ -8,8 +8,8 @@ hazard. All operators here are maps: they shuffle nothing and broadcast only the
 import json
 import re
 from array import array
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from playledger.llm.ragged import Ragged
 from playledger.llm.tasks import over_texts, share
 from playledger.llm.tokenizer_files import LibraryEncoder
-from playledger.llm.words import Memo
 
 # From the ids of two neighbours to the rank of their merge and the id that it gives.
 Merges = Mapping[tuple[int, int], tuple[int, int]]
@@ -112,8 +111,12 @@ class BytePairCodec(LibraryEncoder):
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
-    def _pieces(self) -> Memo:
-        return Memo(self._merge_piece)
+    def _merged(self) -> Callable[[str], bytes]:
+        """Merges a piece. Short ones are remembered, unless whole words are already."""
+        if self.by_word:
+            return self._merge_piece
+        remembered = lru_cache(2**18)(self._merge_piece)
+        return lambda piece: remembered(piece) if len(piece) < 64 else self._merge_piece(piece)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -135,12 +138,11 @@ class BytePairCodec(LibraryEncoder):
     def packed_ids(self, text: str) -> bytes:
         """The ids of one text as 32-bit integers."""
         packed = []
-        merged = self._merge_piece if self.by_word else self._pieces.__getitem__
         for part in filter(None, self.added_pattern.split(text)):
             if part in self.added:
                 packed.append(array("i", [self.added[part]]).tobytes())
             else:
-                packed.extend(map(merged, self._cut(part)))
+                packed.extend(map(self._merged, self._cut(part)))
         return b"".join(packed)
 
     def ids(self, texts: pa.Array) -> pa.ListArray:

@@ -28,7 +28,7 @@ from playledger.llm.copies import restrict
 from playledger.llm.ragged import Ragged, equal_places
 from playledger.llm.simhash import HammingIndex, fingerprints
 from playledger.llm.tasks import over_texts
-from playledger.llm.words import Memo, hash_words, map_words, shingles, to_buckets
+from playledger.llm.words import WordCache, hash_words, shingles, to_buckets
 from playledger.operators.joins import lookup
 from playledger.sources.scratch import materialize
 
@@ -69,17 +69,17 @@ class _Shingler:
         self.width = width
 
     @cached_property
-    def _words(self) -> Memo:
+    def _hash_words(self) -> WordCache:
         def hashes(chunk: str) -> bytes:
             plain = unicodedata.normalize("NFKC", chunk).casefold()
             return hash_words(_WORD.findall(plain)).tobytes()
 
-        return Memo(hashes)
+        return WordCache(hashes, np.uint64)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         # Doing the ASCII part in bulk leaves far fewer distinct words to normalise one by one.
         plain = pc.replace_substring_regex(pc.ascii_lower(texts), "[[:punct:]]+", " ")
-        hashes = shingles(map_words(plain, self._words, np.uint64), self.width)
+        hashes = shingles(self._hash_words(plain), self.width)
         return hashes.with_values(hashes.values.view(np.int64))
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playledger.llm.ragged import Ragged
-from playledger.llm.words import Memo, map_words
+from playledger.llm.words import WordCache
 
 # The split pattern of vocabularies with word ends: clitics, letters, one digit, other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -79,8 +79,8 @@ class LibraryEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> Memo:
-        return Memo(self.packed_ids)
+    def _encode_words(self) -> WordCache:
+        return WordCache(self.packed_ids, np.int32)
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of one text as 32-bit integers."""
@@ -90,5 +90,5 @@ class LibraryEncoder:
         """The ids of each text."""
         if self.by_word:
             parted = pc.replace_substring_regex(texts, self.letter_then_sign, r"\1 \2")
-            return map_words(parted, self._words, np.int32)
+            return self._encode_words(parted)
         return Ragged.of_buffers([self.packed_ids(text) for text in texts.to_pylist()], np.int32)

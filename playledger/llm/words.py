@@ -16,39 +16,53 @@ from playledger.llm.ragged import Ragged, ranges
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Memo(dict):
-    """Remembers a function of short strings. It starts anew when full, which bounds its memory."""
-
-    CAPACITY = 1_000_000
-    LONGEST_KEY = 48
+def _number_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    pieces = pc.ascii_split_whitespace(texts)
+    coded = pieces.flatten().dictionary_encode()
+    numbers = Ragged.of_lengths(coded.indices.to_numpy(), pieces.value_lengths().to_numpy())
+    empty = coded.dictionary.index("").as_py()
+    return numbers.where(numbers.values != empty), coded.dictionary.cast(pa.string())
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(self) >= self.CAPACITY:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
-            self[key] = value
-        return value
+def _as_list(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, list[str]]:
     """Split at ASCII white space. Returns the word numbers of each text, and the distinct words."""
-    pieces = pc.ascii_split_whitespace(texts)
-    coded = pieces.flatten().dictionary_encode()
-    numbers = Ragged.of_lengths(coded.indices.to_numpy(), pieces.value_lengths().to_numpy())
-    empty = coded.dictionary.index("").as_py()
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return numbers.where(numbers.values != empty), words
+    numbers, words = _number_words(texts)
+    return numbers, _as_list(words)
 
 
-def map_words(texts: pa.Array, packed: Memo, dtype) -> Ragged:
-    """For each text, the numbers that ``packed`` gives for its words, one word after another."""
-    numbers, words = split_words(texts)
-    return numbers.expand(Ragged.of_buffers(list(map(packed.__getitem__, words)), dtype))
+class WordCache:
+    """Replaces each word of a text by the packed numbers that ``compute`` gives for it.
+
+    Results are remembered in flat arrays, at a fifth of what a dict would take. Beyond
+    ``CAPACITY_BYTES`` the later half is forgotten, since frequent words are met early.
+    """
+
+    CAPACITY_BYTES = 48 * 2**20
+
+    def __init__(self, compute: Callable[[str], bytes], dtype):
+        self.compute, self.dtype = compute, dtype
+        self.words = pa.array([], pa.string())
+        self.results = Ragged.of_buffers([], dtype).to_arrow()
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        numbers, distinct = _number_words(texts)
+        while self.words.nbytes + self.results.nbytes > self.CAPACITY_BYTES:
+            half = len(self.words) // 2
+            self.words, self.results = self.words[:half], self.results[:half]
+        places = pc.index_in(self.words, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self.words) + np.arange(len(unknown))
+        fresh = distinct.take(unknown)
+        computed = Ragged.of_buffers(list(map(self.compute, _as_list(fresh))), self.dtype)
+        self.words = pa.concat_arrays([self.words, fresh])
+        self.results = pa.concat_arrays([self.results, computed.to_arrow()])
+        return numbers.expand(Ragged.of_arrow(self.results.take(entries)))
 
 
 def hash_words(words: Sequence[str]) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from playledger.llm.ragged import Ragged
 from playledger.llm.shingle_census import shingle_sets
 from playledger.llm.tasks import slices_by_size
-from playledger.llm.words import Memo, split_words, subwords
+from playledger.llm.words import WordCache, split_words, subwords
 
 TEXTS = st.lists(st.text("abAé \t\n\x0b\x0c\r\x1c ", max_size=30), min_size=1, max_size=5)
 quickly = settings(max_examples=150, deadline=None, database=None)
@@ -55,8 +55,9 @@ def test_slices_cover_every_row_once():
     assert list(slices_by_size(np.array([], int))) == []
 
 
-def test_a_full_memo_starts_anew(monkeypatch):
-    monkeypatch.setattr(Memo, "CAPACITY", 3)
-    memo = Memo(str.encode)
-    assert [memo[key] for key in "abcda"] == [b"a", b"b", b"c", b"d", b"a"]
-    assert len(memo) == 2
+def test_a_full_cache_forgets_its_later_words_and_stays_right(monkeypatch):
+    monkeypatch.setattr(WordCache, "CAPACITY_BYTES", 35)
+    computed = []
+    cache = WordCache(lambda word: computed.append(word) or word.encode(), np.uint8)
+    found = [cache(pa.array([text]))[0].tobytes() for text in ("a b a", "b c d", "d a", " ")]
+    assert found == [b"aba", b"bcd", b"da", b""] and computed == ["a", "b", "c", "d", "d", ""]
