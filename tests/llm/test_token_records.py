@@ -1,5 +1,6 @@
 """Token records make an exact round trip, in order or shuffled, and damage is noticed."""
 
+import shutil
 import struct
 import zlib
 from itertools import accumulate
@@ -73,6 +74,13 @@ def test_a_seed_gives_one_shuffled_order(spark, written, expected):
     assert sorted(first) == sorted(expected)
 
 
+def test_what_a_lost_task_left_behind_is_never_read(spark, written, expected, tmp_path):
+    copy = shutil.copytree(written, tmp_path / "copy")
+    # The cut-off file is made up for the test.
+    (copy / "records" / "part-0000000-lost.bin").write_bytes(frame(5, np.arange(9))[:-3])
+    assert [(row.doc_id, row.ids) for row in read_records(spark, str(copy)).collect()] == expected
+
+
 def test_any_changed_or_missing_byte_is_noticed():
     record = frame(-7, np.array([5, 70_000]))
     assert unframe(record)[0] == -7 and unframe(record)[1].tolist() == [5, 70_000]
