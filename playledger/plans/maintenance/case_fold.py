@@ -24,6 +24,8 @@ from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
 
+_SAME_PLAY = ["played_uts", "listener_id", "survivor_id"]
+
 
 def _with_survivor(rows: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
     """Add each row's place in survival order, ``standing``, and its group's size and survivor."""
@@ -111,9 +113,10 @@ def _under_survivors(rows: DataFrame, tracks: DataFrame, spread: str) -> DataFra
     return joined.withColumn("survivor_id", F.coalesce("survivor_id", "track_id"))
 
 
-def _collisions(rows: DataFrame, key: Sequence[str], tracks: DataFrame) -> DataFrame:
-    """The values of ``key``, which ends in a stored ``survivor_id``, that several rows hold."""
-    repeated = rows.groupBy(*key).count().where("count > 1")
+def _collisions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each second in which a listener has several plays of a stored track, with its ``kept_id``."""
+    kept = F.expr("min_by(play_id, struct(-plays, track_id, play_id)) AS kept_id")
+    repeated = plays.groupBy(*_SAME_PLAY).agg(kept, F.count("*").alias("count")).where("count > 1")
     return lookup(repeated, tracks.selectExpr("track_id AS survivor_id"), "survivor_id", "semi")
 
 
@@ -121,23 +124,18 @@ def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     """Move plays to surviving tracks and drop those that then collide; return the changes.
 
     Of colliding plays, the one whose track stood first stays, ties to the lowest ``play_id``. A
-    play whose track is not stored collides with nothing. Collisions are found by counting, only
-    the plays that move or collide are sorted, and only years with a change are written again.
+    play whose track is not stored collides with nothing. Collisions are found by an aggregate, and
+    only years with a change are written again.
     """
-    key = ["played_uts", "listener_id", "survivor_id"]
     plays = _under_survivors(draft.read(FACT_PLAY), tracks, "play_id")
-    affected = lookup(plays, materialize(_collisions(plays, key, tracks)), key, "left").where(
-        "count IS NOT NULL OR track_id != survivor_id"
-    )
-    kept = first_per_group(affected, key, [F.desc("plays"), "track_id", "play_id"])
     changes = materialize(
-        lookup(affected, kept.selectExpr(*key, "play_id AS kept_id"), key)
+        lookup(plays, materialize(_collisions(plays, tracks)), _SAME_PLAY, "left")
         .where("play_id != kept_id OR track_id != survivor_id")
         .selectExpr(
             "play_id",
             "track_id AS old_track_id",
             "survivor_id AS new_track_id",
-            "if(play_id = kept_id, 'moved', 'dropped') AS action",
+            "if(play_id != kept_id, 'dropped', 'moved') AS action",
             "kept_id",
             "played_uts",
         )
