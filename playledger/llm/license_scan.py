@@ -67,7 +67,7 @@ CONTAINMENT_PERCENT = 90
 # A block ends at a blank line or where a line ends a sentence, so wrapped notices stay whole.
 BLOCK_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n|[.!?]\r\n))"
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\P{ASCII}]+"
 
 
 def _words(text: Column) -> Column:
