@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents by the SimHash of item-sized windows.
 
-For each length of item, a window of that length slides over a document word by word. A Hamming
-index gives every item whose fingerprint is within the radius of a window's, and the exact
+For each length of item, a window of that length slides over a document word by word. Hamming
+indexes give every item that has a fingerprint within the radius of the window's, and the exact
 similarity of their weighted shingles decides. A window is not fingerprinted if so few of its
 shingles occur in the benchmark that it could not pass; that saves time and loses nothing.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.columns import document_key
 from playledger.llm.copies import restrict
-from playledger.llm.ragged import Ragged, equal_places
+from playledger.llm.ragged import Ragged, equal_places, run_starts
 from playledger.llm.simhash import HammingIndex, fingerprints
 from playledger.llm.tasks import over_texts
 from playledger.llm.words import WordCache, hash_words, shingles, to_buckets
@@ -35,8 +35,8 @@ from playledger.sources.scratch import materialize
 FULL_WEIGHT = 64
 _MARK_BITS = 22
 _WINDOWS_AT_ONCE = 256
-# What an item and each of its shingles take in an index at the default radius.
-_ITEM_BYTES, _SHINGLE_BYTES = 4400, 40
+# What each fingerprint and each shingle of an item take in an index at the default radius.
+_FINGERPRINT_BYTES, _SHINGLE_BYTES = 3300, 40
 # In scripts that are written without spaces, each character is a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _WORD = regex.compile(rf"(?V1){_UNSPACED}|[[\p{{L}}\p{{N}}\p{{M}}]--{_UNSPACED}]+")
@@ -51,13 +51,16 @@ class MatchSettings:
     """When a window matches an item, and how large a broadcast index may be.
 
     A window at the least ``similarity`` differs from its item in about 15 of 64 bits, and lies
-    within ``radius`` nine times out of ten. A verbatim one differs in none. With ``every_window``,
-    even those that cannot pass are fingerprinted, which gives the same matches far more slowly.
+    within ``radius`` nine times out of ten. It is enough that one of several independent
+    ``fingerprints`` does, so three miss about one such window in a thousand, and never a verbatim
+    one. With ``every_window``, even those that cannot pass are fingerprinted, which gives the same
+    matches far more slowly.
     """
 
     shingle_words: int = 5
     similarity: float = 0.75
     radius: int = 19
+    fingerprints: int = 3
     index_bytes: int = 64 * 2**20
     every_window: bool = False
 
@@ -105,16 +108,19 @@ class ItemIndex:
         self.by_size = {}
         for size in np.unique(hashes.lengths).tolist():
             numbers = np.flatnonzero(hashes.lengths == size)
-            whole = np.zeros(1, np.int64)
-            prints = [fingerprints(hashes[item], weights[item], whole, size) for item in numbers]
             lightest = min(weights[item].sum() for item in numbers)
-            index = HammingIndex(np.concatenate(prints), settings.radius)
-            self.by_size[size] = numbers, lightest, index
+            indexes = [self._index(numbers, size, seed) for seed in range(settings.fingerprints)]
+            self.by_size[size] = numbers, lightest, indexes
         entries = np.stack([hashes.values, weights.values, hashes.lengths[hashes.owners]])
         self.known, self.known_weights, self.known_sizes = np.unique(entries, axis=1).copy()
         self.marks = np.zeros(2**_MARK_BITS, bool)
         self.marks[_mark(self.known)] = True
 
+    def _index(self, items: np.ndarray, size: int, seed: int) -> HammingIndex:
+        whole = np.zeros(1, np.int64)
+        prints = [fingerprints(self.hashes[n], self.weights[n], whole, size, seed) for n in items]
+        return HammingIndex(np.concatenate(prints), self.settings.radius)
+
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best matching window of every item that it holds."""
         hashes = self.shingler(texts)
@@ -148,19 +154,23 @@ class ItemIndex:
     def _candidates(
         self, hashes: np.ndarray, weights: np.ndarray, known: np.ndarray, size: int
     ) -> Iterator[tuple[int, int, int]]:
-        """The item, start and Hamming distance of each window near an item of ``size`` shingles."""
-        numbers, lightest, index = self.by_size[size]
+        """The item, start and least distance of each window near an item of ``size`` shingles."""
+        numbers, lightest, indexes = self.by_size[size]
         width = min(size, len(hashes))
         running = np.cumulative_sum([known, weights], axis=1, include_initial=True)
         at_most_shared, total = running[:, width:] - running[:, :-width]
         at_best = 2 * at_most_shared / (total + lightest)
         hopeful = np.flatnonzero((at_best >= self.settings.similarity) | self.settings.every_window)
         for first in range(0, len(hopeful), _WINDOWS_AT_ONCE):
-            starts = hopeful[first : first + _WINDOWS_AT_ONCE]
-            prints = fingerprints(hashes, weights, starts, width)
-            windows, items = index.near(prints)
-            distances = np.bitwise_count(prints[windows] ^ index.prints[items])
-            yield from zip(numbers[items].tolist(), starts[windows].tolist(), distances.tolist())
+            starts, near = hopeful[first : first + _WINDOWS_AT_ONCE], []
+            for seed, index in enumerate(indexes):
+                prints = fingerprints(hashes, weights, starts, width, seed)
+                windows, items = index.near(prints)
+                distances = np.bitwise_count(prints[windows] ^ index.prints[items])
+                near.append(np.stack([numbers[items], starts[windows], distances]))
+            found = np.hstack(near)
+            found = found[:, np.lexsort(found[::-1])]
+            yield from zip(*found[:, run_starts(found[0]) | run_starts(found[1])].tolist())
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
@@ -184,7 +194,8 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
 def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """Scan the documents once for each block of items that fits in ``settings.index_bytes``."""
     items = materialize(_weighted_items(benchmark, settings.shingle_words))
-    needed = items.agg(F.sum(_ITEM_BYTES + _SHINGLE_BYTES * F.size("shingles"))).first()[0]
+    item_bytes = _FINGERPRINT_BYTES * settings.fingerprints + _SHINGLE_BYTES * F.size("shingles")
+    needed = items.agg(F.sum(item_bytes)).first()[0]
     blocks = math.ceil((needed or 1) / settings.index_bytes)
 
     def scan(block: int) -> DataFrame:
@@ -209,11 +220,13 @@ def find_contamination(
     of any length are searched whole. No documents give no rows, and no items give no matches.
     """
     match = F.struct(*_MATCH.names)
-    found = _matches(documents, benchmark, settings).groupBy("document")
-    return (
-        documents.select(document_key())
-        .join(found.agg(F.sort_array(F.collect_set(match)).alias("matches")), "document", "left")
-        .select("document.doc_id", F.coalesce("matches", F.array()).alias("matches"))
+    found = (
+        _matches(documents, benchmark, settings)
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    )
+    return lookup(documents.select(document_key()), found, "document", "left").select(
+        "document.doc_id", F.coalesce("matches", F.array()).alias("matches")
     )
 
 

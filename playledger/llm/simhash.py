@@ -5,19 +5,22 @@ from itertools import combinations
 import numpy as np
 
 from playledger.llm.ragged import equal_places, ranges
+from playledger.llm.words import chain
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
 def fingerprints(
-    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, width: int, seed: int = 0
 ) -> np.ndarray:
     """The SimHash of the ``width`` weighted hashes from each of the ascending ``starts``.
 
-    Votes are running sums, so a window costs the same however wide it is.
+    Votes are running sums, so a window costs the same however wide it is. Each ``seed`` gives an
+    independent fingerprint.
     """
     covered = ranges(starts, np.minimum(np.diff(starts, append=len(hashes)), width))
-    bits = np.unpackbits(hashes[covered].view(np.uint8)).reshape(-1, 64)
+    seeded = chain(chain(hashes[covered].view(np.uint64), np.uint64(seed)), np.uint64(seed))
+    bits = np.unpackbits(seeded.view(np.uint8)).reshape(-1, 64)
     votes = (2 * bits.astype(np.int8) - 1) * weights[covered, None]
     running = np.cumulative_sum(votes, axis=0, include_initial=True)
     first = np.searchsorted(covered, starts)
@@ -50,7 +53,8 @@ class HammingIndex:
         self.probe_flips = _flips(in_block // 2)
         keys = _block_keys(prints, _flips(in_block - in_block // 2))
         order = np.argsort(keys, axis=None)
-        self.keys, self.owners = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
+        self.keys = keys.ravel()[order]
+        self.owners = (order // keys.shape[1]).astype(np.min_scalar_type(len(prints)))
 
     def near(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a probe and an indexed fingerprint within the radius, as their numbers."""

@@ -65,6 +65,18 @@ def test_matches_agree_with_trying_every_window(spark):
     assert sum(map(len, found.values())) >= 0.95 * sum(one >= 0.75 for one in exact)
 
 
+def test_further_fingerprints_find_what_one_misses_right_at_the_threshold(spark):
+    # One changed word spoils 5 of an item's 20 shingles, which leaves a similarity of just 0.75.
+    items = [prose(number, 24) for number in range(1000)]
+    edited = corpus(spark, enumerate(" ".join([*one[:12], "changed", *one[13:]]) for one in items))
+    sought = benchmark(spark, enumerate(map(" ".join, items)))
+    by_one, by_all = (
+        drop_contaminated(edited, sought, settings).count()
+        for settings in (MatchSettings(fingerprints=1), MatchSettings())
+    )
+    assert by_one > 40 and by_all <= 3
+
+
 def test_case_punctuation_and_length_hide_nothing_and_shared_instructions_are_no_match(spark):
     instruction, chinese = text(1, 60), "今天的天气非常好我们一起去公园散步吧"
     items = [(number, f"{instruction} {text(10 + number, 8)}") for number in range(20)]
