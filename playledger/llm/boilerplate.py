@@ -36,16 +36,23 @@ def _holds(ordered: Column, key: Column) -> Column:
 
 
 def find_boilerplate(
-    pages: DataFrame, host: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: Column,
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    copies_once: bool = False,
 ) -> DataFrame:
     """The boilerplate of each site: host, line_key (a 64-bit hash), line_pages and host_pages.
 
     Both counts are combined in each task before the shuffle, so a hot host or line costs little.
     """
-    sited = pages.select(host.alias("host"), "text").where("host IS NOT NULL")
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    sited = pages.select(host.alias("host"), keys.alias("keys")).where("host IS NOT NULL")
+    if copies_once:
+        sited = sited.distinct()
+    # Before a plain explode, Spark would test for an empty array and hash every line again for it.
     lines = (
-        sited.select("host", F.explode(keys).alias("line_key"))
+        sited.select("host", F.explode_outer("keys").alias("line_key"))
         .where(F.col("line_key") != _line_key(F.lit("")))
         .groupBy("host", "line_key")
         .agg(F.count("*").alias("line_pages"))
@@ -56,7 +63,11 @@ def find_boilerplate(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: Column,
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Drop from ``text`` the lines on more than ``ratio`` of the pages of its ``host``.
 
@@ -70,12 +81,16 @@ def drop_boilerplate(
     and has no lines, and a page with a null host stays as it is. Texts of any length are cleaned
     whole, and no rows give no rows.
 
+    A page that a site repeats often enough would lose all its lines, in every copy. With
+    ``copies_once``, pages of a host with the same lines count as one, so their content stays for
+    document deduplication to keep once.
+
     A site has fewer than ``1 / ratio`` times its mean lines per page as boilerplate, so its list
     does not grow with its pages. Texts stay in place if all lists together are small enough to
     broadcast; otherwise they are shuffled once, with hot hosts salted.
     """
     lists = (
-        find_boilerplate(pages, host, ratio, min_pages)
+        find_boilerplate(pages, host, ratio, min_pages, copies_once)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("line_key")).alias("boilerplate"))
     )

@@ -39,6 +39,18 @@ def test_long_repeated_pages_of_a_hot_site_are_cleaned_without_broadcast(straine
     assert rows(cleaned, "doc_id", "text") == [(None, "b"), (1, "a"), (1, "a"), (2, "c")]
 
 
+def test_a_much_copied_page_keeps_its_content_if_copies_count_once(spark):
+    copies = [(number, "story\nmenu") for number in range(10)]
+    pages = corpus(spark, [*copies, (10, "a\nmenu"), (11, "b\nmenu"), (12, None), (13, None)])
+    by_rows, by_pages = (
+        rows(drop_boilerplate(pages, F.col("host"), 0.5, 2, copies_once), "doc_id", "text")
+        for copies_once in (False, True)
+    )
+    others = [(10, "a"), (11, "b"), (12, None), (13, None)]
+    assert by_rows == [(number, "") for number in range(10)] + others
+    assert by_pages == [(number, "story") for number in range(10)] + others
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_boilerplate(corpus(spark, []), F.col("host")).collect() == []
 
