@@ -36,14 +36,14 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that are boilerplate at a document's source, and recount ``n_chars``.
 
     A document that was nothing but boilerplate goes. One that loses no line stays as it is, even
-    if its text is null or empty; so does one with a null source.
+    if its text is null or empty; so does one with a null source. Copies count as one page, so a
+    much copied text is not taken for boilerplate, and the next stage keeps it once.
     """
-    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
-    cleaned = drop_boilerplate(packed, F.col("source"))
-    row = F.col("row")
-    shortened = row.withField("text", F.col("text")).withField(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-    )
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    packed = docs.select("doc_id", "source", "text", without_text)
+    cleaned = drop_boilerplate(packed, F.col("source"), copies_once=True)
+    row = F.col("row").withField("text", F.col("text"))
+    shortened = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
         cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
         .select(F.when(F.col("n_dropped") > 0, shortened).otherwise(row).alias("row"))
