@@ -115,6 +115,15 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
     assert by_id(docs, "ids")[200] == library.encode(text(200, 60)).ids
 
 
+def test_a_text_that_fills_a_third_of_its_source_is_kept_once_and_whole(spark, tmp_path):
+    story, footer = f"{text(1, 30)}\n{text(2, 30)}", text(3, 9)
+    texts = [story] * 20 + [text(number, 60) for number in range(100, 140)]
+    docs = with_metadata(spark, enumerate(f"{one}\n{footer}" for one in texts))
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert rows(docs, "doc_id", "text") == [(0, story), *enumerate(texts[20:], 20)]
+
+
 @pytest.mark.parametrize("pairs", [[], [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]])
 def test_without_labels_and_items_odd_rows_and_empty_tables_pass_through(spark, tmp_path, pairs):
     with_metadata(spark, pairs).write.parquet(str(tmp_path / "documents.parquet"))
