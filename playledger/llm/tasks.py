@@ -1,5 +1,6 @@
 """Running numpy code on texts inside Spark tasks, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A task's working memory is a small multiple of this, or of one text if that is longer.
 SLICE_BYTES = 2 * 2**20
+# Kernels expand each word into many features or tokens, so they are given less at a time.
+KERNEL_BYTES = 2**20
 
 
 class _Parcel:
@@ -46,6 +49,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
+def _release_freed_memory() -> None:
+    """Arrow and numpy each keep freed pages, which the other cannot use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def over_texts(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
@@ -53,8 +62,11 @@ def over_texts(
     shared = share(spark, kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and the caches of an earlier job's model refer back to that model.
+        gc.collect()
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, KERNEL_BYTES):
+                _release_freed_memory()
                 yield shared.value(texts[rows])
 
     return F.arrow_udf(apply, result_type)(whole_text())
