@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger.operators.compaction import compact, is_fragmented
 from playledger.operators.joins import missing_from
-from playledger.operators.ranking import id_block
 from playledger.plans.runs import Audit, publish_audited
 from playledger.sources.store import Draft, Tables
 from playledger.sources.table import Table
@@ -15,13 +14,15 @@ from playledger.sources.table import Table
 # A live table is compacted once batches have added more than this many folders to a period.
 MAX_LOOSE_FOLDERS = 32
 LISTENER_SHARDS = 1024
+# Runs of 2^8 listener ids share a shard, so that few listeners make few folders.
+_RUN_BITS = 8
 # A backlog is worked off in batches of this many bytes per core, so a stop costs one batch only.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def listener_shard() -> Column:
     """The folder of a table that is kept per listener. A batch rewrites only those it touches."""
-    return F.pmod(id_block("listener_id"), F.lit(LISTENER_SHARDS))
+    return F.pmod(F.shiftright("listener_id", _RUN_BITS), F.lit(LISTENER_SHARDS))
 
 
 def drain(

@@ -32,7 +32,11 @@ from playledger.streaming.pages_to_fact import (
     stream_pages_to_fact,
 )
 from playledger.streaming.sessions import run_sessions_stream, stream_listening_sessions
-from playledger.streaming.top_lists import run_top_lists_stream, stream_current_top_lists
+from playledger.streaming.top_lists import (
+    CURRENT_LISTS,
+    run_top_lists_stream,
+    stream_current_top_lists,
+)
 from tests.support.awkward import awkward_tables
 from tests.support.builders import (
     RUN_AT,
@@ -138,6 +142,17 @@ def test_a_library_switches_only_when_its_last_page_has_arrived(spark, tmp_path,
     assert library_after("a", total=2, run_at=NEXT_WEEK) == [("a",), ("b",)]
 
 
+def test_a_batch_leaves_the_folders_of_distant_listeners_alone(spark, tmp_path, blank):
+    def folders_after(*pages):
+        run_top_lists_stream(spark, arrive(tmp_path, TOP_PAGES, list(pages)), output)
+        return set(Tables(spark, output).parts(CURRENT_LISTS))
+
+    output = blank()
+    before = folders_after(*(top_page([artist_entry("Ana")], listener=one) for one in (1, 1000)))
+    after = folders_after(top_page([], run_at=NEXT_WEEK))
+    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
+
+
 def test_an_empty_list_replaces_the_last_but_an_unreadable_one_does_not(spark, tmp_path, blank):
     output = blank()
     first = [top_page([artist_entry("Ana")], listener=listener) for listener in (1, 2)]
