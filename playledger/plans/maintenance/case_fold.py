@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import first_filled, first_present
-from playledger.operators.joins import fact_lookup, lookup
+from playledger.operators.joins import fact_lookup, lookup, salted_lookup
 from playledger.operators.ranking import first_per_group, rank_by_count
 from playledger.plans.loading.monthly_counts import recount_months_if_kept
 from playledger.plans.quality.gates import case_checks, failed_checks
@@ -27,13 +27,20 @@ from playledger.sources.table import Table
 _SAME_PLAY = ["played_uts", "listener_id", "survivor_id"]
 
 
-def _with_survivor(rows: DataFrame, group: Sequence[str], row_id: str) -> DataFrame:
-    """Add each row's place in survival order, ``standing``, and its group's size and survivor."""
+def _with_survivor(
+    rows: DataFrame, group: Sequence[str], row_id: str, scan: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's place in survival order, ``standing``, and its group's size and survivor.
+
+    If the rows come from a ``scan`` that shows their group, the hot groups are salted.
+    """
     rows = rows.selectExpr("*", f"struct(-plays AS behind, {row_id} AS id) AS standing")
     groups = rows.groupBy(*group).agg(
         F.min_by(row_id, "standing").alias("survivor_id"), F.count("*").alias("variants")
     )
-    return lookup(rows, groups, group)
+    if scan is None:
+        return lookup(rows, groups, group)
+    return salted_lookup(rows, groups, group, row_id, scan)
 
 
 def counted_tracks(tables: Tables) -> DataFrame:
@@ -50,7 +57,7 @@ def artist_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     """The artists with their plays, standing and the survivor of their ``identity``."""
     plays = tracks.groupBy("artist_id").agg(F.sum("plays").alias("plays"))
     counted = artists.join(plays, "artist_id", "left").fillna({"plays": 0})
-    return materialize(_with_survivor(counted, ["identity"], "artist_id"))
+    return materialize(_with_survivor(counted, ["identity"], "artist_id", scan=artists))
 
 
 def track_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -58,7 +65,8 @@ def track_variants(artists: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Tracks group by their key and their artist's identity, or by artist id where that is not stored.
     """
-    owned = lookup(tracks, artists.select("artist_id", "identity"), "artist_id", "left").withColumn(
+    identities = artists.select("artist_id", "identity")
+    owned = salted_lookup(tracks, identities, "artist_id", "track_id", tracks, "left").withColumn(
         "owner", F.expr("coalesce(concat('identity ', identity), concat('id ', artist_id))")
     )
     grouped = _with_survivor(owned, ["owner", "track_key"], "track_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
 from playledger.functions.utc import DAY, to_uts, utc_date, years_from
-from playledger.operators.joins import fact_lookup, lookup
+from playledger.operators.joins import fact_lookup, lookup, salted_lookup
 from playledger.sources.schemas import (
     DIM_ARTIST,
     DIM_TIME,
@@ -39,13 +39,15 @@ def keyed_tracks(tables: Tables) -> DataFrame:
 
 def stored_tracks(tables: Tables) -> DataFrame:
     """The tracks whose artist is stored, with the columns and keys of both."""
-    return lookup(keyed_tracks(tables), keyed_artists(tables), "artist_id")
+    tracks = keyed_tracks(tables)
+    return salted_lookup(tracks, keyed_artists(tables), "artist_id", "track_id", scan=tracks)
 
 
 def track_artists(tables: Tables) -> DataFrame:
     """``track_id`` and ``artist_id`` of the tracks whose artist is stored."""
     tracks = tables.read(DIM_TRACK).select("track_id", "artist_id")
-    return tracks.join(tables.read(DIM_ARTIST), "artist_id", "left_semi")
+    artists = tables.read(DIM_ARTIST).select("artist_id")
+    return salted_lookup(tracks, artists, "artist_id", "track_id", scan=tracks, how="left_semi")
 
 
 def read_plays(tables: Tables, since: date | None = None) -> DataFrame:
