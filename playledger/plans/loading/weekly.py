@@ -4,13 +4,14 @@ The platform only ever shows its current lists. Storing one snapshot per collect
 history.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
+from playledger.functions.utc import years_from
 from playledger.operators.joins import missing_from
 from playledger.operators.ranking import first_per_group
 from playledger.plans.admission import under_surviving_names
@@ -54,9 +55,10 @@ def with_item_ids(slots: DataFrame, names: NameMerges) -> DataFrame:
     return artists.unionByName(tracks, allowMissingColumns=True)
 
 
-def _free_slots(tables: Tables, entries: DataFrame) -> DataFrame:
-    earliest = entries.agg(F.min("collected_on")).scalar()
-    taken = tables.read(FACT_TOP).where(F.col("snapshot_date") >= earliest)
+def free_slots(tables: Tables, entries: DataFrame) -> DataFrame:
+    """The offered slots that are not stored yet. Snapshots of earlier years are not even listed."""
+    earliest = entries.agg(F.min("collected_on")).first()[0] or date.max
+    taken = tables.read(FACT_TOP, years_from(earliest)).where(F.col("snapshot_date") >= earliest)
     free = missing_from(offered_slots(entries), taken, TOP_SLOT)
     return free.select(*TOP_SLOT, *TRACK_KEY)
 
@@ -72,7 +74,7 @@ def load_collections(draft: Draft, cleaned: Tables) -> DataFrame:
     names, slots, runs = concurrently(
         draft.spark,
         lambda: merge_names(draft, platform_mentions(entries, saved), update=(ARTISTS, TRACKS)),
-        lambda: materialize(with_new_ids(draft, _free_slots(draft, entries), "top_id", TOP_SLOT)),
+        lambda: materialize(with_new_ids(draft, free_slots(draft, entries), "top_id", TOP_SLOT)),
         lambda: runs_to_mirror(draft, cleaned.read(LIBRARY_PAGE_INDEX)),
     )
     concurrently(

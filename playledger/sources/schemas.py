@@ -1,5 +1,7 @@
 """The tables of the three layers: raw pages, cleaned sets and the warehouse."""
 
+from pyspark.sql import functions as F
+
 from playledger.functions.utc import utc_year
 from playledger.sources.table import Table
 
@@ -153,6 +155,7 @@ FACT_TOP = Table(
         "track_id bigint",
         "artist_id bigint",
     ),
+    period=lambda: F.year("snapshot_date"),
     order=("snapshot_date", "item_kind", "time_range"),
 )
 TRACK_LIBRARY = Table(
