@@ -8,8 +8,8 @@ minimum per node, which Spark pre-aggregates however many neighbours a node has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import lookup
-from playledger.sources.scratch import checkpoint
+from playledger.operators.joins import lookup, salted_lookup
+from playledger.sources.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = checkpoint(edges.distinct())
+    edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_large_star(_small_star(edges)).distinct())
+        edges = materialize(_large_star(_small_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 
@@ -56,10 +56,13 @@ def components(nodes: DataFrame, node: str, ties: DataFrame, label: str) -> Data
     """Add the column ``label`` to ``nodes``: the lowest id in each one's component.
 
     ``ties`` has the id column ``node`` and any others; nodes are connected if they agree in all of
-    those. Each is linked to the lowest of its group only, so a group of n costs n edges.
+    those. Each is linked to the lowest of its group only, so a group of n costs n edges. A group
+    that is too large for one task is salted.
     """
+    ties = materialize(ties)
     tie = [name for name in ties.columns if name != node]
     lowest = ties.groupBy(*tie).agg(F.min(node).alias("low"), F.count("*").alias("members"))
-    roots = component_roots(lookup(ties, lowest.where("members > 1"), tie).select(node, "low"))
+    links = salted_lookup(ties, lowest.where("members > 1"), tie, node, scan=ties)
+    roots = component_roots(links.select(node, "low"))
     labelled = nodes.join(roots.toDF(node, label), node, "left")
     return labelled.withColumn(label, F.coalesce(label, node))

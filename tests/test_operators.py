@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import similar_texts
+from playledger.operators import joins, similar_texts
 from playledger.operators.change_points import change_points
 from playledger.operators.classification import areas_under_roc, fit_logistic
 from playledger.operators.components import components
@@ -115,6 +115,20 @@ def test_components_converge_on_long_chains_and_large_groups(frame):
     assert rows(labelled) == sorted((node, min(group)) for group in groups for node in group)
 
 
+def test_a_tie_that_a_third_of_the_nodes_share_is_salted(skewed, monkeypatch):
+    salted, join = [], joins.salted_join
+
+    def recording(ties, lowest, hot, *others):
+        salted.append(len(hot.hashes))
+        return join(ties, lowest, hot, *others)
+
+    monkeypatch.setattr(joins, "salted_join", recording)
+    ties, lowest = skewed[0].where("key IS NOT NULL"), {}
+    expected = [(node, lowest.setdefault(key, node)) for node, key in rows(ties)]
+    assert rows(components(ties.select("id"), "id", ties, "label")) == expected
+    assert salted == [1]
+
+
 def test_pagerank_with_a_hub_dead_ends_and_unreached_nodes(strained_spark):
     random = Random(4)
     weights = {(0, target): random.randint(1, 9) for target in range(1, 15)}
