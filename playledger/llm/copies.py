@@ -1,4 +1,4 @@
-"""Setting exact copies aside, and selecting wide rows by key without moving them."""
+"""Setting exact copies aside."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,24 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.selection import restrict
 from playledger.operators.joins import lookup
+from playledger.operators.ranking import first_per_group
 from playledger.sources.scratch import materialize
 
-# Keys have a fixed width of at most three numbers, so this many take about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def restrict(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join of ``key`` to the one column of ``keys``.
-
-    The keys are counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast and the rows stay where
-    they are; beyond that, both sides are shuffled.
-    """
-    listed = materialize(keys.toDF("_listed"))
-    if listed.count() <= MAX_BROADCAST_KEYS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, key == listed["_listed"], how)
-
 
 @dataclass(frozen=True)
 class Copies:
@@ -38,14 +25,22 @@ class Copies:
     originals: DataFrame
 
 
+def _digest(content: Sequence[str]) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")))
+
+
+def one_row_per_id(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The row that stands for each ``id`` in :func:`collapse_copies`, once."""
+    return first_per_group(rows, ["id"], [_digest(content)])
+
+
 def collapse_copies(rows: DataFrame, content: Sequence[str], size: Column) -> Copies:
     """Group rows with an ``id`` by a 128-bit digest of ``content``. Only digests are shuffled.
 
     If rows of one id differ, the one with the lowest digest stands for it.
     """
     rows = rows.where("id IS NOT NULL")
-    halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low"))
-    digest = F.struct(*halves).alias("digest")
+    digest = _digest(content).alias("digest")
     seen = materialize(rows.select("id", digest, size.alias("size")))
     chosen = seen.groupBy("id").agg(F.min(F.struct("digest", "size")).alias("first"))
     chosen = chosen.select("id", "first.*")

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.columns import document_key
-from playledger.llm.copies import restrict
 from playledger.llm.ragged import Ragged, equal_places, run_starts
+from playledger.llm.selection import restrict
 from playledger.llm.simhash import HammingIndex, fingerprints
 from playledger.llm.tasks import over_texts
 from playledger.llm.words import WordCache, hash_words, shingles, to_buckets

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.copies import collapse_copies, restrict
+from playledger.llm.copies import collapse_copies, one_row_per_id
 from playledger.llm.prefix_signatures import PrefixScheme
 from playledger.llm.ragged import Ragged
+from playledger.llm.selection import restrict
 from playledger.llm.shingle_census import Census, shingle_sets, take_census
 from playledger.llm.tasks import over_texts, slices_by_size, whole_text
 from playledger.operators.components import component_roots
@@ -197,11 +198,9 @@ def similar_groups(
     shingles = over_texts(
         documents.sparkSession, lambda some: shingle_sets(some, width).to_arrow(), "array<long>"
     )
-    sets = materialize(
-        restrict(copies.originals, F.col("id"), hopeful.select("node"), "left_semi")
-        .distinct()
-        .select(F.col("id").alias("node"), shingles.alias("shingles"))
-    )
+    chosen = restrict(texts, F.col("id"), hopeful.select("node"), "left_semi")
+    sets = one_row_per_id(chosen, ["text"]).select("id", shingles)
+    sets = materialize(sets.toDF("node", "shingles"))
     groups = _connect(sets, _postings(sets, census, scheme), scheme.percent)
     nodes = census.texts.join(groups, "node", "left")
     return lookup(copies.members.select("id", "node"), nodes, "node").selectExpr(

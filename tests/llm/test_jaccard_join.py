@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playledger.llm import copies, jaccard_join, shingle_census
+from playledger.llm import jaccard_join, selection, shingle_census
 from playledger.llm.jaccard_join import drop_near_duplicates, similar_groups
 from playledger.llm.prefix_signatures import PrefixScheme
 from tests.llm.support import ODD_TEXTS, corpus, lowest_reachable, prose, text
@@ -60,8 +60,12 @@ def test_frequent_tokens_are_posted_in_combinations_and_rare_ones_alone():
     assert not (rare & pairs or rare & triples or pairs & triples)
 
 
-def test_groups_equal_those_of_all_pairs_when_nothing_is_broadcast(strained_spark, monkeypatch):
-    monkeypatch.setattr(copies, "MAX_BROADCAST_KEYS", -1)
+@pytest.mark.parametrize("filtered", [-1, selection.MAX_FILTERED_KEYS])
+def test_groups_equal_those_of_all_pairs_when_no_key_is_broadcast(
+    strained_spark, monkeypatch, filtered
+):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(selection, "MAX_FILTERED_KEYS", filtered)
     monkeypatch.setattr(shingle_census, "BLOCK_BYTES", 3000)
     chain, passage, long = prose(1, 400), text(2, 64), text(3, 60_000)
     texts = [
@@ -101,5 +105,13 @@ def test_repeated_ids_are_one_document_and_rows_without_an_id_stay(spark):
     assert [doc_id for (doc_id,) in rows(left, "doc_id")] == [doc_id for doc_id, _ in kept]
 
 
+def test_the_text_that_stands_for_a_repeated_id_gives_both_its_size_and_its_links(spark):
+    pairs = [(number // 2, text(number, 40 + number)) for number in range(12)]
+    partners = [(100 + number, f"{one} more") for number, (_, one) in enumerate(pairs)]
+    found = rows(similar_groups(corpus(spark, pairs + partners)))
+    linked = sorted((root, size - 1) for doc_id, size, root in found if doc_id != root)
+    assert linked == [(doc_id, size) for doc_id, size, _ in found[:6]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_groups(corpus(spark, [])).collect() == []
