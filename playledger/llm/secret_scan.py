@@ -17,12 +17,16 @@ from playledger.llm.columns import document_key, let
 
 @dataclass(frozen=True)
 class Rule:
-    """A known form of secret. It is ``group`` of the pattern, which must end the match."""
+    """A known form of secret. Its span is ``group`` of the pattern, which must end the match.
+
+    A match is dropped if its group ``measured``, by default the span, is under ``shortest`` long.
+    """
 
     kind: str
     pattern: str
     shortest: int
     group: int = 0
+    measured: int | None = None
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,9 @@ class CharacterClass:
 
 
 _KEY_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_KEY_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", rf"""(?i)({_KEY_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12, group=2),
+    Rule("assign", _ASSIGNMENT, 12, measured=2),
     Rule("access", "AKIA[A-Z0-9]{14,}", 18),
     Rule("hex", "[0-9a-f]{16,}", 16),
 )
@@ -104,12 +109,14 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 def _matches(rule: Rule) -> Column:
     """A rule's matches in ``text``, each with the distance from the last one's end to its own."""
+    measured = rule.group if rule.measured is None else rule.measured
 
     def describe(match: Column, gap: Column) -> Column:
         return F.struct(
             F.lit(rule.kind).alias("kind"),
             (F.length(gap) + F.length(match)).alias("advance"),
             F.regexp_extract(match, rule.pattern, rule.group).alias("secret"),
+            F.length(F.regexp_extract(match, rule.pattern, measured)).alias("measure"),
         )
 
     def with_gaps(found: Column) -> Column:
@@ -129,7 +136,7 @@ def _spans(
     allowed = secret.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
     entropy, reported = F.lit(None).cast("double"), F.lit(False)
     for rule in rules:
-        reported |= (kind == rule.kind) & (F.length(secret) >= rule.shortest)
+        reported |= (kind == rule.kind) & (F.col("measure") >= rule.shortest)
     for one in classes:
         peak = F.round(peak_entropy(secret, one.alphabet, one.window), 9)
         entropy = F.when((kind == one.kind) & ~allowed, peak).otherwise(entropy)
@@ -157,8 +164,8 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret: doc_id, kind, start, end, and for a character class its peak entropy.
 
-    Spans count code points from 0 and exclude their end. They cover the secret itself, not the
-    name it is assigned to. Matches of one kind are leftmost and do not overlap; those of different
+    Spans count code points from 0 and exclude their end. That of an assignment covers both the
+    name and the value. Matches of one kind are leftmost and do not overlap; those of different
     kinds may. A run of a character class is reported whole, unless a pattern of ``allow_list`` is
     found in it. The allow-list never suppresses a match of ``rules``.
 

@@ -73,7 +73,7 @@ def test_scan_queries_summarise_their_findings(spark, tmp_path):
     notices = "CC BY-NC, under the MIT license. CC0 1.0 Universal"
     texts = [f"é token='9f3a7c1e0b5d28469f3a'. {notices}", None]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
-    base = "assign:9:29,hex:9:29"
+    base = "assign:2:29,hex:9:29"
     assert rows(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(base), f"{base},entropy_hex:9:29"),
         (2, 0, 0, 0, sha256(""), ""),

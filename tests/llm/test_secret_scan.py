@@ -29,7 +29,7 @@ def entropy(window: str) -> float:
 
 def plain_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in FORMS
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest
@@ -67,7 +67,14 @@ def test_a_window_finds_a_random_stretch_and_the_allow_list_suppresses_lookalike
         "token=secret: not-assigned-to-anything",
     ]
     found = find_secrets(corpus(spark, enumerate(texts)))
-    expected = [(0, "entropy_base64", 0, 424), (3, "assign", 11, 29)]
+    expected = [(0, "entropy_base64", 0, 424), (3, "assign", 2, 29)]
+    assert rows(found, "doc_id", "kind", "start", "end") == expected
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["🎧 ApiKey: 'twelve-signs'", "password = 'elevensigns'", "token=9f3a7c1e0b5d2846"]
+    found = find_secrets(corpus(spark, enumerate(texts)))
+    expected = [(0, "assign", 2, 23), (2, "assign", 0, 22), (2, "hex", 6, 22)]
     assert rows(found, "doc_id", "kind", "start", "end") == expected
 
 
