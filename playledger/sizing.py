@@ -1,6 +1,8 @@
 """What is known about the size of rows before they are computed."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan task at least 4 MB, so files of less than this per core leave cores idle.
 _BYTES_PER_CORE = 8 * 2**20
@@ -23,6 +25,11 @@ def parallelism(rows: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """The number of tasks that gives each at most ``per_task`` of an amount, one a core or more."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal few but costly rows over all cores by a fine ``key``. Large inputs stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

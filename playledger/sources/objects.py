@@ -22,8 +22,12 @@ from playledger.functions.utc import time_literal, utc_now, utc_time
 from playledger.sources.files import Folder
 from playledger.sources.schemas import LIBRARY_PAGES, PLAY_PAGES, TOP_PAGES
 from playledger.sources.table import Table
+from playledger.sources.walk import can_walk, walk, with_content
 
 _RUN = r"(\d{8}T\d{6})"
+# Paths that end in a name which writers give to their own, or to unfinished, files and folders.
+_HIDDEN = r"(?:\A|/)(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)\z"
+_UNDERSCORED_ACCOUNT = r"\A[^/]+/_[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,23 @@ STRICT_LAYOUT = Layout("plays", "platform", "[A-Za-z0-9_-]+", "|".join(TIME_RANG
 
 
 def _read_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """The key, body and time of each ``.json`` file.
+    """The key, body and time of each ``.json`` file. Tasks both list and read the files."""
+    base = Folder(spark, root).uri.rstrip("/")
+    if not can_walk(base, prefix):
+        return _scan_files(spark, root, prefix)
+    path = F.col("path")
+    skipped = path.rlike(_HIDDEN) & ~(F.col("is_folder") & path.rlike(_UNDERSCORED_ACCOUNT))
+    listed = walk(spark, base, prefix, skipped).where(path.endswith(".json"))
+    modified_at = F.when(F.col("size") > 0, utc_time("modified_uts"))
+    return with_content(listed, base).select(
+        path.alias("object_key"),
+        F.col("content").cast("string").alias("body"),
+        modified_at.otherwise(time_literal(utc_now())).alias("stored_at"),
+    )
+
+
+def _scan_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """The same from a store that only Spark reaches. The submitting process holds the listing.
 
     Spark's scan passes over folders whose name starts with '_', as an account's may, and over empty
     files, which failed fetches leave. The first are named to it, the second taken from its listing.

@@ -9,6 +9,7 @@ import pytest
 from playledger.functions.utc import to_uts
 from playledger.plans.cleaning.landing import ACCOUNTS, run_landing, run_object_landing
 from playledger.plans.loading.bootstrap import run_set_up
+from playledger.sources import objects
 from playledger.sources.raw_area import read_pages, read_run
 from playledger.sources.schemas import LIBRARY_PAGES, PLAY_PAGES, TOP_PAGES
 from tests.support.builders import RUN_AT, play_page, write_file
@@ -107,3 +108,20 @@ def test_empty_files_and_accounts_with_an_underscore_are_landed_once(spark, tmp_
         report = run_object_landing(spark, str(bucket), raw, accounts=str(tmp_path), strict=True)
     assert report.failures == {"unplaced_objects": 1}
     assert published(spark, raw, PLAY_PAGES, "page_no", "body") == [(1, "é"), (2, "")]
+
+
+def test_tasks_list_the_files_and_find_what_a_scan_finds(spark, tmp_path, monkeypatch):
+    bucket = tmp_path / "a 100% bucket"
+    keys = ["a.json", "plays/_ana/backfill/page_1.json", "plays/b%20o/_a=1/x/y/z/page_2.json"]
+    hidden = ["_logs/a.json", "plays/_a.json", "plays/bo/.a.json", "plays/bo/_temporary/a.json"]
+    for key in keys + hidden:
+        put(bucket, key, f"é {key}")
+    (bucket / "a.json").write_bytes(b"\xff{\x00")
+    columns = "object_key", "hex(body)", "stored_at"
+
+    walked = objects.read_objects(spark, str(bucket)).selectExpr(*columns)
+
+    assert not any(name.endswith(".json") for name in walked.inputFiles())
+    assert rows(walked, "object_key") == [(key,) for key in keys]
+    monkeypatch.setattr(objects, "can_walk", lambda *_: False)
+    assert rows(walked) == rows(objects.read_objects(spark, str(bucket)).selectExpr(*columns))
