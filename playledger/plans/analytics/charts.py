@@ -1,5 +1,6 @@
 """What was played most: by month, time of day, year, week and over all time."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +9,50 @@ from pyspark.sql import functions as F
 from playledger.functions.utc import report_time, to_uts, utc_week_start, utc_year
 from playledger.operators.joins import lookup
 from playledger.operators.ranking import first_per_group, rank_by_count, top_per_group
-from playledger.plans.star import count_plays, stored_plays, stored_tracks, with_stored_hour
+from playledger.operators.skew import find_hot_keys
+from playledger.plans.star import (
+    count_plays,
+    read_plays,
+    stored_plays,
+    stored_tracks,
+    with_stored_hour,
+)
+from playledger.sizing import is_small, tasks_for
 from playledger.sources.schemas import DIM_ARTIST
 from playledger.sources.store import Tables
 
 # The platform's short-term lists have 50 places and cover about four weeks.
 CHART_LENGTH = 50
 CHART_WEEKS = 4
+# A task counts and ranks about this many rows, however large the fact is.
+ROWS_PER_TASK = 1_000_000
+
+
+def _count_items(
+    tables: Tables, plays: DataFrame, group: Sequence[str], item: str, rows_per_play: int = 1
+) -> DataFrame:
+    """The plays of each ``item`` in each ``group`` of a listener, in tasks of bounded size.
+
+    There are nearly as many counts as plays, so counting ahead of the shuffle would hold all of a
+    task's input in memory. A group stays in one task, where it can be ranked too; only the groups
+    of a hot listener are spread by item.
+    """
+    scan = read_plays(tables)
+    if is_small(scan):
+        return count_plays(plays, *group, item)
+    if hot := find_hot_keys(scan, ["listener_id"]):
+        plays = plays.withColumn("_lane", F.when(hot.matches, F.col(item)))
+        group = [*group, "_lane"]
+    tasks = tasks_for(tables.spark, scan.count() * rows_per_play, ROWS_PER_TASK)
+    return count_plays(plays.repartition(tasks, *group), *group, item).drop("_lane")
 
 
 def top_artist_per_month(spark: SparkSession, location: str) -> DataFrame:
     """Each listener's most played artist in each month of the time dimension."""
     tables = Tables(spark, location)
     month = ["listener_id", "cal_year", "cal_month"]
-    counts = count_plays(with_stored_hour(stored_plays(tables), tables), *month, "artist_id")
+    plays = with_stored_hour(stored_plays(tables), tables)
+    counts = _count_items(tables, plays, month, "artist_id")
     leaders = first_per_group(counts, month, [F.desc("plays"), "artist_id"])
     return (
         lookup(leaders, tables.read(DIM_ARTIST), "artist_id")
@@ -41,7 +72,8 @@ def top_artist_by_time_slot(spark: SparkSession, location: str) -> DataFrame:
         stack(3, 'hour', cal_hour, 'weekday', cal_weekday, 'month', cal_month) AS (grain, slot)
     """
     plays = with_stored_hour(stored_plays(tables), tables)
-    counts = count_plays(plays.selectExpr("listener_id", "artist_id", slots), *slot, "artist_id")
+    in_slots = plays.selectExpr("listener_id", "artist_id", slots)
+    counts = _count_items(tables, in_slots, slot, "artist_id", rows_per_play=3)
     leaders = first_per_group(counts, slot, [F.desc("plays"), "artist_id"])
     named = lookup(leaders, tables.read(DIM_ARTIST), "artist_id")
     return named.select(*slot, "artist_id", "artist_name", "plays")
@@ -52,7 +84,7 @@ def top_tracks_per_year(spark: SparkSession, location: str, length: int = 10) ->
     tables = Tables(spark, location)
     year = ["listener_id", "play_year"]
     plays = stored_plays(tables).withColumn("play_year", utc_year())
-    counts = count_plays(plays, *year, "track_id")
+    counts = _count_items(tables, plays, year, "track_id")
     best = top_per_group(counts, year, [F.desc("plays"), "track_id"], length, "track_rank")
     return lookup(best, stored_tracks(tables), "track_id").select(
         *year, "track_rank", "track_id", "track_name", "artist_name", "plays"
