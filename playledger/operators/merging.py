@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from playledger.operators.joins import matching, missing_from
+from playledger.operators.screening import split_suspects
 from playledger.sources.store import Draft
 from playledger.sources.table import Table
 
@@ -18,13 +19,14 @@ def merge_into(
 ) -> None:
     """Let ``fold`` reduce the stored and the new rows of each key in ``batch``, and write them.
 
-    Rows of other keys pass by the fold, so with a small batch the table is not shuffled. Folders
+    Rows of other keys pass by the fold, and all but a few of them by every shuffle too. Folders
     of periods that the batch does not touch are neither read nor written; a key must therefore
     keep its period.
     """
     periods = table.periods_of(batch) if table.period else None
-    stored = draft.read(table, periods)
-    folded = fold(matching(stored, batch, key).unionByName(batch))
+    near, apart = split_suspects(draft.read(table, periods), batch, key)
+    folded = fold(matching(near, batch, key).unionByName(batch))
     if table.period:
         folded = table.gathered(folded)
-    draft.overwrite(table, missing_from(stored, batch, key).unionByName(folded), periods)
+    untouched = missing_from(near, batch, key).unionByName(apart)
+    draft.overwrite(table, untouched.unionByName(folded), periods)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.utc import utc_month_start
 from playledger.operators.joins import matching
 from playledger.operators.merging import merge_into
+from playledger.operators.screening import suspects
 from playledger.plans.star import count_plays, stored_plays, stored_tracks
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
@@ -61,17 +62,19 @@ def add_to_monthly_counts(draft: Draft, new_plays: DataFrame) -> None:
 
 def leader_changes(before: Tables, after: Tables, new_plays: DataFrame) -> DataFrame:
     """For each month that gained plays, its total and its leading artist in two versions."""
-    gained = new_plays.withColumn("month_start", utc_month_start())
+    months = new_plays.withColumn("month_start", utc_month_start()).select(*_MONTH)
+    gained = materialize(months.distinct())
 
     def summary(tables: Tables, moment: str) -> DataFrame:
-        return (
-            matching(tables.read(MONTHLY_COUNTS), gained, _MONTH)
+        totals = (
+            suspects(tables.read(MONTHLY_COUNTS), gained, _MONTH)
             .groupBy(*_MONTH)
             .agg(
                 F.expr(f"sum(plays) AS plays_{moment}"),
                 F.expr(f"min_by(artist_key, struct(-plays, artist_key)) AS leader_{moment}"),
             )
         )
+        return matching(totals, gained, _MONTH)
 
     return (
         summary(after, "after")

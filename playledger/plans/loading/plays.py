@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from playledger.functions.names import PLAY_KEY
 from playledger.operators.joins import matching, salted_lookup
+from playledger.operators.screening import suspects
 from playledger.plans.admission import under_surviving_names, without_quarantined
 from playledger.plans.loading.dimensions import (
     ARTISTS,
@@ -45,7 +46,7 @@ def not_yet_loaded(
     whose track or artist is not stored matches nothing.
     """
     nearby = read_around(tables, FACT_PLAY, plays)
-    rivals = matching(nearby, plays, PLAY_SECOND)
+    rivals = matching(suspects(nearby, plays, PLAY_SECOND), plays, PLAY_SECOND)
     named = salted_lookup(rivals, stored_tracks(tables), "track_id", spread="play_id", scan=nearby)
     loaded = named.select(*PLAY_KEY).distinct()
     return distinct_plays(plays, aggregates).join(loaded, PLAY_KEY, "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.utc import report_time, to_uts, utc_date, utc_hour, utc_now
 from playledger.operators.joins import fact_lookup, matching
+from playledger.operators.screening import suspects
 from playledger.plans.admission import without_quarantined
 from playledger.plans.runs import RunReport, job
 from playledger.plans.star import count_plays, keyed_artists, keyed_tracks, read_around
@@ -68,7 +69,7 @@ def missing_plays(tables: Tables, cleaned_plays: DataFrame) -> DataFrame:
     """
     second = ["listener_id", "played_uts"]
     expected = without_quarantined(tables, cleaned_plays)
-    nearby = read_around(tables, FACT_PLAY, expected)
+    nearby = suspects(read_around(tables, FACT_PLAY, expected), expected, second)
     arrived = matching(nearby, expected, second).select(*second).distinct()
     return count_plays(expected, *second).join(arrived, second, "left_anti")
 
