@@ -4,17 +4,20 @@ None of them forces a broadcast. Spark broadcasts a side only if its size, estim
 or measured at run time, is within ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import HotKeys, find_hot_keys
-from playledger.sizing import is_small, parallelism
+from playledger.sizing import is_small, parallelism, tasks_for
 from playledger.sources.scratch import materialize
 
 # A hot key is cut into this many pieces per task, so that the pieces spread evenly.
 SALTS_PER_TASK = 4
+# Rows that are kept for many joins lie in partitions of about this many.
+KEPT_ROWS_PER_TASK = 4_000_000
 
 
 def _columns(on: str | Sequence[str]) -> list[str]:
@@ -40,6 +43,18 @@ def lookup(
     )
 
 
+def _with_own_salt(rows: DataFrame, hot: HotKeys, spread: str) -> DataFrame:
+    salts = SALTS_PER_TASK * parallelism(rows)
+    own_salt = F.when(hot.matches, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0)
+    return rows.withColumn("_salt", own_salt.cast("int"))
+
+
+def _with_every_salt(table: DataFrame, hot: HotKeys) -> DataFrame:
+    salts = SALTS_PER_TASK * parallelism(table)
+    every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))
+    return table.withColumn("_salt", F.explode(every_salt))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, hot: HotKeys, spread: str, how: str = "inner"
 ) -> DataFrame:
@@ -50,16 +65,42 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(hot.columns), how)
-    salts = SALTS_PER_TASK * parallelism(rows)
-    own_salt = F.when(hot.matches, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))
     return (
-        rows.withColumn("_salt", own_salt.cast("int"))
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*hot.columns, "_salt"], how)
+        _with_own_salt(rows, hot, spread)
+        .join(_with_every_salt(table, hot), [*hot.columns, "_salt"], how)
         .drop("_salt")
     )
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, hot: HotKeys, spread: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that does the :func:`salted_join` of a scan to one table after another.
+
+    The rows are shuffled and sorted once and stay cached for the block, so each join that is
+    computed inside it moves only its table.
+    """
+    if is_small(rows):
+        yield lambda table: salted_join(rows, table, hot, spread)
+        return
+    keys = [*hot.columns, "_salt"] if hot else list(hot.columns)
+    tasks = tasks_for(rows.sparkSession, rows.count(), KEPT_ROWS_PER_TASK)
+    salted = _with_own_salt(rows, hot, spread) if hot else rows
+    kept = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        copied = _with_every_salt(table, hot) if hot else table
+        return kept.join(copied.repartition(tasks, *keys), keys).drop("_salt")
+
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        kept.count()
+        yield join
+    finally:
+        kept.unpersist()
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import lookup, salted_join
+from playledger.operators.joins import lookup, repeated_join
 from playledger.operators.skew import find_hot_keys
 from playledger.sources.scratch import checkpoint, materialize
 
@@ -37,7 +37,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` and ``in_weight`` of each ``node`` after a fixed number of iterations.
 
     ``edges`` has bigint columns ``source`` and ``target`` and a positive ``weight``. Scores start
-    equal and always sum to 1.
+    equal and always sum to 1. The links are shuffled once; iterations move only scores and sums.
     """
     edges = materialize(edges)
     ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, gives, takes)"
@@ -56,9 +56,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = nodes.select("node").union(nodes.selectExpr("min(node) - 1"))
     scores = scores.selectExpr("node", f"{even_share} AS score")
     update = f"(1 - {damping}D) * {even_share} + {damping}D * sum(share * score) AS score"
-    for done in range(1, iterations + 1):
-        passed = salted_join(links, scores.withColumnRenamed("node", "source"), hubs, "target")
-        scores = passed.withColumnRenamed("target", "node").groupBy("node").agg(F.expr(update))
-        if done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+    with repeated_join(links, hubs, "target") as along_links:
+        for done in range(1, iterations + 1):
+            passed = along_links(scores.withColumnRenamed("node", "source"))
+            scores = passed.withColumnRenamed("target", "node").groupBy("node").agg(F.expr(update))
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = checkpoint(scores)
     return scores.join(nodes, "node").select("node", "score", "in_weight")

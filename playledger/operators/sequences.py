@@ -22,8 +22,9 @@ def consecutive_pairs(rows: DataFrame, group: str, block: Sequence[str], value:
 
     The ``block`` columns must never fall as the value rises. Neighbours are found inside each
     block, and the last value of a block is paired with the first of the next, so a group is never
-    sorted as a whole.
+    sorted as a whole. Both steps read one shuffle of the rows.
     """
+    rows = rows.select(*dict.fromkeys([*block, group, value])).repartition(*block, group)
     in_block = Window.partitionBy(*block, group).orderBy(value)
     inside = rows.select(group, F.lag(value).over(in_block), value)
     across = (

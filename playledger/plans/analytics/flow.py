@@ -28,7 +28,7 @@ def artist_transitions(tables: Tables, gap: int = SESSION_GAP) -> DataFrame:
         .withColumn("part", finer)
     )
     return (
-        consecutive_pairs(plays, "listener_id", ["hour", "part"], "play")
+        consecutive_pairs(plays, "listener_id", ["hour", "part"] if crowded else ["hour"], "play")
         .where(f"later.played_uts - earlier.played_uts <= {gap}")
         .selectExpr("earlier.artist_id AS source", "later.artist_id AS target")
         .where("source != target")

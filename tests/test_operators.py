@@ -21,6 +21,7 @@ from playledger.operators.sequences import consecutive_pairs, with_order_blocks
 from playledger.operators.skew import find_hot_keys
 from tests.support import brute_force
 from tests.support.results import rows
+from tests.support.shuffles import recorded_shuffles, shuffles_of
 
 
 @pytest.fixture
@@ -139,6 +140,28 @@ def test_pagerank_with_a_hub_dead_ends_and_unreached_nodes(strained_spark):
     assert dict(rows(ranked, "node", "score")) == pytest.approx(brute_force.pagerank(weights, 6))
 
 
+@pytest.mark.parametrize("hub_links", [0, 300])
+def test_more_iterations_do_not_shuffle_the_links_again(strained_spark, hub_links):
+    weights = {(a, b): 1 + a * b % 5 for a in range(45) for b in range(45) if a != b}
+    weights |= {(0, 45 + target): 1 for target in range(hub_links)}
+    listed = pd.DataFrame([(*edge, weight) for edge, weight in weights.items()])
+    edges = strained_spark.createDataFrame(listed, ["source", "target", "weight"])
+    large = []
+    for iterations in (1, 6):
+        with recorded_shuffles(strained_spark) as sizes:
+            ranked = pagerank(edges, iterations, damping=0.85)
+        large.append(sum(size >= len(weights) for size in sizes + shuffles_of(ranked)))
+    assert large[0] == large[1]
+    assert dict(rows(ranked, "node", "score")) == pytest.approx(brute_force.pagerank(weights, 6))
+
+
+def test_neighbours_are_found_with_one_shuffle_of_the_rows(spark):
+    values = spark.range(0, 1000, 1, 10).selectExpr("id % 2 AS team", "id % 100 AS block", "id")
+    values = values.withColumn("value", F.expr("block * 1000 + id"))
+    pairs = consecutive_pairs(values, "team", ["block"], "value")
+    assert sum(shuffles_of(pairs)) <= 1100 and pairs.count() == 998
+
+
 @pytest.mark.parametrize("small_side", [similar_texts.SMALL_SIDE, 1])
 def test_no_pair_within_two_edits_is_lost_in_crowded_buckets(frame, monkeypatch, small_side):
     monkeypatch.setattr(similar_texts, "SMALL_SIDE", small_side)
