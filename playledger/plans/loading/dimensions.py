@@ -21,6 +21,7 @@ from playledger.functions.names import TRACK_KEY, filled, first_filled, last_pre
 from playledger.functions.utc import date_and_hour, date_parts
 from playledger.operators.joins import fact_lookup, lookup, matching
 from playledger.operators.ranking import first_per_group
+from playledger.operators.screening import split_suspects, suspects
 from playledger.plans.loading.ids import with_new_ids
 from playledger.plans.star import keyed_artists, keyed_tracks, stored_tracks
 from playledger.session import concurrently
@@ -66,7 +67,7 @@ def targets(tables: Tables, dimension: Dimension, wanted: DataFrame | None = Non
     """
 
     def narrowed(rows: DataFrame, key: str) -> DataFrame:
-        return rows if wanted is None else matching(rows, wanted, key)
+        return rows if wanted is None else matching(suspects(rows, wanted, [key]), wanted, key)
 
     rows = narrowed(keyed_artists(tables), "artist_key")
     if dimension is TRACKS:
@@ -156,12 +157,12 @@ class Merge:
             return
         values = [dimension.detail, dimension.platform_id]
         changes = updated.select(dimension.id, F.struct(*values).alias("new"))
-        merged = (
-            draft.read(table)
-            .join(changes, dimension.id, "left")
-            .withColumns({name: F.coalesce(f"new.{name}", name) for name in values})
-        )
-        draft.overwrite(table, merged.drop("new").unionByName(inserted))
+        if not is_small(changes):
+            changes = materialize(changes)
+        near, apart = split_suspects(draft.read(table), changes, [dimension.id])
+        joined = near.join(changes, dimension.id, "left")
+        merged = joined.withColumns({name: F.coalesce(f"new.{name}", name) for name in values})
+        draft.overwrite(table, merged.drop("new").unionByName(apart).unionByName(inserted))
 
 
 def merge(draft: Draft, dimension: Dimension, mentions: DataFrame, update: bool = True) -> Merge:
@@ -169,12 +170,19 @@ def merge(draft: Draft, dimension: Dimension, mentions: DataFrame, update: bool
 
     Without ``update``, stored rows never change and new rows are taken from their first mention.
     """
-    offers, wanted = _offers(dimension, mentions, update), None
-    if not is_small(draft.read(dimension.table)):
-        offers = wanted = materialize(offers)
-    outcome = _reconcile(dimension, offers, targets(draft, dimension, wanted))
-    numbered = with_new_ids(draft, outcome, dimension.id, dimension.key)
-    return Merge(dimension, materialize(numbered), update)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return materialize(with_new_ids(draft, rows, dimension.id, dimension.key))
+
+    offers = _offers(dimension, mentions, update)
+    if is_small(draft.read(dimension.table)):
+        outcome = _reconcile(dimension, offers, targets(draft, dimension))
+        return Merge(dimension, numbered(outcome), update)
+    # A large dimension knows most keys, and only the others need be shuffled to get their ids.
+    offers = materialize(offers)
+    outcome = materialize(_reconcile(dimension, offers, targets(draft, dimension, offers)))
+    known = F.isnotnull(dimension.id)
+    return Merge(dimension, outcome.where(known).union(numbered(outcome.where(~known))), update)
 
 
 @dataclass(frozen=True)

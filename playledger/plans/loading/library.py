@@ -17,6 +17,7 @@ from playledger.plans.loading.mentions import saved_mentions
 from playledger.plans.runs import RunReport, job, scratch_warehouse, warehouse_draft
 from playledger.plans.star import saved_marks, stored_tracks
 from playledger.session import concurrently
+from playledger.sizing import is_small
 from playledger.sources.schemas import (
     LIBRARY_PAGE_INDEX,
     MIRRORED_RUNS,
@@ -71,6 +72,8 @@ def write_marks(draft: Draft, runs: DataFrame, saves: DataFrame, tracks: Merge)
     marks = tracks.resolve(libraries(saves), spread="listener_id", scan=saves).selectExpr(
         "listener_id", "track_id", "true AS in_library", "added_at"
     )
+    if not is_small(saves):
+        marks = materialize(marks)
     others = draft.read(TRACK_LIBRARY).join(marks, ["listener_id", "track_id"], "left_anti")
     cleared = flag_matching(others, runs, "listener_id", "mirrored").selectExpr(
         "listener_id",

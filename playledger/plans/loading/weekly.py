@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import TRACK_KEY
 from playledger.functions.utc import years_from
-from playledger.operators.joins import missing_from
 from playledger.operators.ranking import first_per_group
 from playledger.plans.admission import under_surviving_names
 from playledger.plans.cleaning.platform import clean_library_pages, clean_top_pages, top_entries
@@ -59,7 +58,8 @@ def free_slots(tables: Tables, entries: DataFrame) -> DataFrame:
     """The offered slots that are not stored yet. Snapshots of earlier years are not even listed."""
     earliest = entries.agg(F.min("collected_on")).first()[0] or date.max
     taken = tables.read(FACT_TOP, years_from(earliest)).where(F.col("snapshot_date") >= earliest)
-    free = missing_from(offered_slots(entries), taken, TOP_SLOT)
+    # Both sides come unique and partitioned by slot, so the join needs no shuffle of its own.
+    free = offered_slots(entries).join(taken.select(*TOP_SLOT).distinct(), TOP_SLOT, "left_anti")
     return free.select(*TOP_SLOT, *TRACK_KEY)
 
 
