@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from playledger.functions.names import name_key
 from playledger.operators.joins import lookup, missing_from
+from playledger.sizing import is_small
 from playledger.sources.schemas import ARTIST_ALIASES, QUARANTINED_PLAYS
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Tables
 
 
@@ -21,6 +23,9 @@ def under_surviving_names(tables: Tables, rows: DataFrame) -> DataFrame:
     if not tables.has(ARTIST_ALIASES):
         return rows
     aliases = tables.read(ARTIST_ALIASES).where(F.col("alias_key") != name_key("survivor_name"))
+    if not is_small(aliases):
+        # Most names are their own survivor. Once written, the others may prove small after all.
+        aliases = materialize(aliases)
     return (
         lookup(rows.withColumn("alias_key", name_key("artist_name")), aliases, "alias_key", "left")
         .withColumn("artist_name", F.coalesce("survivor_name", "artist_name"))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from playledger.functions.names import first_filled, first_present
 from playledger.operators.joins import fact_lookup, lookup, salted_lookup
 from playledger.operators.ranking import first_per_group, rank_by_count
+from playledger.operators.screening import flag_suspects, split_suspects
 from playledger.plans.loading.monthly_counts import recount_months_if_kept
 from playledger.plans.quality.gates import case_checks, failed_checks
 from playledger.plans.runs import RunReport, job, scratch_warehouse, warehouse_draft
 from playledger.plans.star import keyed_artists, keyed_tracks, with_track_plays
 from playledger.session import concurrently
+from playledger.sizing import is_small
 from playledger.sources.schemas import DIM_ARTIST, DIM_TRACK, FACT_PLAY, FACT_TOP, TRACK_LIBRARY
 from playledger.sources.scratch import materialize
 from playledger.sources.store import Draft, Tables
@@ -128,6 +130,21 @@ def _collisions(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return lookup(repeated, tracks.selectExpr("track_id AS survivor_id"), "survivor_id", "semi")
 
 
+def _exposed_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """At least the plays that move, or that share their listener's second with another.
+
+    No other play can change. To find them, only a hash of each play's second is shuffled.
+    """
+    if is_small(plays):
+        return plays
+    plays = plays.withColumn("second", F.xxhash64("listener_id", "played_uts"))
+    shared = materialize(plays.groupBy("second").count().where("count > 1"))
+    flagged = flag_suspects(plays, shared, ["second"], "shares")
+    flagged = flag_suspects(flagged, tracks.where("track_id != survivor_id"), ["track_id"], "moves")
+    exposed = flagged.where("shares OR moves")
+    return materialize(exposed.select("play_id", "listener_id", "played_uts", "track_id"))
+
+
 def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     """Move plays to surviving tracks and drop those that then collide; return the changes.
 
@@ -135,7 +152,7 @@ def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     play whose track is not stored collides with nothing. Collisions are found by an aggregate, and
     only years with a change are written again.
     """
-    plays = _under_survivors(draft.read(FACT_PLAY), tracks, "play_id")
+    plays = _under_survivors(_exposed_plays(draft.read(FACT_PLAY), tracks), tracks, "play_id")
     changes = materialize(
         lookup(plays, materialize(_collisions(plays, tracks)), _SAME_PLAY, "left")
         .where("play_id != kept_id OR track_id != survivor_id")
@@ -150,13 +167,14 @@ def repoint_plays(draft: Draft, tracks: DataFrame) -> DataFrame:
     )
     years = FACT_PLAY.periods_of(changes)
     if years:
+        near, apart = split_suspects(draft.read(FACT_PLAY, years), changes, ["play_id"])
         remaining = (
-            draft.read(FACT_PLAY, years)
-            .join(changes.select("play_id", "new_track_id", "action"), "play_id", "left")
+            near.join(changes.select("play_id", "new_track_id", "action"), "play_id", "left")
             .where("action IS DISTINCT FROM 'dropped'")
             .withColumn("track_id", F.coalesce("new_track_id", "track_id"))
+            .select(*apart.columns)
         )
-        draft.overwrite(FACT_PLAY, remaining, years)
+        draft.overwrite(FACT_PLAY, remaining.union(apart), years)
     return changes
 
 
