@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playledger.llm.ragged import Ragged
-from playledger.llm.tasks import over_texts, slices
+from playledger.llm.tasks import over_texts, release_freed_memory, slices
 from playledger.llm.training import SampleBound, labelled_sample
 from playledger.llm.words import hash_words, split_words, subwords, to_buckets
 
@@ -20,6 +20,8 @@ BUCKET_BITS = 19
 SUBWORD_SIZES = (2, 3, 4)
 # Every text has this feature once, so its share of the mean tells the text's length.
 _END_OF_TEXT = 1
+# Listing all features takes about a hundred times a text's size, so fitting reads little at a time.
+_FITTING_BYTES = 2**16
 
 
 def _with_last(rows: Ragged, last: np.ndarray | int) -> Ragged:
@@ -69,14 +71,18 @@ class QualityModel:
         return pa.array(_softmax(means)[1])
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def feature_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets, and the share of each in its mean."""
+    """The gaps between each text's distinct buckets, and their counts: about 3 bytes a bucket."""
     bags = []
-    for rows in slices(texts):
+    for rows in slices(texts, _FITTING_BYTES):
         numbers, of_word, of_text = _features(texts[rows])
         for parts in zip(numbers.expand(of_word), of_text):
             buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
-            bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
+            bags.append((_narrowed(np.diff(buckets, prepend=0)), _narrowed(counts)))
     return bags
 
 
@@ -100,7 +106,8 @@ def fit_embeddings(
     passes = max(epochs, min_steps // max(len(bags), 1))
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(passes)])
     for step, example in enumerate(visits):
-        buckets, shares = bags[example]
+        gaps, counts = bags[example]
+        buckets, shares = gaps.cumsum(dtype=np.intp), (counts / counts.sum()).astype(np.float32)
         own = vectors.take(buckets, axis=0)
         mean = shares @ own
         error = _softmax(output @ mean)
@@ -122,7 +129,10 @@ def train_quality(
     Without labelled documents, every text scores 0.5.
     """
     vectors, output = fit_embeddings(*labelled_sample(documents, labels, label, bound))
-    return QualityModel(output @ vectors.T)
+    model = QualityModel(output @ vectors.T)
+    del vectors
+    release_freed_memory()
+    return model
 
 
 def score_quality(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:

@@ -49,7 +49,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
-def _release_freed_memory() -> None:
+def release_freed_memory() -> None:
     """Arrow and numpy each keep freed pages, which the other cannot use."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -66,7 +66,7 @@ def over_texts(
         gc.collect()
         for texts in batches:
             for rows in slices(texts, KERNEL_BYTES):
-                _release_freed_memory()
+                release_freed_memory()
                 yield shared.value(texts[rows])
 
     return F.arrow_udf(apply, result_type)(whole_text())

@@ -1,8 +1,12 @@
 """Both classifiers learn from a bounded sample and judge documents that they have not seen."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from playledger.llm.quality import score_quality, train_quality
+from playledger.llm.quality import fit_embeddings, score_quality, train_quality
 from playledger.llm.toxicity import score_toxicity, train_toxicity
 from playledger.llm.training import SampleBound, labelled_sample
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, text
@@ -74,3 +78,14 @@ def test_the_sample_keeps_both_bounds_and_whole_texts(spark):
     few, _ = labelled_sample(documents, known, "label", SampleBound(7, 10_000))
     small, _ = labelled_sample(documents, known, "label", SampleBound(100, 2000))
     assert (few.to_pylist(), small.to_pylist()) == (["x" * 99] * 7, ["x" * 99] * 20)
+
+
+def test_fitting_holds_a_small_multiple_of_its_sample():
+    texts = pa.array(map(good_or_junk, range(3000)))
+    tracemalloc.start()
+    try:
+        vectors, _ = fit_embeddings(texts, np.arange(3000) % 2, epochs=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak - vectors.nbytes < 8 * texts.nbytes
